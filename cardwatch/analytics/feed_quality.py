@@ -93,7 +93,7 @@ def reconcile_extracts(feed: DataFrame, days: Sequence[date]) -> DataFrame:
         calendar = F.map_from_arrays(day_array(source), day_array(target))
         return F.try_element_at(calendar, "extract_date")
 
-    key, version = ["extract_date", "trans_id"], F.struct(*_VERSION_COLUMNS)
+    key, version = ["trans_id", "extract_date"], F.struct(*_VERSION_COLUMNS)
     versions = greatest_per_key(feed.where(present("trans_id", "date")), key, _VERSION_COLUMNS)
     following = shifted(days[:-1], days[1:]).alias("extract_date")
     compared = (
@@ -114,7 +114,8 @@ def reconcile_extracts(feed: DataFrame, days: Sequence[date]) -> DataFrame:
         name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in _VERSION_COLUMNS
     }
     return compared.select(
-        *key,
+        "extract_date",
+        "trans_id",
         finding.alias("finding"),
         F.when(corrected, names_that_hold(changed)).alias("changed_columns"),
         F.col("old.amount").alias("old_amount"),

@@ -1,8 +1,7 @@
 """Views and summaries of the five entity tables. Soft-deleted rows count unless stated otherwise.
 
-Children are joined to their parents with both sides coming straight from a shuffle. That leaves
-adaptive execution free to broadcast a parent once it has measured it, or else to split the
-partition of a busy terminal or a pooled account.
+A busy terminal or a pooled account can be the parent of a third of a table, so children are joined
+to their parents with a salt. No parent is broadcast unless Spark has found it to be small.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.banking import full_name, is_decline, is_success, money_total, turnover
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import day_of, midnight
-from cardwatch.operators.skew import salted_join
+from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.sources.tables import union_all
 
 
@@ -46,10 +45,9 @@ def broken_links(tables: EntityTables) -> DataFrame:
 
     def follow(link: str, child: DataFrame, foreign_key: str, parent: DataFrame) -> DataFrame:
         children = child.select(F.lit(link), child.columns[0], foreign_key, "deleted_flg")
-        parents = parent.select(parent.columns[0], "deleted_flg")
-        return children.toDF("link", "child_key", "parent_key", "child_flag").join(
-            parents.toDF("parent_key", "parent_flag"), "parent_key", "left"
-        )
+        children = children.toDF("link", "child_key", "parent_key", "child_flag")
+        parents = parent.select(parent.columns[0], "deleted_flg").toDF("parent_key", "parent_flag")
+        return salted_join(children, parents, ["parent_key"], "left")
 
     followed = union_all(follow(link, *ends) for link, ends in links.items())
     checked = followed.select("link", "child_key", "parent_key", problem.alias("problem"))
@@ -66,8 +64,11 @@ def wide_transactions(tables: EntityTables) -> DataFrame:
     )
     accounts = tables.accounts.select("account_num", "valid_to", "client")
     cards = tables.cards.select("card_num", "account_num")
-    holders = cards.join(accounts.join(owners, "client", "left"), "account_num", "left")
-    return _with_terminal(tables.transactions.join(holders, "card_num", "left"), tables).select(
+    owned = salted_join(accounts, owners, ["client"], "left")
+    holders = salted_join(cards, owned, ["account_num"], "left")
+    held = salted_join(tables.transactions, holders, ["card_num"], "left")
+    busy_terminals = find_hot_keys(tables.transactions, ["terminal"])
+    return salted_join(held, _places(tables), ["terminal"], "left", busy_terminals).select(
         *("trans_id", "trans_date", "oper_type", "amt", "oper_result"),
         *("card_num", "account_num", "valid_to", "client", "fio", "passport_num", "phone"),
         *("terminal", "terminal_type", "terminal_city", "deleted_flg"),
@@ -87,7 +88,8 @@ def turnover_rollup(tables: EntityTables) -> DataFrame:
     )
     levels = ["trans_day", "terminal_city", "terminal_type"]
     depth = len(levels) - F.bit_count(F.grouping_id())
-    totals = _with_terminal(daily, tables).rollup(*levels).agg(
+    placed = daily.join(_places(tables), "terminal", "left")
+    totals = placed.rollup(*levels).agg(
         depth.alias("depth"),
         F.sum("transactions").alias("transactions"),
         F.sum("declines").alias("declines"),
@@ -104,14 +106,12 @@ def blocked_client_exposure(tables: EntityTables, blacklist: DataFrame) -> DataF
         blocks.agg(F.min("entry_dt").alias("blocked_from")),
         ["passport_num"],
     )
-    accounts = tables.accounts.select("account_num", "client").join(blocked, "client")
-    cards = tables.cards.select("card_num", "account_num").join(accounts, "account_num")
-    successes = (
-        tables.transactions.where(is_success())
-        .join(cards, "card_num")
-        .where(F.col("trans_date") >= midnight(F.col("blocked_from")))
-    )
-    # Stacking the levels, rather than outer-joining them, keeps every join splittable on skew.
+    accounts = salted_join(tables.accounts.select("account_num", "client"), blocked, ["client"])
+    cards = salted_join(tables.cards.select("card_num", "account_num"), accounts, ["account_num"])
+    successes = tables.transactions.where(is_success()).select("card_num", "trans_date", "amt")
+    is_blocked = F.col("trans_date") >= midnight(F.col("blocked_from"))
+    successes = salted_join(successes, cards, ["card_num"]).where(is_blocked)
+    # The levels are stacked, because an outer join from parent to children could not be salted.
     client, no_amount = ["client", "passport_num", "blocked_from"], F.lit(None).alias("amt")
     levels = union_all(
         [
@@ -138,9 +138,9 @@ def expiring_accounts(tables: EntityTables, days_ahead: int = 30) -> DataFrame:
     owners = tables.clients.select(F.col("client_id").alias("client"), "phone", "passport_valid_to")
     is_live = F.col("deleted_flg") == 0
     expiries = F.create_map(F.lit("contract"), "valid_to", F.lit("passport"), "passport_valid_to")
+    accounts = tables.accounts.where(is_live).select("account_num", "client", "valid_to")
     expiring = (
-        tables.accounts.where(is_live)
-        .join(owners, "client", "left")
+        salted_join(accounts, owners, ["client"], "left")
         .select("account_num", "client", "phone", F.explode(expiries).alias("reason", "expires_on"))
         .withColumn("days_left", F.date_diff("expires_on", today))
         .where(F.col("days_left").between(0, days_ahead))
@@ -152,8 +152,7 @@ def expiring_accounts(tables: EntityTables, days_ahead: int = 30) -> DataFrame:
     )
 
 
-def _with_terminal(rows: DataFrame, tables: EntityTables) -> DataFrame:
-    places = tables.terminals.select(
+def _places(tables: EntityTables) -> DataFrame:
+    return tables.terminals.select(
         F.col("terminal_id").alias("terminal"), "terminal_type", "terminal_city"
     )
-    return rows.join(places, "terminal", "left")

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import day_array
+from cardwatch.functions.logic import any_of
+from cardwatch.functions.times import MINUTE, day_array, elapsed
 from cardwatch.operators import rules
 from cardwatch.operators.rules import AMOUNT_PROBING, CITY_HOP, RuleSettings
 from cardwatch.schemas import INT, schema_of
@@ -45,38 +46,43 @@ def threshold_sweep(
 ) -> DataFrame:
     """The hits and clients that each setting of the sequence rules would raise.
 
-    All settings are tried in one pass, over one shuffle of the feed.
+    Each pattern is looked for once, under its widest limit and over one shuffle of the feed. Only
+    its hits are then measured against the narrower limits.
     """
-    trials = {
-        (CITY_HOP, minutes, 0): rules.ends_city_hop(RuleSettings(hop_minutes=minutes))
-        for minutes in hop_minutes
-    } | {
-        (AMOUNT_PROBING, minutes, declines): rules.ends_probing(
-            RuleSettings(probing_minutes=minutes, probing_declines=declines)
+
+    def trial(rule_id: int, declines: int, first: tuple[str, str], limits: Sequence[int]) -> Column:
+        client, start = map(F.col, first)
+        return F.struct(
+            F.lit(rule_id).alias("rule_id"),
+            F.lit(declines).alias("declines"),
+            client.alias("client"),
+            elapsed(start, F.col("date"), MINUTE).alias("minutes"),
+            F.lit(list(limits)).alias("limits"),
         )
-        for minutes in probing_minutes
-        for declines in probing_declines
-    }
-    first_clients = [
-        F.col(f"client_{declines}" if declines else "last_success.client")
-        for _, _, declines in trials
-    ]
-    outcomes = F.array(
-        *(F.when(hit, F.array(client)) for hit, client in zip(trials.values(), first_clients))
+
+    is_hit = [rules.ends_city_hop(RuleSettings(hop_minutes=max(hop_minutes)))]
+    trials = [trial(CITY_HOP, 0, ("last_success.client", "last_success.date"), hop_minutes)]
+    settings = [(CITY_HOP, minutes, 0) for minutes in hop_minutes]
+    for count in probing_declines:
+        widest = RuleSettings(probing_minutes=max(probing_minutes), probing_declines=count)
+        first_decline = f"client_{count}", f"date_{count}"
+        is_hit.append(rules.ends_probing(widest))
+        trials.append(trial(AMOUNT_PROBING, count, first_decline, probing_minutes))
+        settings += [(AMOUNT_PROBING, minutes, count) for minutes in probing_minutes]
+
+    grid = literal_table(
+        feed.sparkSession, schema_of(rule_id=INT, max_minutes=INT, declines=INT), settings
     )
-    operations = rules.with_predecessors(feed, RuleSettings(probing_declines=max(probing_declines)))
     raised = (
-        operations.select(F.posexplode(outcomes).alias("trial", "outcome"))
-        .where(F.isnotnull("outcome"))
-        .groupBy("trial")
-        .agg(F.count("*").alias("hits"), F.count_distinct(F.get("outcome", 0)).alias("clients"))
-    )
-    grid = literal_table(
-        feed.sparkSession,
-        schema_of(trial=INT, rule_id=INT, max_minutes=INT, declines=INT),
-        [(trial, *setting) for trial, setting in enumerate(trials)],
+        rules.with_predecessors(feed, RuleSettings(probing_declines=max(probing_declines)))
+        .where(any_of(is_hit))
+        .select(F.inline(F.array(*map(F.when, is_hit, trials))))
+        .withColumn("max_minutes", F.explode_outer("limits"))
+        .where(F.col("minutes") <= F.col("max_minutes"))
+        .groupBy(*grid.columns)
+        .agg(F.count("*").alias("hits"), F.count_distinct("client").alias("clients"))
     )
-    return grid.join(raised, "trial", "left").fillna(0, ["hits", "clients"]).drop("trial")
+    return grid.join(raised, grid.columns, "left").fillna(0, ["hits", "clients"])
 
 
 def precision_and_recall(hits: DataFrame, feed: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.banking import is_success
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import day_of
+from cardwatch.operators.skew import salted_join
 from cardwatch.schemas import MONEY
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -55,9 +56,10 @@ def amount_quantiles(
     """
     cities = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city")
     cents = (F.col("amt") * 100).cast("long")
+    needed = ["terminal", "oper_type", "amt"]
+    successes = transactions.where(is_success() & present(*needed)).select(*needed)
     groups = (
-        transactions.where(is_success() & present("amt", "oper_type"))
-        .join(cities.where(present("terminal_city")), "terminal")
+        salted_join(successes, cities.where(present("terminal_city")), ["terminal"])
         .groupBy("terminal_city", "oper_type")
         .agg(
             F.count("*").alias("transactions"),

@@ -27,17 +27,24 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {span // MICROSECOND} MICROSECONDS")
 
 
+def time_sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'"
+
+
+def day_sql(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
 def time_literal(moment: datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
+    return F.expr(time_sql(moment))
 
 
 def day_literal(day: date) -> Column:
-    return F.expr(f"DATE '{day.isoformat()}'")
+    return F.expr(day_sql(day))
 
 
 def day_array(days: Sequence[date]) -> Column:
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST(array({literals}) AS ARRAY<DATE>)")
+    return F.expr(f"CAST(array({', '.join(map(day_sql, days))}) AS ARRAY<DATE>)")
 
 
 def day_of(time: str) -> Column:
@@ -49,8 +56,13 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def scheduled_run_time(extract_date: Column) -> Column:
+def due_at(extract_date: date) -> datetime:
     """When the extract of a date is due to be loaded."""
+    return datetime.combine(extract_date, datetime.min.time()) + LOAD_DELAY
+
+
+def scheduled_run_time(extract_date: Column) -> Column:
+    """``due_at`` for a column of dates."""
     return midnight(extract_date) + interval(LOAD_DELAY)
 
 

@@ -31,6 +31,8 @@ FEATURES = (
 
 # Beyond this an amount is more likely a typing slip than a purchase, and must not steer a model.
 _AMOUNT_CEILING = 200_000
+# Logarithms are summed as whole numbers, so that the sum does not depend on how rows are divided.
+_LOG_SCALE = 10_000
 _NIGHT_ENDS = 6
 _DAY_SECONDS = 86_400
 
@@ -40,7 +42,8 @@ def transaction_features(feed: DataFrame) -> DataFrame:
     transactions = current_transactions(
         feed, "account", "amount", "oper_result", "terminal_type", "city"
     )
-    log_amount = F.log1p(F.least(F.abs(F.zeroifnull("amount")), F.lit(_AMOUNT_CEILING)))
+    size = F.abs(F.col("amount").cast("double"))
+    log_amount = F.log1p(F.least(F.zeroifnull(size), F.lit(_AMOUNT_CEILING)))
 
     def previous(order: WindowSpec) -> dict[str, Column]:
         return {
@@ -54,7 +57,7 @@ def transaction_features(feed: DataFrame) -> DataFrame:
         "count_24h": Sum(F.lit(1), 24 * HOUR),
         "declines_20m": Sum(is_decline().cast("int"), 20 * MINUTE),
         "count_so_far": Sum(F.lit(1)),
-        "log_amounts_so_far": Sum(log_amount.cast("decimal(8,4)")),
+        "log_amounts_so_far": Sum((log_amount * _LOG_SCALE).cast("long")),
     }
     history = (
         Timeline.of(transactions, ["account"], ["date"], ties=["trans_id"], derived_from=feed)
@@ -64,7 +67,7 @@ def transaction_features(feed: DataFrame) -> DataFrame:
 
     own = {
         "log_amount": log_amount,
-        "round_amount": F.col("amount") % 100 == 0,
+        "round_amount": size % 100 == 0,
         "at_night": F.hour("date") < _NIGHT_ENDS,
         "at_atm": F.col("terminal_type") == "ATM",
         "declined": is_decline(),
@@ -72,8 +75,9 @@ def transaction_features(feed: DataFrame) -> DataFrame:
     # A short pause means little on an account that is busy all day, so it is set against that.
     pause = elapsed(F.col("last_date"), F.col("date"), SECOND)
     usual_pause = _DAY_SECONDS / F.col("count_24h")
+    usual_log_amount = F.col("log_amounts_so_far") / F.col("count_so_far") / _LOG_SCALE
     from_history = {
-        "above_usual": log_amount - F.col("log_amounts_so_far") / F.col("count_so_far"),
+        "above_usual": log_amount - usual_log_amount,
         "undercuts_decline": F.col("amount") < F.col("last_declined"),
         "recent_decline_share": F.col("declines_20m") / (F.col("count_1h") + 2),
         "changed_city": F.col("city") != F.col("last_city"),

@@ -64,51 +64,45 @@ def similar_pairs(rows: DataFrame, id_column: str, block: Sequence[str], text: s
 
 def _matching_spellings(spellings: DataFrame) -> DataFrame:
     """Each two different spellings of one block that are close enough, once."""
-    text, length = F.col("text"), F.length("text")
-    nothing = F.lit([]).cast("array<bigint>")
-    deletions = F.when(length <= _SHORT_TEXT + MAX_EDITS, _deletions(text)).otherwise(nothing)
-    parts = F.when(length > _SHORT_TEXT, _parts(text)).otherwise(nothing)
-    signatures = F.array_distinct(F.concat(deletions, parts))
-    signed = spellings.select("block", "text", F.explode(signatures).alias("signature"))
+    length = F.length("text")
+    short = _deletions(spellings.where(length <= _SHORT_TEXT + MAX_EDITS))
+    long = _parts(spellings.where(length > _SHORT_TEXT))
+    signed = short.union(long).repartition("signature", "block").distinct()
+    # Spark's size estimates do not see how many signatures a text has, and could broadcast them.
+    others = signed.withColumnRenamed("text", "other").hint("merge")
     return (
-        signed.join(signed.withColumnRenamed("text", "other"), ["block", "signature"])
-        .where(text < F.col("other"))
+        signed.join(others, ["signature", "block"])
+        .where(F.col("text") < F.col("other"))
         .select("block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()
     )
 
 
-def _deletions(text: Column) -> Column:
+def _deletions(spellings: DataFrame) -> DataFrame:
     """Hashes of the text less two places. A place past its end deletes nothing."""
-    end = F.length(text) + 2
-
-    def without(first: Column, second: Column) -> Column:
-        before = F.substring(text, 1, first - 1)
-        between = F.substring(text, first + 1, second - first - 1)
-        return F.xxhash64(F.concat(before, between, F.substring(text, second + 1, end)))
-
-    def from_place(first: Column) -> Column:
-        return F.transform(F.sequence(first + 1, end), lambda second: without(first, second))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), end - 1), from_place))
+    first, second, end = F.col("first"), F.col("second"), F.length("text") + 2
+    remainder = F.concat(
+        F.substring("text", 1, first - 1),
+        F.substring("text", first + 1, second - first - 1),
+        F.substring("text", second + 1, end),
+    )
+    return (
+        spellings.withColumn("first", F.explode(F.sequence(F.lit(1), end - 1)))
+        .withColumn("second", F.explode(F.sequence(first + 1, end)))
+        .select("block", "text", F.xxhash64(remainder).alias("signature"))
+    )
 
 
-def _parts(text: Column) -> Column:
+def _parts(spellings: DataFrame) -> DataFrame:
     """Hashes of the thirds of a text up to two characters shorter, at every shift they may have."""
-    parts, shifts = MAX_EDITS + 1, F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))
-
-    def for_length(length: Column) -> Column:
-        size = F.floor(length / parts).cast("int")
-
-        def shifted(part: Column) -> Column:
-            def signature(shift: Column) -> Column:
-                start = F.greatest(part * size + shift + 1, F.lit(1))
-                return F.xxhash64(length, part, F.substring(text, start, size))
-
-            return F.transform(shifts, signature)
-
-        return F.flatten(F.transform(F.lit(list(range(parts))), shifted))
-
-    lengths = F.sequence(F.length(text) - MAX_EDITS, F.length(text))
-    return F.flatten(F.transform(lengths, for_length))
+    size = F.floor(F.col("length") / (MAX_EDITS + 1)).cast("int")
+    start = F.greatest(F.col("part") * size + F.col("shift") + 1, F.lit(1))
+    signature = F.xxhash64("length", "part", F.substring("text", start, size))
+    lengths = F.sequence(F.length("text") - MAX_EDITS, F.length("text"))
+    return (
+        spellings.withColumn("length", F.explode(lengths))
+        .withColumn("part", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+        .withColumn("shift", F.explode(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))))
+        .select("block", "text", signature.alias("signature"))
+    )

@@ -26,7 +26,7 @@ def latest_variants(feed: DataFrame, entity: Entity, per: Sequence[str] = PER_EX
     # one row all tie, though, and have to be collapsed first if there is a pile of them.
     if find_hot_keys(rows, [*per, entity.id_column, "latest_dt"]):
         rows = rows.distinct()
-    newest_first = Window.partitionBy(*per, entity.id_column).orderBy(F.desc("latest_dt"))
+    newest_first = Window.partitionBy(entity.id_column, *per).orderBy(F.desc("latest_dt"))
     ranked = rows.withColumn("_rank", F.rank().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank").distinct()
 

@@ -9,24 +9,30 @@ the stored table, a key is then
 * ``missing`` if it is stored and not mentioned at all: it is flagged deleted and stamped again.
 
 Anything else stays as it is, including a key that is mentioned in undated rows only.
+
+An extract is reduced to one *mention* per key before it is shuffled, so a busy key costs nothing,
+and is then joined one to one with the table. A table that is bucketed on its key does not move.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.logic import any_of
-from cardwatch.functions.times import day_array, scheduled_run_time
+from cardwatch.functions.times import day_sql, due_at, time_sql
 from cardwatch.schemas import Entity
+from cardwatch.sources.tables import materialize, union_all
 
-NEW, CHANGED, MISSING = "new", "changed", "missing"
+# A backlog is replayed a week at a time, which keeps the plan small however long the backlog is.
+DAYS_PER_PASS = 7
 
-_AUDIT = ("create_dt", "update_dt", "deleted_flg")
+_IS_CHANGE = "change_type IS NOT NULL"
+_IS_STORED = "deleted_flg IS NOT NULL"
+_NEXT_ATTRIBUTES = "if(change_type <> 'missing', mention.offer, held)"
 
 
 @dataclass(frozen=True)
@@ -52,24 +58,25 @@ def merge(
     stored: DataFrame,
     extract: DataFrame,
     entity: Entity,
-    run_time: Column,
+    run_time: datetime,
     policy: MergePolicy = SNAPSHOT,
 ) -> DataFrame:
-    """The whole table after one extract. Each side is shuffled once, on the key."""
-    return _next_rows(_compare(stored, extract, entity, policy), entity, run_time)
+    """The whole table after one extract."""
+    compared = _compare(stored, extract, entity, policy).where(f"{_IS_STORED} OR {_IS_CHANGE}")
+    return _unpacked(compared.selectExpr(*_next_state(entity, run_time)), entity)
 
 
 def merge_delta(
     stored: DataFrame,
     extract: DataFrame,
     entity: Entity,
-    run_time: Column,
+    run_time: datetime,
     policy: MergePolicy = INCREMENTAL,
 ) -> DataFrame:
     """Only those rows of ``merge`` that the extract inserts or rewrites."""
     how = "full" if policy.delete_missing else "left"
-    compared = _compare(stored, extract, entity, policy, how)
-    return _next_rows(compared.where(F.isnotnull("change_type")), entity, run_time)
+    changes = _compare(stored, extract, entity, policy, how).where(_IS_CHANGE)
+    return _unpacked(changes.selectExpr(*_next_state(entity, run_time)), entity)
 
 
 def capture_changes(
@@ -79,7 +86,7 @@ def capture_changes(
 
     Each comes with the offered attributes and with ``create_dt`` and ``deleted_flg`` as stored.
     """
-    return _change_rows(_compare(stored, extract, entity, policy), entity)
+    return _change_rows(_compare(stored, extract, entity, policy).where(_IS_CHANGE), entity)
 
 
 def capture_backlog_changes(
@@ -90,9 +97,9 @@ def capture_backlog_changes(
     policy: MergePolicy = SNAPSHOT,
 ) -> DataFrame:
     """``capture_changes`` for each of ``days``, against the table as the earlier days leave it."""
-    steps = _replay(stored, feed, entity, days, policy)
-    change_type = _change_type(F.col("before"), F.col("mention"), entity, policy)
-    return _change_rows(steps.withColumn("change_type", change_type), entity, "extract_date")
+    details = "change_type, mention, create_dt, deleted_flg"
+    changes = _replay(stored, feed, entity, days, policy, _IS_CHANGE, details)
+    return _change_rows(changes, entity, "extract_date")
 
 
 def states_after_each_extract(
@@ -103,105 +110,101 @@ def states_after_each_extract(
     policy: MergePolicy = SNAPSHOT,
 ) -> DataFrame:
     """For each extract and each key in it, the attributes stored once that extract is merged."""
-    steps = _replay(stored, feed, entity, days, policy)
-    mentioned = steps.where(F.isnotnull("mention") & F.isnotnull("after"))
-    return mentioned.select("extract_date", entity.id_column, "after.attributes.*")
-
-
-def _mentions(feed: DataFrame, entity: Entity, *per: str) -> DataFrame:
-    """One ``mention`` per key: its greatest (time, attributes). It is an offer if it has a time."""
-    rows = feed.select(*per, entity.event_time, *entity.fed_from.values())
-    rows = rows.toDF(*per, "_time", *entity.fed_from).where(F.isnotnull(entity.id_column))
-    mention = F.struct("_time", F.struct(*entity.attributes).alias("attributes"))
-    return rows.groupBy(*per, entity.id_column).agg(F.max(mention).alias("mention"))
-
-
-def _states(stored: DataFrame, entity: Entity) -> DataFrame:
-    state = F.struct(F.struct(*entity.attributes).alias("attributes"), *_AUDIT)
-    return stored.select(entity.id_column, state.alias("before"))
-
-
-def _change_type(before: Column, mention: Column, entity: Entity, policy: MergePolicy) -> Column:
-    old, offer = before["attributes"], mention["attributes"]
-    if policy.null_safe:
-        differs = old != offer
-    else:
-        differs = any_of(old[name] != offer[name] for name in entity.attributes)
-    return (
-        F.when(F.isnull(mention) & F.isnotnull(before), MISSING if policy.delete_missing else None)
-        .when(F.isnull(mention["_time"]), None)
-        .when(F.isnull(before), NEW)
-        .when((before["deleted_flg"] != 0) | differs, CHANGED)
-    )
+    is_known = f"mention IS NOT NULL AND ({_IS_STORED} OR {_IS_CHANGE})"
+    states = _replay(stored, feed, entity, days, policy, is_known, f"{_NEXT_ATTRIBUTES} AS held")
+    return states.select("extract_date", entity.id_column, "held.*")
 
 
-def _next_state(change_type: Column, before: Column, mention: Column, run_time: Column) -> Column:
-    is_missing = F.isnull(mention)
-    rewritten = F.struct(
-        F.coalesce(mention["attributes"], before["attributes"]).alias("attributes"),
-        F.coalesce(before["create_dt"], run_time).alias("create_dt"),
-        F.when(F.isnotnull(before), run_time).alias("update_dt"),
-        is_missing.cast("int").alias("deleted_flg"),
-    )
-    return F.when(F.isnull(change_type), before).otherwise(rewritten)
+def _side_by_side(
+    stored: DataFrame, feed: DataFrame, entity: Entity, how: str, **extracts: str
+) -> DataFrame:
+    """Each key's stored row, its attributes packed as ``held``, with its mention in each extract.
+
+    ``extracts`` are conditions on the feed, by column name. A mention is the key's greatest
+    (``time``, ``offer``), and counts as an offer only if it has a time.
+    """
+    key, *attributes = (f"`{source}` AS `{name}`" for name, source in entity.fed_from.items())
+    row = f"struct(`{entity.event_time}` AS `time`, struct({', '.join(attributes)}) AS offer)"
+    greatest = (F.expr(f"max(if({rows}, {row}, NULL)) {name}") for name, rows in extracts.items())
+    keyed = feed.where(F.isnotnull(entity.fed_from[entity.id_column]))
+    both = keyed.groupBy(F.expr(key)).agg(*greatest).join(stored, entity.id_column, how)
+    return both.withColumn("held", F.struct(*entity.attributes))
+
+
+def _change_type(entity: Entity, policy: MergePolicy) -> Column:
+    unequal = "IS DISTINCT FROM" if policy.null_safe else "<>"
+    differences = (f"held.`{name}` {unequal} mention.offer.`{name}`" for name in entity.attributes)
+    return F.expr(f"""CASE
+        WHEN mention IS NULL AND {_IS_STORED} AND {policy.delete_missing} THEN 'missing'
+        WHEN mention.`time` IS NULL THEN NULL
+        WHEN NOT {_IS_STORED} THEN 'new'
+        WHEN deleted_flg <> 0 OR {" OR ".join(differences)} THEN 'changed'
+    END""")
 
 
 def _compare(
     stored: DataFrame, extract: DataFrame, entity: Entity, policy: MergePolicy, how: str = "full"
 ) -> DataFrame:
-    both = _mentions(extract, entity).join(_states(stored, entity), entity.id_column, how)
-    change_type = _change_type(F.col("before"), F.col("mention"), entity, policy)
-    return both.withColumn("change_type", change_type)
+    both = _side_by_side(stored, extract, entity, how, mention="true")
+    return both.withColumn("change_type", _change_type(entity, policy))
 
 
-def _next_rows(compared: DataFrame, entity: Entity, run_time: Column) -> DataFrame:
-    after = _next_state(F.col("change_type"), F.col("before"), F.col("mention"), run_time)
-    exists = F.isnotnull("before") | F.isnotnull("mention._time")
-    return compared.where(exists).select(entity.id_column, after.alias("after")).select(
-        entity.id_column, "after.attributes.*", *(f"after.{name}" for name in _AUDIT)
-    )
+def _next_state(entity: Entity, run_time: datetime) -> list[str]:
+    now = time_sql(run_time)
+    return [
+        f"`{entity.id_column}`",
+        f"{_NEXT_ATTRIBUTES} AS held",
+        f"if(change_type = 'new', {now}, create_dt) AS create_dt",
+        f"if(change_type <> 'new', {now}, update_dt) AS update_dt",
+        "coalesce(int(change_type = 'missing'), deleted_flg) AS deleted_flg",
+    ]
+
 
+def _unpacked(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.select(entity.id_column, "held.*", "create_dt", "update_dt", "deleted_flg")
 
-def _change_rows(compared: DataFrame, entity: Entity, *per: str) -> DataFrame:
-    return compared.where(F.isnotnull("change_type")).select(
-        *per,
-        entity.id_column,
-        "change_type",
-        "mention.attributes.*",
-        "before.create_dt",
-        "before.deleted_flg",
+
+def _change_rows(changes: DataFrame, entity: Entity, *per: str) -> DataFrame:
+    return changes.select(
+        *per, entity.id_column, "change_type", "mention.offer.*", "create_dt", "deleted_flg"
     )
 
 
 def _replay(
-    stored: DataFrame, feed: DataFrame, entity: Entity, days: Sequence[date], policy: MergePolicy
+    stored: DataFrame,
+    feed: DataFrame,
+    entity: Entity,
+    days: Sequence[date],
+    policy: MergePolicy,
+    wanted: str,
+    details: str,
 ) -> DataFrame:
-    """One row per key and day: the day's ``mention`` and the state ``before`` and ``after`` it.
+    """Merge day after day, and give the ``details`` of each comparison that is ``wanted``.
 
-    Keys do not affect each other, so each key's mentions, at most one a day, are folded on their
-    own. The stored table is thus shuffled once, however many days there are.
+    Keys do not affect each other, so a key's mentions on several days are put side by side in one
+    row and applied in turn. The table is thus joined once per pass, not once per day.
     """
-    by_day = F.map_from_entries(F.collect_list(F.struct("extract_date", "mention")))
-    mentions = _mentions(feed, entity, "extract_date").groupBy(entity.id_column)
-    keys = mentions.agg(by_day.alias("by_day")).join(_states(stored, entity), entity.id_column, "full")
-
-    def on_day(day: Column) -> Column:
-        return F.struct(day.alias("extract_date"), F.try_element_at("by_day", day).alias("mention"))
-
-    def apply(states: Column, step: Column) -> Column:
-        before, mention = F.element_at(states, -1), step["mention"]
-        change_type = _change_type(before, mention, entity, policy)
-        run_time = scheduled_run_time(step["extract_date"])
-        return F.concat(states, F.array(_next_state(change_type, before, mention, run_time)))
-
-    return (
-        keys.withColumn("steps", F.transform(day_array(days), on_day))
-        .withColumn("states", F.aggregate("steps", F.array("before"), apply))
-        .select(entity.id_column, "states", F.posexplode("steps").alias("index", "step"))
-        .select(
-            entity.id_column,
-            "step.*",
-            F.get("states", "index").alias("before"),
-            F.get("states", F.col("index") + 1).alias("after"),
-        )
-    )
+    if not days:
+        return _replay(stored, feed, entity, [date.min], policy, wanted, details).limit(0)
+    change_type, passes = _change_type(entity, policy), []
+    for start in range(0, len(days), DAYS_PER_PASS):
+        columns = {f"_day{n}": day for n, day in enumerate(days[start : start + DAYS_PER_PASS])}
+        extracts = {name: f"extract_date = {day_sql(day)}" for name, day in columns.items()}
+        sent = feed.where(" OR ".join(extracts.values()))
+        rows = _side_by_side(stored, sent, entity, "full", **extracts)
+        # Each day's column holds its mention until its turn, and its outcome afterwards.
+        for name, day in columns.items():
+            outcome = f"struct({day_sql(day)} AS extract_date, `{entity.id_column}`, {details})"
+            step = [
+                *_next_state(entity, due_at(day)),
+                *(other for other in columns if other != name),
+                f"if({wanted}, {outcome}, NULL) AS {name}",
+            ]
+            rows = rows.withColumnRenamed(name, "mention").withColumn("change_type", change_type)
+            # Plain projections would be fused into one method, too long for the JVM to compile.
+            rows = rows.selectExpr(f"inline(array(struct({', '.join(step)})))")
+        if start + DAYS_PER_PASS < len(days):
+            rows = materialize(rows, "replay")
+            stored = _unpacked(rows.where(_IS_STORED), entity)
+        passes.append(rows.select(F.inline(F.array(*columns))).where("extract_date IS NOT NULL"))
+    return union_all(passes)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.functions.banking import DECLINE, SUCCESS
-from cardwatch.functions.logic import all_of
+from cardwatch.functions.logic import all_of, any_of
 from cardwatch.functions.times import MINUTE, elapsed, midnight
 from cardwatch.operators.blacklist import with_blocked_from
 from cardwatch.operators.latest import PER_EXTRACT
@@ -81,8 +81,11 @@ def blocked_passport(
 
     ``blocks`` is the result of ``blacklist.known_blocks``.
     """
-    listed = with_blocked_from(feed.where(settings.succeeded()), blocks)
-    return listed.where(F.col("date") >= midnight(F.col("blocked_from")))
+    columns = ["extract_date", "trans_id", "client", "event_dt", "passport"]
+    successes = feed.where(settings.succeeded()).withColumnRenamed("date", "event_dt")
+    listed = with_blocked_from(successes.select(*columns), blocks)
+    is_blocked = F.col("event_dt") >= midnight(F.col("blocked_from"))
+    return listed.where(is_blocked).select(*columns, "blocked_from")
 
 
 def expired_account(feed: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
@@ -144,8 +147,7 @@ def fraud_hits(
         return hits
     unexpired = feed.where(~_succeeded_after("passport_valid_to", settings).eqNullSafe(True))
     blocked = blocked_passport(unexpired, blocks, settings)
-    as_hits = blocked.withColumns({"rule_id": F.lit(BAD_PASSPORT), "event_dt": F.col("date")})
-    return hits.union(as_hits.select(*columns))
+    return hits.union(blocked.withColumn("rule_id", F.lit(BAD_PASSPORT)).select(*columns))
 
 
 def expiry_hits(feed: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
@@ -224,5 +226,6 @@ def _minutes_since(start: str) -> Column:
 
 def _once_per_broken_rule(rows: DataFrame, broken: dict[int, Column]) -> DataFrame:
     rule_ids = F.array(*(F.when(condition, rule_id) for rule_id, condition in broken.items()))
-    hits = rows.withColumns({"rule_id": F.explode(rule_ids), "event_dt": F.col("date")})
+    offending = rows.where(any_of(broken.values()))
+    hits = offending.withColumns({"rule_id": F.explode(rule_ids), "event_dt": F.col("date")})
     return hits.where(F.isnotnull("rule_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.session import shuffle_partitions
+from cardwatch.sources.files import input_bytes
 
 MIN_PIECE_ROWS_SETTING = "spark.cardwatch.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 100_000
@@ -22,12 +23,17 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 64
 
+# Roughly what a feed row takes in Parquet. Files too small for two pieces are not even counted.
+_BYTES_PER_ROW = 32
+
 
 def piece_sample(rows: DataFrame, min_piece_rows: int | None = None) -> DataFrame | None:
     """About ``SAMPLES_PER_PIECE`` rows for each piece of the table; None if it fits one task."""
     spark = rows.sparkSession
     if min_piece_rows is None:
         min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    if input_bytes(rows) < 2 * min_piece_rows * _BYTES_PER_ROW:
+        return None
     total = rows.count()
     wanted = PIECES_PER_PARTITION * shuffle_partitions(spark)
     pieces = min(wanted, total // min_piece_rows, MAX_PIECES)
@@ -36,14 +42,18 @@ def piece_sample(rows: DataFrame, min_piece_rows: int | None = None) -> DataFram
     return rows.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / total), seed=0)
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """One number that stands for a key of any columns, or of none."""
+    return F.expr(_hash_sql(keys))
+
+
 def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether a row's ``key_hash`` is one of the given ones."""
-    return key_hash(keys).isin(*hashes)
+    return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number that stands for a key of any columns, or of none."""
-    return F.xxhash64(F.lit(0), *keys)
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64(0{''.join(f', `{name}`' for name in keys)})"
 
 
 @dataclass(frozen=True)
@@ -76,16 +86,17 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key; inner or left joins only.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Use
-    this where they don't, typically because ``lookup`` is aggregated on the join key. Rows of hot
-    keys are scattered by a hash of their content, which a retried task repeats exactly, and only
-    those keys' lookup rows are copied. Pass ``hot`` if it is known or cheaper to find elsewhere.
+    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. This
+    does not depend on it: rows of hot keys are scattered, and only those keys' lookup rows are
+    copied. The salt comes from a row's content and the partition it is in, so even a pile of equal
+    rows is divided, and a retried task divides it in the same way. Since all of its columns are
+    read, ``rows`` should have no idle ones. Pass ``hot`` if it is cheaper to find elsewhere.
     """
     if hot is None:
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = F.when(has_key_hash(keys, hot.hashes), hot.pieces).otherwise(1)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")

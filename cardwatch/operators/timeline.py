@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,10 +19,16 @@ from pyspark.sql import types as T
 
 from cardwatch.functions.logic import all_of
 from cardwatch.functions.times import MICROSECOND, epoch_micros, interval
-from cardwatch.operators.skew import SAMPLES_PER_PIECE, has_key_hash, key_hash, piece_sample
+from cardwatch.operators.skew import (
+    MAX_PIECES,
+    SAMPLES_PER_PIECE,
+    has_key_hash,
+    key_hash,
+    piece_sample,
+)
 from cardwatch.sources.tables import materialize
 
-# Pieces of hot keys are numbered from 1. Rows of all other keys are in piece 0.
+# The pieces of a hot key have consecutive numbers. Any other key is one piece, numbered by its hash.
 _PIECE = "_piece"
 _BORROWED = "_borrowed"
 
@@ -41,10 +48,9 @@ class Sum:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The points at which hot keys are cut, as a constant sorted array of (keys, order) structs."""
+    """The (keys, order) points at which hot keys are cut, as the levels of a search tree."""
 
-    points: Column
-    count: int
+    levels: Sequence[Column]
     is_hot: Column
     has_repeats: bool
 
@@ -60,25 +66,39 @@ class _Cuts:
         found = (
             sample.withColumn("_position", position)
             .where(F.col("_position") % SAMPLES_PER_PIECE == 0)
+            .orderBy(*keys, *order)
             .select(key_hash(keys), F.to_json(F.struct(*keys, *order), exact_times))
-            .collect()
+            .take(MAX_PIECES)
         )
         if not found:
             return None
-        hashes, points = (sorted(set(column)) for column in zip(*found))
-        document = F.lit(f"[{','.join(points)}]")
-        array = F.sort_array(F.from_json(document, T.ArrayType(sample.schema), exact_times))
-        return cls(array, len(points), has_key_hash(keys, hashes), len(points) < len(found))
+        hashes, points = (list(dict.fromkeys(column)) for column in zip(*found))
 
-    def piece(self, *point: Column | str) -> Column:
-        """The piece of a (keys, order) point, by binary search among the cuts."""
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
+        def level(stride: int) -> Column:
+            document = f"[{','.join(points[stride - 1 :: 2 * stride])}]"
+            return F.from_json(F.lit(document), T.ArrayType(sample.schema), exact_times)
 
-        def advance(piece: Column, stride: Column) -> Column:
-            cut = F.try_element_at(self.points, piece + stride - 1)
-            return F.when(cut < F.struct(*point), piece + stride).otherwise(piece)
+        levels = [level(2**power) for power in reversed(range(len(points).bit_length()))]
+        return cls(levels, has_key_hash(keys, hashes), len(points) < len(found))
 
-        return F.when(self.is_hot, F.aggregate(F.lit(strides), F.lit(1), advance)).otherwise(0)
+    def locate(self, rows: DataFrame, points: Mapping[str, Column]) -> DataFrame:
+        """Add the piece of each named (keys, order) struct. A key that is not hot has only one.
+
+        This is a binary search with one projection per level, which Spark compiles with the scan.
+        """
+        start = {f"{name}_node": F.lit(0) for name in points}
+        start |= {f"{name}_point": point for name, point in points.items()}
+        rows = rows.withColumns({name: F.when(self.is_hot, value) for name, value in start.items()})
+
+        def child(level: Column, node: str, point: str) -> Column:
+            return F.col(node) * 2 + F.when(F.get(level, node) < F.col(point), 1).otherwise(0)
+
+        for level in self.levels:
+            rows = rows.withColumns(
+                {f"{name}_node": child(level, f"{name}_node", f"{name}_point") for name in points}
+            )
+        pieces = {name: F.coalesce(f"{name}_node", _PIECE) for name in points}
+        return rows.withColumns(pieces).drop(*start)
 
 
 @dataclass(frozen=True)
@@ -116,12 +136,14 @@ class Timeline:
                 thinned to that number.
             min_piece_rows: Overrides the session's setting.
         """
-        cuts = _Cuts.find(rows if derived_from is None else derived_from, keys, order, min_piece_rows)
+        source = rows if derived_from is None else derived_from
+        cuts = _Cuts.find(source, keys, order, min_piece_rows)
+        rows = rows.withColumn(_PIECE, key_hash(keys))
         if cuts is not None:
             if copies_needed and cuts.has_repeats:
-                copies = Window.partitionBy(*keys, *order).orderBy(*order)
+                copies = Window.partitionBy(_PIECE, *keys, *order).orderBy(*order)
                 rows = _first_rows(rows, copies, copies_needed)
-            rows = rows.withColumn(_PIECE, cuts.piece(*keys, *order))
+            rows = cuts.locate(rows, {_PIECE: F.struct(*keys, *order)})
             if derived_from is not None:
                 rows = materialize(rows, "timeline")
         return cls(rows, keys, order, ties, cuts)
@@ -202,7 +224,8 @@ class Timeline:
         return replace(self, _rows=result.select(*self._rows.columns, *columns))
 
     def _partition(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *([] if self._cuts is None else [_PIECE]))
+        """The piece comes first because a sort settles most comparisons on its first column."""
+        return Window.partitionBy(_PIECE, *self._keys)
 
     def _border_rows(self, depth: int, step: int, kind: Column | None) -> DataFrame:
         """Copies of each piece's outermost rows, for the later (+1) or earlier (-1) pieces.
@@ -213,7 +236,7 @@ class Timeline:
         kinds = [] if kind is None else [kind]
         along, against = (F.asc, F.desc) if step > 0 else (F.desc, F.asc)
         order = [*self._order, *self._ties]
-        from_border = Window.partitionBy(*self._keys, _PIECE, *kinds).orderBy(*map(against, order))
+        from_border = Window.partitionBy(_PIECE, *self._keys, *kinds).orderBy(*map(against, order))
         outermost = _first_rows(self._rows.where(self._cuts.is_hot), from_border, depth)
 
         position = F.col(_PIECE) * step
@@ -239,19 +262,23 @@ class Timeline:
         if self._cuts is None or not spans:
             return self._rows, {None: F.lit(True)}
         (time,) = self._order
-        exits = [(F.col(time) + interval(span)).alias(time) for span in spans]
-        places = F.array(_PIECE, *(self._cuts.piece(*self._keys, moment) for moment in exits))
-        rows = self._rows.withColumn("_places", places)
-        rows = rows.withColumn(_PIECE, F.explode(F.array_distinct("_places")))
-        ages = enumerate([None, *spans])
-        return rows, {age: F.col("_places")[index] == F.col(_PIECE) for index, age in ages}
+        places = {age: f"_place{index}" for index, age in enumerate([None, *spans])}
+        exits = {
+            places[span]: F.struct(*self._keys, (F.col(time) + interval(span)).alias(time))
+            for span in spans
+        }
+        rows = self._cuts.locate(self._rows, exits).withColumnRenamed(_PIECE, places[None])
+        further = (F.nullif(later, earlier) for earlier, later in pairwise(places.values()))
+        rows = rows.withColumn(_PIECE, F.explode(F.array(places[None], *further)))
+        rows = rows.where(F.isnotnull(_PIECE))
+        return rows, {age: F.col(place) == F.col(_PIECE) for age, place in places.items()}
 
     def _totals_of_earlier_pieces(
         self, rows: DataFrame, balances: Mapping[str, Column], greatest: Mapping[str, Column]
     ) -> DataFrame:
         totals = [total.alias(name) for name, total in {**balances, **greatest}.items()]
         per_piece = rows.where(self._cuts.is_hot).groupBy(*self._keys, _PIECE).agg(*totals)
-        pieces = Window.partitionBy(*self._keys, F.sign(_PIECE)).orderBy(_PIECE)
+        pieces = Window.partitionBy(*self._keys, F.col(_PIECE) >= 0).orderBy(_PIECE)
         earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(
             *self._keys,

@@ -7,3 +7,24 @@ call the library functions that the job calls, with a location of your own.
 Beside most modules is a ``*_sql`` module that states the same results in plain DuckDB SQL. The
 tests hold the jobs to it.
 """
+
+from __future__ import annotations
+
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job in this package, by name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in getmembers(import_module(module.name), isfunction)
+        if name[0] != "_" and list(signature(function).parameters) == ["spark", "data_dir"]
+    }

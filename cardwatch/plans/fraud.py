@@ -31,8 +31,7 @@ def rule_expired_passport(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_blocked_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful operations on a passport that their extract already knew to be blocked."""
     blocks = known_blocks(*read_tables(spark, data_dir, BLACKLIST, BLACKLIST_FEED))
-    hits = rules.blocked_passport(read_table(spark, data_dir, CARD_FEED), blocks)
-    return _operations(hits, "passport", "blocked_from")
+    return rules.blocked_passport(read_table(spark, data_dir, CARD_FEED), blocks)
 
 
 def rule_expired_account(spark: SparkSession, data_dir: str) -> DataFrame:

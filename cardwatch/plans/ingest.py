@@ -41,12 +41,12 @@ def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_transaction_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all waiting transaction workbooks."""
-    return Workbooks.unpack(read_table(spark, data_dir, LANDING_FILES), TRANSACTION_SHEET).rows()
+    return Workbooks.waiting(read_table(spark, data_dir, LANDING_FILES), TRANSACTION_SHEET).rows()
 
 
 def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all waiting blacklist workbooks, with the date of their file."""
-    rows = Workbooks.unpack(read_table(spark, data_dir, LANDING_FILES), BLACKLIST_SHEET).rows()
+    rows = Workbooks.waiting(read_table(spark, data_dir, LANDING_FILES), BLACKLIST_SHEET).rows()
     dated = landing.describe_files(rows)
     return dated.select("file_path", "sheet_row", "batch_date", *BLACKLIST_SHEET.columns)
 
@@ -55,12 +55,14 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files, columns and cells that could not be read, for their senders."""
     files = read_table(spark, data_dir, LANDING_FILES)
     sheets = (TRANSACTION_SHEET, BLACKLIST_SHEET)
-    rejects = union_all(Workbooks.unpack(files, sheet).rejects() for sheet in sheets)
+    rejects = union_all(Workbooks.waiting(files, sheet).rejects() for sheet in sheets)
     return write_table(rejects, run_folder(spark, "rejects"))
 
 
 def csv_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the feed through date-stamped CSV files into a staging table, and return that table."""
     folder = run_folder(spark, "csv")
-    csv_extracts.write_extracts(read_table(spark, data_dir, CARD_FEED), f"{folder}/extracts")
-    return stage_csv_extracts(Store(spark, f"{folder}/staging"), f"{folder}/extracts")
+    staging = Store(spark, f"{folder}/staging")
+    if csv_extracts.write_extracts(read_table(spark, data_dir, CARD_FEED), f"{folder}/extracts"):
+        stage_csv_extracts(staging, f"{folder}/extracts")
+    return staging.read(CARD_FEED)

@@ -6,8 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.functions.times import day_of
-from cardwatch.operators.report import numbered
 from cardwatch.schemas import (
     BLACKLIST,
     BLACKLIST_FEED,
@@ -24,7 +22,6 @@ from cardwatch.sources.tables import (
     read_tables,
     run_folder,
     table_paths,
-    write_table,
 )
 from cardwatch.warehouse.accounting import table_counts
 from cardwatch.warehouse.daily import (
@@ -35,6 +32,7 @@ from cardwatch.warehouse.daily import (
     open_warehouse,
 )
 from cardwatch.warehouse.landing import load_landing
+from cardwatch.warehouse.listing import publish_listing
 from cardwatch.warehouse.store import Batch, Store
 
 logger = logging.getLogger(__name__)
@@ -105,6 +103,4 @@ def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report with line numbers, in one partition per report day."""
-    listing = numbered(read_table(spark, data_dir, REPORT))
-    by_day = listing.withColumn("report_day", day_of("report_dt"))
-    return write_table(by_day, run_folder(spark, "listing"), ["report_day"]).drop("report_day")
+    return publish_listing(read_table(spark, data_dir, REPORT), run_folder(spark, "listing"))

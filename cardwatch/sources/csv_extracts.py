@@ -1,8 +1,11 @@
 """Extracts as CSV, for days with more rows than a spreadsheet holds.
 
-The dialect is RFC 4180 in UTF-8 with a header: quotes are doubled, and quoted values may span
-lines. An unquoted empty field is null and ``""`` is empty text. Such a file cannot be split, so a
-large extract should be a folder of files. Either is named ``transactions_DDMMYYYY``.
+Files are UTF-8 with a header. Quotes are doubled, and quoted values may span lines. An unquoted
+empty field is null and ``""`` is empty text. Rows end in a bare line feed: Spark cannot read CRLF
+files without changing the line breaks inside values, so these are refused.
+
+Such a file cannot be split, so a large extract should be a folder of files. Either is named
+``transactions_DDMMYYYY``.
 """
 
 from __future__ import annotations
@@ -22,41 +25,47 @@ from cardwatch.sources.tables import distinct_days, extract_of
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_ROWS_PER_FILE = 250_000
 
 
-def write_extracts(
-    feed: DataFrame, folder: str, sheet: Table = TRANSACTION_SHEET, line_end: str = "\n"
-) -> None:
-    """Write each extract of a feed as a date-stamped folder of CSV files."""
+def write_extracts(feed: DataFrame, folder: str, sheet: Table = TRANSACTION_SHEET) -> list[date]:
+    """Write each extract of a feed as a date-stamped folder of CSV files; return their dates."""
 
     def write(day: date) -> None:
         writer = extract_of(feed, day).select(*sheet.columns).write.options(**_DIALECT)
-        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        writer.csv(f"{folder}/{PREFIXES[sheet.name]}{day:%d%m}{day.year:04}", lineSep=line_end)
-
-    in_parallel(feed.sparkSession, (partial(write, day) for day in distinct_days(feed)))
+        writer.options(timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+        writer.csv(f"{folder}/{PREFIXES[sheet.name]}{day:%d%m}{day.year:04}")
 
+    days = distinct_days(feed)
+    in_parallel(feed.sparkSession, (partial(write, day) for day in days))
+    return days
 
-def read_extracts(
-    spark: SparkSession, folder: str, sheet: Table = TRANSACTION_SHEET, line_end: str = "\n"
-) -> DataFrame:
-    """Read all extracts in a folder as one feed, taking ``extract_date`` from their names.
 
-    Nothing is skipped or guessed: a wrong header, a malformed row or an impossible stamp fails the
-    job that reads it.
-    """
-    prefix = PREFIXES[sheet.name]
-    rows = (
+def read_sheet(spark: SparkSession, path: str, sheet: Table = TRANSACTION_SHEET) -> DataFrame:
+    """Read CSV files. Nothing is skipped or guessed: a wrong header or a bad row fails the job."""
+    return (
         spark.read.schema(sheet.schema)
         .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         # With Spark's default null marker, quoted empty text would turn into null as well.
-        .csv(f"{folder}/{prefix}{'?' * 8}{{,.csv}}", lineSep=line_end, nullValue=uuid.uuid4().hex)
+        .csv(path, nullValue=uuid.uuid4().hex)
     )
+
+
+def read_extracts(spark: SparkSession, folder: str, sheet: Table = TRANSACTION_SHEET) -> DataFrame:
+    """Read all extracts in a folder as one feed, taking ``extract_date`` from their names.
+
+    A folder without extracts is an error, and so is an impossible stamp.
+    """
+    prefix = PREFIXES[sheet.name]
+    rows = read_sheet(spark, f"{folder}/{prefix}{'?' * 8}{{,.csv}}", sheet)
     path = F.col("_metadata.file_path")
-    stamp = F.regexp_extract(path, rf"/{prefix}(.{{8}})(\.csv)?(/[^/]+)?\z", 1)
+    stamp = F.substring_index(path, f"/{prefix}", -1).substr(1, 8)
     undated = F.raise_error(F.concat(F.lit("No date in the name of "), path))
     return rows.select(F.coalesce(stamp_date(stamp), undated).alias("extract_date"), *sheet.columns)

@@ -81,8 +81,13 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return write_table(rows, run_folder(rows.sparkSession, purpose), partition_by)
 
 
+def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
+    """Materialize rows and, in the same pass, take a whole-number aggregate of them; 0 for null."""
+    tally = Observation()
+    stored = materialize(rows.observe(tally, F.zeroifnull(measure).alias("value")), purpose)
+    return stored, tally.get["value"]
+
+
 def materialize_counting(rows: DataFrame, purpose: str, counted: Column) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, count those that meet a condition."""
-    tally = Observation()
-    stored = materialize(rows.observe(tally, F.count_if(counted).alias("rows")), purpose)
-    return stored, tally.get["rows"]
+    return materialize_measuring(rows, purpose, F.count_if(counted))

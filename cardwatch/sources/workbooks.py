@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardwatch.functions.cells import typed_cell
@@ -30,22 +32,26 @@ class Workbooks:
 
     @classmethod
     def unpack(cls, files: DataFrame, sheet: Table) -> Workbooks:
-        """Unpack those of the ``landing_files`` whose name says that they hold ``sheet``."""
-        wanted = files.where(kind_of(F.col("file_path")) == sheet.name)
+        """Unpack rows of ``file_path`` and ``content``, whatever their names."""
         # Unpacking costs far more than moving the compressed bytes, so it pays to even them out.
         tasks = shuffle_partitions(files.sparkSession)
-        spread = wanted.select("file_path", "content").repartition(tasks, "file_path")
+        spread = files.select("file_path", "content").repartition(tasks, "file_path")
         unpack = partial(xlsx.unpack, columns=sheet.columns)
         return cls(sheet, spread.mapInArrow(unpack, from_arrow_schema(xlsx.RAW_ROWS)))
 
+    @classmethod
+    def waiting(cls, files: DataFrame, sheet: Table) -> Workbooks:
+        """Unpack those of the ``landing_files`` whose name says that they hold ``sheet``."""
+        return cls.unpack(files.where(kind_of(F.col("file_path")) == sheet.name), sheet)
+
     def materialized(self) -> Workbooks:
         """The same workbooks, unpacked once for any number of later reads."""
         return replace(self, raw=materialize(self.raw, "workbooks"))
 
     def rows(self) -> DataFrame:
         """The typed rows of the sound files, after ``file_path`` and ``sheet_row``."""
-        typed = (value.alias(name) for name, value in self._typed_cells().items())
-        return self.raw.where(_is_data_row()).select("file_path", "sheet_row", *typed)
+        typed = self._with_typed_cells(self.raw.where(_is_data_row()))
+        return typed.select("file_path", "sheet_row", *self.sheet.columns)
 
     def file_problems(self) -> DataFrame:
         """Why files give no rows: they are ``unreadable``, or have a ``missing_column``."""
@@ -53,13 +59,12 @@ class Workbooks:
 
     def rejects(self) -> DataFrame:
         """The file problems, and a ``bad_value`` for each cell that is filled yet read as null."""
-        cells = F.col("cells")
         lost = (
-            F.when(F.isnotnull(cells[place]) & F.isnull(value), name)
-            for place, (name, value) in enumerate(self._typed_cells().items())
+            F.expr(f"if(cells[{place}] IS NOT NULL AND `{name}` IS NULL, '{name}', NULL)")
+            for place, name in enumerate(self.sheet.columns)
         )
         faults = F.when(_is_data_row(), F.array(*lost)).otherwise(self._file_faults())
-        return self._problems(self.raw, faults)
+        return self._problems(self._with_typed_cells(self.raw), faults)
 
     def _file_faults(self) -> Column:
         missing = F.array_except(F.lit(self.sheet.columns), "cells")
@@ -81,12 +86,22 @@ class Workbooks:
             F.try_element_at(by_name, "column_name").alias("cell_text"),
         )
 
-    def _typed_cells(self) -> dict[str, Column]:
-        cells, kinds, date1904 = F.col("cells"), F.col("kinds"), F.col("date1904")
-        return {
-            name: typed_cell(cells[place], kinds.substr(place + 1, 1), date1904, kind)
-            for place, (name, kind) in enumerate(self.sheet.types().items())
-        }
+    def _with_typed_cells(self, raw: DataFrame) -> DataFrame:
+        """Add the sheet's columns. Those of one type share one expression, which is a long one."""
+        places, columns = defaultdict(list), []
+        for place, (name, to) in enumerate(self.sheet.types().items()):
+            columns.append(f"`_{to.simpleString()}`[{len(places[to])}] AS `{name}`")
+            places[to].append(place)
+        by_type = {f"_{to.simpleString()}": _cells_as(to, group) for to, group in places.items()}
+        return raw.withColumns(by_type).selectExpr(*raw.columns, *columns)
+
+
+def _cells_as(to: T.DataType, places: list[int]) -> Column:
+    def typed(place: Column) -> Column:
+        kind = F.substring("kinds", place + 1, 1)
+        return typed_cell(F.get("cells", place), kind, F.col("date1904"), to)
+
+    return F.transform(F.lit(places), typed)
 
 
 def _is_data_row() -> Column:

@@ -30,6 +30,7 @@ RAW_ROWS = pa.schema(
 )
 
 _ROWS_PER_BATCH = 5_000
+_BYTES_PER_READ = 2**16
 _KINDS = {"s": "t", "str": "t", "inlineStr": "t", "n": "n"}
 _NO_CELL = ("o", None)
 _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
@@ -79,8 +80,9 @@ def _raw_rows(path: str, content: bytes, columns: Sequence[str]) -> Iterator[tup
         yield path, HEADER_ROW, date1904, None, found
         if None in found:
             return
+        places = [leftmost[name] for name in columns]
         for number, cells in rows:
-            kinds, values = zip(*(cells.get(leftmost[name], _NO_CELL) for name in columns))
+            kinds, values = zip(*[cells.get(place, _NO_CELL) for place in places])
             yield path, number, date1904, "".join(kinds), values
 
 
@@ -92,8 +94,8 @@ def _first_sheet(archive: zipfile.ZipFile) -> tuple[bool, Iterator[tuple[int, Ce
     date1904 = any(node.get("date1904") in ("1", "true") for node in book.iterfind("{*}workbookPr"))
     sheet = {_local(name): value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
     strings = parts.get("sharedStrings")
-    shared = [_text(item) for item in _stream(archive, strings, "si")] if strings else []
-    return date1904, _rows(_stream(archive, parts[sheet["id"]], "row"), shared)
+    shared = list(map(_text, _children(archive, strings, "{*}sst"))) if strings else []
+    return date1904, _rows(_children(archive, parts[sheet["id"]], "*/{*}sheetData"), shared)
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -107,47 +109,54 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     }
 
 
-def _stream(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """One element's children, handed on and let go of as they are parsed, to save memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, node in ElementTree.iterparse(xml):
-            if _local(node.tag) == tag:
-                yield node
-                node.clear()
+        while chunk := xml.read(_BYTES_PER_READ):
+            parser.feed(chunk)
+            for parent in document.iterfind(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _rows(nodes: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[tuple[int, Cells]]:
     """Non-empty rows with their non-empty cells. Without an address, either follows the last."""
-    number = 0
+    number, places = 0, {}
     for row in nodes:
         number, place, cells = int(row.get("r", number + 1)), 0, {}
+        value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         for cell in row:
-            place = _column_number(cell.get("r", "")) or place + 1
-            if value := _value(cell, shared):
-                cells[place] = (_KINDS.get(cell.get("t", "n"), "o"), value)
+            letters, stored_as = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
+            if letters not in places:
+                places[letters] = _column_number(letters)
+            place = places[letters] or place + 1
+            if stored_as == "inlineStr":
+                value = "".join(map(_text, cell.findall(inline_tag)))
+            elif (value := cell.findtext(value_tag)) and stored_as == "s":
+                value = shared[int(value)]
+            if value:
+                cells[place] = (_KINDS.get(stored_as, "o"), value)
         if cells:
             yield number, cells
 
 
-def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    for child in cell:
-        tag = _local(child.tag)
-        if tag == "is":
-            return _text(child)
-        if tag == "v" and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
-    return None
-
-
 def _text(item: ElementTree.Element) -> str:
     """A string that may be split into formatted runs; pronunciation hints are not part of it."""
-    parts = (node for child in item if _local(child.tag) != "rPh" for node in child.iter())
-    text = "".join(node.text or "" for node in parts if _local(node.tag) == "t")
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+    if len(item) == 1 and len(item[0]) == 0:
+        text = item[0].text or ""
+    else:
+        text = "".join(node.text or "" for node in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -5,32 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import scheduled_run_time
-from cardwatch.schemas import BLACKLIST, DAY, ENTITIES, INT, REPORT, TEXT, Entity, Table, schema_of
+from cardwatch.schemas import (
+    BLACKLIST,
+    DAY,
+    ENTITIES,
+    INT,
+    REPORT,
+    TEXT,
+    TIME,
+    Entity,
+    Table,
+    schema_of,
+)
 from cardwatch.sources.tables import literal_table, union_all
-from cardwatch.warehouse.daily import loaded_days
 from cardwatch.warehouse.store import Snapshot
 
 COUNTED_TABLES = (*ENTITIES, BLACKLIST, REPORT)
 
 
-def table_counts(warehouse: Snapshot) -> DataFrame:
-    """Each table's size, growth, and updated and deleted rows as of each loaded day.
+def table_counts(warehouse: Snapshot, last: int | None = None) -> DataFrame:
+    """Each table's size, growth, and updated and deleted rows after every load, or the ``last`` few.
 
-    A row counts as updated if it bears the day's scheduled run time.
+    A row counts as updated if it bears the load's run time.
     """
-    days = loaded_days(warehouse)
-    labels = [warehouse.labels[0], *days]
-    versions = [(step, table) for step in range(len(labels)) for table in COUNTED_TABLES]
+    loads = [warehouse.log[0], *(entry for entry in warehouse.log if "day" in entry.notes)]
+    if last is not None:
+        loads = loads[-last - 1 :]
+    versions = [(entry, table) for entry in loads for table in COUNTED_TABLES]
     grid = literal_table(
         warehouse.spark,
-        schema_of(step=INT, table_name=TEXT, batch_date=DAY),
-        [(step, table.name, days.get(labels[step])) for step, table in versions],
+        schema_of(step=INT, table_name=TEXT, batch_date=DAY, run_time=TIME),
+        [
+            (entry.number, table.name, entry.notes.get("day"), entry.notes.get("run_time"))
+            for entry, table in versions
+        ],
     )
-    rows = union_all(_audit_columns(warehouse.as_of(labels[step]), step, table) for step, table in versions)
+    rows = union_all(_audit_columns(warehouse.as_of(entry.label), table) for entry, table in versions)
     tallies = rows.groupBy("step", "table_name", "update_dt", "deleted_flg").count()
 
-    is_updated = F.col("update_dt") == scheduled_run_time(F.col("batch_date"))
+    is_updated = F.col("update_dt") == F.col("run_time")
     measures = {
         "row_count": F.col("count"),
         "updated_rows": F.when(is_updated, F.col("count")),
@@ -43,13 +56,14 @@ def table_counts(warehouse: Snapshot) -> DataFrame:
     )
     before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("step"))
     growth = counts.withColumn("added_rows", F.col("row_count") - before)
-    return growth.where(F.isnotnull("batch_date")).select(
+    return growth.where(F.isnotnull("added_rows")).select(
         "batch_date", "table_name", "row_count", "added_rows", "updated_rows", "deleted_rows"
     )
 
 
-def _audit_columns(snapshot: Snapshot, step: int, table: Table) -> DataFrame:
-    rows, place = snapshot.read(table), [f"{step} AS step", f"'{table.name}' AS table_name"]
+def _audit_columns(snapshot: Snapshot, table: Table) -> DataFrame:
+    rows = snapshot.read(table)
+    place = [f"{snapshot.log[-1].number} AS step", f"'{table.name}' AS table_name"]
     if isinstance(table, Entity):
         return rows.selectExpr(*place, "update_dt", "deleted_flg")
     return rows.selectExpr(*place, "CAST(NULL AS TIMESTAMP_NTZ) AS update_dt", "0 AS deleted_flg")

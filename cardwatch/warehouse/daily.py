@@ -1,4 +1,4 @@
-"""The daily load: merge an extract, log the blacklist and extend the fraud report, all or nothing."""
+"""The daily load: merge an extract, log the blacklist and extend the report, all or nothing."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwatch.functions.times import day_literal, scheduled_run_time, time_literal
+from cardwatch.functions.times import day_literal, day_of, due_at, midnight, time_literal
 from cardwatch.operators import blacklist, report, rules
 from cardwatch.operators.merge import SNAPSHOT, MergePolicy, merge, merge_delta
 from cardwatch.schemas import (
@@ -23,7 +24,7 @@ from cardwatch.schemas import (
     Entity,
 )
 from cardwatch.session import in_parallel
-from cardwatch.sources.tables import distinct_days, extract_of
+from cardwatch.sources.tables import distinct_days, extract_of, materialize_measuring
 from cardwatch.warehouse.store import Batch, Snapshot, Store
 
 
@@ -35,6 +36,8 @@ class LoadOptions:
         merge_policy: What counts as a change to an entity.
         rule_settings: The limits of the fraud rules.
         screen_blacklist: Rule 1 also reports operations on passports in the blacklist log.
+        run_time: Gives, for an extract's date, the time for the audit columns and the report. By
+            default that is not the clock, so that a rebuilt warehouse equals the original.
         audit: Called with each batch after its writes and before anyone can see them. If it
             raises, the batch is abandoned and the error reaches the caller.
     """
@@ -42,6 +45,7 @@ class LoadOptions:
     merge_policy: MergePolicy = SNAPSHOT
     rule_settings: rules.RuleSettings = rules.STANDARD
     screen_blacklist: bool = False
+    run_time: Callable[[date], datetime] = due_at
     audit: Callable[[Batch], None] | None = None
 
 
@@ -61,24 +65,19 @@ def load_day(
     extract: DataFrame,
     blacklist_sheet: DataFrame,
     options: LoadOptions = DEFAULTS,
-    run_time: datetime | None = None,
 ) -> bool:
-    """Load one day's two extracts. Returns False, and changes nothing, if the day is loaded.
-
-    ``run_time`` goes into the audit columns and the report. It defaults to the day's scheduled
-    time rather than the clock, so that a rebuilt warehouse equals the original.
-    """
+    """Load one day's two extracts. Returns False, and changes nothing, if the day is loaded."""
     if day.isoformat() in warehouse.labels:
         return False
     with warehouse.batch(day.isoformat()) as batch:
-        write_day(batch, day, extract, blacklist_sheet, options, run_time)
+        write_day(batch, day, extract, blacklist_sheet, options)
     return True
 
 
 def load_backlog(
     warehouse: Store, feed: DataFrame, blacklist_feed: DataFrame, options: LoadOptions = DEFAULTS
 ) -> list[date]:
-    """Load, oldest first, the extracts of a feed that are not loaded yet, and return their dates."""
+    """Load, oldest first, the extracts of a feed that are not loaded yet; return their dates."""
     days = pending_days(warehouse, feed)
     for day in days:
         load_day(warehouse, day, extract_of(feed, day), extract_of(blacklist_feed, day), options)
@@ -101,25 +100,29 @@ def write_day(
     extract: DataFrame,
     blacklist_sheet: DataFrame,
     options: LoadOptions = DEFAULTS,
-    run_time: datetime | None = None,
 ) -> None:
     """Write all eight tables for one day into an open batch."""
-    stamp = _scheduled(day) if run_time is None else time_literal(run_time)
+    run_time = options.run_time(day)
     extract = extract.withColumn("extract_date", day_literal(day))
-    entries = blacklist.log_entries(blacklist_sheet, stamp)
+    entries = blacklist.log_entries(blacklist_sheet, time_literal(run_time))
     blocks = None
     if options.screen_blacklist:
         blocks = blacklist.known_blocks(batch.read(BLACKLIST).unionByName(entries))
 
     def write_entity(entity: Entity) -> None:
-        _write_merged(batch, entity, extract, stamp, options.merge_policy)
+        _write_merged(batch, entity, extract, run_time, options.merge_policy)
 
-    def write_clients_and_report() -> None:
-        write_entity(CLIENTS)
+    def find_fraud() -> tuple[DataFrame, int]:
         hits = rules.fraud_hits(extract, options.rule_settings, per=(), blocks=blocks)
-        findings = report.latest_hits(hits, per=())
-        candidates = report.with_client_details(findings, batch.read(CLIENTS), stamp)
-        fresh = report.unreported(candidates, batch.read(REPORT))
+        age = F.date_diff(day_literal(day), day_of("event_dt"))
+        return materialize_measuring(report.latest_hits(hits, per=()), "findings", F.max(age))
+
+    def write_clients_and_report() -> None:
+        (findings, age), _ = in_parallel(batch.spark, [find_fraud, partial(write_entity, CLIENTS)])
+        found = report.with_client_details(findings, batch.read(CLIENTS), time_literal(run_time))
+        # Files from before the oldest finding are skipped, so an old report costs no more to check.
+        oldest = midnight(F.date_sub(day_literal(day), age))
+        fresh = report.unreported(found, batch.read(REPORT).where(F.col("event_dt") >= oldest))
         batch.add(TRACED_REPORT, fresh.withColumn("extract_date", day_literal(day)))
 
     in_parallel(
@@ -131,7 +134,7 @@ def write_day(
             partial(batch.replace, RULES, rules.rule_dictionary(batch.spark)),
         ],
     )
-    batch.entry.notes["day"] = day.isoformat()
+    batch.entry.notes.update(day=day.isoformat(), run_time=run_time.isoformat())
     if options.audit:
         options.audit(batch)
 
@@ -142,7 +145,7 @@ def merge_backlog(
     """Keep a single entity current, in a store of its own: one batch per pending extract."""
     for day in pending_days(store, feed):
         with store.batch(day.isoformat()) as batch:
-            _write_merged(batch, entity, extract_of(feed, day), _scheduled(day), policy)
+            _write_merged(batch, entity, extract_of(feed, day), due_at(day), policy)
 
 
 def append_blacklist_backlog(store: Store, blacklist_feed: DataFrame) -> None:
@@ -150,7 +153,7 @@ def append_blacklist_backlog(store: Store, blacklist_feed: DataFrame) -> None:
     for day in pending_days(store, blacklist_feed):
         with store.batch(day.isoformat()) as batch:
             sheet = extract_of(blacklist_feed, day)
-            batch.add(BLACKLIST, blacklist.log_entries(sheet, _scheduled(day)))
+            batch.add(BLACKLIST, blacklist.log_entries(sheet, time_literal(due_at(day))))
 
 
 def append_report_backlog(store: Store, candidates: DataFrame) -> None:
@@ -162,15 +165,10 @@ def append_report_backlog(store: Store, candidates: DataFrame) -> None:
 
 
 def _write_merged(
-    batch: Batch, entity: Entity, extract: DataFrame, run_time: Column, policy: MergePolicy
+    batch: Batch, entity: Entity, extract: DataFrame, run_time: datetime, policy: MergePolicy
 ) -> None:
     """Deleting by absence stamps all absent rows anew. Without it, only the changes are written."""
-    stored = batch.read(entity)
     if policy.delete_missing:
-        batch.replace(entity, merge(stored, extract, entity, run_time, policy))
+        batch.rewrite(entity, lambda stored: merge(stored, extract, entity, run_time, policy))
     else:
-        batch.add(entity, merge_delta(stored, extract, entity, run_time, policy))
-
-
-def _scheduled(day: date) -> Column:
-    return scheduled_run_time(day_literal(day))
+        batch.add(entity, merge_delta(batch.read(entity), extract, entity, run_time, policy))

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from cardwatch.schemas import CARD_FEED
 from cardwatch.sources.csv_extracts import read_extracts
 from cardwatch.warehouse.store import Store
 
 
-def stage_csv_extracts(store: Store, folder: str, line_end: str = "\n") -> DataFrame:
-    """Replace the staged feed with the CSV extracts in a folder, and return it.
+def stage_csv_extracts(store: Store, folder: str) -> None:
+    """Replace a store's ``CARD_FEED`` with the CSV extracts in a folder.
 
     If a file is refused, the error reaches the caller and the feed staged before stays in place.
     """
     with store.batch(f"staging {len(store.log)}") as batch:
-        batch.replace(CARD_FEED, read_extracts(store.spark, folder, line_end=line_end))
-    return store.read(CARD_FEED)
+        batch.replace(CARD_FEED, read_extracts(store.spark, folder))

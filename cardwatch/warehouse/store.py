@@ -1,33 +1,36 @@
 """Parquet tables that change together, one batch at a time.
 
 Parquet cannot be updated in place, so a batch writes new folders, ``<root>/<table>/<batch>``, and
-then appends one row that names them to ``<root>/batch_log``. Readers follow the log. A batch that
-stops halfway is therefore never seen, and its retry starts afresh in other folders. Nothing is
-ever overwritten or removed. There can be many readers, but only one writer at a time.
+then a marker that names them, ``<root>/batch_log/<number>.json``. Readers follow the markers. A
+batch that stops halfway is therefore never seen, and its retry starts afresh in other folders.
+Nothing is ever overwritten or removed. There can be many readers, but only one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.operators.latest import greatest_per_key
-from cardwatch.schemas import INT, TEXT, Table, schema_of
+from cardwatch.schemas import INT, Table, schema_of
 from cardwatch.session import in_parallel
+from cardwatch.sources import files
+from cardwatch.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from cardwatch.sources.tables import literal_table
 
 OPENING = "opening"
 
-_TEXT_MAP = T.MapType(TEXT, TEXT)
-_LOG_SCHEMA = schema_of(number=INT, label=TEXT, replaced=_TEXT_MAP, added=_TEXT_MAP, notes=_TEXT_MAP)
+# After this many upserts a table is written whole again, so that reading it stays cheap.
+MAX_UPSERTS = 30
+
 _IN_ROOT = "<root>/"
 
 
@@ -38,10 +41,20 @@ class LogEntry:
     number: int
     label: str
     replaced: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
     added: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Folders:
+    """Where a table is: its last ``full`` version, if it has one, and what was added since."""
+
+    full: list[str]
+    buckets: int
+    added: list[str]
+
+
 class Snapshot:
     """The tables as a sequence of batches leaves them."""
 
@@ -56,6 +69,8 @@ class Snapshot:
 
     def as_of(self, label: str) -> Snapshot:
         """The tables as they were right after an earlier batch."""
+        if label not in self.labels:
+            raise ValueError(f"There is no batch {label} in {self.root}")
         return Snapshot(self.spark, self.root, self.log[: self.labels.index(label) + 1])
 
     def note(self, name: str) -> str | None:
@@ -67,28 +82,46 @@ class Snapshot:
 
         In a table with a key, an added row takes the place of earlier rows with that key.
         """
-        full, added = [], []
-        for entry in self.log:
-            if table.name in entry.replaced:
-                full, added = [entry.replaced[table.name]], []
-            if table.name in entry.added:
-                added.append(entry.added[table.name])
-        if not (table.key and added):
-            return self._scan(full + added, table.schema)
+        folders = self._folders(table.name)
+        if not table.key:
+            return self._scan(folders.full + folders.added, table.schema)
+        if folders.buckets:
+            full = read_bucketed(self.spark, *folders.full, table, folders.buckets)
+        else:
+            full = self._scan(folders.full, table.schema)
+        if not folders.added:
+            return full
         key = list(table.key)
         values = [name for name in table.columns if name not in key]
-        versions = self._scan(added, schema_of(_batch=INT, **table.types()))
-        newest = greatest_per_key(versions, key, ["_batch", *values]).select(*table.columns)
-        if not full:
-            return newest
-        return newest.unionByName(self._scan(full, table.schema).join(versions, key, "left_anti"))
-
-    def _scan(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        if not folders:
+        upserts = self._scan(folders.added, schema_of(_batch=INT, **table.types()))
+        newest = greatest_per_key(upserts, key, ["_batch", *values]).select(*table.columns)
+        return newest.unionByName(full.join(upserts, key, "left_anti"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier snapshots need. They can go once nobody reads those."""
+        written = [item for old in self.log for item in (*old.replaced.items(), *old.added.items())]
+        current = map(self._folders, {name for name, _ in written})
+        needed = {path for folders in current for path in folders.full + folders.added}
+        own = (self._path(folder) for _, folder in written if folder.startswith(_IN_ROOT))
+        return [path for path in own if path not in needed]
+
+    def _folders(self, name: str) -> _Folders:
+        added = []
+        for entry in reversed(self.log):
+            if name in entry.replaced:
+                full = self._path(entry.replaced[name])
+                return _Folders([full], entry.buckets.get(name, 0), added)
+            if name in entry.added:
+                added.append(self._path(entry.added[name]))
+        return _Folders([], 0, added)
+
+    def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        if not paths:
             return literal_table(self.spark, schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _resolve(self, folder: str) -> str:
+    def _path(self, folder: str) -> str:
+        """Markers name folders relative to the root, so that a store can be moved."""
         inside = folder.startswith(_IN_ROOT)
         return f"{self.root}/{folder.removeprefix(_IN_ROOT)}" if inside else folder
 
@@ -96,7 +129,7 @@ class Snapshot:
 class Batch(Snapshot):
     """An unfinished batch. It reads its own writes; nobody else does.
 
-    A batch can write each table once, and different tables from different threads.
+    Different tables can be written from different threads.
     """
 
     @property
@@ -105,27 +138,51 @@ class Batch(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store a full new version of a table."""
-        self.entry.replaced[table.name] = self._write(table, rows.select(*table.columns))
+        self._replace(table, rows, buckets=0)
+
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table with what ``change`` makes of it, by joins or grouping on its key alone.
+
+        A large table is stored in buckets by key. From then on each bucket is read, changed and
+        written by one task, and the table is not shuffled again.
+        """
+        stored = self.read(table)
+        buckets = bucket_count(stored) if table.key else 0
+        if buckets:
+            # Spark leaves this shuffle out if the table is in as many buckets already.
+            stored = stored.repartition(buckets, *table.key)
+        self._replace(table, change(stored), buckets)
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Append rows, or upsert them if the table has a key. Earlier files are not touched."""
+        if table.name in self.entry.replaced or table.name in self.entry.added:
+            raise ValueError(f"Batch {self.entry.label} has already written {table.name}")
+        folder = self._new_folder(table)
         numbered = rows.select(*table.columns, F.lit(self.entry.number).alias("_batch"))
-        self.entry.added[table.name] = self._write(table, numbered)
+        numbered.write.parquet(self._path(folder))
+        self.entry.added[table.name] = folder
+        if table.key and len(self._folders(table.name).added) >= MAX_UPSERTS:
+            self.rewrite(table, _unchanged)
 
     def added(self, table: Table) -> DataFrame:
         """Just the rows that this batch has added to a table."""
-        return self._scan([self.entry.added[table.name]], table.schema)
+        return self._scan([self._path(self.entry.added[table.name])], table.schema)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        if table.name in self.entry.replaced or table.name in self.entry.added:
-            raise ValueError(f"Batch {self.entry.label} has already written {table.name}")
-        folder = f"{_IN_ROOT}{table.name}/{self.entry.number:06}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._resolve(folder))
-        return folder
+    def _replace(self, table: Table, rows: DataFrame, buckets: int) -> None:
+        folder, rows = self._new_folder(table), rows.select(*table.columns)
+        if buckets:
+            write_bucketed(rows, self._path(folder), table, buckets)
+        else:
+            rows.write.parquet(self._path(folder))
+        self.entry.buckets[table.name] = buckets
+        self.entry.replaced[table.name] = folder
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{_IN_ROOT}{table.name}/{self.entry.number:06}-{uuid.uuid4().hex}"
 
 
 class Store(Snapshot):
-    """The current tables under a root folder, which need not exist yet."""
+    """The current tables under ``root``, an absolute path or URI that need not exist yet."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, _read_log(spark, root))
@@ -148,30 +205,32 @@ class Store(Snapshot):
     def batch(self, label: str) -> Iterator[Batch]:
         """Write in a ``with`` block. The batch is logged only if the block ends without error.
 
-        A label can be used once. Callers check ``labels`` to skip work that is already done.
+        A label can be used once. Callers check ``labels`` to skip work that is already done. If
+        another job has logged a batch in the meantime, this one ends in ``FileExistsError``.
         """
         if label in self.labels:
             raise ValueError(f"Batch {label} is already in {self.root}")
         batch = Batch(self.spark, self.root, [*self.log, LogEntry(len(self.log), label)])
         yield batch
-        logged = literal_table(self.spark, _LOG_SCHEMA, [astuple(batch.entry)])
-        logged.write.mode("append").parquet(f"{self.root}/batch_log")
+        marker = f"{self.root}/batch_log/{batch.entry.number:06}.json"
+        files.publish(self.spark, marker, json.dumps(asdict(batch.entry)))
         self.log = batch.log
 
     def compact(self, table: Table) -> None:
         """Fold a table's added rows into one full version, which is cheaper to read."""
         with self.batch(f"compaction {len(self.log)}") as batch:
-            batch.replace(table, self.read(table))
+            batch.rewrite(table, _unchanged)
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def _read_log(spark: SparkSession, root: str) -> list[LogEntry]:
-    try:
-        rows = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/batch_log/*.parquet").collect()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    log = sorted((LogEntry(*row) for row in rows), key=lambda entry: entry.number)
+    if not files.exists(spark, f"{root}/batch_log"):
+        return []
+    markers = spark.read.text(f"{root}/batch_log").collect()
+    log = sorted((LogEntry(**json.loads(text)) for (text,) in markers), key=lambda e: e.number)
     if [entry.number for entry in log] != list(range(len(log))):
-        raise RuntimeError(f"The batch log in {root} has a gap, or was written by two jobs at once")
+        raise RuntimeError(f"The batch log in {root} has a gap")
     return log

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from cardwatch.operators.skew import MIN_PIECE_ROWS_SETTING
 from cardwatch.session import build_session, session_settings
+from cardwatch.sources.buckets import MIN_BUCKET_BYTES_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_folder
 
@@ -28,9 +29,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def tiny_pieces(spark: SparkSession) -> Iterator[None]:
-    """A key with a handful of rows counts as hot, so small tables take the paths of large ones."""
-    with session_settings(spark, {MIN_PIECE_ROWS_SETTING: "1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Small tables take the paths of large ones: keys count as hot, and tables are bucketed."""
+    with session_settings(spark, {MIN_PIECE_ROWS_SETTING: "1", MIN_BUCKET_BYTES_SETTING: "0"}):
         yield
 
 

@@ -112,5 +112,10 @@ def test_on_ordinary_tables(spark, small_data, job):
 
 
 @every_job
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_data, tiny_pieces, job):
+def test_on_awkward_tables_treated_as_large(spark, awkward_data, as_if_large, job):
     assert assert_matches_sql(job(spark, awkward_data), STATEMENTS[job], awkward_data) > 0
+
+
+@every_job
+def test_on_empty_tables(spark, empty_data, job):
+    assert_matches_sql(job(spark, empty_data), STATEMENTS[job], empty_data)
