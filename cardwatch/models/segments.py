@@ -17,6 +17,8 @@ from cardwatch.sources.tables import literal_table, materialize, write_table
 
 ACCOUNT_FEATURES = ("log_count", "log_amount", "decline_share", "atm_share")
 
+# A deviation this small is rounding noise on a feature that is the same for all accounts.
+_CONSTANT = 1e-12
 _VECTOR = T.ArrayType(REAL)
 MODEL_SCHEMA = schema_of(means=_VECTOR, deviations=_VECTOR, centres=T.ArrayType(_VECTOR))
 
@@ -46,13 +48,12 @@ class Segmentation:
 
     @classmethod
     def train(cls, accounts: DataFrame, segments: int = 6, seed: int = 0) -> Segmentation:
-        count, means, deviations = accounts.select(
-            F.count("*"),
+        means, deviations = accounts.select(
             F.array(*(F.zeroifnull(F.mean(name)) for name in ACCOUNT_FEATURES)),
             F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in ACCOUNT_FEATURES)),
         ).first()
         single = cls(means, deviations, [[0.0] * len(ACCOUNT_FEATURES)])
-        if count < 2 or segments < 2:
+        if max(deviations) <= _CONSTANT or segments < 2:
             return single
         points = accounts.select(array_to_vector(F.array(*single.scaled())).alias("features"))
         fitted = KMeans(k=segments, seed=seed, maxIter=20, tol=0.02).fit(points)
@@ -68,7 +69,7 @@ class Segmentation:
     def scaled(self) -> list[Column]:
         """The features with mean 0 and variance 1; a constant feature is 0."""
         return [
-            (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+            (F.col(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
             for name, mean, deviation in zip(ACCOUNT_FEATURES, self.means, self.deviations)
         ]
 

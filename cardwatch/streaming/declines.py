@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,21 +28,23 @@ CLOSED_SESSIONS = Table(
 OPEN_SESSIONS = Table("open_sessions", CLOSED_SESSIONS.schema)
 
 _COLUMNS = ("extract_date", "trans_id", "date", "oper_result")
+_SETTINGS = {**StreamJob.settings, "spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
 def distinct_declines(feed: DataFrame, key: str) -> DataFrame:
     """Each on-time decline of a ``key`` once, with its time as the watermarked column ``at``.
 
-    A watermark that followed event times alone would be thrown ahead by one row dated in the
-    future, and would then drop sound rows. So a second branch, which passes on no rows, follows
-    the extract dates. Spark takes the lesser of the two watermarks.
+    A watermark that followed event times would be thrown ahead by one row dated in the future, and
+    would then drop sound rows. So theirs is held back for good, and a second branch, which passes
+    on no rows, follows the extract dates. ``_SETTINGS`` has Spark take the greater of the two.
     """
+
+    def watermarked(rows: DataFrame, time: Column, delay: str) -> DataFrame:
+        return rows.select(key, "trans_id", to_instant(time).alias("at")).withWatermark("at", delay)
+
     on_time = feed.where(is_decline() & present(key, "trans_id", "date") & ~is_late())
-    covered_from = earliest_on_time(F.col("extract_date"))
-    declines, clock = (
-        rows.select(key, "trans_id", to_instant(time).alias("at")).withWatermark("at", "1 second")
-        for rows, time in ((on_time, F.col("date")), (feed, covered_from))
-    )
+    declines = watermarked(on_time, F.col("date"), "10000 years")
+    clock = watermarked(feed, earliest_on_time(F.col("extract_date")), "1 second")
     return declines.union(clock.where(F.isnull("at"))).dropDuplicates()
 
 
@@ -50,6 +52,7 @@ class TerminalDeclinePeriods(StreamJob):
     """Upserts a period as soon as it has enough declines, and again whenever it gains more."""
 
     inputs = (CARD_FEED.only(*_COLUMNS, "terminal"),)
+    settings = _SETTINGS
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         period = F.window("at", f"{PERIOD_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
@@ -81,7 +84,7 @@ class CardDeclineSessions(StreamJob):
     inputs = (CARD_FEED.only(*_COLUMNS, "card"),)
     # Merging sessions before the shuffle keeps the rows of a busy card from meeting in one task.
     settings = {
-        **StreamJob.settings,
+        **_SETTINGS,
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
 

@@ -31,7 +31,6 @@ class StreamJob(ABC):
     #: there is no need for extra micro-batches that only move it.
     settings: ClassVar[Mapping[str, str]] = {
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.streaming.multipleWatermarkPolicy": "min",
     }
 
     def __init__(self, inbox: Inbox, root: str) -> None:
