@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.banking import DECLINE, OVERLAP_DAYS, SUCCESS
 from cardwatch.functions.logic import any_of, names_that_hold, present
-from cardwatch.functions.times import day_array, day_of
+from cardwatch.functions.times import day_of, next_extract, previous_extract
 from cardwatch.operators.latest import greatest_per_key, latest_variants, least_per_key
 from cardwatch.schemas import ENTITIES, TEXT, TRANSACTION_SHEET, Entity
 from cardwatch.sources.tables import union_all
 
 MAX_TEXT_LENGTH = 128
+# A value that an extract lacks is taken to have this share, so that its logarithm stays finite.
+LEAST_SHARE = 1e-4
 
 _KEY_COLUMNS = [entity.fed_from[entity.id_column] for entity in ENTITIES]
 _TEXT_COLUMNS = [name for name, kind in TRANSACTION_SHEET.types().items() if kind == TEXT]
@@ -88,18 +90,13 @@ def reconcile_extracts(feed: DataFrame, days: Sequence[date]) -> DataFrame:
     A transaction was ``corrected`` if both have it and differ, ``withdrawn`` if it is gone before
     it has aged out, and ``backfilled`` if the earlier extract should already have had it.
     """
-
-    def shifted(source: Sequence[date], target: Sequence[date]) -> Column:
-        calendar = F.map_from_arrays(day_array(source), day_array(target))
-        return F.try_element_at(calendar, "extract_date")
-
     key, version = ["trans_id", "extract_date"], F.struct(*_VERSION_COLUMNS)
     versions = greatest_per_key(feed.where(present("trans_id", "date")), key, _VERSION_COLUMNS)
-    following = shifted(days[:-1], days[1:]).alias("extract_date")
+    following = next_extract(days).alias("extract_date")
     compared = (
         versions.select(following, "trans_id", version.alias("old"))
         .join(versions.select(*key, version.alias("new")), key, "full")
-        .withColumn("previous_extract", shifted(days[1:], days[:-1]))
+        .withColumn("previous_extract", previous_extract(days))
         .where(F.isnotnull("previous_extract"))
     )
     still_covered = day_of("old.date") >= F.date_sub("extract_date", OVERLAP_DAYS)
@@ -124,7 +121,7 @@ def reconcile_extracts(feed: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def arrival_lags(feed: DataFrame, stored_transactions: DataFrame) -> DataFrame:
-    """How many days after the event each extract's new transactions came, with cumulative shares."""
+    """How many days late each extract's new transactions came, with cumulative shares."""
     sightings = feed.where(present("trans_id", "date"))
     arrivals = least_per_key(sightings, ["trans_id"], ["extract_date", "date"])
     lags = (
@@ -135,3 +132,34 @@ def arrival_lags(feed: DataFrame, stored_transactions: DataFrame) -> DataFrame:
     extract = Window.partitionBy("extract_date")
     so_far = F.sum("transactions").over(extract.orderBy("lag_days"))
     return lags.withColumn("cumulative_share", so_far / F.sum("transactions").over(extract))
+
+
+def drift(feed: DataFrame, days: Sequence[date]) -> DataFrame:
+    """How far the mix of operations in each extract has moved since the one before, by ``trait``.
+
+    The measure is the population stability index. By custom, under 0.1 is noise and over 0.25 calls
+    for a look: a region that is missing, say, or amounts in another unit.
+    """
+    traits = {name: F.col(name) for name in ("oper_type", "oper_result", "terminal_type", "city")}
+    traits |= {"hour": F.hour("date"), "amount_digits": F.length(F.floor(F.abs("amount")))}
+    as_text = [value.cast("string").alias(name) for name, value in traits.items()]
+    cell = ["extract_date", "trait", "value"]
+    cells = feed.select("extract_date", *as_text).unpivot(cell[0], list(traits), *cell[1:])
+    sizes = feed.groupBy("extract_date").agg(F.count("*").alias("size"))
+    counts = cells.groupBy(*cell).count().join(sizes, "extract_date")
+
+    share = F.col("count") / F.col("size")
+    as_old = counts.withColumns({"extract_date": next_extract(days), "old": share})
+    new, old = (F.greatest(F.max(side), F.lit(LEAST_SHARE)) for side in ("new", "old"))
+    return (
+        counts.withColumn("new", share)
+        .unionByName(as_old, allowMissingColumns=True)
+        .where(F.isnotnull(previous_extract(days)))
+        .groupBy(*cell)
+        .agg(((new - old) * F.log(new / old)).alias("part"), F.abs(new - old).alias("shift"))
+        .groupBy("extract_date", "trait")
+        .agg(
+            F.sum("part").alias("stability_index"),
+            F.max_by("value", F.struct("shift", "value")).alias("most_shifted"),
+        )
+    )

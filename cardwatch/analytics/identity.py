@@ -48,8 +48,8 @@ def shared_identities(clients: DataFrame) -> DataFrame:
 
 def rings(clients: DataFrame, report: DataFrame) -> DataFrame:
     """The clients that chains of links connect, with each ring's size and reported members."""
-    components = connected_components(shared_identities(clients).select("client_id", "first_holder"))
-    members = components.toDF("client_id", "ring_id")
+    links = shared_identities(clients).select("client_id", "first_holder")
+    members = connected_components(links).toDF("client_id", "ring_id")
     reported = _holders_of(clients, report.select("passport")).withColumn("reported", F.lit(True))
     totals = (
         members.join(reported, "client_id", "left")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.banking import is_decline, turnover
+from cardwatch.functions.banking import covered_from, is_decline, turnover
 from cardwatch.functions.logic import present
-from cardwatch.functions.times import day_of
+from cardwatch.functions.times import day_of, interval, next_extract
 from cardwatch.operators.latest import current_transactions
-from cardwatch.operators.rules import RULE_LABELS
+from cardwatch.operators.rules import RULE_LABELS, STANDARD, RuleSettings, fraud_hits
 from cardwatch.operators.skew import salted_join
+from cardwatch.sources.tables import materialize
 
 
 def evidence(feed: DataFrame, findings: DataFrame, depth: int = 5) -> DataFrame:
@@ -31,6 +35,25 @@ def evidence(feed: DataFrame, findings: DataFrame, depth: int = 5) -> DataFrame:
     )
 
 
+def retracted_hits(
+    feed: DataFrame, days: Sequence[date], settings: RuleSettings = STANDARD
+) -> DataFrame:
+    """The hits that the next extract no longer yields, although it covers the whole pattern.
+
+    The source has corrected or withdrawn what raised them, but the report only ever grows.
+    ``extract_date`` is that of the extract that takes the hit back.
+    """
+    hit = F.struct("rule_id", "client", "event_dt", "trans_id").alias("hit")
+    hits = materialize(fraud_hits(feed, settings).select("extract_date", hit).distinct(), "hits")
+    earliest_start = F.col("hit.event_dt") - interval(settings.longest_pattern)
+    return (
+        hits.withColumn("extract_date", next_extract(days))
+        .where(earliest_start >= covered_from(F.col("extract_date")))
+        .join(hits, ["hit", "extract_date"], "left_anti")
+        .select("extract_date", "hit.*")
+    )
+
+
 def client_profiles(feed: DataFrame, hits: DataFrame) -> DataFrame:
     """One row per client: activity in the cleaned history, and distinct events under each rule."""
     transactions = current_transactions(feed, "account", "client", "amount", "oper_result", "city")

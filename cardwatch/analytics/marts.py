@@ -99,7 +99,7 @@ def turnover_rollup(tables: EntityTables) -> DataFrame:
 
 
 def blocked_client_exposure(tables: EntityTables, blacklist: DataFrame) -> DataFrame:
-    """Each client with a blocked passport: accounts, cards, and what moved since the block began."""
+    """Each client with a blocked passport: accounts, cards, and what moved since the block."""
     blocks = blacklist.where(present("passport_num", "entry_dt")).groupBy("passport_num")
     blocked = salted_join(
         tables.clients.select(F.col("client_id").alias("client"), "passport_num"),

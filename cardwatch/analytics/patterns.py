@@ -1,13 +1,15 @@
-"""Patterns in the cleaned history, where each transaction counts once and extracts have no borders."""
+"""Patterns in the cleaned history: each transaction counts once, and extracts have no borders."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.functions.banking import is_decline, is_success, money_total
 from cardwatch.functions.logic import present
-from cardwatch.functions.times import HOUR, MINUTE, elapsed, interval
+from cardwatch.functions.times import HOUR, MINUTE, SECOND, elapsed, interval
 from cardwatch.operators import rules
 from cardwatch.operators.latest import current_transactions
 from cardwatch.operators.timeline import Sum, Timeline
@@ -133,3 +135,58 @@ def multi_city_hours(feed: DataFrame, settings: rules.RuleSettings = rules.STAND
         (F.col("cities") - 1).alias("partner_cities"),
         "last_partner_dt",
     )
+
+
+def duplicate_charges(feed: DataFrame, within: timedelta = 5 * MINUTE) -> DataFrame:
+    """The successes that repeat one of the same card, terminal, kind and amount under a new id.
+
+    A resent row keeps its id and is harmless. A charge that is booked twice has to be refunded.
+    """
+    charge = ["card", "terminal", "oper_type", "amount"]
+    transactions = current_transactions(feed, *charge, "oper_result")
+    successes = transactions.where(is_success() & present(*charge))
+
+    def original(order: WindowSpec) -> dict[str, Column]:
+        return {"original": F.lag(F.struct("trans_id", "date")).over(order)}
+
+    timeline = Timeline.of(successes, charge, ["date", "trans_id"], derived_from=feed)
+    repeats = timeline.with_neighbours(original, behind=1).rows
+    return repeats.where(F.col("date") - F.col("original.date") <= interval(within)).select(
+        "trans_id",
+        F.col("original.trans_id").alias("original_trans_id"),
+        *charge,
+        F.col("date").alias("event_dt"),
+        elapsed(F.col("original.date"), F.col("date"), SECOND).alias("seconds"),
+    )
+
+
+def after_phone_change(feed: DataFrame, within: timedelta = 24 * HOUR) -> DataFrame:
+    """The successes soon after a client's phone number changed, which is how takeovers begin.
+
+    The change is dated by the first operation that shows the new number, and that one counts too.
+    Operations that show no number neither make a change nor hide one.
+    """
+    transactions = current_transactions(feed, "client", "phone", "amount", "oper_result")
+
+    def old_phone(order: WindowSpec) -> dict[str, Column]:
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        return {"old_phone": F.last("phone", ignorenulls=True).over(earlier)}
+
+    is_change = F.col("phone") != F.col("old_phone")
+    change = F.when(is_change, F.struct("date", "trans_id", "old_phone", "phone"))
+    known = transactions.where(present("client"))
+    operations = (
+        Timeline.of(known, ["client"], ["date", "trans_id"], derived_from=feed)
+        .with_neighbours(old_phone, behind=1, kind=F.isnull("phone"))
+        .with_running(maxima={"change": change})
+    )
+    is_soon = F.col("date") - F.col("change.date") < interval(within)
+    return operations.rows.where(is_success() & is_soon).select(
+        "trans_id",
+        "client",
+        F.col("date").alias("event_dt"),
+        "amount",
+        F.col("change.date").alias("changed_at"),
+        "change.old_phone",
+        F.col("change.phone").alias("new_phone"),
+    )

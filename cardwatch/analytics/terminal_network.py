@@ -1,4 +1,4 @@
-"""The network of clients and the terminals they use, seen from the clients already reported."""
+"""The network of clients and the terminals they use, seen from the fraud that is already known."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.logic import present
 from cardwatch.operators.graph import bipartite_communities, personalized_page_rank
+from cardwatch.operators.latest import current_transactions
 from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.sources.tables import materialize
 
@@ -53,6 +54,41 @@ def collusion_leads(
     return salted_join(members, communities.where(is_lead), ["community_id"])
 
 
+def common_points_of_purchase(
+    feed: DataFrame, labels: DataFrame, min_cards: int = 2, min_lift: float = 1.0
+) -> DataFrame:
+    """The terminals where unusually many cards were used before their first confirmed fraud.
+
+    That is the trace that a skimmer leaves. ``lift`` sets a terminal's share of such
+    ``defrauded_cards`` against the share over all terminals, and ``surprise`` says by how many
+    standard deviations their number exceeds chance. ``labels`` is from ``fraud_labels``.
+    """
+    used = current_transactions(feed, "card", "terminal").where(present("card", "terminal"))
+    fraud_time = F.when(F.col("label") == 1, F.col("date"))
+    visits = used.join(labels, "trans_id", "left").groupBy("card", "terminal")
+    firsts = [F.min("date").alias("first_use"), F.min(fraud_time).alias("fraud_here")]
+    visits = materialize(visits.agg(*firsts), "visits")
+    victims = visits.where(present("fraud_here")).groupBy("card")
+    victims = victims.agg(F.min("fraud_here").alias("first_fraud"))
+
+    beforehand = F.count_if(F.col("first_use") < F.col("first_fraud"))
+    terminals = (
+        salted_join(visits.drop("fraud_here"), victims, ["card"], "left")
+        .groupBy("terminal")
+        .agg(F.count("*").alias("cards"), beforehand.alias("defrauded_cards"))
+    )
+    rate = terminals.select(F.sum("defrauded_cards") / F.sum("cards")).scalar()
+    seen, expected = F.col("defrauded_cards"), F.col("cards") * F.col("rate")
+    deviation = F.sqrt(expected * (1 - F.col("rate")))
+    return (
+        terminals.withColumn("rate", rate)
+        .where((seen >= min_cards) & (seen > expected * min_lift))
+        .withColumn("lift", seen / expected)
+        .withColumn("surprise", F.try_divide(seen - expected, deviation))
+        .drop("rate")
+    )
+
+
 def _visits(feed: DataFrame) -> DataFrame:
     return feed.where(present("client", "terminal")).select("client", "terminal").distinct()
 
@@ -67,8 +103,8 @@ def _reported_clients(feed: DataFrame, report: DataFrame) -> DataFrame:
 def _telling_visits(feed: DataFrame, report: DataFrame, min_lift: float) -> DataFrame:
     """The reported clients' visits to the terminals where such clients gather, with a weight."""
     reported = _reported_clients(feed, report).withColumn("reported", F.lit(True))
-    marked = salted_join(_visits(feed), reported, ["client"], "left", find_hot_keys(feed, ["client"]))
-    visits = materialize(marked, "visits")
+    busy = find_hot_keys(feed, ["client"])
+    visits = materialize(salted_join(_visits(feed), reported, ["client"], "left", busy), "visits")
 
     suspects, others = F.count("reported"), F.count_if(F.isnull("reported"))
     usual_odds = visits.select(suspects / (others + 1)).scalar()

@@ -22,7 +22,7 @@ from cardwatch.session import build_session
 from cardwatch.sources.extracts import UnreadableExtract, read_extract
 from cardwatch.sources.landing import LOADED, READY, folder_gate, read_landing_folders
 from cardwatch.sources.tables import materialize, write_table
-from cardwatch.warehouse.accounting import table_counts
+from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
 from cardwatch.warehouse.daily import LoadOptions, load_day, open_warehouse
 from cardwatch.warehouse.landing import PAIR_LOG, load_landing
 from cardwatch.warehouse.listing import publish_listing
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (Refusal, UnreadableExtract) as reason:
+    except (Refusal, ShrinkingWarehouse, UnreadableExtract) as reason:
         print(f"cardwatch: {reason}", file=sys.stderr)
         return 1
     return 0
@@ -124,7 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument(flag, action="store_true", help=meaning)
     for limit in ("hop_minutes", "probing_minutes", "probing_declines"):
         flag, default = f"--{limit.replace('_', '-')}", getattr(STANDARD, limit)
-        loading.add_argument(flag, type=int, default=default, metavar="N", help=f"default {default}")
+        loading.add_argument(flag, type=int, default=default, help="default: %(default)s")
+    loading.add_argument(
+        "--max-shrinkage",
+        type=float,
+        metavar="SHARE",
+        help="refuse a load that leaves an entity with this much fewer live rows, such as 0.3",
+    )
     reading.add_argument("warehouse", type=_location)
     reading.add_argument("--as-of", metavar="BATCH", help="an earlier batch, such as 2020-05-01")
     output.add_argument("--output", type=_location, help="write all rows to this new folder")
@@ -151,8 +157,9 @@ def _location(path: str) -> str:
 
 
 def _stamped_date(*paths: str) -> date:
+    names = map(os.path.basename, paths)
     try:
-        ((stamp,),) = {tuple(re.findall(r"_([0-9]{8})\b", os.path.basename(path))) for path in paths}
+        ((stamp,),) = {tuple(re.findall(r"_([0-9]{8})\b", name)) for name in names}
         return datetime.strptime(stamp, "%d%m%Y").date()
     except ValueError:
         raise Refusal("the two names do not share a DDMMYYYY stamp; give --date") from None
@@ -167,6 +174,7 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
         rule_settings=RuleSettings(args.hop_minutes, args.probing_minutes, args.probing_declines),
         screen_blacklist=args.screen_blacklist,
         run_time=now if args.wall_clock else due_at,
+        audit=None if args.max_shrinkage is None else ShrinkageGuard(args.max_shrinkage),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardwatch.functions.times import midnight
+
 # The two values of oper_result that mean something, exactly as the source spells them.
 SUCCESS = "Успешно"
 DECLINE = "Отказ"
@@ -13,6 +15,15 @@ DECLINE = "Отказ"
 OVERLAP_DAYS = 2
 
 
+def covered_from(extract_date: Column) -> Column:
+    """The start of the time that an extract covers. Its rows from before then are *late*."""
+    return midnight(F.date_sub(extract_date, OVERLAP_DAYS))
+
+
+def is_late() -> Column:
+    return F.col("date") < covered_from(F.col("extract_date"))
+
+
 def is_success() -> Column:
     return F.col("oper_result") == SUCCESS
 

@@ -47,6 +47,16 @@ def day_array(days: Sequence[date]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(day_sql, days))}) AS ARRAY<DATE>)")
 
 
+def next_extract(days: Sequence[date]) -> Column:
+    """The one of ``days`` that follows a row's ``extract_date``; null for the last."""
+    calendar = F.map_from_arrays(day_array(days[:-1]), day_array(days[1:]))
+    return F.try_element_at(calendar, "extract_date")
+
+
+def previous_extract(days: Sequence[date]) -> Column:
+    return next_extract(days[::-1])
+
+
 def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 

@@ -38,7 +38,7 @@ _DAY_SECONDS = 86_400
 
 
 def transaction_features(feed: DataFrame) -> DataFrame:
-    """Each transaction's ``trans_id``, ``date`` and ``account``, and its ``FEATURES``, never null."""
+    """Each transaction's ``trans_id``, ``date``, ``account`` and ``FEATURES`` (never null)."""
     transactions = current_transactions(
         feed, "account", "amount", "oper_result", "terminal_type", "city"
     )

@@ -81,4 +81,4 @@ def train_and_score(feed: DataFrame, verdicts: DataFrame, folder: str) -> DataFr
 
 
 def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
-    return tuple(labelled.select(*(F.count_if(F.col("label") == value) for value in (1, 0))).first())
+    return tuple(labelled.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.skew import find_hot_keys, salted_join
@@ -38,7 +38,7 @@ def similar_pairs(rows: DataFrame, id_column: str, block: Sequence[str], text: s
 
     tiles = F.ceil(F.count("*") / _ROWS_PER_TILE).cast("int")
     spellings = rows.groupBy("block", "text").agg(tiles.alias("tiles"))
-    itself = spellings.select("block", "text", F.col("text").alias("other"), F.lit(0).alias("edits"))
+    itself = spellings.selectExpr("block", "text", "text AS other", "0 AS edits")
     matches = itself.unionByName(_matching_spellings(spellings))
 
     # Rows that share a spelling are paired tile by tile, so that many tasks share a large group.

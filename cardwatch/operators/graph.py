@@ -23,7 +23,7 @@ _STEPS_PER_PLAN = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge, given by the table's first two columns, as two arcs from ``node`` to ``target``."""
+    """Each edge, given by the first two columns, as two arcs from ``node`` to ``target``."""
     one, other, *rest = edges.columns
     arcs = (
         F.struct(F.col(node).alias("node"), F.col(target).alias("target"))
@@ -87,9 +87,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     start = F.struct(F.lit(0).cast("long").alias("hops"), "source")
     known = sources.groupBy("node").agg(F.min(start).alias("best"))
-    arcs, known = in_parallel(
-        spark, [partial(materialize, _chain_arcs(edges), "arcs"), partial(materialize, known, "hops")]
-    )
+    steps = [partial(materialize, _chain_arcs(edges), "arcs"), partial(materialize, known, "hops")]
+    arcs, known = in_parallel(spark, steps)
     improved = extended = True
     while improved:
         steps = [partial(_learn_from_targets, arcs, known)]
@@ -104,11 +103,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def _chain_arcs(edges: DataFrame) -> DataFrame:
     """Arcs of length 1. ``last`` precedes the target; in a chain, ``behind`` precedes the node."""
     arcs = both_directions(edges).where(F.col("node") != F.col("target")).distinct()
-    in_chain = (
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min("target").alias("low"), F.max("target").alias("high"))
-        .where(F.col("degree") == 2)
+    neighbours = arcs.groupBy("node").agg(
+        F.count("*").alias("degree"), F.min("target").alias("low"), F.max("target").alias("high")
     )
+    in_chain = neighbours.where(F.col("degree") == 2)
     other = F.when(F.col("target") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     hot = find_hot_keys(both_directions(edges), ["node"])
     return salted_join(arcs, in_chain, ["node"], "left", hot).select(

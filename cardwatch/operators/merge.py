@@ -102,6 +102,28 @@ def capture_backlog_changes(
     return _change_rows(changes, entity, "extract_date")
 
 
+def overwritten_values(
+    stored: DataFrame,
+    feed: DataFrame,
+    entity: Entity,
+    days: Sequence[date],
+    policy: MergePolicy = SNAPSHOT,
+) -> DataFrame:
+    """The audit trail that a type-1 table lacks: each value that an extract replaces, as text."""
+    details = "held, mention.offer AS offer"
+    changed = _replay(stored, feed, entity, days, policy, "change_type = 'changed'", details)
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("held")[name].cast("string").alias("old_value"),
+            F.col("offer")[name].cast("string").alias("new_value"),
+        )
+        for name in entity.attributes
+    )
+    values = changed.select("extract_date", entity.id_column, F.inline(F.array(*cells)))
+    return values.where("old_value IS DISTINCT FROM new_value")
+
+
 def states_after_each_extract(
     stored: DataFrame,
     feed: DataFrame,

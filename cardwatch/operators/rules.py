@@ -1,6 +1,6 @@
 """The four fraud rules.
 
-Rules judge raw feed rows, repeats included, each with the expiry dates it came with. The two
+Rules look at raw feed rows, repeats included, each with the expiry dates it came with. The two
 sequence rules follow an account, not a card or a client, and by default see one extract at a time.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -50,6 +51,11 @@ class RuleSettings:
         if self.probing_declines < 1 or min(self.hop_minutes, self.probing_minutes) < 0:
             raise ValueError("Probing needs at least one decline, and limits cannot be negative")
 
+    @property
+    def longest_pattern(self) -> timedelta:
+        """The first and last operations of any hit are less than this far apart."""
+        return (max(self.hop_minutes, self.probing_minutes) + 1) * MINUTE
+
     def succeeded(self) -> Column:
         return F.col("oper_result") == self.success
 

@@ -28,7 +28,7 @@ from cardwatch.operators.skew import (
 )
 from cardwatch.sources.tables import materialize
 
-# The pieces of a hot key have consecutive numbers. Any other key is one piece, numbered by its hash.
+# A hot key's pieces have consecutive numbers. Any other key is one piece, numbered by its hash.
 _PIECE = "_piece"
 _BORROWED = "_borrowed"
 

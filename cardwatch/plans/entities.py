@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.history import version_history
 from cardwatch.operators.latest import latest_per_key
-from cardwatch.operators.merge import INCREMENTAL, SNAPSHOT, MergePolicy, capture_backlog_changes
+from cardwatch.operators.merge import (
+    INCREMENTAL,
+    SNAPSHOT,
+    MergePolicy,
+    capture_backlog_changes,
+    overwritten_values,
+)
 from cardwatch.schemas import ACCOUNTS, CARD_FEED, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Entity
 from cardwatch.sources.tables import (
     distinct_days,
@@ -112,6 +118,12 @@ def client_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(periods, run_folder(spark, "client-history"))
 
 
+def client_overwrite_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client detail that a load overwrites, with its old and its new value."""
+    stored, feed = read_tables(spark, data_dir, CLIENTS, CARD_FEED)
+    return overwritten_values(stored, feed, CLIENTS, distinct_days(feed))
+
+
 def _changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     stored, feed = read_tables(spark, data_dir, entity, CARD_FEED)
     return capture_backlog_changes(stored, feed, entity, distinct_days(feed))

@@ -151,6 +151,20 @@ MERGED_CLIENTS = _merged(ENTITY_STATES["clients"])
 UPSERTED_TRANSACTIONS = _merged(_states("transactions", delete_missing=False))
 MERGED_CLIENTS_NULL_SAFE = _merged(_states("clients", null_safe=True))
 
+_CLIENT_DETAILS = list(_COLUMNS["clients"])[1:]
+
+OVERWRITTEN_CLIENT_VALUES = f"""
+WITH cells AS (
+    SELECT step, client_id, change_type, unnest({_CLIENT_DETAILS}) AS column_name,
+           unnest([{", ".join(f"{name}::VARCHAR" for name in _CLIENT_DETAILS)}]) AS value
+    FROM ({ENTITY_STATES["clients"]}))
+SELECT extract_date, client_id, column_name,
+       lag(value) OVER (PARTITION BY client_id, column_name ORDER BY step) AS old_value,
+       value AS new_value
+FROM cells LEFT JOIN ({EXTRACTS}) USING (step)
+QUALIFY change_type <> 'new' AND old_value IS DISTINCT FROM new_value
+"""
+
 CLIENT_VERSIONS = """
 WITH moments AS (
     SELECT *, [last_name, first_name, patronymic, date_of_birth::VARCHAR, passport,

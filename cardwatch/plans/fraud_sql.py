@@ -88,12 +88,12 @@ FROM ({ALL_HITS}) WHERE client IS NOT NULL GROUP BY ALL
 """
 
 
-def _candidates(client_states: str) -> str:
+def _candidates(client_states: str, findings: str = LATEST_HITS) -> str:
     return f"""
 SELECT extract_date, client, rule_id, event_dt, passport_num AS passport,
        last_name || ' ' || first_name || ' ' || patronymic AS fio, phone, event_type,
        run_time AS report_dt
-FROM ({LATEST_HITS}) h
+FROM ({findings}) h
 JOIN ({RULE_DICTIONARY}) USING (rule_id)
 JOIN ({EXTRACTS}) e USING (extract_date)
 JOIN ({client_states}) c ON c.step = e.step AND c.client_id = h.client
@@ -118,6 +118,13 @@ ANTI JOIN dwh_report USING (event_dt, passport)
 
 FINDINGS_FROM_EMPTY = _not_found_before(_candidates(CLIENT_STATES_FROM_EMPTY))
 
+SCREENED_CANDIDATES = _candidates(
+    ENTITY_STATES["clients"],
+    f"""SELECT extract_date, client, rule_id, max(event_dt) AS event_dt
+        FROM (({ALL_HITS}) UNION ALL BY NAME SELECT 1 AS rule_id, * FROM ({BLOCKED_PASSPORT_HITS}))
+        GROUP BY ALL""",
+)
+
 RULE_YIELD = f"""
 WITH all_hits AS ({ALL_HITS}), findings AS ({UNREPORTED_FINDINGS}),
 days AS (SELECT DISTINCT extract_date, unnest([1, 2, 3, 4]) AS rule_id FROM card_feed)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.analytics import identity, investigation, terminal_network
+from cardwatch.analytics.rule_tuning import fraud_labels
 from cardwatch.operators.report import latest_hits
 from cardwatch.operators.rules import city_hop, fraud_hits
-from cardwatch.schemas import BLACKLIST, CARD_FEED, CLIENTS, REPORT
-from cardwatch.sources.tables import read_table, read_tables
+from cardwatch.schemas import BLACKLIST, CARD_FEED, CASE_VERDICTS, CLIENTS, REPORT
+from cardwatch.sources.tables import distinct_days, read_table, read_tables
 
 
 def finding_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,12 @@ def finding_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.evidence(feed, latest_hits(fraud_hits(feed)))
 
 
+def retracted_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits that the next extract takes back, by correcting or withdrawing their operations."""
+    feed = read_table(spark, data_dir, CARD_FEED)
+    return investigation.retracted_hits(feed, distinct_days(feed))
+
+
 def client_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per client with their activity and their events under each rule."""
     feed = read_table(spark, data_dir, CARD_FEED)
@@ -59,6 +66,12 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminal_network.propagated_risk(*read_tables(spark, data_dir, CARD_FEED, REPORT))
 
 
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminals that unusually many cards visited before their first confirmed fraud."""
+    feed, verdicts = read_tables(spark, data_dir, CARD_FEED, CASE_VERDICTS)
+    return terminal_network.common_points_of_purchase(feed, fraud_labels(verdicts))
+
+
 def collusion_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense groups of reported clients and the terminals they share, as leads on organised fraud."""
+    """Dense groups of reported clients and their shared terminals, as leads on organised fraud."""
     return terminal_network.collusion_leads(*read_tables(spark, data_dir, CARD_FEED, REPORT))

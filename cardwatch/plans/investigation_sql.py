@@ -1,7 +1,8 @@
 """The results of the investigation jobs in DuckDB SQL. Graphs are spelled out pair by pair."""
 
-from cardwatch.plans.entities_sql import CURRENT_TRANSACTIONS
+from cardwatch.plans.entities_sql import CURRENT_TRANSACTIONS, EXTRACTS
 from cardwatch.plans.fraud_sql import ALL_HITS, CITY_HOP_HITS, LATEST_HITS
+from cardwatch.plans.patterns_sql import FRAUD_LABELS
 
 FINDING_EVIDENCE = f"""
 SELECT extract_date, client, rule_id,
@@ -17,6 +18,30 @@ WHERE date <= event_dt
 QUALIFY recency <= 5
 """
 
+RETRACTED_HITS = f"""
+WITH all_hits AS ({ALL_HITS}), extracts AS ({EXTRACTS})
+SELECT later.extract_date, rule_id, client, event_dt, trans_id
+FROM all_hits JOIN extracts e USING (extract_date) JOIN extracts later ON later.step = e.step + 1
+WHERE event_dt >= later.extract_date - 2 + INTERVAL 61 MINUTE
+EXCEPT SELECT * FROM all_hits
+"""
+
+POINTS_OF_PURCHASE = f"""
+WITH used AS (
+    SELECT * FROM ({CURRENT_TRANSACTIONS}) WHERE card IS NOT NULL AND terminal IS NOT NULL),
+victims AS (
+    SELECT card, min(date) AS first_fraud FROM used JOIN ({FRAUD_LABELS}) USING (trans_id)
+    WHERE label = 1 GROUP BY card),
+terminals AS (
+    SELECT terminal, count(DISTINCT card) AS cards,
+           count(DISTINCT card) FILTER (date < first_fraud) AS defrauded_cards
+    FROM used LEFT JOIN victims USING (card) GROUP BY terminal)
+SELECT terminal, cards, defrauded_cards, defrauded_cards / (cards * rate) AS lift,
+       (defrauded_cards - cards * rate) / sqrt(cards * rate * (1 - rate)) AS surprise
+FROM (SELECT *, sum(defrauded_cards) OVER () / sum(cards) OVER () AS rate FROM terminals)
+WHERE defrauded_cards >= 2 AND defrauded_cards > cards * rate
+"""
+
 _RULE_EVENTS = ", ".join(
     f"""(SELECT count(DISTINCT event_dt) FROM all_hits h
          WHERE h.client = t.client AND rule_id = {rule_id}) AS rule{rule_id}_events"""

@@ -49,11 +49,12 @@ def opening_state(data_dir: str) -> dict[str, str]:
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the oldest waiting extract onto the folder's warehouse, and return the whole report."""
-    feed, blacklist_feed = read_tables(spark, data_dir, CARD_FEED, BLACKLIST_FEED)
-    warehouse = open_warehouse(spark, run_folder(spark, "warehouse"), opening_state(data_dir))
-    for day in distinct_days(feed)[:1]:
-        load_day(warehouse, day, extract_of(feed, day), extract_of(blacklist_feed, day))
-    return warehouse.read(REPORT)
+    return _load_oldest_extract(spark, data_dir, LoadOptions())
+
+
+def screened_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily load, with operations on blacklisted passports reported under rule 1 as well."""
+    return _load_oldest_extract(spark, data_dir, LoadOptions(screen_blacklist=True))
 
 
 def replay_from_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,11 @@ def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report with line numbers, in one partition per report day."""
     return publish_listing(read_table(spark, data_dir, REPORT), run_folder(spark, "listing"))
+
+
+def _load_oldest_extract(spark: SparkSession, data_dir: str, options: LoadOptions) -> DataFrame:
+    feed, blacklist_feed = read_tables(spark, data_dir, CARD_FEED, BLACKLIST_FEED)
+    warehouse = open_warehouse(spark, run_folder(spark, "warehouse"), opening_state(data_dir))
+    if day := min(distinct_days(feed), default=None):
+        load_day(warehouse, day, extract_of(feed, day), extract_of(blacklist_feed, day), options)
+    return warehouse.read(REPORT)

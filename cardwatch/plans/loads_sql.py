@@ -1,7 +1,7 @@
 """The results of the load jobs in DuckDB SQL."""
 
 from cardwatch.plans.entities_sql import ENTITY_STATES, EXTRACTS
-from cardwatch.plans.fraud_sql import FINDINGS_FROM_EMPTY, UNREPORTED_FINDINGS
+from cardwatch.plans.fraud_sql import FINDINGS_FROM_EMPTY, SCREENED_CANDIDATES, UNREPORTED_FINDINGS
 
 _REPORT_COLUMNS = "event_dt, passport, fio, phone, event_type, report_dt"
 
@@ -13,6 +13,14 @@ REPORT_AFTER_FIRST_LOAD = f"""
 {REPORT_AFTER_ALL_LOADS} WHERE extract_date = (SELECT min(extract_date) FROM card_feed)
 """
 
+REPORT_AFTER_SCREENED_LOAD = f"""
+SELECT * FROM dwh_report
+UNION ALL
+SELECT {_REPORT_COLUMNS} FROM ({SCREENED_CANDIDATES})
+ANTI JOIN dwh_report USING (event_dt, passport)
+WHERE extract_date = (SELECT min(extract_date) FROM card_feed)
+"""
+
 REPORT_FROM_EMPTY = f"SELECT {_REPORT_COLUMNS} FROM ({FINDINGS_FROM_EMPTY})"
 
 BLACKLIST_LOG = """

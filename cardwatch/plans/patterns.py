@@ -30,6 +30,16 @@ def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.account_velocity(read_table(spark, data_dir, CARD_FEED))
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges that were booked again, under a new id, within five minutes."""
+    return patterns.duplicate_charges(read_table(spark, data_dir, CARD_FEED))
+
+
+def operations_after_phone_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successes in the day after a client's phone number changed, as leads on takeovers."""
+    return patterns.after_phone_change(read_table(spark, data_dir, CARD_FEED))
+
+
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the sequence rules would raise under a grid of other limits."""
     return rule_tuning.threshold_sweep(read_table(spark, data_dir, CARD_FEED))

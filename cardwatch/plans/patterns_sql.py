@@ -84,6 +84,29 @@ FROM history t JOIN history p
 GROUP BY ALL
 """
 
+DUPLICATE_CHARGES = f"""
+WITH charges AS (SELECT * FROM ({CURRENT_TRANSACTIONS}) WHERE oper_result = 'Успешно')
+SELECT DISTINCT ON (t.trans_id)
+       t.trans_id, o.trans_id AS original_trans_id, card, terminal, oper_type, amount,
+       t.date AS event_dt, date_sub('second', o.date, t.date) AS seconds
+FROM charges t JOIN charges o USING (card, terminal, oper_type, amount)
+WHERE (o.date, o.trans_id) < (t.date, t.trans_id) AND o.date >= t.date - INTERVAL 5 MINUTE
+ORDER BY o.date DESC, o.trans_id DESC
+"""
+
+OPERATIONS_AFTER_PHONE_CHANGE = f"""
+WITH history AS (
+    SELECT *, row_number() OVER (PARTITION BY client ORDER BY date, trans_id) AS n
+    FROM ({CURRENT_TRANSACTIONS})),
+changes AS (
+    SELECT client, n, date AS changed_at,
+           lag(phone) OVER (PARTITION BY client ORDER BY n) AS old_phone, phone AS new_phone
+    FROM history WHERE phone IS NOT NULL QUALIFY old_phone <> new_phone)
+SELECT trans_id, t.client, date AS event_dt, amount, changed_at, old_phone, new_phone
+FROM history t ASOF JOIN changes c ON c.client = t.client AND t.n >= c.n
+WHERE oper_result = 'Успешно' AND date < changed_at + INTERVAL 24 HOUR
+"""
+
 _RUNS = " UNION ALL ".join(
     f"""SELECT 4, {declines}, client, date_sub('minute', first_dt, event_dt)
         FROM ({falling_runs(declines)})"""

@@ -41,6 +41,12 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.reconcile_extracts(feed, distinct_days(feed))
 
 
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each extract's mix of operations, places, hours and amounts has moved."""
+    feed = read_table(spark, data_dir, CARD_FEED)
+    return feed_quality.drift(feed, distinct_days(feed))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each extract's new transactions are."""
     return feed_quality.arrival_lags(*read_tables(spark, data_dir, CARD_FEED, TRANSACTIONS))

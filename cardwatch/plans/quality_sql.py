@@ -73,6 +73,28 @@ ANTI JOIN versions o ON o.trans_id = n.trans_id AND o.step = e.step
 WHERE n.date::DATE <= e.extract_date
 """
 
+EXTRACT_DRIFT = f"""
+WITH extracts AS ({entities_sql.EXTRACTS}),
+shares AS (
+    SELECT step, trait, value, count(*) / sum(count(*)) OVER (PARTITION BY step, trait) AS share
+    FROM (SELECT step,
+                 unnest(['oper_type', 'oper_result', 'terminal_type', 'city', 'hour',
+                         'amount_digits']) AS trait,
+                 unnest([oper_type, oper_result, terminal_type, city, hour(date)::VARCHAR,
+                         length(floor(abs(amount))::VARCHAR)::VARCHAR]) AS value
+          FROM card_feed JOIN extracts USING (extract_date))
+    GROUP BY step, trait, value),
+compared AS (
+    SELECT coalesce(n.step, o.step + 1) AS step, coalesce(n.trait, o.trait) AS trait,
+           coalesce(n.value, o.value) AS value,
+           greatest(n.share, 1e-4) AS p, greatest(o.share, 1e-4) AS q
+    FROM shares n FULL JOIN shares o
+      ON n.step = o.step + 1 AND n.trait = o.trait AND n.value IS NOT DISTINCT FROM o.value)
+SELECT extract_date, trait, sum((p - q) * ln(p / q)) AS stability_index,
+       first(value ORDER BY abs(p - q) DESC, value DESC) AS most_shifted
+FROM compared JOIN extracts USING (step) WHERE step > 1 GROUP BY ALL
+"""
+
 ARRIVAL_LAGS = """
 WITH arrivals AS (
     SELECT DISTINCT ON (trans_id) extract_date, (extract_date - date::DATE)::INT AS lag_days
@@ -88,16 +110,16 @@ FROM arrivals
 
 BROKEN_LINKS = " UNION ALL ".join(
     f"""
-SELECT '{link}' AS link, c.{key} AS child_key, c.{column} AS parent_key,
+SELECT '{child}_{parent}' AS link, c.{key} AS child_key, c.{column} AS parent_key,
        CASE WHEN c.{column} IS NULL THEN 'no_value'
             WHEN p.{parent_id} IS NULL THEN 'dangling'
             WHEN c.deleted_flg = 0 AND p.deleted_flg <> 0 THEN 'deleted_parent' END AS problem
-FROM dwh_{child} c LEFT JOIN dwh_{parent} p ON p.{parent_id} = c.{column}
+FROM dwh_{child}s c LEFT JOIN dwh_{parent}s p ON p.{parent_id} = c.{column}
 WHERE problem IS NOT NULL"""
-    for link, child, key, column, parent, parent_id in (
-        ("transaction_card", "transactions", "trans_id", "card_num", "cards", "card_num"),
-        ("transaction_terminal", "transactions", "trans_id", "terminal", "terminals", "terminal_id"),
-        ("card_account", "cards", "card_num", "account_num", "accounts", "account_num"),
-        ("account_client", "accounts", "account_num", "client", "clients", "client_id"),
+    for child, key, column, parent, parent_id in (
+        ("transaction", "trans_id", "card_num", "card", "card_num"),
+        ("transaction", "trans_id", "terminal", "terminal", "terminal_id"),
+        ("card", "card_num", "account_num", "account", "account_num"),
+        ("account", "account_num", "client", "client", "client_id"),
     )
 )

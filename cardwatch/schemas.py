@@ -32,6 +32,7 @@ class Table:
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    partitioned_by: str | None = field(default=None, kw_only=True)
 
     @property
     def columns(self) -> list[str]:

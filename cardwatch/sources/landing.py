@@ -27,13 +27,15 @@ def read_landing_folders(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root``, an absolute path or URI, as a ``landing_files`` table.
 
     Each folder in ``root`` is one office, and files directly in it belong to the office ``.``.
-    Spark does not list files of zero length, so such a file counts as not delivered.
+    Spark gives no row for a file of zero length, so such a file counts as not delivered. Filters on
+    ``file_path`` are applied to the listing, and the files that they rule out are never opened.
     """
     root_path = posixpath.normpath(re.sub(_FILE_SYSTEM, "", root) or "/")
     if not posixpath.isabs(root_path):
         raise ValueError(f"The landing root must be absolute: {root}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    path = F.regexp_replace("path", _FILE_SYSTEM, "")
+    encoded = F.regexp_replace("_metadata.file_path", _FILE_SYSTEM, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     relative = F.substr(path, F.lit(len(root_path.rstrip("/")) + 2))
     in_office = F.when(relative.contains("/"), relative).otherwise(F.concat(F.lit("./"), relative))
     return files.select(

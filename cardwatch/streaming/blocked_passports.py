@@ -16,9 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardwatch.functions.banking import is_success
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import day_of, midnight
+from cardwatch.operators.skew import salted_join
 from cardwatch.schemas import BLACKLIST_FEED, CARD_FEED, TEXT, TIME, Table, schema_of
 from cardwatch.session import in_parallel
-from cardwatch.streaming.job import StreamJob, not_yet_in, since
+from cardwatch.streaming.job import StreamJob, since
 from cardwatch.warehouse.store import Batch
 
 OPERATIONS = Table("operations", schema_of(trans_id=TEXT, event_dt=TIME, passport=TEXT))
@@ -40,7 +41,8 @@ class BlockedPassportAlerts(StreamJob):
         operations = successes.select("trans_id", F.col("date").alias("event_dt"), "passport")
         entries = blacklist_feed.where(present("passport", "start_dt"))
         blocks = entries.select("passport", midnight(day_of("start_dt")).alias("start"))
-        return self._once_per_batch(operations.unionByName(blocks, allowMissingColumns=True), _match)
+        arrivals = operations.unionByName(blocks, allowMissingColumns=True)
+        return self._once_per_batch(arrivals, _match)
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)
@@ -49,15 +51,17 @@ class BlockedPassportAlerts(StreamJob):
 def _match(batch: Batch, arrivals: DataFrame) -> None:
     earlier_operations = batch.read(OPERATIONS)
     operations = arrivals.where(F.isnull("start")).select(*OPERATIONS.columns)
-    candidates = since(earlier_operations, operations, "event_dt")
-    unseen = not_yet_in(candidates, operations.distinct(), OPERATIONS.columns)
+    resent = since(earlier_operations, "event_dt", operations.select("event_dt"))
+    unseen = operations.distinct().join(resent, OPERATIONS.columns, "left_anti")
     periods = _newly_blocked(arrivals.where(F.isnotnull("start")), batch.read(BLOCKED_PERIODS))
     in_parallel(
         batch.spark,
         [partial(batch.add, OPERATIONS, unseen), partial(batch.add, BLOCKED_PERIODS, periods)],
     )
     on_arrival = _within(batch.added(OPERATIONS), batch.read(BLOCKED_PERIODS))
-    in_hindsight = _within(earlier_operations, batch.added(BLOCKED_PERIODS))
+    announced = batch.added(BLOCKED_PERIODS)
+    affected = since(earlier_operations, "event_dt", announced.select("start"))
+    in_hindsight = _within(affected, announced)
     batch.add(ALERTS, on_arrival.union(in_hindsight))
 
 
@@ -69,7 +73,6 @@ def _newly_blocked(announced: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _within(operations: DataFrame, periods: DataFrame) -> DataFrame:
-    """Both sides are stored tables, so adaptive execution splits this join at a busy passport."""
     time = F.col("event_dt")
     blocked = (time >= F.col("start")) & (F.isnull("end") | (time < F.col("end")))
-    return operations.join(periods, "passport").where(blocked)
+    return salted_join(operations, periods, ["passport"]).where(blocked)

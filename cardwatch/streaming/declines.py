@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwatch.functions.banking import is_decline
+from cardwatch.functions.banking import covered_from, is_decline, is_late
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import MINUTE, from_instant, interval, to_instant
 from cardwatch.schemas import CARD_FEED, LONG, TEXT, TIME, Table, schema_of
-from cardwatch.streaming.job import StreamJob, earliest_on_time, is_late
+from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.store import Batch
 
 MIN_DECLINES = 3
@@ -44,7 +44,7 @@ def distinct_declines(feed: DataFrame, key: str) -> DataFrame:
 
     on_time = feed.where(is_decline() & present(key, "trans_id", "date") & ~is_late())
     declines = watermarked(on_time, F.col("date"), "10000 years")
-    clock = watermarked(feed, earliest_on_time(F.col("extract_date")), "1 second")
+    clock = watermarked(feed, covered_from(F.col("extract_date")), "1 second")
     return declines.union(clock.where(F.isnull("at"))).dropDuplicates()
 
 

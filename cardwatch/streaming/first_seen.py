@@ -14,7 +14,7 @@ from cardwatch.functions.logic import present
 from cardwatch.operators.latest import least_per_key
 from cardwatch.operators.rules import expiry_hits
 from cardwatch.schemas import CARD_FEED, DAY, INT, TEXT, TIME, TRANSACTIONS, Table, schema_of
-from cardwatch.streaming.job import StreamJob, not_yet_in, since
+from cardwatch.streaming.job import StreamJob, since
 from cardwatch.warehouse.store import Batch
 
 _VERSION = list(TRANSACTIONS.fed_from)
@@ -35,9 +35,13 @@ class TransactionVersions(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         def append(batch: Batch, rows: DataFrame) -> None:
-            versions = rows.groupBy(*_VERSION).agg(F.min("extract_date").alias("first_extract"))
-            stored = since(batch.read(TRANSACTION_VERSIONS), rows, "trans_date")
-            batch.add(TRANSACTION_VERSIONS, not_yet_in(stored, versions, _VERSION))
+            # Within a struct, null matches null.
+            version = F.struct(*_VERSION).alias("version")
+            sent = rows.groupBy(version).agg(F.min("extract_date").alias("first_extract"))
+            stored = batch.read(TRANSACTION_VERSIONS)
+            recent = since(stored, "trans_date", rows.select("trans_date"))
+            unseen = sent.join(recent.select(version), "version", "left_anti")
+            batch.add(TRANSACTION_VERSIONS, unseen.select("version.*", "first_extract"))
 
         usable = feed.where(present("trans_id", "date"))
         return self._once_per_batch(usable.toDF(*_VERSION, "extract_date"), append)
@@ -47,7 +51,7 @@ class TransactionVersions(StreamJob):
 
 
 class ExpiryAlerts(StreamJob):
-    """Appends one alert per transaction and expiry rule. A later correction does not withdraw it."""
+    """Appends one alert per transaction and expiry rule. No later correction withdraws it."""
 
     inputs = (
         CARD_FEED.only(
@@ -60,7 +64,7 @@ class ExpiryAlerts(StreamJob):
         def append(batch: Batch, hits: DataFrame) -> None:
             identity = ["trans_id", "rule_id"]
             alerts = least_per_key(hits, identity, ["extract_date", "event_dt", "client"])
-            batch.add(EXPIRY_ALERTS, not_yet_in(batch.read(EXPIRY_ALERTS), alerts, identity))
+            batch.add(EXPIRY_ALERTS, alerts.join(batch.read(EXPIRY_ALERTS), identity, "left_anti"))
 
         return self._once_per_batch(expiry_hits(feed.where(present("trans_id"))), append)
 

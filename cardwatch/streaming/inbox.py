@@ -11,14 +11,18 @@ from cardwatch.schemas import Table
 
 @dataclass(frozen=True)
 class Inbox:
-    """One folder per table under ``root``. ``files_per_trigger`` limits a micro-batch's size."""
+    """One folder per table under ``root``. ``files_per_trigger`` limits a micro-batch's size.
+
+    A table that is ``partitioned_by`` a column has a subfolder for each of its values.
+    """
 
     spark: SparkSession
     root: str
     files_per_trigger: int | None = None
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
-        rows.select(*table.columns).write.mode("append").parquet(self._folder(table))
+        writer = rows.select(*table.columns).write.mode("append")
+        writer.parquet(self._folder(table), partitionBy=table.partitioned_by)
 
     def stream(self, table: Table) -> DataFrame:
         """The table's rows as they arrive, oldest file first."""

@@ -7,12 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardwatch.functions.banking import OVERLAP_DAYS
-from cardwatch.functions.times import midnight
 from cardwatch.schemas import Table
 from cardwatch.session import in_parallel, session_settings
 from cardwatch.streaming.inbox import Inbox
@@ -81,25 +79,10 @@ class StreamJob(ABC):
         return stream.writeStream.foreachBatch(handle)
 
 
-def earliest_on_time(extract_date: Column) -> Column:
-    """The start of the time that an extract covers. Its rows from before then are *late*."""
-    return midnight(F.date_sub(extract_date, OVERLAP_DAYS))
-
-
-def is_late() -> Column:
-    return F.col("date") < earliest_on_time(F.col("extract_date"))
-
-
-def not_yet_in(stored: DataFrame, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows whose ``identity`` columns match no stored row; null matches null."""
-    seen = stored.select(F.struct(*identity).alias("_seen"))
-    return rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti")
-
-
-def since(stored: DataFrame, arrivals: DataFrame, time: str) -> DataFrame:
-    """The stored rows that are no older than the oldest arrival.
+def since(stored: DataFrame, time: str, moments: DataFrame) -> DataFrame:
+    """The stored rows whose ``time`` is no earlier than the least of a one-column table's values.
 
     Parquet statistics then skip older files, so the cost of a lookup follows how late the arrivals
     are, not how long the history is.
     """
-    return stored.where(F.col(time) >= arrivals.select(F.min(time)).scalar())
+    return stored.where(F.col(time) >= moments.select(F.min(*moments.columns)).scalar())

@@ -10,7 +10,7 @@ from cardwatch.functions.logic import present
 from cardwatch.functions.times import SECOND, elapsed
 from cardwatch.schemas import DAY, LANDING_FILES, LONG, TEXT, TIME, Table, schema_of
 from cardwatch.sources.landing import PAIR_KEY, waiting_files
-from cardwatch.streaming.job import StreamJob, not_yet_in
+from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.store import Batch
 
 ANNOUNCEMENTS = Table(
@@ -33,7 +33,7 @@ class PairAnnouncements(StreamJob):
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         def append(batch: Batch, pairs: DataFrame) -> None:
-            batch.add(ANNOUNCEMENTS, not_yet_in(batch.read(ANNOUNCEMENTS), pairs, PAIR_KEY))
+            batch.add(ANNOUNCEMENTS, pairs.join(batch.read(ANNOUNCEMENTS), PAIR_KEY, "left_anti"))
 
         kinds = ("transactions", "blacklist")
         arrival = F.struct("modified_at", "file_path")

@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardwatch.functions.banking import covered_from, is_late
 from cardwatch.functions.logic import present
-from cardwatch.functions.times import MINUTE, day_literal, interval
+from cardwatch.functions.times import day_literal, interval
 from cardwatch.operators import rules
 from cardwatch.operators.latest import least_per_key
 from cardwatch.schemas import CARD_FEED, MONEY, TEXT, TIME, Table, schema_of
 from cardwatch.session import in_parallel
 from cardwatch.streaming.inbox import Inbox
-from cardwatch.streaming.job import StreamJob, earliest_on_time, is_late
+from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.store import Batch, Snapshot
 
 _OPERATIONS = CARD_FEED.only("extract_date", "account", *rules.SEQUENCE_ORDER)
@@ -45,7 +46,9 @@ class SequenceAlerts(StreamJob):
     #: Of the rows that tell of one operation, the least by these columns counts.
     precedence: ClassVar[tuple[str, ...]]
 
-    def __init__(self, inbox: Inbox, root: str, limits: rules.RuleSettings = rules.STANDARD) -> None:
+    def __init__(
+        self, inbox: Inbox, root: str, limits: rules.RuleSettings = rules.STANDARD
+    ) -> None:
         super().__init__(inbox, root)
         self.limits = limits
         self.recent_hits = Table("recent_hits", self.alerts.schema)
@@ -69,17 +72,15 @@ class SequenceAlerts(StreamJob):
 
     def _advance(self, batch: Batch, arrivals: DataFrame) -> None:
         old_horizon = _horizon(batch)
-        longest_pattern = (max(self.limits.hop_minutes, self.limits.probing_minutes) + 1) * MINUTE
-        still_needed = F.col("date") >= old_horizon - interval(longest_pattern)
+        still_needed = F.col("date") >= old_horizon - interval(self.limits.longest_pattern)
         rows = batch.read(RECENT_OPERATIONS).where(still_needed).union(arrivals.where(~is_late()))
+        operations = least_per_key(rows, _IDENTITY, self.precedence)
         (newest,), *_ = in_parallel(
             self.spark,
             [
                 arrivals.select(F.max("extract_date")).first,
                 partial(batch.add, LATE_OPERATIONS, arrivals.where(is_late())),
-                partial(
-                    batch.replace, RECENT_OPERATIONS, least_per_key(rows, _IDENTITY, self.precedence)
-                ),
+                partial(batch.replace, RECENT_OPERATIONS, operations),
             ],
         )
         batch.entry.notes["newest_extract"] = str(max(newest or date.min, _newest_extract(batch)))
@@ -115,4 +116,4 @@ def _newest_extract(tables: Snapshot) -> date:
 
 
 def _horizon(tables: Snapshot) -> Column:
-    return earliest_on_time(day_literal(_newest_extract(tables)))
+    return covered_from(day_literal(_newest_extract(tables)))

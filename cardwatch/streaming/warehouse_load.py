@@ -29,6 +29,14 @@ from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.daily import DEFAULTS, LoadOptions, load_day
 
+
+def _by_day(feed: Table) -> Table:
+    """A feed with a folder per extract, so that a load opens no other day's files."""
+    date_last = feed.only(*feed.columns[1:], "extract_date")
+    return Table(feed.name, date_last.schema, partitioned_by="extract_date")
+
+
+EXTRACTS, BLACKLIST_SHEETS = _by_day(CARD_FEED), _by_day(BLACKLIST_FEED)
 RECEIPTS = Table("receipts", schema_of(extract_date=DAY, rows_sent=LONG))
 
 
@@ -42,7 +50,7 @@ def receipts_for(feed: DataFrame, blacklist_feed: DataFrame) -> DataFrame:
 class WarehouseLoad(StreamJob):
     """Runs the daily load for each whole day. ``root`` is the root of the warehouse."""
 
-    inputs = (CARD_FEED, BLACKLIST_FEED, RECEIPTS)
+    inputs = (EXTRACTS, BLACKLIST_SHEETS, RECEIPTS)
 
     def __init__(
         self,
@@ -66,7 +74,8 @@ class WarehouseLoad(StreamJob):
     def writer(
         self, feed: DataFrame, blacklist_feed: DataFrame, receipts: DataFrame
     ) -> DataStreamWriter:
-        arrivals = _days_of_rows(feed, blacklist_feed).unionByName(receipts, allowMissingColumns=True)
+        rows = _days_of_rows(feed, blacklist_feed)
+        arrivals = rows.unionByName(receipts, allowMissingColumns=True)
         tally = arrivals.groupBy("extract_date").agg(
             F.count("opens_day").alias("rows_arrived"),
             F.max("rows_sent").alias("rows_sent"),
@@ -80,7 +89,7 @@ class WarehouseLoad(StreamJob):
 
     def _load_whole_days(self, tally: DataFrame, _: int) -> None:
         """``tally`` has one row per day. Loaded days are skipped, so repeating this is harmless."""
-        feed, blacklist_feed = self.inbox.read(CARD_FEED), self.inbox.read(BLACKLIST_FEED)
+        feed, blacklist_feed = self.inbox.read(EXTRACTS), self.inbox.read(BLACKLIST_SHEETS)
         for day, arrived, sent in sorted(tally.collect()):
             if day.isoformat() in self.store.labels:
                 continue

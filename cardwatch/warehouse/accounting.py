@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,38 @@ from cardwatch.schemas import (
     schema_of,
 )
 from cardwatch.sources.tables import literal_table, union_all
-from cardwatch.warehouse.store import Snapshot
+from cardwatch.warehouse.store import Batch, Snapshot
 
 COUNTED_TABLES = (*ENTITIES, BLACKLIST, REPORT)
 
 
+class ShrinkingWarehouse(RuntimeError):
+    """A load that was abandoned because it would have left too few live rows."""
+
+
+@dataclass(frozen=True)
+class ShrinkageGuard:
+    """An ``audit`` for ``LoadOptions`` that refuses an extract which looks cut short.
+
+    Absence means deletion, so half a file would quietly delete half of the warehouse. The guard
+    abandons a load after which an entity has fewer live rows by more than ``max_share``.
+    """
+
+    max_share: float
+
+    def __call__(self, batch: Batch) -> None:
+        states = (batch.as_of(batch.labels[-2]), batch)
+        rows = union_all(_audit_columns(state, entity) for state in states for entity in ENTITIES)
+        is_new = F.col("step") == batch.entry.number
+        live = rows.where(F.col("deleted_flg") == 0).groupBy("table_name")
+        for name, old, new in sorted(live.agg(F.count_if(~is_new), F.count_if(is_new)).collect()):
+            if new < old * (1 - self.max_share):
+                change = f"live {name} would fall from {old} to {new}"
+                raise ShrinkingWarehouse(f"{batch.entry.label} was not loaded: {change}")
+
+
 def table_counts(warehouse: Snapshot, last: int | None = None) -> DataFrame:
-    """Each table's size, growth, and updated and deleted rows after every load, or the ``last`` few.
+    """Each table's size, growth, updated and deleted rows after every load, or the ``last`` few.
 
     A row counts as updated if it bears the load's run time.
     """
@@ -40,7 +67,7 @@ def table_counts(warehouse: Snapshot, last: int | None = None) -> DataFrame:
             for entry, table in versions
         ],
     )
-    rows = union_all(_audit_columns(warehouse.as_of(entry.label), table) for entry, table in versions)
+    rows = union_all(_audit_columns(warehouse.as_of(load.label), table) for load, table in versions)
     tallies = rows.groupBy("step", "table_name", "update_dt", "deleted_flg").count()
 
     is_updated = F.col("update_dt") == F.col("run_time")

@@ -55,7 +55,7 @@ DEFAULTS = LoadOptions()
 def open_warehouse(
     spark: SparkSession, root: str, existing: Mapping[str, str] | None = None
 ) -> Store:
-    """The warehouse at ``root``. On first use its eight tables are created; see ``Store.create``."""
+    """The warehouse at ``root``. On first use, ``Store.create`` makes its eight tables."""
     return Store(spark, root).create(WAREHOUSE_TABLES, existing)
 
 

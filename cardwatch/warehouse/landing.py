@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import day_literal, from_instant
+from cardwatch.functions.times import day_array, day_literal, from_instant
 from cardwatch.schemas import BLACKLIST_SHEET, LOAD_LOG, TEXT, TRANSACTION_SHEET, Table, schema_of
 from cardwatch.session import in_parallel
 from cardwatch.sources.landing import (
@@ -53,8 +53,12 @@ def load_landing(
     if earlier_log is not None:
         log = log.unionByName(earlier_log)
     pairs = materialize(unloaded_pairs(files, log), "pairs")
+    ready = pairs.where(F.col("status") == READY)
+    # Loaded files stay where they are. Going by date first keeps them from being read again.
+    days = day_array(distinct_days(ready, "batch_date"))
+    recent = describe_files(files).where(F.array_contains(days, F.col("batch_date")))
     sheets = (TRANSACTION_SHEET, BLACKLIST_SHEET)
-    workbooks = in_parallel(spark, (partial(_unpack, files, pairs, sheet) for sheet in sheets))
+    workbooks = in_parallel(spark, (partial(_unpack, recent, ready, sheet) for sheet in sheets))
     outcomes = materialize(_outcomes(pairs, *workbooks), "outcomes")
 
     sound = outcomes.where(F.col("status") == LOADED)
@@ -71,8 +75,7 @@ def load_landing(
 
 
 def _unpack(files: DataFrame, pairs: DataFrame, sheet: Table) -> Workbooks:
-    ready = pairs.where(F.col("status") == READY)
-    paths = ready.select(F.col(f"{sheet.name}_path").alias("file_path"))
+    paths = pairs.select(F.col(f"{sheet.name}_path").alias("file_path"))
     return Workbooks.unpack(files.join(paths, "file_path", "left_semi"), sheet).materialized()
 
 

@@ -16,8 +16,8 @@ HEADER = ",".join(TRANSACTION_SHEET.columns)
 # Made up to trip a CSV parser.
 TRICKY_TEXTS = [
     *(None, "", " ", '"', '""', ",", "\\", '\\"', "\\N", "null", "#1", "007", " a\t"),
-    *("\n", "\r", "\r\n", 'a\n"b",\r', "\x00", '\x00"', "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"),
-    *("й", "и\N{COMBINING BREVE}"),
+    *("\n", "\r", "\r\n", 'a\n"b",\r', "\x00", '\x00"'),
+    *("\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "й", "и\N{COMBINING BREVE}"),
     *("\U0001f600", "x" * 100_000, HEADER),
 ]
 

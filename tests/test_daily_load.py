@@ -21,7 +21,7 @@ from cardwatch.schemas import (
     WAREHOUSE_TABLES,
 )
 from cardwatch.sources.tables import read_tables
-from cardwatch.warehouse.accounting import table_counts
+from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
 from cardwatch.warehouse.daily import LoadOptions, load_backlog, load_day, open_warehouse
 from cardwatch.warehouse.listing import publish_listing
 from tests.support.awkward import EXTRACT_DATES
@@ -135,6 +135,16 @@ def test_options_change_what_is_deleted_reported_and_stamped(spark, feeds, tmp_p
     assert column(warehouse.read(REPORT), "event_dt") == [at("12:00", on=1), at("12:00", on=3)]
 
 
+def test_an_extract_that_is_cut_short_can_be_refused(spark, feeds, tmp_path):
+    cards = {1: 6, 2: 3, 3: 1}
+    rows = (operation(on=on, card=str(card)) for on in cards for card in range(cards[on]))
+    warehouse = open_warehouse(spark, str(tmp_path))
+    options = LoadOptions(audit=ShrinkageGuard(max_share=0.5))
+    with pytest.raises(ShrinkingWarehouse, match="live cards would fall from 3 to 1"):
+        load_backlog(warehouse, feed_of(spark, *rows), feeds[1], options)
+    assert warehouse.labels[-1] == str(day(2))
+
+
 def test_a_failed_load_changes_nothing_and_its_retry_is_whole(spark, awkward_data, tmp_path):
     feeds = read_tables(spark, awkward_data, CARD_FEED, BLACKLIST_FEED)
 

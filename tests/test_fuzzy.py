@@ -14,7 +14,8 @@ def edit_distance(one, other):
     for done, letter in enumerate(one, start=1):
         above, costs = costs, [done]
         for place, against in enumerate(other):
-            costs.append(min(above[place] + (letter != against), above[place + 1] + 1, costs[-1] + 1))
+            replacing = above[place] + (letter != against)
+            costs.append(min(replacing, above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

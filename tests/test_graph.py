@@ -85,7 +85,10 @@ def test_page_rank_of_a_path_settles_where_it_should(spark):
 
 def test_rings_of_reported_clients_are_told_from_each_other_and_from_the_crowd(spark, as_if_large):
     random = Random(0)
-    rings = {name: ([f"{name}{n}" for n in range(4)], [f"{name}-till{n}" for n in range(3)]) for name in "ab"}
+    rings = {
+        name: ([f"{name}{n}" for n in range(4)], [f"{name}-till{n}" for n in range(3)])
+        for name in "ab"
+    }
     visits = [(c, t) for clients, tills in rings.values() for c in clients for t in tills]
     reported = {client for client, _ in visits} | {"loner"}
     everyone = [*sorted(reported), *(f"shopper{n}" for n in range(200))]

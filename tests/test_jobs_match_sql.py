@@ -28,6 +28,7 @@ from tests.support.sql import assert_matches_sql
 
 STATEMENTS = {
     loads.daily_load: loads_sql.REPORT_AFTER_FIRST_LOAD,
+    loads.screened_daily_load: loads_sql.REPORT_AFTER_SCREENED_LOAD,
     loads.replay_from_empty: loads_sql.REPORT_FROM_EMPTY,
     loads.backlog_load_with_restart: loads_sql.TABLE_COUNTS,
     streams.stream_warehouse_load: loads_sql.REPORT_AFTER_ALL_LOADS,
@@ -56,6 +57,7 @@ STATEMENTS = {
     entities.merge_transactions_incremental: entities_sql.UPSERTED_TRANSACTIONS,
     entities.merge_clients_null_safe: entities_sql.MERGED_CLIENTS_NULL_SAFE,
     entities.client_version_history: entities_sql.CLIENT_VERSIONS,
+    entities.client_overwrite_log: entities_sql.OVERWRITTEN_CLIENT_VALUES,
     fraud.rule_expired_passport: fraud_sql.EXPIRED_PASSPORT_HITS,
     fraud.rule_blocked_passport: fraud_sql.BLOCKED_PASSPORT_HITS,
     fraud.rule_expired_account: fraud_sql.EXPIRED_ACCOUNT_HITS,
@@ -70,6 +72,7 @@ STATEMENTS = {
     quality.feed_column_profile: quality_sql.COLUMN_PROFILE,
     quality.latest_row_conflicts: quality_sql.LATEST_CONFLICTS,
     quality.extract_reconciliation: quality_sql.EXTRACT_DIFFERENCES,
+    quality.extract_drift: quality_sql.EXTRACT_DRIFT,
     quality.late_arrival_profile: quality_sql.ARRIVAL_LAGS,
     quality.foreign_key_audit: quality_sql.BROKEN_LINKS,
     marts.warehouse_wide_view: marts_sql.WIDE_TRANSACTIONS,
@@ -80,9 +83,12 @@ STATEMENTS = {
     patterns.history_sequence_hits: patterns_sql.HISTORY_HITS,
     patterns.client_multi_city_hour: patterns_sql.MULTI_CITY_HOURS,
     patterns.probing_runs: patterns_sql.PROBING_RUNS,
+    patterns.duplicate_charges: patterns_sql.DUPLICATE_CHARGES,
+    patterns.operations_after_phone_change: patterns_sql.OPERATIONS_AFTER_PHONE_CHANGE,
     patterns.rule_threshold_sweep: patterns_sql.THRESHOLD_SWEEP,
     patterns.rule_precision: patterns_sql.RULE_PRECISION,
     investigation.finding_evidence: investigation_sql.FINDING_EVIDENCE,
+    investigation.retracted_hits: investigation_sql.RETRACTED_HITS,
     investigation.client_risk_profile: investigation_sql.CLIENT_PROFILES,
     investigation.terminal_risk_ranking: investigation_sql.RISKIEST_TERMINALS,
     investigation.city_hop_routes: investigation_sql.HOP_ROUTES,
@@ -101,6 +107,7 @@ STATEMENTS = {
     investigation.identity_rings: investigation_sql.IDENTITY_RINGS,
     investigation.blacklist_distance: investigation_sql.BLACKLIST_DISTANCES,
     investigation.risk_propagation: investigation_sql.PROPAGATED_RISK,
+    investigation.common_points_of_purchase: investigation_sql.POINTS_OF_PURCHASE,
 }
 
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

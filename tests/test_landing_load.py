@@ -79,16 +79,23 @@ def test_batches_load_in_date_order_even_without_rows(spark, tmp_path):
     warehouse = open_warehouse(spark, str(tmp_path))
     load_landing(warehouse, files_table(spark, pair("a", day(31)) | sent_by("a", on=30)))
     assert warehouse.labels == ["opening", "2021-06-30", "2021-07-01"]
-    assert bag(warehouse.read(TRANSACTIONS), "update_dt", "deleted_flg") == {(at("06:00", 32), 1): 1}
+    stamps = bag(warehouse.read(TRANSACTIONS), "update_dt", "deleted_flg")
+    assert stamps == {(at("06:00", on=32), 1): 1}
 
 
 def test_folders_on_disk_are_read_as_a_table_of_files(spark, tmp_path):
-    for path in ("top.txt", "офис 1/a b%20.xlsx", "офис 1/x=1/c.xlsx"):
+    in_office = ["офис 1/a b+%20.xlsx", "офис 1/x=1/c.xlsx"]
+    for path in ["top.txt", *in_office]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(path.encode())
     files = read_landing_folders(spark, str(tmp_path))
-    assert {row.file_path: bytes(row.content).decode() for row in files.collect()} == {
-        "./top.txt": "top.txt",
-        "офис 1/a b%20.xlsx": "офис 1/a b%20.xlsx",
-        "офис 1/x=1/c.xlsx": "офис 1/x=1/c.xlsx",
-    }
+    contents = {row.file_path: bytes(row.content).decode() for row in files.collect()}
+    assert contents == {"./top.txt": "top.txt", **{path: path for path in in_office}}
+
+
+def test_files_that_a_filter_rules_out_are_not_opened(spark, tmp_path):
+    for name in ("a", "b", "c"):
+        (tmp_path / name).write_text(name)
+    files = read_landing_folders(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() == 3
+    assert files.where("file_path = './b'").rdd.getNumPartitions() == 1

@@ -50,7 +50,8 @@ def test_the_anomaly_score_ranks_fraud_without_having_seen_any_verdict(spark, me
 
 
 @pytest.mark.parametrize(
-    ("job", "ceiling"), [(learning.fraud_score_model, 1), (learning.transaction_anomaly_scores, 1e3)]
+    ("job", "ceiling"),
+    [(learning.fraud_score_model, 1), (learning.transaction_anomaly_scores, 1000)],
 )
 def test_every_awkward_transaction_gets_one_score(spark, awkward_data, job, ceiling):
     scores = job(spark, awkward_data).toPandas()

@@ -22,7 +22,7 @@ def plan(spark, small_data):
 
 
 def columns_read(plan):
-    return {name for row in re.findall("ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", row)}
+    return set(re.findall(r"(\w+):", "".join(re.findall("ReadSchema: (.*)", plan))))
 
 
 @pytest.mark.parametrize(
@@ -52,9 +52,8 @@ def test_files_are_checked_without_being_read(plan, job):
 def test_rules_read_only_their_columns_and_only_successes(plan):
     text = plan(fraud.rule_expired_account)
     assert "EqualTo(oper_result,Успешно)" in text
-    assert columns_read(text) == {
-        *("extract_date", "trans_id", "date", "account", "account_valid_to", "client", "oper_result")
-    }
+    tested = {"oper_result", "date", "account_valid_to"}
+    assert columns_read(text) == tested | {"extract_date", "trans_id", "account", "client"}
 
 
 @pytest.mark.parametrize(
@@ -71,6 +70,6 @@ def test_latest_rows_are_picked_before_the_shuffle_too(plan):
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
-@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if job not in STATEMENTS])
-def test_a_job_without_sql_gives_no_rows_for_empty_tables(spark, empty_data, name):
-    assert all_jobs()[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if job not in STATEMENTS])
+def test_a_job_without_sql_gives_no_rows_for_empty_tables(spark, empty_data, job):
+    assert job(spark, empty_data).collect() == []

@@ -27,8 +27,9 @@ def test_active_cards_are_within_five_percent(spark, tmp_path):
     for city, time, card in seen:
         cards[city, time.date()].add(card)
     feed = [dict(zip(("city", "date", "card"), row)) for row in seen + unusable]
+    data_dir = write_folder(tmp_path, {CARD_FEED: feed})
 
-    estimates = marts.approx_active_cards(spark, write_folder(tmp_path, {CARD_FEED: feed})).collect()
+    estimates = marts.approx_active_cards(spark, data_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted(cards)
     for city, day, one_day, three_days in estimates:
         recent = set().union(*(cards[city, day - timedelta(age)] for age in range(3)))
@@ -68,5 +69,6 @@ def test_heavy_keys_are_all_found_among_very_many_light_ones(spark):
     feed = tuples(spark, "account STRING, card STRING, client STRING", rows)
 
     found = sketches.heavy_keys(feed, feed.columns).collect()
-    assert sorted(row[:2] for row in found) == [("account", v) for v in ("", "at the limit", "pooled")]
+    assert {row.key_column for row in found} == {"account"}
+    assert sorted(row.key_value for row in found) == ["", "at the limit", "pooled"]
     assert all(abs(row.est_rows - frequent[row.key_value]) <= total / 1000 for row in found)

@@ -31,10 +31,9 @@ def events():
     random = Random(0)
     keys = ["hot"] * 60 + [None] * 10 + [str(number) for number in range(30)]
     values = [None, *range(-3, 10)]
-    return [
-        (random.choice(keys), at("00:00") + random.randrange(900) * MINUTE, n, random.choice(values))
-        for n in range(3000)
-    ]
+    times = [at("00:00") + minutes * MINUTE for minutes in range(900)]
+    pick = random.choice
+    return [(pick(keys), pick(times), number, pick(values)) for number in range(3000)]
 
 
 def by_key(events):

@@ -13,7 +13,11 @@ from cardwatch.sources import files
 from cardwatch.sources.tables import read_tables
 from cardwatch.streaming.blocked_passports import BlockedPassportAlerts
 from cardwatch.streaming.clients import LiveClients
-from cardwatch.streaming.declines import CLOSED_SESSIONS, CardDeclineSessions, TerminalDeclinePeriods
+from cardwatch.streaming.declines import (
+    CLOSED_SESSIONS,
+    CardDeclineSessions,
+    TerminalDeclinePeriods,
+)
 from cardwatch.streaming.first_seen import ExpiryAlerts, TransactionVersions
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.landing_pairs import PairAnnouncements
@@ -112,17 +116,17 @@ def test_a_later_decline_joins_two_sessions_despite_a_row_from_the_future(restar
 
 
 def test_a_day_is_loaded_only_when_it_and_all_earlier_days_are_whole(spark, restart):
-    def deliver(rows, **rows_sent):
-        receipts = [{"extract_date": day(int(n[-1])), "rows_sent": v} for n, v in rows_sent.items()]
+    def deliver(rows, sizes):
+        receipts = [{"extract_date": day(on), "rows_sent": size} for on, size in sizes.items()]
+        extracts = feed_of(spark, *rows), frame(spark, BLACKLIST_FEED)
         job = restart(WarehouseLoad)
-        parts = feed_of(spark, *rows), frame(spark, BLACKLIST_FEED), frame(spark, RECEIPTS, receipts)
-        job.deliver(*parts)
+        job.deliver(*extracts, frame(spark, RECEIPTS, receipts))
         job.catch_up()
         return job.store
 
-    assert deliver([operation("10:00"), operation(on=2)], day1=2, day2=1).labels == ["opening"]
-    warehouse = deliver([operation("11:00"), operation(on=3)])
+    assert deliver([operation("10:00"), operation(on=2)], {1: 2, 2: 1}).labels == ["opening"]
+    warehouse = deliver([operation("11:00"), operation(on=3)], {})
     assert warehouse.labels == ["opening", str(day(1)), str(day(2))]
     assert bag(warehouse.as_of(str(day(1))).read(TRANSACTIONS), "deleted_flg") == {(0,): 2}
     with pytest.raises(StreamingQueryException, match="its receipt says 0"):
-        deliver([], day3=0)
+        deliver([], {3: 0})
