@@ -20,6 +20,7 @@ from cardwatch.plans import all_jobs
 from cardwatch.schemas import BLACKLIST_SHEET, REPORT, TRANSACTION_SHEET, WAREHOUSE_TABLES
 from cardwatch.session import build_session
 from cardwatch.sources.extracts import UnreadableExtract, read_extract
+from cardwatch.sources.files import exists
 from cardwatch.sources.landing import LOADED, READY, folder_gate, read_landing_folders
 from cardwatch.sources.tables import materialize, write_table
 from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
@@ -50,6 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one day's transactions and blacklist, given as .xlsx, .parquet or CSV."""
     day = args.date or _stamped_date(args.transactions, args.blacklist)
+    _require(spark, args.transactions, args.blacklist)
     # A load scans its extract several times, so the extract is parsed once beforehand.
     extract = materialize(read_extract(spark, args.transactions, TRANSACTION_SHEET), "extract")
     blacklist = read_extract(spark, args.blacklist, BLACKLIST_SHEET)
@@ -60,6 +62,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def launch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find, check and load all pairs of workbooks that wait in a landing folder."""
+    _require(spark, args.landing)
     files = read_landing_folders(spark, args.landing)
     if args.one_pair and (fault := folder_gate(files).where(F.col("status") != READY).first()):
         raise Refusal(f"folder {fault.folder}: {fault.status}")
@@ -98,6 +101,7 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a folder of Parquet tables."""
+    _require(spark, args.data_dir)
     _print_or_write(all_jobs()[args.name](spark, args.data_dir), args)
 
 
@@ -156,6 +160,12 @@ def _location(path: str) -> str:
     return path.rstrip("/") if "://" in path else os.path.abspath(path)
 
 
+def _require(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        if not exists(spark, path):
+            raise Refusal(f"{path} does not exist")
+
+
 def _stamped_date(*paths: str) -> date:
     names = map(os.path.basename, paths)
     try:

@@ -7,7 +7,7 @@ the zone of the session.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -27,11 +27,18 @@ def schema_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named schema. A table with a ``key`` holds one row per value of those columns."""
+    """A named schema.
+
+    Attributes:
+        key: The table holds one row per value of these columns, if there are any.
+        dated_by: The time column by which readers of an append-only table can skip old files.
+        partitioned_by: The column that has a subfolder per value in an inbox.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    dated_by: str | None = field(default=None, kw_only=True)
     partitioned_by: str | None = field(default=None, kw_only=True)
 
     @property
@@ -156,10 +163,11 @@ BLACKLIST = Table(
 REPORT = Table(
     "report",
     schema_of(event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT, report_dt=TIME),
+    dated_by="event_dt",
 )
 # The same stored table with the origin of each finding, which is null in rows that were taken over.
-TRACED_REPORT = Table(
-    REPORT.name, schema_of(extract_date=DAY, client=TEXT, rule_id=INT, **REPORT.types())
+TRACED_REPORT = replace(
+    REPORT, schema=schema_of(extract_date=DAY, client=TEXT, rule_id=INT, **REPORT.types())
 )
 RULES = Table("rules", schema_of(id=INT, event_type=TEXT), key=("id",))
 

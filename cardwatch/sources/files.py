@@ -12,6 +12,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.session import shuffle_partitions
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that a DataFrame reads, without running a job; huge if unknown."""
@@ -19,9 +21,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """Tasks for work that adaptive execution cannot size: one per core, more for a large input."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // bytes_per_task)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at a path, which may be a pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return bool(file_system.globStatus(location))
 
 
 def publish(spark: SparkSession, path: str, text: str) -> None:

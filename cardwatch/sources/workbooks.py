@@ -15,13 +15,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cardwatch.functions.cells import typed_cell
 from cardwatch.functions.file_names import kind_of
 from cardwatch.schemas import Table
-from cardwatch.session import shuffle_partitions
 from cardwatch.sources import xlsx
+from cardwatch.sources.files import task_count
 from cardwatch.sources.tables import materialize
 
 # Tasks carry the unpacking code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_BYTES_PER_TASK = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Workbooks:
@@ -34,7 +36,7 @@ class Workbooks:
     def unpack(cls, files: DataFrame, sheet: Table) -> Workbooks:
         """Unpack rows of ``file_path`` and ``content``, whatever their names."""
         # Unpacking costs far more than moving the compressed bytes, so it pays to even them out.
-        tasks = shuffle_partitions(files.sparkSession)
+        tasks = task_count(files, _BYTES_PER_TASK)
         spread = files.select("file_path", "content").repartition(tasks, "file_path")
         unpack = partial(xlsx.unpack, columns=sheet.columns)
         return cls(sheet, spread.mapInArrow(unpack, from_arrow_schema(xlsx.RAW_ROWS)))

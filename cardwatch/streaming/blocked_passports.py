@@ -19,10 +19,12 @@ from cardwatch.functions.times import day_of, midnight
 from cardwatch.operators.skew import salted_join
 from cardwatch.schemas import BLACKLIST_FEED, CARD_FEED, TEXT, TIME, Table, schema_of
 from cardwatch.session import in_parallel
-from cardwatch.streaming.job import StreamJob, since
+from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.store import Batch
 
-OPERATIONS = Table("operations", schema_of(trans_id=TEXT, event_dt=TIME, passport=TEXT))
+OPERATIONS = Table(
+    "operations", schema_of(trans_id=TEXT, event_dt=TIME, passport=TEXT), dated_by="event_dt"
+)
 ALERTS = Table("blocked_passport_alerts", OPERATIONS.schema)
 # A passport's periods do not overlap: an earlier start adds the time up to the one known before.
 BLOCKED_PERIODS = Table("blocked_periods", schema_of(passport=TEXT, start=TIME, end=TIME))
@@ -49,9 +51,8 @@ class BlockedPassportAlerts(StreamJob):
 
 
 def _match(batch: Batch, arrivals: DataFrame) -> None:
-    earlier_operations = batch.read(OPERATIONS)
     operations = arrivals.where(F.isnull("start")).select(*OPERATIONS.columns)
-    resent = since(earlier_operations, "event_dt", operations.select("event_dt"))
+    resent = batch.read_since(OPERATIONS, operations.select("event_dt"))
     unseen = operations.distinct().join(resent, OPERATIONS.columns, "left_anti")
     periods = _newly_blocked(arrivals.where(F.isnotnull("start")), batch.read(BLOCKED_PERIODS))
     in_parallel(
@@ -60,7 +61,7 @@ def _match(batch: Batch, arrivals: DataFrame) -> None:
     )
     on_arrival = _within(batch.added(OPERATIONS), batch.read(BLOCKED_PERIODS))
     announced = batch.added(BLOCKED_PERIODS)
-    affected = since(earlier_operations, "event_dt", announced.select("start"))
+    affected = batch.before.read_since(OPERATIONS, announced.select("start"))
     in_hindsight = _within(affected, announced)
     batch.add(ALERTS, on_arrival.union(in_hindsight))
 

@@ -14,13 +14,15 @@ from cardwatch.functions.logic import present
 from cardwatch.operators.latest import least_per_key
 from cardwatch.operators.rules import expiry_hits
 from cardwatch.schemas import CARD_FEED, DAY, INT, TEXT, TIME, TRANSACTIONS, Table, schema_of
-from cardwatch.streaming.job import StreamJob, since
+from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.store import Batch
 
 _VERSION = list(TRANSACTIONS.fed_from)
 
 TRANSACTION_VERSIONS = Table(
-    "transaction_versions", schema_of(**TRANSACTIONS.types(*_VERSION), first_extract=DAY)
+    "transaction_versions",
+    schema_of(**TRANSACTIONS.types(*_VERSION), first_extract=DAY),
+    dated_by="trans_date",
 )
 EXPIRY_ALERTS = Table(
     "expiry_alerts",
@@ -38,8 +40,7 @@ class TransactionVersions(StreamJob):
             # Within a struct, null matches null.
             version = F.struct(*_VERSION).alias("version")
             sent = rows.groupBy(version).agg(F.min("extract_date").alias("first_extract"))
-            stored = batch.read(TRANSACTION_VERSIONS)
-            recent = since(stored, "trans_date", rows.select("trans_date"))
+            recent = batch.read_since(TRANSACTION_VERSIONS, rows.select("trans_date"))
             unseen = sent.join(recent.select(version), "version", "left_anti")
             batch.add(TRANSACTION_VERSIONS, unseen.select("version.*", "first_extract"))
 

@@ -8,7 +8,6 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardwatch.schemas import Table
@@ -77,12 +76,3 @@ class StreamJob(ABC):
                 write(batch, rows)
 
         return stream.writeStream.foreachBatch(handle)
-
-
-def since(stored: DataFrame, time: str, moments: DataFrame) -> DataFrame:
-    """The stored rows whose ``time`` is no earlier than the least of a one-column table's values.
-
-    Parquet statistics then skip older files, so the cost of a lookup follows how late the arrivals
-    are, not how long the history is.
-    """
-    return stored.where(F.col(time) >= moments.select(F.min(*moments.columns)).scalar())

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_literal, day_of
+from cardwatch.session import session_settings
+from cardwatch.sources.files import task_count
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.job import StreamJob
 
+_BYTES_PER_STATE_STORE = 16 * 2**20
+
 
 def replay(
     make_job: Callable[[Inbox, str], StreamJob],
@@ -24,10 +28,13 @@ def replay(
     created anew for each, so all it knows of earlier parts is what it has stored under ``folder``.
     """
     inbox = Inbox(tables[0].sparkSession, f"{folder}/inbox")
-    for delivery in deliveries:
-        job = make_job(inbox, f"{folder}/job")
-        job.deliver(*(table.where(delivery) for table in tables))
-        job.catch_up()
+    # A stream's partitions are never coalesced. Here its input is known, so they can be sized.
+    partitions = task_count(tables[0], _BYTES_PER_STATE_STORE)
+    with session_settings(inbox.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for delivery in deliveries:
+            job = make_job(inbox, f"{folder}/job")
+            job.deliver(*(table.where(delivery) for table in tables))
+            job.catch_up()
     return job
 
 

@@ -40,7 +40,7 @@ class ShrinkageGuard:
     max_share: float
 
     def __call__(self, batch: Batch) -> None:
-        states = (batch.as_of(batch.labels[-2]), batch)
+        states = (batch.before, batch)
         rows = union_all(_audit_columns(state, entity) for state in states for entity in ENTITIES)
         is_new = F.col("step") == batch.entry.number
         live = rows.where(F.col("deleted_flg") == 0).groupBy("table_name")

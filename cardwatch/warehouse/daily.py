@@ -8,9 +8,8 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardwatch.functions.times import day_literal, day_of, due_at, midnight, time_literal
+from cardwatch.functions.times import day_literal, due_at, time_literal
 from cardwatch.operators import blacklist, report, rules
 from cardwatch.operators.merge import SNAPSHOT, MergePolicy, merge, merge_delta
 from cardwatch.schemas import (
@@ -24,7 +23,7 @@ from cardwatch.schemas import (
     Entity,
 )
 from cardwatch.session import in_parallel
-from cardwatch.sources.tables import distinct_days, extract_of, materialize_measuring
+from cardwatch.sources.tables import distinct_days, extract_of, materialize
 from cardwatch.warehouse.store import Batch, Snapshot, Store
 
 
@@ -112,17 +111,14 @@ def write_day(
     def write_entity(entity: Entity) -> None:
         _write_merged(batch, entity, extract, run_time, options.merge_policy)
 
-    def find_fraud() -> tuple[DataFrame, int]:
+    def find_fraud() -> DataFrame:
         hits = rules.fraud_hits(extract, options.rule_settings, per=(), blocks=blocks)
-        age = F.date_diff(day_literal(day), day_of("event_dt"))
-        return materialize_measuring(report.latest_hits(hits, per=()), "findings", F.max(age))
+        return materialize(report.latest_hits(hits, per=()), "findings")
 
     def write_clients_and_report() -> None:
-        (findings, age), _ = in_parallel(batch.spark, [find_fraud, partial(write_entity, CLIENTS)])
+        findings, _ = in_parallel(batch.spark, [find_fraud, partial(write_entity, CLIENTS)])
         found = report.with_client_details(findings, batch.read(CLIENTS), time_literal(run_time))
-        # Files from before the oldest finding are skipped, so an old report costs no more to check.
-        oldest = midnight(F.date_sub(day_literal(day), age))
-        fresh = report.unreported(found, batch.read(REPORT).where(F.col("event_dt") >= oldest))
+        fresh = report.unreported(found, batch.read_since(REPORT, findings.select("event_dt")))
         batch.add(TRACED_REPORT, fresh.withColumn("extract_date", day_literal(day)))
 
     in_parallel(
@@ -160,15 +156,19 @@ def append_report_backlog(store: Store, candidates: DataFrame) -> None:
     """Keep just the report current, in a store of its own: one batch per pending extract."""
     for day in pending_days(store, candidates):
         with store.batch(day.isoformat()) as batch:
-            fresh = report.unreported(extract_of(candidates, day), batch.read(REPORT))
-            batch.add(TRACED_REPORT, fresh)
+            found = extract_of(candidates, day)
+            reported = batch.read_since(REPORT, found.select("event_dt"))
+            batch.add(TRACED_REPORT, report.unreported(found, reported))
 
 
 def _write_merged(
     batch: Batch, entity: Entity, extract: DataFrame, run_time: datetime, policy: MergePolicy
 ) -> None:
-    """Deleting by absence stamps all absent rows anew. Without it, only the changes are written."""
-    if policy.delete_missing:
+    """Deleting by absence stamps all absent rows anew. Without it, only the changes are written.
+
+    The exception is a large history without buckets, which is rewritten once to give it some.
+    """
+    if policy.delete_missing or batch.lacks_buckets(entity):
         batch.rewrite(entity, lambda stored: merge(stored, extract, entity, run_time, policy))
     else:
         batch.add(entity, merge_delta(batch.read(entity), extract, entity, run_time, policy))

@@ -13,14 +13,16 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.functions.times import day_literal, day_of
 from cardwatch.operators.latest import greatest_per_key
-from cardwatch.schemas import INT, Table, schema_of
+from cardwatch.schemas import DAY, INT, Table, schema_of
 from cardwatch.session import in_parallel
 from cardwatch.sources import files
 from cardwatch.sources.buckets import bucket_count, read_bucketed, write_bucketed
@@ -97,6 +99,23 @@ class Snapshot:
         newest = greatest_per_key(upserts, key, ["_batch", *values]).select(*table.columns)
         return newest.unionByName(full.join(upserts, key, "left_anti"))
 
+    def read_since(self, table: Table, times: DataFrame) -> DataFrame:
+        """An append-only table, less rows from before the first day in a column of ``times``.
+
+        Rows are stored with their day, since Spark uses Parquet statistics for dates but not for
+        zoneless times. Older files are thus skipped, and a long history costs a lookup no more.
+        """
+        earliest = F.coalesce(F.min(day_of(*times.columns)), day_literal(date.max))
+        first_day = times.select(earliest).scalar()
+        folders = self._folders(table.name)
+        rows = self._scan(folders.full + folders.added, schema_of(_day=DAY, **table.types()))
+        # Rows that were taken over from elsewhere have no stored day, and are always read.
+        return rows.where(F.isnull("_day") | (F.col("_day") >= first_day)).drop("_day")
+
+    def lacks_buckets(self, table: Table) -> bool:
+        """Whether a table with a key is large enough for buckets and has none yet."""
+        return not self._folders(table.name).buckets and bucket_count(self.read(table)) > 0
+
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier snapshots need. They can go once nobody reads those."""
         written = [item for old in self.log for item in (*old.replaced.items(), *old.added.items())]
@@ -136,9 +155,14 @@ class Batch(Snapshot):
     def entry(self) -> LogEntry:
         return self.log[-1]
 
+    @property
+    def before(self) -> Snapshot:
+        """The tables without this batch's writes."""
+        return Snapshot(self.spark, self.root, self.log[:-1])
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store a full new version of a table."""
-        self._replace(table, rows, buckets=0)
+        self._replace(table, rows.select(*table.columns), buckets=0)
 
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table with what ``change`` makes of it, by joins or grouping on its key alone.
@@ -151,14 +175,14 @@ class Batch(Snapshot):
         if buckets:
             # Spark leaves this shuffle out if the table is in as many buckets already.
             stored = stored.repartition(buckets, *table.key)
-        self._replace(table, change(stored), buckets)
+        self._replace(table, change(stored).select(*_stored_columns(table)), buckets)
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Append rows, or upsert them if the table has a key. Earlier files are not touched."""
         if table.name in self.entry.replaced or table.name in self.entry.added:
             raise ValueError(f"Batch {self.entry.label} has already written {table.name}")
         folder = self._new_folder(table)
-        numbered = rows.select(*table.columns, F.lit(self.entry.number).alias("_batch"))
+        numbered = rows.select(*_stored_columns(table), F.lit(self.entry.number).alias("_batch"))
         numbered.write.parquet(self._path(folder))
         self.entry.added[table.name] = folder
         if table.key and len(self._folders(table.name).added) >= MAX_UPSERTS:
@@ -169,7 +193,7 @@ class Batch(Snapshot):
         return self._scan([self._path(self.entry.added[table.name])], table.schema)
 
     def _replace(self, table: Table, rows: DataFrame, buckets: int) -> None:
-        folder, rows = self._new_folder(table), rows.select(*table.columns)
+        folder = self._new_folder(table)
         if buckets:
             write_bucketed(rows, self._path(folder), table, buckets)
         else:
@@ -222,6 +246,11 @@ class Store(Snapshot):
             batch.rewrite(table, _unchanged)
 
 
+def _stored_columns(table: Table) -> list[Column | str]:
+    day = [day_of(table.dated_by).alias("_day")] if table.dated_by else []
+    return [*table.columns, *day]
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 

@@ -29,3 +29,23 @@ def largest_task_share(rows: DataFrame) -> float:
     with session_settings(rows.sparkSession, NO_SHORTCUTS):
         tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan with a single scan takes from its files."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def is_shuffled(plan: str, scan: str) -> bool:
+    """Whether there is an exchange anywhere above the first operator that mentions ``scan``."""
+    lines = plan[: plan.index(scan)].splitlines()
+    depth = len(plan)
+    for line in reversed(lines):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth and "Exchange" in line:
+            return True
+        depth = min(depth, indent)
+    return False

@@ -69,10 +69,11 @@ def test_an_unreadable_workbook_is_not_taken_for_an_empty_day(
     assert cardwatch("report", tmp_path / "warehouse")[0] == 1
 
 
-def test_files_of_different_days_are_refused(cardwatch, tmp_path):
-    files = ["transactions_01062021.xlsx", "passports_blacklist_02062021.xlsx"]
+@pytest.mark.parametrize(("stamp", "complaint"), [("02062021", "stamp"), ("01062021", "not exist")])
+def test_mismatched_or_absent_files_are_refused(cardwatch, tmp_path, stamp, complaint):
+    files = ["transactions_01062021.xlsx", f"passports_blacklist_{stamp}.xlsx"]
     status, printed = cardwatch("load", tmp_path, *files)
-    assert status == 1 and "stamp" in printed
+    assert status == 1 and complaint in printed
 
 
 def test_launch_loads_what_is_sound_and_fails_if_anything_is_not(spark, cardwatch, tmp_path):

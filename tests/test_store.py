@@ -6,16 +6,16 @@ from pathlib import Path
 import pytest
 
 from cardwatch.functions.times import due_at
-from cardwatch.operators.merge import merge, merge_delta
-from cardwatch.schemas import INT, TEXT, TRANSACTIONS, Table, schema_of
+from cardwatch.operators.merge import INCREMENTAL, merge, merge_delta
+from cardwatch.schemas import INT, REPORT, TEXT, TRANSACTIONS, Table, schema_of
 from cardwatch.session import session_settings
 from cardwatch.sources.buckets import MIN_BUCKET_BYTES_SETTING
 from cardwatch.sources.tables import run_folder, write_table
 from cardwatch.warehouse import store as store_module
 from cardwatch.warehouse.daily import merge_backlog
 from cardwatch.warehouse.store import Store
-from tests.support.plans import NO_SHORTCUTS, plan_of
-from tests.support.tables import day, feed_of, frame, operation
+from tests.support.plans import NO_SHORTCUTS, is_shuffled, plan_of, rows_scanned
+from tests.support.tables import at, column, day, feed_of, frame, operation
 
 EVENTS = Table("events", schema_of(name=TEXT, value=INT))
 PRICES = Table("prices", EVENTS.schema, key=("name",))
@@ -95,6 +95,16 @@ def test_a_log_with_a_gap_is_refused(spark, store, tmp_path):
         Store(spark, str(tmp_path / "copy"))
 
 
+def test_a_lookup_does_not_read_older_files(spark, store):
+    for on in range(1, 5):
+        with store.batch(str(on)) as batch:
+            batch.add(REPORT, frame(spark, REPORT, [{"event_dt": at("09:00", on)}]))
+    times = frame(spark, REPORT.only("event_dt"), [{"event_dt": at("18:00", on=3)}, {}])
+    assert column(store.read_since(REPORT, times), "event_dt") == [at("09:00", 3), at("09:00", 4)]
+    assert rows_scanned(store.read_since(REPORT, times)) == 2
+    assert rows_scanned(store.read_since(REPORT, times.limit(0))) == 0
+
+
 def transactions(spark, *days):
     return feed_of(spark, *(operation(on=n, trans_id=f"{n}-{i}") for n in days for i in range(100)))
 
@@ -111,6 +121,17 @@ def test_a_large_table_is_merged_without_being_shuffled(spark, store, as_if_larg
             assert plan.count("Exchange") == 1
 
 
+def test_increments_neither_rewrite_nor_shuffle_a_large_history(spark, store, as_if_large):
+    store.create([TRANSACTIONS])
+    merge_backlog(store, TRANSACTIONS, transactions(spark, 1, 2), INCREMENTAL)
+    _, first, second = store.log
+    assert (first.buckets, second.replaced) == ({"transactions": 8}, {})
+    stored = store.read(TRANSACTIONS)
+    with session_settings(spark, NO_SHORTCUTS):
+        plan = plan_of(merge_delta(stored, transactions(spark, 3), TRANSACTIONS, due_at(day(3))))
+    assert is_shuffled(plan, "struct<_batch") and not is_shuffled(plan, "Bucketed: true"), plan
+
+
 def test_buckets_follow_the_settings_of_the_session(spark, store, as_if_large):
     merge_backlog(store.create([TRANSACTIONS]), TRANSACTIONS, transactions(spark, 1))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
