@@ -73,7 +73,7 @@ def distance_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame
     bridges = held.groupBy("client_id").agg(F.min("identity"), F.max("identity")).drop("client_id")
     seeds = held.join(sources, "client_id").select(F.col("identity").alias("node"), "source")
     reached = nearest_sources(bridges.toDF("one", "other"), seeds)
-    linked = held.join(reached.withColumnRenamed("node", "identity"), "identity")
+    linked = salted_join(held, reached.withColumnRenamed("node", "identity"), ["identity"])
     ways = sources.union(linked.select("client_id", F.col("hops") + 1, "source"))
     return least_per_key(ways, ["client_id"], ["hops", "source"]).select(
         "client_id", F.col("hops").cast("int"), F.col("source").alias("nearest_source")

@@ -30,8 +30,13 @@ def evidence(feed: DataFrame, findings: DataFrame, depth: int = 5) -> DataFrame:
     newest_first = Window.partitionBy(*client, "rule_id").orderBy(*map(F.desc, operation))
     ranked = leading_up.withColumn("recency", F.row_number().over(newest_first))
     return ranked.where(F.col("recency") <= depth).select(
-        *(*client, "rule_id", "recency", "event_dt"),
-        *(F.col("date").alias("trans_date"), "trans_id", *details),
+        *client,
+        "rule_id",
+        "recency",
+        "event_dt",
+        F.col("date").alias("trans_date"),
+        "trans_id",
+        *details,
     )
 
 
@@ -93,7 +98,11 @@ def riskiest_terminals(feed: DataFrame, hits: DataFrame, top: int = 10) -> DataF
     in_city = Window.partitionBy("city").orderBy(F.desc("flagged"), "transactions", "terminal")
     ranked = terminals.withColumn("risk_rank", F.row_number().over(in_city))
     return ranked.where(F.col("risk_rank") <= top).select(
-        *("city", "risk_rank", "terminal", "transactions", "flagged"),
+        "city",
+        "risk_rank",
+        "terminal",
+        "transactions",
+        "flagged",
         (F.col("flagged") / F.col("transactions")).alias("flagged_share"),
     )
 

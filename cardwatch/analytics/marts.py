@@ -69,9 +69,22 @@ def wide_transactions(tables: EntityTables) -> DataFrame:
     held = salted_join(tables.transactions, holders, ["card_num"], "left")
     busy_terminals = find_hot_keys(tables.transactions, ["terminal"])
     return salted_join(held, _places(tables), ["terminal"], "left", busy_terminals).select(
-        *("trans_id", "trans_date", "oper_type", "amt", "oper_result"),
-        *("card_num", "account_num", "valid_to", "client", "fio", "passport_num", "phone"),
-        *("terminal", "terminal_type", "terminal_city", "deleted_flg"),
+        "trans_id",
+        "trans_date",
+        "oper_type",
+        "amt",
+        "oper_result",
+        "card_num",
+        "account_num",
+        "valid_to",
+        "client",
+        "fio",
+        "passport_num",
+        "phone",
+        "terminal",
+        "terminal_type",
+        "terminal_city",
+        "deleted_flg",
     )
 
 
@@ -147,7 +160,12 @@ def expiring_accounts(tables: EntityTables, days_ahead: int = 30) -> DataFrame:
     )
     cards = tables.cards.where(is_live).groupBy("account_num").count()
     return expiring.join(cards, "account_num", "left").select(
-        *("account_num", "reason", "client", "phone", "expires_on", "days_left"),
+        "account_num",
+        "reason",
+        "client",
+        "phone",
+        "expires_on",
+        "days_left",
         F.zeroifnull("count").alias("active_cards"),
     )
 

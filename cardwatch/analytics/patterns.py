@@ -41,8 +41,8 @@ def account_velocity(feed: DataFrame) -> DataFrame:
         "amount_24h": Sum(F.when(is_success(), F.col("amount")), 24 * HOUR),
     }
     known = transactions.where(present("account"))
-    trailing = Timeline.of(known, ["account"], ["date"], derived_from=feed).with_running(sums).rows
-    return trailing.select(
+    trailing = _in_time(known, ["account"], feed).with_running(sums)
+    return trailing.rows.select(
         "trans_id",
         "account",
         F.col("date").alias("event_dt"),
@@ -113,7 +113,7 @@ def multi_city_hours(feed: DataFrame, settings: rules.RuleSettings = rules.STAND
         return {"left_other_city": F.when(moved, F.lag(time).over(of_client))}
 
     visits = (
-        Timeline.of(successes.drop("oper_result"), ["client", "city"], ["date"], derived_from=feed)
+        _in_time(successes.drop("oper_result"), ["client", "city"], feed)
         .with_neighbours(visit_ends, behind=1, ahead=1)
         .with_running({"here": Sum(F.lit(1), hour)})
     )
@@ -122,7 +122,7 @@ def multi_city_hours(feed: DataFrame, settings: rules.RuleSettings = rules.STAND
         "cities": Sum(F.col("arrives"), hour, leaving=F.col("departs")),
     }
     hours = (
-        Timeline.of(visits.rows, ["client"], ["date"], derived_from=feed)
+        _in_time(visits.rows, ["client"], feed)
         .with_neighbours(city_change, behind=1)
         .with_running(sums, maxima={"last_partner_dt": F.col("left_other_city")})
     )
@@ -190,3 +190,8 @@ def after_phone_change(feed: DataFrame, within: timedelta = 24 * HOUR) -> DataFr
         "change.old_phone",
         F.col("change.phone").alias("new_phone"),
     )
+
+
+def _in_time(transactions: DataFrame, keys: list[str], feed: DataFrame) -> Timeline:
+    """A timeline in which simultaneous transactions count for each other."""
+    return Timeline.of(transactions, keys, ["date"], ties=["trans_id"], derived_from=feed)

@@ -37,7 +37,9 @@ class FraudModel:
             return cls(math.log((frauds + 1) / (genuine + 1)), {})
         examples = labelled.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
         fitted = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4).fit(examples)
-        return cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
+        # The last digits depend on the order in which tasks finish, so they are not kept.
+        intercept, *weights = (round(float(w), 6) for w in (fitted.intercept, *fitted.coefficients))
+        return cls(intercept, dict(zip(FEATURES, weights)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:

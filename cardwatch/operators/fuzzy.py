@@ -42,7 +42,8 @@ def similar_pairs(rows: DataFrame, id_column: str, block: Sequence[str], text: s
     matches = itself.unionByName(_matching_spellings(spellings))
 
     # Rows that share a spelling are paired tile by tile, so that many tasks share a large group.
-    members = salted_join(rows, spellings, ["block", "text"])
+    common = find_hot_keys(rows, ["block", "text"])
+    members = salted_join(rows, spellings, ["block", "text"], hot=common)
     right = members.select(
         "block",
         F.col("text").alias("other"),
@@ -50,7 +51,7 @@ def similar_pairs(rows: DataFrame, id_column: str, block: Sequence[str], text: s
         F.col("row").alias("other_row"),
     )
     tiled = matches.join(spellings.withColumnRenamed("text", "other"), ["block", "other"])
-    left = rows.join(tiled, ["block", "text"])
+    left = salted_join(rows, tiled, ["block", "text"], hot=common)
     left = left.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
 
     in_order = F.col(f"row.{id_column}") < F.col(f"other_row.{id_column}")

@@ -136,9 +136,9 @@ def _extend_along_chains(arcs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _learn_from_targets(arcs: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
-    """Both sides of this join are stored tables, so adaptive execution splits it at a hub."""
     further = F.struct((F.col("best.hops") + F.col("length")).alias("hops"), "best.source")
-    offers = arcs.join(known.withColumnRenamed("node", "target"), "target")
+    at_targets = known.withColumnRenamed("node", "target")
+    offers = salted_join(arcs.select("node", "target", "length"), at_targets, ["target"])
     offers = offers.select("node", further.alias("best"), F.lit(True).alias("improved"))
     held = known.select("node", "best", F.lit(False).alias("improved"))
     winners = least_per_key(held.union(offers), ["node"], ["best", "improved"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.logic import present
-from cardwatch.operators.skew import find_hot_keys
+from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.schemas import CARD_FEED, Entity
 
 PER_EXTRACT = ("extract_date",)
@@ -22,11 +22,14 @@ def latest_variants(feed: DataFrame, entity: Entity, per: Sequence[str] = PER_EX
     keyed = feed.where(present(entity.fed_from[entity.id_column], entity.event_time))
     rows = keyed.select(*per, entity.event_time, *entity.fed_from.values())
     rows = rows.toDF(*per, "latest_dt", *entity.fed_from)
-    # Each task sends on only its own latest rows of a key, so a hot key costs nothing. Copies of
-    # one row all tie, though, and have to be collapsed first if there is a pile of them.
-    if find_hot_keys(rows, [*per, entity.id_column, "latest_dt"]):
-        rows = rows.distinct()
-    newest_first = Window.partitionBy(entity.id_column, *per).orderBy(F.desc("latest_dt"))
+    key = [entity.id_column, *per]
+    if piles := find_hot_keys(rows, [*key, "latest_dt"]):
+        latest = rows.groupBy(*key).agg(F.max("latest_dt").alias("latest_dt"))
+        kept = salted_join(rows, latest, latest.columns, "left_semi", piles)
+        return kept.select(*rows.columns).distinct()
+    # Each task sends on only its own latest rows of a key, so a hot key costs nothing as long as
+    # its rows do not pile up at one time.
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("latest_dt"))
     ranked = rows.withColumn("_rank", F.rank().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank").distinct()
 

@@ -8,8 +8,8 @@ sample decides only how work is spread; results are the same whatever it finds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ SAMPLES_PER_PIECE = 64
 
 # Roughly what a feed row takes in Parquet. Files too small for two pieces are not even counted.
 _BYTES_PER_ROW = 32
+_SALTS_PER_PIECE = 4
+
+#: The hashes of a table's hot keys, by the number of salts that they need.
+HotKeys = Mapping[int, Sequence[int]]
 
 
 def piece_sample(rows: DataFrame, min_piece_rows: int | None = None) -> DataFrame | None:
@@ -56,25 +60,20 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64(0{''.join(f', `{name}`' for name in keys)})"
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of a table's hot keys, and the number of pieces that the largest one fills."""
-
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that fill more than a piece. There are fewer of them than ``MAX_PIECES``."""
+    """The keys that fill more than a piece. There are fewer of them than ``MAX_PIECES``.
+
+    Each is given several salts per piece, which evens out how salts fall on partitions. The numbers
+    are powers of two, so that there are few different ones to look up.
+    """
     sample = piece_sample(rows.select(*keys))
     if sample is None:
-        return HotKeys()
+        return {}
     sizes = sample.groupBy(key_hash(keys)).count()
-    hot = dict(sizes.where(F.col("count") > SAMPLES_PER_PIECE).collect())
-    return HotKeys(tuple(sorted(hot)), max(hot.values(), default=0) // SAMPLES_PER_PIECE + 1)
+    hot = defaultdict(list)
+    for key, size in sorted(sizes.where(F.col("count") > SAMPLES_PER_PIECE).collect()):
+        hot[_SALTS_PER_PIECE * 2 ** (size // SAMPLES_PER_PIECE).bit_length()].append(key)
+    return dict(hot)
 
 
 def salted_join(
@@ -96,7 +95,8 @@ def salted_join(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(has_key_hash(keys, hot.hashes), hot.pieces).otherwise(1)
+    by_size = (F.when(has_key_hash(keys, hashes), count) for count, hashes in hot.items())
+    salts = F.coalesce(*by_size, F.lit(1))
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -25,6 +25,7 @@ from cardwatch.operators.skew import (
     has_key_hash,
     key_hash,
     piece_sample,
+    salted_join,
 )
 from cardwatch.sources.tables import materialize
 
@@ -45,6 +46,10 @@ class Sum:
     span: timedelta | None = None
     leaving: Column | None = None
 
+    @property
+    def taken_out(self) -> Column:
+        return self.value if self.leaving is None else self.leaving
+
 
 @dataclass(frozen=True)
 class _Cuts:
@@ -110,6 +115,7 @@ class Timeline:
     _order: Sequence[str]
     _ties: Sequence[str]
     _cuts: _Cuts | None
+    _cuts_ties: bool
 
     @classmethod
     def of(
@@ -126,8 +132,8 @@ class Timeline:
         """Arrange rows by ``keys`` (null is a key like any other) and ``order`` (nulls first).
 
         Args:
-            ties: Further sort columns for ``with_neighbours``. Rows with the same ``order`` are
-                never cut apart and share their running totals.
+            ties: Further sort columns, which tell rows with the same ``order`` apart. Such rows
+                still share their running totals.
             derived_from: If ``rows`` is costly to compute, a table with about the same spread of
                 keys and order. Hot keys are looked for there, and if there are any, ``rows`` is
                 materialized, because the borders are read in a pass of their own.
@@ -138,15 +144,19 @@ class Timeline:
         """
         source = rows if derived_from is None else derived_from
         cuts = _Cuts.find(source, keys, order, min_piece_rows)
+        cuts_ties = bool(cuts and cuts.has_repeats and ties)
+        cut_by = [*order, *ties] if cuts_ties else order
+        if cuts_ties:
+            cuts = _Cuts.find(source, keys, cut_by, min_piece_rows)
         rows = rows.withColumn(_PIECE, key_hash(keys))
         if cuts is not None:
             if copies_needed and cuts.has_repeats:
                 copies = Window.partitionBy(_PIECE, *keys, *order).orderBy(*order)
                 rows = _first_rows(rows, copies, copies_needed)
-            rows = cuts.locate(rows, {_PIECE: F.struct(*keys, *order)})
+            rows = cuts.locate(rows, {_PIECE: F.struct(*keys, *cut_by)})
             if derived_from is not None:
                 rows = materialize(rows, "timeline")
-        return cls(rows, keys, order, ties, cuts)
+        return cls(rows, keys, order, ties, cuts, cuts_ties)
 
     @property
     def rows(self) -> DataFrame:
@@ -187,6 +197,8 @@ class Timeline:
         the cost per row is constant, where a sliding frame would add up its whole span each time.
         """
         sums, maxima = sums or {}, maxima or {}
+        if self._cuts_ties:
+            return replace(self, _rows=self._with_totals_of_moments(sums, maxima))
         spans = sorted({total.span for total in sums.values() if total.span})
         rows, happens_here = self._placed_at_entry_and_exit(spans)
 
@@ -195,7 +207,7 @@ class Timeline:
 
         entering = {name: F.sum(here(total.value)) for name, total in sums.items()}
         leaving = {
-            name: F.sum(here(total.value if total.leaving is None else total.leaving, total.span))
+            name: F.sum(here(total.taken_out, total.span))
             for name, total in sums.items()
             if total.span
         }
@@ -251,6 +263,26 @@ class Timeline:
             .drop("_reach")
         )
 
+    def _with_totals_of_moments(
+        self, sums: Mapping[str, Sum], maxima: Mapping[str, Column]
+    ) -> DataFrame:
+        """Ties that lie in several pieces are run as one row, whose totals are then joined back."""
+        rows, moment = materialize(self._rows, "timeline"), [*self._keys, *self._order]
+        combined = rows.groupBy(*moment).agg(
+            *(F.sum(total.value).alias(f"_{name}_in") for name, total in sums.items()),
+            *(F.sum(total.taken_out).alias(f"_{name}_out") for name, total in sums.items()),
+            *(F.max(value).alias(f"_{name}") for name, value in maxima.items()),
+        )
+        combined_sums = {
+            name: Sum(F.col(f"_{name}_in"), total.span, leaving=F.col(f"_{name}_out"))
+            for name, total in sums.items()
+        }
+        moments = Timeline.of(materialize(combined, "timeline"), self._keys, self._order)
+        running = moments.with_running(combined_sums, {name: F.col(f"_{name}") for name in maxima})
+        totals = running.rows.select(F.struct(*moment).alias("_moment"), *sums, *maxima)
+        rows = rows.withColumn("_moment", F.struct(*moment))
+        return salted_join(rows, totals, ["_moment"]).drop("_moment")
+
     def _placed_at_entry_and_exit(
         self, spans: Sequence[timedelta]
     ) -> tuple[DataFrame, dict[timedelta | None, Column]]:

@@ -73,7 +73,9 @@ WHERE {last}.oper_result = 'Успешно'
 """
 
 
-PROBING_HITS = f"SELECT * FROM ({falling_runs(3)}) WHERE event_dt < first_dt + INTERVAL 21 MINUTE"
+PROBING_HITS = f"""
+SELECT * FROM ({falling_runs(3)}) WHERE date_sub('minute', first_dt, event_dt) <= 20
+"""
 
 ALL_HITS = " UNION ALL ".join(
     f"SELECT extract_date, {rule_id} AS rule_id, client, event_dt, trans_id FROM ({hits})"

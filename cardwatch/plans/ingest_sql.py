@@ -1,4 +1,4 @@
-"""The results of the file checks in DuckDB SQL. Workbooks are tested by round trips instead."""
+"""The results of the file checks in DuckDB SQL. SQL cannot state what a workbook holds."""
 
 WAITING_FILES = """
 SELECT file_path, folder, kind, stamp,

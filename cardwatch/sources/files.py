@@ -34,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def publish(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing one is never replaced."""
     file_system, target = _locate(spark, path)

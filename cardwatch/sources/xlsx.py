@@ -1,7 +1,7 @@
 """Unpacking the first sheet of an Office Open XML workbook into raw cells, inside a Spark task.
 
-This is the only Python that runs on executors. It imports nothing from the rest of the package,
-so it can be sent along with the task, and it leaves all typing to Spark.
+This module imports nothing from the rest of the package, so it can be sent along with the task. It
+leaves all typing to Spark.
 """
 
 from __future__ import annotations

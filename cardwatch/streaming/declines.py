@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,7 +46,8 @@ def distinct_declines(feed: DataFrame, key: str) -> DataFrame:
         return rows.select(key, "trans_id", to_instant(time).alias("at")).withWatermark("at", delay)
 
     on_time = feed.where(is_decline() & present(key, "trans_id", "date") & ~is_late())
-    declines = watermarked(on_time, F.col("date"), "10000 years")
+    thinned = _with_fewer_copies(on_time.select(key, "trans_id", "date"))
+    declines = watermarked(thinned, F.col("date"), "10000 years")
     clock = watermarked(feed, covered_from(F.col("extract_date")), "1 second")
     return declines.union(clock.where(F.isnull("at"))).dropDuplicates()
 
@@ -114,6 +118,16 @@ class CardDeclineSessions(StreamJob):
         return closed.union(self.store.read(OPEN_SESSIONS))
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats before the shuffle. A stream would send all copies of a row to one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _bursts(sessions: DataFrame) -> DataFrame:
     gap = interval(SESSION_GAP_MINUTES * MINUTE)
     return sessions.where(F.col("count") >= MIN_DECLINES).select(

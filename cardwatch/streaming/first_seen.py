@@ -27,6 +27,7 @@ TRANSACTION_VERSIONS = Table(
 EXPIRY_ALERTS = Table(
     "expiry_alerts",
     schema_of(trans_id=TEXT, rule_id=INT, extract_date=DAY, event_dt=TIME, client=TEXT),
+    key=("trans_id", "rule_id"),
 )
 
 
@@ -52,20 +53,31 @@ class TransactionVersions(StreamJob):
 
 
 class ExpiryAlerts(StreamJob):
-    """Appends one alert per transaction and expiry rule. No later correction withdraws it."""
+    """Appends one alert per transaction and expiry rule. No later correction withdraws it.
+
+    An alert shows the earliest offending row. Only if an extract comes in parts can an earlier one
+    still turn up, and it then takes the place of the one that is stored.
+    """
 
     inputs = (
         CARD_FEED.only(
-            *("extract_date", "trans_id", "date", "client", "oper_result"),
-            *("passport_valid_to", "account_valid_to"),
+            "extract_date",
+            "trans_id",
+            "date",
+            "client",
+            "oper_result",
+            "passport_valid_to",
+            "account_valid_to",
         ),
     )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         def append(batch: Batch, hits: DataFrame) -> None:
-            identity = ["trans_id", "rule_id"]
-            alerts = least_per_key(hits, identity, ["extract_date", "event_dt", "client"])
-            batch.add(EXPIRY_ALERTS, alerts.join(batch.read(EXPIRY_ALERTS), identity, "left_anti"))
+            key, order = list(EXPIRY_ALERTS.key), ["extract_date", "event_dt", "client"]
+            raised = batch.read(EXPIRY_ALERTS).select(*key, F.struct(*order).alias("raised"))
+            alerts = least_per_key(hits, key, order).join(raised, key, "left")
+            is_news = F.isnull("raised") | (F.struct(*order) < F.col("raised"))
+            batch.add(EXPIRY_ALERTS, alerts.where(is_news))
 
         return self._once_per_batch(expiry_hits(feed.where(present("trans_id"))), append)
 

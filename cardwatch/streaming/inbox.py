@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.schemas import Table
+from cardwatch.sources.files import make_folder
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Inbox:
 
     def stream(self, table: Table) -> DataFrame:
         """The table's rows as they arrive, oldest file first."""
+        make_folder(self.spark, self._folder(table))
         reader = self.spark.readStream.schema(table.schema)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)

@@ -23,17 +23,22 @@ ANNOUNCEMENTS = Table(
         ready_at=TIME,
         wait_seconds=LONG,
     ),
+    key=tuple(PAIR_KEY),
 )
 
 
 class PairAnnouncements(StreamJob):
-    """Remembers the first file of each kind per folder and date. Later copies change nothing."""
+    """Remembers the first file of each kind per folder and date. Later copies change nothing.
+
+    Of copies that arrive at the same instant the least path counts, in whichever micro-batch.
+    """
 
     inputs = (LANDING_FILES.only("file_path", "modified_at"),)
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         def append(batch: Batch, pairs: DataFrame) -> None:
-            batch.add(ANNOUNCEMENTS, pairs.join(batch.read(ANNOUNCEMENTS), PAIR_KEY, "left_anti"))
+            announced = batch.read(ANNOUNCEMENTS)
+            batch.add(ANNOUNCEMENTS, pairs.join(announced, ANNOUNCEMENTS.columns, "left_anti"))
 
         kinds = ("transactions", "blacklist")
         arrival = F.struct("modified_at", "file_path")

@@ -9,6 +9,7 @@ Nothing is ever overwritten or removed. There can be many readers, but only one
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from cardwatch.sources import files
 from cardwatch.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from cardwatch.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 OPENING = "opening"
 
 # After this many upserts a table is written whole again, so that reading it stays cheap.
@@ -239,6 +242,7 @@ class Store(Snapshot):
         marker = f"{self.root}/batch_log/{batch.entry.number:06}.json"
         files.publish(self.spark, marker, json.dumps(asdict(batch.entry)))
         self.log = batch.log
+        logger.info("Stored batch %s in %s", label, self.root)
 
     def compact(self, table: Table) -> None:
         """Fold a table's added rows into one full version, which is cheaper to read."""

@@ -2,7 +2,7 @@
 
 Values come from tiny pools, so ties, repeats and nulls are everywhere. One account holds a third
 of the feed and one row is sent hundreds of times. The extracts skip a day, and their events fall
-into the hour that the clocks of the test session's zone leave out.
+into the hour that the clocks of the test session's zone leave out, or at the ends of the calendar.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tests.support.tables import Record
 EXTRACT_DATES = [date(2024, 3, number) for number in (9, 10, 11, 13)]
 
 _OPENED = datetime(2024, 3, 1, 6)
+_FAR_OFF = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59), datetime.max]
 _CLIENTS = 40
 # The last two sort one way by code point and the other way by UTF-16 unit.
 _CITIES = ["Север"] * 5 + ["Юг", "Юг", "юг", "Юг ", "", None, "Ａ", "\U0001f600"]
@@ -46,6 +47,17 @@ def awkward_tables(seed: int) -> dict[Table, list[Record]]:
     }
 
 
+def awkward_sheet_rows(seed: int) -> list[Record]:
+    """The feed less what spreadsheets cannot hold: empty text, split seconds and far-off dates."""
+    far_off = {end.date() for end in _FAR_OFF} | set(_FAR_OFF)
+    return [
+        {name: None if value == "" else value for name, value in row.items()}
+        | {"date": row["date"] and row["date"].replace(microsecond=0)}
+        for row in awkward_tables(seed)[schemas.CARD_FEED]
+        if far_off.isdisjoint(row.values())
+    ]
+
+
 def _passport(number: int) -> str:
     return f"{number % 31:010}"
 
@@ -97,6 +109,9 @@ def _probing(random: Random) -> list[Record]:
 def _events(random: Random) -> list[Record]:
     events = [_event(random) for _ in range(900)]
     events += [event for _ in range(60) for event in _probing(random)]
+    simultaneous = {"account": "a0", "client": "0", "date": datetime(2024, 3, 9, 2)}
+    events += [_event(random) | simultaneous for _ in range(100)]
+    events += [_event(random) | {"date": end, "date_of_birth": end.date()} for end in _FAR_OFF * 9]
     return [event | {"trans_id": str(number)} for number, event in enumerate(events)]
 
 
@@ -110,7 +125,7 @@ def _extract(random: Random, events: list[Record], day: date) -> list[Record]:
     rows = []
     for event in events:
         is_covered = 0 <= (day - event["date"].date()).days <= 2
-        if random.random() < (0.9 if is_covered else 0.03):
+        if random.random() < (0.9 if is_covered or event["date"] in _FAR_OFF else 0.03):
             copies = [event] * random.choice([1] * 8 + [2, 3])
             rows += [_spoiled(random, row) if random.random() < 0.3 else row for row in copies]
     return [row | {"extract_date": day} for row in rows]

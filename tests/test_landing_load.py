@@ -5,7 +5,7 @@ from cardwatch.schemas import BLACKLIST, CARD_FEED, LANDING_FILES, LOAD_LOG, TRA
 from cardwatch.sources.landing import read_landing_folders
 from cardwatch.warehouse.daily import open_warehouse
 from cardwatch.warehouse.landing import PAIR_LOG, load_landing
-from tests.support.awkward import EXTRACT_DATES, awkward_tables
+from tests.support.awkward import EXTRACT_DATES, awkward_sheet_rows
 from tests.support.sql import assert_matches_sql
 from tests.support.tables import at, bag, column, day, frame, operation, write_folder
 from tests.support.workbooks import landing_rows, pair, workbook
@@ -20,14 +20,8 @@ def files_table(spark, files):
     return frame(spark, LANDING_FILES, landing_rows(files))
 
 
-def as_a_sheet_holds_it(row):
-    """Spreadsheets know neither empty text nor fractions of a second."""
-    row = {name: None if value == "" else value for name, value in row.items()}
-    return row | {"date": row["date"] and row["date"].replace(microsecond=0)}
-
-
 def test_workbooks_from_many_offices_give_the_report_of_their_feed(spark, tmp_path):
-    feed = list(map(as_a_sheet_holds_it, awkward_tables(seed=3)[CARD_FEED]))
+    feed = awkward_sheet_rows(seed=3)
     files = pair("loaded before", EXTRACT_DATES[0], feed[:100])
     for date in EXTRACT_DATES:
         extract = [row for row in feed if row["extract_date"] == date]

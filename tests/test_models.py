@@ -2,7 +2,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ def test_the_fraud_score_ranks_held_out_cases_that_it_has_not_seen(spark, medium
     opposite = F.when(F.col("held_out"), 1 - F.col("is_fraud")).otherwise(F.col("is_fraud"))
     flipped = verdicts.join(scored, "trans_id").withColumn("is_fraud", opposite)
     again = train_and_score(feed, flipped, str(tmp_path / "second")).toPandas()
-    np.testing.assert_allclose(again.sort_values("trans_id").score, scores.score, atol=1e-9)
+    assert list(again.sort_values("trans_id").score) == list(scores.score)
 
 
 def test_the_anomaly_score_ranks_fraud_without_having_seen_any_verdict(spark, medium_data):

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardwatch.analytics import patterns
 from cardwatch.functions.times import HOUR, MINUTE
 from cardwatch.operators import rules
+from cardwatch.operators.latest import latest_per_key
 from cardwatch.operators.report import numbered
 from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.operators.timeline import Sum, Timeline
-from cardwatch.schemas import REPORT
+from cardwatch.schemas import REPORT, TERMINALS
 from tests.support.plans import largest_task_share
 from tests.support.tables import at, bag, column, feed_of, frame, operation, tuples
 
@@ -43,9 +45,9 @@ def by_key(events):
     return [sorted(group) for group in groups.values()]
 
 
-def test_only_oversized_keys_are_hot(spark, events):
+def test_only_oversized_keys_are_salted_and_each_by_its_size(spark, events):
     rows = tuples(spark, COLUMNS, events)
-    assert len(find_hot_keys(rows, ["key"]).hashes) == 2
+    assert [len(hashes) for hashes in find_hot_keys(rows, ["key"]).values()] == [1, 1]
     assert not find_hot_keys(rows, ["id"])
 
 
@@ -72,10 +74,13 @@ def test_neighbours_are_seen_across_the_borders_of_pieces(spark, events):
     assert largest_task_share(seen) < FAIR_SHARE
 
 
-def test_running_totals_are_carried_across_the_borders_of_pieces(spark, events):
+@pytest.mark.parametrize("pile_share", [0, 0.9], ids=["spread in time", "piled up at one time"])
+def test_running_totals_are_carried_across_the_borders_of_pieces(spark, events, pile_share):
+    pile = [(key, at("07:00"), *rest) for key, _, *rest in events[: int(pile_share * len(events))]]
+    events = pile + events[len(pile) :]
     spans = {"short": MINUTE, "long": 5 * HOUR, "total": None}
     sums = {name: Sum(F.col("value"), span) for name, span in spans.items()}
-    timeline = Timeline.of(tuples(spark, COLUMNS, events), ["key"], ["time"])
+    timeline = Timeline.of(tuples(spark, COLUMNS, events), ["key"], ["time"], ties=["id"])
     totals = timeline.with_running(sums, maxima={"greatest": F.col("id")}).rows
     expected = Counter()
     for group in by_key(events):
@@ -102,9 +107,18 @@ def test_a_salted_join_divides_a_pile_of_equal_rows(spark):
     assert largest_task_share(joined) < FAIR_SHARE
 
 
-def test_an_account_whose_operations_share_one_second_is_divided(spark):
-    feed = feed_of(spark, *(operation(trans_id=str(number)) for number in range(3000)))
-    assert largest_task_share(rules.with_predecessors(feed)) < FAIR_SHARE
+@pytest.mark.parametrize(
+    "operator",
+    [
+        rules.with_predecessors,
+        patterns.account_velocity,
+        patterns.multi_city_hours,
+        lambda feed: latest_per_key(feed, TERMINALS),
+    ],
+)
+def test_different_operations_that_share_one_second_are_divided(spark, operator):
+    rows = (operation(trans_id=str(n), address=str(n), city=str(n % 2)) for n in range(3000))
+    assert largest_task_share(operator(feed_of(spark, *rows))) < FAIR_SHARE
 
 
 def test_a_pile_of_copies_does_not_reach_the_window_yet_every_copy_hits(spark):

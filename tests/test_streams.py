@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.banking import DECLINE
 from cardwatch.plans import streams_sql
 from cardwatch.schemas import BLACKLIST_FEED, CARD_FEED, LANDING_FILES, TRANSACTIONS
+from cardwatch.session import session_settings
 from cardwatch.sources import files
 from cardwatch.sources.tables import read_tables
 from cardwatch.streaming.blocked_passports import BlockedPassportAlerts
@@ -130,3 +131,24 @@ def test_a_day_is_loaded_only_when_it_and_all_earlier_days_are_whole(spark, rest
     assert bag(warehouse.as_of(str(day(1))).read(TRANSACTIONS), "deleted_flg") == {(0,): 2}
     with pytest.raises(StreamingQueryException, match="its receipt says 0"):
         deliver([], {3: 0})
+
+
+def test_a_load_that_is_started_on_an_empty_inbox_keeps_running(spark, restart):
+    job = restart(WarehouseLoad)
+    query = job.start(processingTime="0 seconds")
+    try:
+        for on in (1, 2):
+            job.deliver(feed_of(spark, operation(on=on)), frame(spark, BLACKLIST_FEED))
+            query.processAllAvailable()
+            assert job.store.read(TRANSACTIONS).count() == on
+    finally:
+        query.stop()
+
+
+def test_state_can_be_kept_in_rocksdb(spark, restart):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for times in (["10:00", "10:40"], ["10:20"]):
+            declines = (operation(time, oper_result=DECLINE) for time in times)
+            job = send(restart(CardDeclineSessions), *declines)
+    assert column(job.result(), "declines") == [3]

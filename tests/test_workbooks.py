@@ -13,7 +13,6 @@ import pytest
 from cardwatch.plans import ingest
 from cardwatch.schemas import (
     BLACKLIST_SHEET,
-    CARD_FEED,
     DAY,
     LANDING_FILES,
     MONEY,
@@ -24,7 +23,7 @@ from cardwatch.schemas import (
     schema_of,
 )
 from cardwatch.sources.workbooks import Workbooks
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_sheet_rows
 from tests.support.tables import at, bag, frame, write_folder
 from tests.support.workbooks import RawCell, archive, landing_rows, sheet_workbook, workbook
 
@@ -92,8 +91,7 @@ def test_a_cell_is_typed_or_rejected(spark, kind):
 
 def test_a_feed_survives_every_way_of_storing_it(spark, tmp_path):
     random = Random(0)
-    rows = awkward_tables(seed=2)[CARD_FEED][:300]
-    rows = [row | {"date": row["date"] and row["date"].replace(microsecond=0)} for row in rows]
+    rows = awkward_sheet_rows(seed=2)[:300]
     files = {}
     for office, (shared, date1904, addressed) in enumerate(product([False, True], repeat=3)):
         header = random.sample([*TRANSACTION_SHEET.columns, *"abcdefgh"], 28)
@@ -101,11 +99,10 @@ def test_a_feed_survives_every_way_of_storing_it(spark, tmp_path):
         content = workbook(cells, shared=shared, date1904=date1904, addressed=addressed)
         files[f"{office}/transactions_01062021.xlsx"] = content
     data_dir = write_folder(tmp_path, {LANDING_FILES: landing_rows(files)})
-    in_feed_order = [[row[name] for name in TRANSACTION_SHEET.columns] for row in rows]
     assert bag(ingest.read_transaction_workbooks(spark, data_dir)) == Counter(
-        (path, number, *(None if value == "" else value for value in values))
+        (path, number, *(row[name] for name in TRANSACTION_SHEET.columns))
         for path in files
-        for number, values in enumerate(in_feed_order, start=2)
+        for number, row in enumerate(rows, start=2)
     )
     assert ingest.workbook_rejects(spark, data_dir).isEmpty()
 
@@ -129,7 +126,7 @@ def mixed_delivery(tmp_path_factory):
                 [None, at("09:00"), "left", "right"],
                 [],
                 ["", None, ""],
-                ["a note alone"],
+                ["a note alone", "", ""],
                 [None, "soon", 7],
             ]
         ),
