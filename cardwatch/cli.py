@@ -22,7 +22,15 @@ from cardwatch.session import build_session
 from cardwatch.sources.extracts import UnreadableExtract, read_extract
 from cardwatch.sources.files import exists
 from cardwatch.sources.landing import LOADED, READY, folder_gate, read_landing_folders
-from cardwatch.sources.tables import materialize, write_table
+from cardwatch.sources.tables import materialize, table_paths, write_table
+from cardwatch.streaming.blocked_passports import BlockedPassportAlerts
+from cardwatch.streaming.clients import LiveClients
+from cardwatch.streaming.declines import CardDeclineSessions, TerminalDeclinePeriods
+from cardwatch.streaming.first_seen import ExpiryAlerts, TransactionVersions
+from cardwatch.streaming.inbox import Inbox
+from cardwatch.streaming.landing_pairs import PairAnnouncements
+from cardwatch.streaming.sequences import AmountProbingAlerts, CityHopAlerts
+from cardwatch.streaming.warehouse_load import WarehouseLoad
 from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
 from cardwatch.warehouse.daily import LoadOptions, load_day, open_warehouse
 from cardwatch.warehouse.landing import PAIR_LOG, load_landing
@@ -30,6 +38,18 @@ from cardwatch.warehouse.listing import publish_listing
 from cardwatch.warehouse.store import Snapshot, Store
 
 TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, PAIR_LOG)}
+STREAMS = {
+    "warehouse_load": WarehouseLoad,
+    "landing_pairs": PairAnnouncements,
+    "transaction_dedup": TransactionVersions,
+    "client_upsert": LiveClients,
+    "expiry_alerts": ExpiryAlerts,
+    "blocked_passport_alerts": BlockedPassportAlerts,
+    "city_hop": CityHopAlerts,
+    "amount_probing": AmountProbingAlerts,
+    "terminal_decline_windows": TerminalDeclinePeriods,
+    "decline_sessions": CardDeclineSessions,
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -48,6 +68,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse from existing dwh_<table>.parquet tables, which must stay in place."""
+    if Store(spark, args.warehouse).log:
+        raise Refusal(f"there already is a warehouse at {args.warehouse}")
+    paths = table_paths(args.data_dir, *WAREHOUSE_TABLES)
+    existing = {name: path for name, path in paths.items() if exists(spark, path)}
+    if not existing:
+        raise Refusal(f"there are no warehouse tables in {args.data_dir}")
+    open_warehouse(spark, args.warehouse, existing)
+    print(f"Adopted {', '.join(existing)}")
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one day's transactions and blacklist, given as .xlsx, .parquet or CSV."""
     day = args.date or _stamped_date(args.transactions, args.blacklist)
@@ -73,6 +105,16 @@ def launch(spark: SparkSession, args: argparse.Namespace) -> None:
         raise Refusal(f"some pairs were not loaded; the table {PAIR_LOG.name} lists them")
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Process the Parquet files that have arrived in <inbox>/<table>, once or continuously."""
+    streaming_job = STREAMS[args.name](Inbox(spark, args.inbox), args.root)
+    if args.every:
+        streaming_job.start(processingTime=args.every).awaitTermination()
+    else:
+        streaming_job.catch_up()
+    _print_or_write(streaming_job.result(), args)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the newest lines of the fraud report, or publish all of it."""
     findings = _snapshot(spark, args).read(REPORT)
@@ -117,28 +159,16 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=run)
         return own
 
-    loading, reading, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    loading.add_argument("warehouse", type=_location, help="created if it does not exist")
-    for flag, meaning in {
-        "--incremental": "absence from an extract deletes nothing",
-        "--null-safe": "a value that is only added or cleared counts as a change",
-        "--screen-blacklist": "also report operations on blacklisted passports",
-        "--wall-clock": "stamp rows with the current UTC time, not with the load's due time",
-    }.items():
-        loading.add_argument(flag, action="store_true", help=meaning)
-    for limit in ("hop_minutes", "probing_minutes", "probing_declines"):
-        flag, default = f"--{limit.replace('_', '-')}", getattr(STANDARD, limit)
-        loading.add_argument(flag, type=int, default=default, help="default: %(default)s")
-    loading.add_argument(
-        "--max-shrinkage",
-        type=float,
-        metavar="SHARE",
-        help="refuse a load that leaves an entity with this much fewer live rows, such as 0.3",
-    )
+    loading = _loading_arguments()
+    reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("warehouse", type=_location)
     reading.add_argument("--as-of", metavar="BATCH", help="an earlier batch, such as 2020-05-01")
+    output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", type=_location, help="write all rows to this new folder")
 
+    own = command(adopt)
+    own.add_argument("warehouse", type=_location)
+    own.add_argument("data_dir", type=_location)
     own = command(load, loading)
     own.add_argument("transactions", type=_location)
     own.add_argument("blacklist", type=_location)
@@ -146,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     own = command(launch, loading)
     own.add_argument("landing", type=_location)
     own.add_argument("--one-pair", action="store_true", help="refuse a folder with a backlog")
+    own = command(stream, output)
+    own.add_argument("name", choices=STREAMS, metavar="name", help="%(choices)s")
+    own.add_argument("inbox", type=_location)
+    own.add_argument("root", type=_location, help="where the checkpoint and the results are kept")
+    own.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     command(report, reading, output)
     command(show, reading, output).add_argument("table", choices=TABLES)
     command(status, reading, output).add_argument("--loads", type=int, default=1, metavar="N")
@@ -156,6 +191,28 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _loading_arguments() -> argparse.ArgumentParser:
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("warehouse", type=_location, help="created if it does not exist")
+    for flag, meaning in {
+        "--incremental": "absence from an extract deletes nothing",
+        "--null-safe": "a value that is only added or cleared counts as a change",
+        "--screen-blacklist": "also report operations on blacklisted passports",
+        "--wall-clock": "stamp rows with the current UTC time, not with the load's due time",
+    }.items():
+        loading.add_argument(flag, action="store_true", help=meaning)
+    for limit in ("hop_minutes", "probing_minutes", "probing_declines"):
+        flag, default = f"--{limit.replace('_', '-')}", getattr(STANDARD, limit)
+        loading.add_argument(flag, type=int, default=default, help="default: %(default)s")
+    loading.add_argument(
+        "--max-shrinkage",
+        type=float,
+        metavar="SHARE",
+        help="refuse a load that leaves an entity with this much fewer live rows, such as 0.3",
+    )
+    return loading
+
+
 def _location(path: str) -> str:
     return path.rstrip("/") if "://" in path else os.path.abspath(path)
 

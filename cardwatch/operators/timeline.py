@@ -11,27 +11,22 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwatch.functions.logic import all_of
 from cardwatch.functions.times import MICROSECOND, epoch_micros, interval
-from cardwatch.operators.skew import (
-    MAX_PIECES,
-    SAMPLES_PER_PIECE,
-    has_key_hash,
-    key_hash,
-    piece_sample,
-    salted_join,
-)
+from cardwatch.operators.cuts import Cuts
+from cardwatch.operators.skew import key_hash, salted_join
 from cardwatch.sources.tables import materialize
 
 # A hot key's pieces have consecutive numbers. Any other key is one piece, numbered by its hash.
 _PIECE = "_piece"
+# Marks the copy of a row that is lent to another piece.
 _BORROWED = "_borrowed"
+# In a copy that is lent to running sums, the span that the row leaves in the borrowing piece.
+_LEAVES = "_leaves"
 
 
 @dataclass(frozen=True)
@@ -51,59 +46,8 @@ class Sum:
         return self.value if self.leaving is None else self.leaving
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The (keys, order) points at which hot keys are cut, as the levels of a search tree."""
-
-    levels: Sequence[Column]
-    is_hot: Column
-    has_repeats: bool
-
-    @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_piece_rows: int | None
-    ) -> _Cuts | None:
-        sample = piece_sample(rows.select(*keys, *order), min_piece_rows)
-        if sample is None:
-            return None
-        position = F.row_number().over(Window.partitionBy(key_hash(keys)).orderBy(*order))
-        exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        found = (
-            sample.withColumn("_position", position)
-            .where(F.col("_position") % SAMPLES_PER_PIECE == 0)
-            .orderBy(*keys, *order)
-            .select(key_hash(keys), F.to_json(F.struct(*keys, *order), exact_times))
-            .take(MAX_PIECES)
-        )
-        if not found:
-            return None
-        hashes, points = (list(dict.fromkeys(column)) for column in zip(*found))
-
-        def level(stride: int) -> Column:
-            document = f"[{','.join(points[stride - 1 :: 2 * stride])}]"
-            return F.from_json(F.lit(document), T.ArrayType(sample.schema), exact_times)
-
-        levels = [level(2**power) for power in reversed(range(len(points).bit_length()))]
-        return cls(levels, has_key_hash(keys, hashes), len(points) < len(found))
-
-    def locate(self, rows: DataFrame, points: Mapping[str, Column]) -> DataFrame:
-        """Add the piece of each named (keys, order) struct. A key that is not hot has only one.
-
-        This is a binary search with one projection per level, which Spark compiles with the scan.
-        """
-        start = {f"{name}_node": F.lit(0) for name in points}
-        start |= {f"{name}_point": point for name, point in points.items()}
-        rows = rows.withColumns({name: F.when(self.is_hot, value) for name, value in start.items()})
-
-        def child(level: Column, node: str, point: str) -> Column:
-            return F.col(node) * 2 + F.when(F.get(level, node) < F.col(point), 1).otherwise(0)
-
-        for level in self.levels:
-            rows = rows.withColumns(
-                {f"{name}_node": child(level, f"{name}_node", f"{name}_point") for name in points}
-            )
-        pieces = {name: F.coalesce(f"{name}_node", _PIECE) for name in points}
-        return rows.withColumns(pieces).drop(*start)
+Sums = Mapping[str, Sum]
+Maxima = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -114,7 +58,7 @@ class Timeline:
     _keys: Sequence[str]
     _order: Sequence[str]
     _ties: Sequence[str]
-    _cuts: _Cuts | None
+    _cuts: Cuts | None
     _cuts_ties: bool
 
     @classmethod
@@ -143,17 +87,17 @@ class Timeline:
             min_piece_rows: Overrides the session's setting.
         """
         source = rows if derived_from is None else derived_from
-        cuts = _Cuts.find(source, keys, order, min_piece_rows)
-        cuts_ties = bool(cuts and cuts.has_repeats and ties)
+        cuts = Cuts.find(source, keys, order, min_piece_rows)
+        cuts_ties = bool(cuts and cuts.has_pile and ties)
         cut_by = [*order, *ties] if cuts_ties else order
         if cuts_ties:
-            cuts = _Cuts.find(source, keys, cut_by, min_piece_rows)
+            cuts = Cuts.find(source, keys, cut_by, min_piece_rows)
         rows = rows.withColumn(_PIECE, key_hash(keys))
         if cuts is not None:
-            if copies_needed and cuts.has_repeats:
+            if copies_needed and cuts.has_pile:
                 copies = Window.partitionBy(_PIECE, *keys, *order).orderBy(*order)
                 rows = _first_rows(rows, copies, copies_needed)
-            rows = cuts.locate(rows, {_PIECE: F.struct(*keys, *cut_by)})
+            rows = cuts.locate(rows, F.struct(*keys, *cut_by), _PIECE)
             if derived_from is not None:
                 rows = materialize(rows, "timeline")
         return cls(rows, keys, order, ties, cuts, cuts_ties)
@@ -188,52 +132,20 @@ class Timeline:
         rows = rows.withColumns(columns(window)).where(~F.col(_BORROWED)).drop(_BORROWED)
         return replace(self, _rows=rows)
 
-    def with_running(
-        self, sums: Mapping[str, Sum] | None = None, maxima: Mapping[str, Column] | None = None
-    ) -> Timeline:
+    def with_running(self, sums: Sums | None = None, maxima: Maxima | None = None) -> Timeline:
         """Add running sums and maxima. Sums with a span need the order to be one time column.
 
         A sum over a span is computed as what has entered minus what has left. Both only grow, so
         the cost per row is constant, where a sliding frame would add up its whole span each time.
         """
         sums, maxima = sums or {}, maxima or {}
-        if self._cuts_ties:
-            return replace(self, _rows=self._with_totals_of_moments(sums, maxima))
-        spans = sorted({total.span for total in sums.values() if total.span})
-        rows, happens_here = self._placed_at_entry_and_exit(spans)
-
-        def here(value: Column, age: timedelta | None = None) -> Column:
-            return value if self._cuts is None else F.when(happens_here[age], value)
-
-        entering = {name: F.sum(here(total.value)) for name, total in sums.items()}
-        leaving = {
-            name: F.sum(here(total.taken_out, total.span))
-            for name, total in sums.items()
-            if total.span
-        }
-        greatest = {name: F.max(here(value)) for name, value in maxima.items()}
-
-        order = self._order
-        if spans:
-            rows, order = rows.withColumn("_clock", epoch_micros(F.col(*order))), ["_clock"]
-
-        def as_of(age: timedelta = timedelta(0)) -> WindowSpec:
-            ordered = self._partition().orderBy(*order)
-            return ordered.rangeBetween(Window.unboundedPreceding, -(age // MICROSECOND))
-
-        columns = {name: F.zeroifnull(total.over(as_of())) for name, total in entering.items()}
-        for name, total in leaving.items():
-            columns[name] -= F.zeroifnull(total.over(as_of(sums[name].span)))
-        columns |= {name: value.over(as_of()) for name, value in greatest.items()}
-        result = rows.withColumns(columns)
-
-        if self._cuts is not None:
-            balances = {name: F.zeroifnull(total) for name, total in entering.items()}
-            for name, total in leaving.items():
-                balances[name] -= F.zeroifnull(total)
-            earlier = self._totals_of_earlier_pieces(rows, balances, greatest)
-            result = self._carry_in(result.where(happens_here[None]), earlier, sums, maxima)
-        return replace(self, _rows=result.select(*self._rows.columns, *columns))
+        if self._cuts is None:
+            result = self._running_within_pieces(self._rows, sums, maxima)
+        elif self._cuts_ties:
+            result = self._running_by_moment(sums, maxima)
+        else:
+            result = self._running_across_pieces(sums, maxima)
+        return replace(self, _rows=result.select(*self._rows.columns, *sums, *maxima))
 
     def _partition(self) -> WindowSpec:
         """The piece comes first because a sort settles most comparisons on its first column."""
@@ -263,9 +175,42 @@ class Timeline:
             .drop("_reach")
         )
 
-    def _with_totals_of_moments(
-        self, sums: Mapping[str, Sum], maxima: Mapping[str, Column]
-    ) -> DataFrame:
+    def _running_within_pieces(self, rows: DataFrame, sums: Sums, maxima: Maxima) -> DataFrame:
+        order = self._order
+        if any(total.span for total in sums.values()):
+            rows, order = rows.withColumn("_clock", epoch_micros(F.col(*order))), ["_clock"]
+
+        def as_of(age: timedelta = timedelta(0)) -> WindowSpec:
+            ordered = self._partition().orderBy(*order)
+            return ordered.rangeBetween(Window.unboundedPreceding, -(age // MICROSECOND))
+
+        columns = {name: F.max(value).over(as_of()) for name, value in maxima.items()}
+        for name, total in sums.items():
+            columns[name] = F.zeroifnull(F.sum(total.value).over(as_of()))
+            if total.span:
+                columns[name] -= F.zeroifnull(F.sum(total.taken_out).over(as_of(total.span)))
+        return rows.withColumns(columns)
+
+    def _running_across_pieces(self, sums: Sums, maxima: Maxima) -> DataFrame:
+        """Each piece runs from zero, and then adds what the pieces before it have left over."""
+        rows = self._with_exits({total.span for total in sums.values() if total.span})
+        is_own, local_sums, totals = F.isnull(_LEAVES), {}, {}
+        for name, total in sums.items():
+            entering = F.when(is_own, total.value)
+            is_exit = F.col(_LEAVES) == interval(total.span) if total.span else F.lit(False)
+            local_sums[name] = Sum(entering, total.span, F.when(is_own | is_exit, total.taken_out))
+            totals[name] = F.sum(F.when(is_exit, -total.taken_out).otherwise(entering))
+        local_maxima = {name: F.when(is_own, value) for name, value in maxima.items()}
+        totals |= {name: F.max(value) for name, value in local_maxima.items()}
+
+        # A row that leaves a span within its own piece does so without the help of a copy.
+        needed = rows.where(is_own | F.col(_BORROWED))
+        result = self._running_within_pieces(needed, local_sums, local_maxima).where(is_own)
+        hot_pieces = rows.where(self._cuts.is_hot).groupBy(*self._keys, _PIECE)
+        per_piece = hot_pieces.agg(*(total.alias(name) for name, total in totals.items()))
+        return self._carry_in(result, per_piece, sums, maxima)
+
+    def _running_by_moment(self, sums: Sums, maxima: Maxima) -> DataFrame:
         """Ties that lie in several pieces are run as one row, whose totals are then joined back."""
         rows, moment = materialize(self._rows, "timeline"), [*self._keys, *self._order]
         combined = rows.groupBy(*moment).agg(
@@ -281,57 +226,38 @@ class Timeline:
         running = moments.with_running(combined_sums, {name: F.col(f"_{name}") for name in maxima})
         totals = running.rows.select(F.struct(*moment).alias("_moment"), *sums, *maxima)
         rows = rows.withColumn("_moment", F.struct(*moment))
-        return salted_join(rows, totals, ["_moment"]).drop("_moment")
-
-    def _placed_at_entry_and_exit(
-        self, spans: Sequence[timedelta]
-    ) -> tuple[DataFrame, dict[timedelta | None, Column]]:
-        """Copy rows of hot keys to the pieces in which they leave a span.
+        return salted_join(rows, totals, ["_moment"])
 
-        Also returns, for each span and for None, whether a copy is where its row leaves that span
-        or where the row itself belongs.
-        """
-        if self._cuts is None or not spans:
-            return self._rows, {None: F.lit(True)}
+    def _with_exits(self, spans: set[timedelta]) -> DataFrame:
+        """Add, for each row of a hot key and each span, a copy in the piece where it leaves."""
+        itself = F.expr("CAST(NULL AS INTERVAL SECOND)")
+        if not spans:
+            return self._rows.withColumns({_LEAVES: itself, _BORROWED: F.lit(False)})
         (time,) = self._order
-        places = {age: f"_place{index}" for index, age in enumerate([None, *spans])}
-        exits = {
-            places[span]: F.struct(*self._keys, (F.col(time) + interval(span)).alias(time))
-            for span in spans
-        }
-        rows = self._cuts.locate(self._rows, exits).withColumnRenamed(_PIECE, places[None])
-        further = (F.nullif(later, earlier) for earlier, later in pairwise(places.values()))
-        rows = rows.withColumn(_PIECE, F.explode(F.array(places[None], *further)))
-        rows = rows.where(F.isnotnull(_PIECE))
-        return rows, {age: F.col(place) == F.col(_PIECE) for age, place in places.items()}
-
-    def _totals_of_earlier_pieces(
-        self, rows: DataFrame, balances: Mapping[str, Column], greatest: Mapping[str, Column]
+        with_copies = F.array(itself, *map(interval, sorted(spans)))
+        copies = F.when(self._cuts.is_hot, with_copies).otherwise(F.array(itself))
+        rows = self._rows.withColumns({_LEAVES: F.explode(copies), "_home": F.col(_PIECE)})
+        moment = F.coalesce(F.col(time) + F.col(_LEAVES), time).alias(time)
+        rows = self._cuts.locate(rows, F.struct(*self._keys, moment), _PIECE)
+        return rows.withColumn(_BORROWED, F.col(_PIECE) != F.col("_home"))
+
+    def _carry_in(
+        self, rows: DataFrame, per_piece: DataFrame, sums: Sums, maxima: Maxima
     ) -> DataFrame:
-        totals = [total.alias(name) for name, total in {**balances, **greatest}.items()]
-        per_piece = rows.where(self._cuts.is_hot).groupBy(*self._keys, _PIECE).agg(*totals)
+        # This window has one row per piece. The condition only gives a keyless one a partition.
         pieces = Window.partitionBy(*self._keys, F.col(_PIECE) >= 0).orderBy(_PIECE)
-        earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+        before = pieces.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(
             *self._keys,
             _PIECE,
-            *(F.sum(name).over(earlier).alias(name) for name in balances),
-            *(F.max(name).over(earlier).alias(name) for name in greatest),
+            *(F.sum(name).over(before).alias(name) for name in sums),
+            *(F.max(name).over(before).alias(name) for name in maxima),
         )
-        return per_piece.select(carried.alias("_earlier"))
-
-    def _carry_in(
-        self,
-        rows: DataFrame,
-        totals: DataFrame,
-        sums: Mapping[str, Sum],
-        maxima: Mapping[str, Column],
-    ) -> DataFrame:
+        # At most two rows for each cut, and there are no more cuts than skew.MAX_PIECES.
+        lookup = F.broadcast(per_piece.select(carried.alias("_earlier")))
         earlier = F.col("_earlier")
         same_piece = all_of(earlier[name].eqNullSafe(F.col(name)) for name in [*self._keys, _PIECE])
-        # At most two rows for each cut, and there are no more cuts than skew.MAX_PIECES.
-        rows = rows.join(F.broadcast(totals), same_piece, "left")
-        return rows.withColumns(
+        return rows.join(lookup, same_piece, "left").withColumns(
             {name: F.col(name) + F.zeroifnull(earlier[name]) for name in sums}
             | {name: F.greatest(name, earlier[name]) for name in maxima}
         )

@@ -30,7 +30,7 @@ RAW_ROWS = pa.schema(
 )
 
 _ROWS_PER_BATCH = 5_000
-_BYTES_PER_READ = 2**16
+_BYTES_PER_READ = 2**14
 _KINDS = {"s": "t", "str": "t", "inlineStr": "t", "n": "n"}
 _NO_CELL = ("o", None)
 _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cardwatch.operators.skew import MIN_PIECE_ROWS_SETTING
 from cardwatch.session import build_session, session_settings
-from cardwatch.sources.buckets import MIN_BUCKET_BYTES_SETTING
 from tests.support.awkward import awkward_tables
+from tests.support.plans import AS_IF_LARGE
 from tests.support.tables import write_folder
 
 
@@ -30,8 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Small tables take the paths of large ones: keys count as hot, and tables are bucketed."""
-    with session_settings(spark, {MIN_PIECE_ROWS_SETTING: "1", MIN_BUCKET_BYTES_SETTING: "0"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -8,8 +8,12 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.skew import MIN_PIECE_ROWS_SETTING
 from cardwatch.session import session_settings
+from cardwatch.sources.buckets import MIN_BUCKET_BYTES_SETTING
 
+# Small tables take the paths of large ones: keys count as hot, and tables are bucketed.
+AS_IF_LARGE = {MIN_PIECE_ROWS_SETTING: "1", MIN_BUCKET_BYTES_SETTING: "0"}
 # What Spark would decide by itself if the tables were large.
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

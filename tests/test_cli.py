@@ -4,8 +4,9 @@ import pytest
 
 from cardwatch.cli import main
 from cardwatch.operators.rules import CITY_HOP, RULE_LABELS
-from cardwatch.schemas import BLACKLIST_SHEET, TRANSACTIONS
+from cardwatch.schemas import BLACKLIST_SHEET, CLIENTS, TRANSACTIONS
 from cardwatch.sources.csv_extracts import write_extracts
+from cardwatch.sources.tables import read_table
 from cardwatch.warehouse.store import Store
 from tests.support.tables import bag, column, day, feed_of, frame, operation
 from tests.support.workbooks import pair, workbook
@@ -94,3 +95,18 @@ def test_launch_loads_what_is_sound_and_fails_if_anything_is_not(spark, cardwatc
 def test_a_ready_made_job_runs_by_name(cardwatch, small_data):
     status, printed = cardwatch("--rows", 1, "job", "turnover_rollup", small_data)
     assert status == 0 and "success_amount" in printed
+
+
+def test_existing_tables_are_adopted_once(spark, cardwatch, small_data, tmp_path):
+    assert cardwatch("adopt", tmp_path, tmp_path)[0] == 1
+    assert cardwatch("adopt", tmp_path, small_data)[0] == 0
+    assert cardwatch("adopt", tmp_path, small_data)[0] == 1
+    adopted = Store(spark, str(tmp_path)).read(CLIENTS)
+    assert bag(adopted) == bag(read_table(spark, small_data, CLIENTS))
+
+
+def test_a_stream_catches_up_on_files_that_others_have_dropped(spark, cardwatch, tmp_path):
+    for number, row in enumerate(HOP):
+        feed_of(spark, row).write.mode("append").parquet(str(tmp_path / "inbox" / "card_feed"))
+        status, printed = cardwatch("stream", "city_hop", tmp_path / "inbox", tmp_path / "job")
+        assert (status, printed.count("South")) == (0, number)

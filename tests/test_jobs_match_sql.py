@@ -1,7 +1,12 @@
-"""Every job whose result can be stated exactly, against that statement in DuckDB SQL."""
+"""Every job whose result can be stated exactly, against that statement in DuckDB SQL.
+
+The awkward tables are treated as large, so that hot keys are split and tables are bucketed.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardwatch.plans import (
@@ -24,6 +29,8 @@ from cardwatch.plans import (
     streams,
     streams_sql,
 )
+from cardwatch.session import session_settings
+from tests.support.plans import AS_IF_LARGE
 from tests.support.sql import assert_matches_sql
 
 STATEMENTS = {
@@ -110,19 +117,30 @@ STATEMENTS = {
     investigation.common_points_of_purchase: investigation_sql.POINTS_OF_PURCHASE,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def tables(request):
+    return request.param
 
 
-@every_job
-def test_on_ordinary_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), STATEMENTS[job], small_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected jobs' comparisons, started side by side because each leaves most cores idle."""
+    data_dir = request.getfixturevalue(tables)
 
+    def compare(job):
+        session = spark.newSession()
+        with session_settings(session, AS_IF_LARGE if tables == "awkward_data" else {}):
+            return assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_on_awkward_tables_treated_as_large(spark, awkward_data, as_if_large, job):
-    assert assert_matches_sql(job(spark, awkward_data), STATEMENTS[job], awkward_data) > 0
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [case["job"] for case in cases if case["tables"] == tables]
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), STATEMENTS[job], empty_data)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_job_gives_what_its_sql_states(comparisons, tables, job):
+    rows_compared = comparisons[job].result()
+    assert rows_compared > 0 or tables != "awkward_data"
