@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = _loading_arguments()
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("warehouse", type=_location)
-    reading.add_argument("--as-of", metavar="BATCH", help="an earlier batch, such as 2020-05-01")
+    reading.add_argument("--as-of", metavar="BATCH", help="an earlier batch, such as 2024-03-01")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", type=_location, help="write all rows to this new folder")
 

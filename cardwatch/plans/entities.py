@@ -1,4 +1,9 @@
-"""Jobs that split the feed into the five entities and keep their tables current."""
+"""Jobs that split the feed into the five entities and keep their tables current.
+
+``latest_*`` shows what each extract says about a key, ``capture_*`` what that means for the stored
+table, and ``merge_*`` applies it, storing the table after every extract. The rules that all five
+entities share are set out in ``cardwatch.operators.merge``.
+"""
 
 from __future__ import annotations
 
@@ -102,24 +107,36 @@ def merge_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_transactions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every extract's transactions: absence deletes nothing, and only changes are stored."""
+    """Upsert every extract's transactions: absence deletes nothing, and only changes are stored.
+
+    This suits a long history, where a transaction leaves the extracts just by growing old.
+    """
     return _merged(spark, data_dir, TRANSACTIONS, INCREMENTAL)
 
 
 def merge_clients_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the clients, counting a value that is only added or only cleared as a change too."""
+    """Merge the clients, counting a value that is only added or only cleared as a change too.
+
+    The plain merge would never pick up, say, a first phone number on its own.
+    """
     return _merged(spark, data_dir, CLIENTS, MergePolicy(null_safe=True))
 
 
 def client_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each client's details with the period in which it held."""
+    """Store every version of each client's details with the period in which it held.
+
+    One row per client and version. A client's periods meet end to end, and the last is open.
+    """
     history = version_history(read_table(spark, data_dir, CARD_FEED), CLIENTS)
     periods = history.withColumnsRenamed({"version_from": "valid_from", "version_to": "valid_to"})
     return write_table(periods, run_folder(spark, "client-history"))
 
 
 def client_overwrite_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client detail that a load overwrites, with its old and its new value."""
+    """Every client detail that a load overwrites, with its old and its new value.
+
+    One row per extract, client and column, for answering when and how a record was changed.
+    """
     stored, feed = read_tables(spark, data_dir, CLIENTS, CARD_FEED)
     return overwritten_values(stored, feed, CLIENTS, distinct_days(feed))
 

@@ -23,52 +23,79 @@ from cardwatch.warehouse.store import Store
 
 
 def rule_expired_passport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successful operations on an expired passport."""
+    """The successful operations on an expired passport.
+
+    One row per offending feed row, by the expiry date that the row itself shows.
+    """
     hits = rules.expired_passport(read_table(spark, data_dir, CARD_FEED))
     return _operations(hits, "passport", "passport_valid_to")
 
 
 def rule_blocked_passport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successful operations on a passport that their extract already knew to be blocked."""
+    """The successful operations on a passport that their extract already knew to be blocked.
+
+    One row per offending feed row, with the first day of the block.
+    """
     blocks = known_blocks(*read_tables(spark, data_dir, BLACKLIST, BLACKLIST_FEED))
     return rules.blocked_passport(read_table(spark, data_dir, CARD_FEED), blocks)
 
 
 def rule_expired_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successful operations on an account whose contract has lapsed."""
+    """The successful operations on an account whose contract has lapsed.
+
+    One row per offending feed row, by the expiry date that the row itself shows.
+    """
     hits = rules.expired_account(read_table(spark, data_dir, CARD_FEED))
     return _operations(hits, "account", "account_valid_to")
 
 
 def rule_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successive successes on one account in different cities within an hour."""
+    """Successive successes on one account in different cities within an hour.
+
+    Nobody travels that fast, so a card has probably been copied. One row per such pair.
+    """
     return rules.city_hop(read_table(spark, data_dir, CARD_FEED))
 
 
 def rule_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three declines at falling amounts and then a smaller success, within twenty minutes."""
+    """Three declines at falling amounts and then a smaller success, within twenty minutes.
+
+    That is how someone behaves who does not know the balance. One row per such run.
+    """
     return rules.amount_probing(read_table(spark, data_dir, CARD_FEED))
 
 
 def fraud_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hit of all four rules in every extract."""
+    """Every hit of all four rules in every extract.
+
+    Extracts overlap, so one event usually hits in several of them.
+    """
     return rules.fraud_hits(read_table(spark, data_dir, CARD_FEED))
 
 
 def latest_fraud_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extract's latest hit per client and rule."""
+    """Each extract's latest hit per client and rule.
+
+    These are the findings: the report names a client once per rule and load, not once per hit.
+    """
     return report.latest_hits(fraud_hits(spark, data_dir))
 
 
 def report_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest hits as report rows, with the client details as merged up to their extract."""
+    """The latest hits as report rows, with the client details as merged up to their extract.
+
+    This is what each load would report if there were no earlier reports.
+    """
     clients, feed = read_tables(spark, data_dir, CLIENTS, CARD_FEED)
     findings = report.latest_hits(rules.fraud_hits(feed))
     return report.backlog_candidates(findings, clients, feed, distinct_days(feed))
 
 
 def unreported_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each extract's candidates to the report unless it has them, and return those added."""
+    """Append each extract's candidates to the report unless it has them, and return those added.
+
+    An event is known by its time and passport, so a resent one is not followed up twice.
+    """
     candidates = materialize(report_candidates(spark, data_dir), "candidates", ["extract_date"])
     store = Store(spark, run_folder(spark, "report"))
     store.create([REPORT], table_paths(data_dir, REPORT))
@@ -77,7 +104,10 @@ def unreported_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_dictionary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rule dictionary, and return each rule's daily hits, clients and new findings."""
+    """Store the rule dictionary, and return each rule's daily hits, clients and new findings.
+
+    One row per extract and rule, so a rule that falls silent shows as zeros.
+    """
     clients, feed, earlier = read_tables(spark, data_dir, CLIENTS, CARD_FEED, REPORT)
     dictionary = write_table(rules.rule_dictionary(spark), run_folder(spark, "rules"))
     days = distinct_days(feed)

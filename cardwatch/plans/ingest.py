@@ -19,28 +19,45 @@ from cardwatch.warehouse.store import Store
 
 
 def discover_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workbooks that wait in the landing folders, with their kinds and date stamps."""
+    """The workbooks that wait in the landing folders, with their kinds and date stamps.
+
+    One row per file. A stamp that is no real date gives a null ``batch_date``.
+    """
     return landing.waiting_files(read_table(spark, data_dir, LANDING_FILES))
 
 
 def landing_folder_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each folder holds exactly one waiting pair, with matching stamps."""
+    """Whether each folder holds exactly one waiting pair, with matching stamps.
+
+    One row per folder, with the status ``ready``, ``missing_file``, ``extra_files`` or
+    ``stamps_differ``.
+    """
     return landing.folder_gate(read_table(spark, data_dir, LANDING_FILES))
 
 
 def validate_batch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each folder and stamp, whether the pair is ready or why it is refused."""
+    """For each folder and stamp, whether the pair is ready or why it is refused.
+
+    The reasons are ``bad_stamp``, ``missing_file`` and ``extra_files``.
+    """
     checked = landing.check_pairs(read_table(spark, data_dir, LANDING_FILES))
     return checked.drop("transactions_path", "blacklist_path")
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ready pairs that the load log does not show as loaded, in loading order."""
+    """The ready pairs that the load log does not show as loaded, in loading order.
+
+    A pair that has failed stays pending, and its ``failed_attempts`` show which ones are stuck.
+    """
     return landing.pending_pairs(*read_tables(spark, data_dir, LANDING_FILES, LOAD_LOG))
 
 
 def read_transaction_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of all waiting transaction workbooks."""
+    """The typed rows of all waiting transaction workbooks.
+
+    Each row names its file and its place in the sheet. A cell that does not fit its column is null,
+    and a damaged file gives no rows; ``workbook_rejects`` lists both.
+    """
     return Workbooks.waiting(read_table(spark, data_dir, LANDING_FILES), TRANSACTION_SHEET).rows()
 
 
@@ -52,7 +69,10 @@ def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the files, columns and cells that could not be read, for their senders."""
+    """Store the files, columns and cells that could not be read, for their senders.
+
+    One row per problem: ``unreadable``, ``missing_column`` or ``bad_value``.
+    """
     files = read_table(spark, data_dir, LANDING_FILES)
     sheets = (TRANSACTION_SHEET, BLACKLIST_SHEET)
     rejects = union_all(Workbooks.waiting(files, sheet).rejects() for sheet in sheets)
@@ -60,7 +80,10 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the feed through date-stamped CSV files into a staging table, and return that table."""
+    """Send the feed through date-stamped CSV files into a staging table, and return that table.
+
+    This is the route for days that outgrow a spreadsheet. Every value arrives unchanged.
+    """
     folder = run_folder(spark, "csv")
     staging = Store(spark, f"{folder}/staging")
     if csv_extracts.write_extracts(read_table(spark, data_dir, CARD_FEED), f"{folder}/extracts"):

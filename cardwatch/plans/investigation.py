@@ -13,7 +13,10 @@ from cardwatch.sources.tables import distinct_days, read_table, read_tables
 
 
 def finding_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five operations that led up to each finding."""
+    """The five operations that led up to each finding.
+
+    They are the client's last ones in the finding's extract, on any account, newest first.
+    """
     feed = read_table(spark, data_dir, CARD_FEED)
     return investigation.evidence(feed, latest_hits(fraud_hits(feed)))
 
@@ -31,38 +34,59 @@ def client_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's ten terminals with the most flagged transactions."""
+    """Each city's ten terminals with the most flagged transactions.
+
+    A transaction is flagged if any rule has hit it in any extract.
+    """
     feed = read_table(spark, data_dir, CARD_FEED)
     return investigation.riskiest_terminals(feed, fraud_hits(feed))
 
 
 def city_hop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Between which cities the two-city rule fires, how often and how fast."""
+    """Between which cities the two-city rule fires, how often and how fast.
+
+    One row per direction. A very busy route may just be two neighbouring towns.
+    """
     return investigation.hop_routes(city_hop(read_table(spark, data_dir, CARD_FEED)))
 
 
 def repeat_finding_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passports that the report flags day after day."""
+    """The passports that the report flags day after day.
+
+    One row per passport and run of two or more consecutive days.
+    """
     return investigation.finding_streaks(read_table(spark, data_dir, REPORT))
 
 
 def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons who are probably stored twice, under different client ids."""
+    """The persons who are probably stored twice, under different client ids.
+
+    One row per pair with the same birth date and first name and nearly the same surname.
+    """
     return identity.probable_duplicates(read_table(spark, data_dir, CLIENTS))
 
 
 def identity_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rings of clients that shared passports and phones connect."""
+    """The rings of clients that shared passports and phones connect.
+
+    One row per member. A ring is named after its least client id.
+    """
     return identity.rings(*read_tables(spark, data_dir, CLIENTS, REPORT))
 
 
 def blacklist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared passports and phones separate each client from a blacklisted one."""
+    """How many shared passports and phones separate each client from a blacklisted one.
+
+    One row per client who can be reached at all, with the nearest blacklisted client.
+    """
     return identity.distance_to_blacklist(*read_tables(spark, data_dir, CLIENTS, BLACKLIST))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suspicion that spreads from reported clients over terminals to other clients."""
+    """The suspicion that spreads from reported clients over terminals to other clients.
+
+    Ten steps of personalised PageRank. One row per client and terminal; the scores add up to 1.
+    """
     return terminal_network.propagated_risk(*read_tables(spark, data_dir, CARD_FEED, REPORT))
 
 
@@ -73,5 +97,8 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collusion_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense groups of reported clients and their shared terminals, as leads on organised fraud."""
+    """Dense groups of reported clients and their shared terminals, as leads on organised fraud.
+
+    One row per member of a group, with the group's size and density.
+    """
     return terminal_network.collusion_leads(*read_tables(spark, data_dir, CARD_FEED, REPORT))

@@ -13,17 +13,27 @@ from cardwatch.sources.tables import materialize, read_table, read_tables, run_f
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a fraud score from decided cases, store it with its quality, and score everything."""
+    """Learn a fraud score from decided cases, store it with its quality, and score everything.
+
+    The last two days are ``held_out`` of training. A ``score`` is a probability of fraud.
+    """
     feed, verdicts = read_tables(spark, data_dir, CARD_FEED, CASE_VERDICTS)
     return train_and_score(feed, verdicts, run_folder(spark, "fraud-model"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is, learned without labels."""
+    """How unusual each transaction is, learned without labels.
+
+    Higher is more unusual. This can bring up kinds of fraud that no rule or case has shown yet.
+    """
     features = materialize(transaction_features(read_table(spark, data_dir, CARD_FEED)), "features")
     return anomaly_scores(features).select("trans_id", "account", "score")
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store peer groups of accounts, and place every account in one."""
+    """Learn and store peer groups of accounts, and place every account in one.
+
+    Accounts are compared by activity, amounts, declines and use of cash machines, so that limits
+    can be set per group.
+    """
     return segment_accounts(read_table(spark, data_dir, CARD_FEED), run_folder(spark, "segments"))

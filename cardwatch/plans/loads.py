@@ -48,17 +48,28 @@ def opening_state(data_dir: str) -> dict[str, str]:
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the oldest waiting extract onto the folder's warehouse, and return the whole report."""
+    """Load the oldest waiting extract onto the folder's warehouse, and return the whole report.
+
+    The five entities are merged, the blacklist is logged, the rule dictionary is written anew, and
+    findings that the report does not have yet are appended to it.
+    """
     return _load_oldest_extract(spark, data_dir, LoadOptions())
 
 
 def screened_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily load, with operations on blacklisted passports reported under rule 1 as well."""
+    """The daily load, with operations on blacklisted passports reported under rule 1 as well.
+
+    The day's own blacklist sheet already counts. A block applies from the start of its day.
+    """
     return _load_oldest_extract(spark, data_dir, LoadOptions(screen_blacklist=True))
 
 
 def replay_from_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new warehouse from the extracts alone, and return its report."""
+    """Build a new warehouse from the extracts alone, and return its report.
+
+    Days are loaded oldest first, each onto the stored tables of the day before. Run times follow
+    from the extract dates, so a rebuild after a loss or a change of rules is repeatable.
+    """
     warehouse = open_warehouse(spark, run_folder(spark, "warehouse"))
     load_backlog(warehouse, *read_tables(spark, data_dir, CARD_FEED, BLACKLIST_FEED))
     return warehouse.read(REPORT)
@@ -88,14 +99,21 @@ def backlog_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the pending pairs of workbooks into a new warehouse, and return its report."""
+    """Load the pending pairs of workbooks into a new warehouse, and return its report.
+
+    All offices' pairs of one date are one batch. A pair that is incomplete, doubled or unreadable
+    is logged with the reason and holds up no other.
+    """
     warehouse = open_warehouse(spark, run_folder(spark, "warehouse"))
     load_landing(warehouse, *read_tables(spark, data_dir, LANDING_FILES, LOAD_LOG))
     return warehouse.read(REPORT)
 
 
 def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every day's blacklist sheet to the log, and return the log."""
+    """Append every day's blacklist sheet to the log, and return the log.
+
+    The log is a record of what was sent and when, so resent and faulty entries are kept too.
+    """
     store = Store(spark, run_folder(spark, "blacklist"))
     store.create([BLACKLIST], table_paths(data_dir, BLACKLIST))
     append_blacklist_backlog(store, read_table(spark, data_dir, BLACKLIST_FEED))
@@ -103,7 +121,10 @@ def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the report with line numbers, in one partition per report day."""
+    """Publish the report with line numbers, in one partition per report day.
+
+    Lines are in the order of their load and then of their event, so later loads renumber nothing.
+    """
     return publish_listing(read_table(spark, data_dir, REPORT), run_folder(spark, "listing"))
 
 

@@ -18,46 +18,72 @@ from cardwatch.sources.tables import read_table, read_tables, run_folder, write_
 
 
 def warehouse_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five entity tables joined back into one row per transaction."""
+    """Store the five entity tables joined back into one row per transaction.
+
+    No transaction is lost to a broken link; what lies beyond the link is null.
+    """
     wide = marts.wide_transactions(_entities(spark, data_dir))
     return write_table(wide, run_folder(spark, "wide-view"))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operations, declines and turnover by day, city and terminal type, with subtotals."""
+    """Operations, declines and turnover by day, city and terminal type, with subtotals.
+
+    ``depth`` runs from 0 for the grand total to 3, and tells a subtotal from an unknown city.
+    """
     return marts.turnover_rollup(_entities(spark, data_dir))
 
 
 def blacklist_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the blacklist as one row per passport. The log stays as it is."""
+    """Store the blacklist as one row per passport. The log stays as it is.
+
+    The log repeats the whole list every day, which makes it a poor table to look things up in.
+    """
     condensed = compact(*read_tables(spark, data_dir, BLACKLIST, BLACKLIST_FEED))
     return write_table(condensed, run_folder(spark, "condensed-blacklist"))
 
 
 def blacklisted_client_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clients with a blocked passport, and what they have moved since."""
+    """The stored clients with a blocked passport, and what they have moved since.
+
+    One row per client, with their accounts, cards and successful operations.
+    """
     blacklist = read_table(spark, data_dir, BLACKLIST)
     return marts.blocked_client_exposure(_entities(spark, data_dir), blacklist)
 
 
 def expiry_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live accounts whose contract or owner's passport expires within 30 days."""
+    """The live accounts whose contract or owner's passport expires within 30 days.
+
+    One row per account and reason, with a phone number, so the owner can be told before a rule
+    fires.
+    """
     return marts.expiring_accounts(_entities(spark, data_dir))
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the cards per city and day, and estimate one and three days from those."""
+    """Store a sketch of the cards per city and day, and estimate one and three days from those.
+
+    Distinct counts cannot be added up across days, but their sketches can. Expect errors of about
+    1%.
+    """
     daily = sketches.card_sketches(read_table(spark, data_dir, CARD_FEED))
     return sketches.active_cards(write_table(daily, run_folder(spark, "card-sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the typical and the extreme amounts per city and kind of operation."""
+    """Estimates of the typical and the extreme amounts per city and kind of operation.
+
+    The median and the 90th and 99th percentiles of successful amounts, as a basis for limits.
+    """
     return sketches.amount_quantiles(*read_tables(spark, data_dir, TRANSACTIONS, TERMINALS))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts, cards, clients and terminals with half a percent of the feed or more."""
+    """The accounts, cards, clients and terminals with half a percent of the feed or more.
+
+    These are the pooled accounts and placeholder values that distort rules and statistics.
+    """
     return sketches.heavy_keys(read_table(spark, data_dir, CARD_FEED))
 
 

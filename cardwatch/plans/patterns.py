@@ -11,22 +11,36 @@ from cardwatch.sources.tables import read_table, read_tables
 
 
 def history_sequence_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence rules' hits on the cleaned history, marked if the daily runs missed them."""
+    """The sequence rules' hits on the cleaned history, marked if the daily runs missed them.
+
+    A daily run misses a pattern that straddles extracts or is broken up by a repeated row.
+    """
     return patterns.history_hits(read_table(spark, data_dir, CARD_FEED))
 
 
 def client_multi_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successes of clients who succeeded in another city, on any account, within the hour."""
+    """The successes of clients who succeeded in another city, on any account, within the hour.
+
+    This widens rule 3, which sees only neighbouring operations on a single account.
+    """
     return patterns.multi_city_hours(read_table(spark, data_dir, CARD_FEED))
 
 
 def probing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount probing of any length and speed."""
+    """Amount probing of any length and speed.
+
+    One row per success that ends two or more declines at falling amounts, where rule 4 asks for
+    three within twenty minutes.
+    """
     return patterns.probing_runs(read_table(spark, data_dir, CARD_FEED))
 
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its account's trailing counts and turnover."""
+    """Every transaction with its account's trailing counts and turnover.
+
+    Declines in 20 minutes, operations in 1 and 24 hours, and successful amounts in 24 hours: the
+    usual inputs of limits and models.
+    """
     return patterns.account_velocity(read_table(spark, data_dir, CARD_FEED))
 
 
@@ -41,11 +55,17 @@ def operations_after_phone_change(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the sequence rules would raise under a grid of other limits."""
+    """The alerts that the sequence rules would raise under a grid of other limits.
+
+    One row per setting, to weigh a change against the work that it would cause.
+    """
     return rule_tuning.threshold_sweep(read_table(spark, data_dir, CARD_FEED))
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's precision and recall on the decided cases."""
+    """Each rule's precision and recall on the decided cases.
+
+    A transaction's last decided case counts. One row per rule.
+    """
     feed, verdicts = read_tables(spark, data_dir, CARD_FEED, CASE_VERDICTS)
     return rule_tuning.precision_and_recall(fraud_hits(feed), feed, verdicts)

@@ -14,7 +14,11 @@ from cardwatch.sources.tables import distinct_days, read_table, read_tables, run
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sound rows and the faulty ones apart, and return the quarantine."""
+    """Store the sound rows and the faulty ones apart, and return the quarantine.
+
+    Its ``reasons`` are any of ``no_key``, ``no_date``, ``no_amount``, ``unknown_result`` and
+    ``too_long``.
+    """
     accepted, faulty = feed_quality.split_faulty(read_table(spark, data_dir, CARD_FEED))
     folder = run_folder(spark, "validation")
     writes = [
@@ -26,32 +30,50 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls, distinct values and text lengths of every column in every extract."""
+    """The nulls, distinct values and text lengths of every column in every extract.
+
+    A broken delivery stands out against the days before it. Counts are exact.
+    """
     return feed_quality.column_profile(read_table(spark, data_dir, CARD_FEED))
 
 
 def latest_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of any entity whose latest rows in an extract disagree."""
+    """The keys of any entity whose latest rows in an extract disagree.
+
+    A merge settles these by taking the greatest row, which the source may not have meant.
+    """
     return feed_quality.latest_conflicts(read_table(spark, data_dir, CARD_FEED))
 
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that each extract corrects, withdraws or backfills."""
+    """The transactions that each extract corrects, withdraws or backfills.
+
+    Each extract is compared with the one before, over the days that both cover.
+    """
     feed = read_table(spark, data_dir, CARD_FEED)
     return feed_quality.reconcile_extracts(feed, distinct_days(feed))
 
 
 def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each extract's mix of operations, places, hours and amounts has moved."""
+    """How far each extract's mix of operations, places, hours and amounts has moved.
+
+    One row per extract and trait, to catch a delivery that is well formed but wrong.
+    """
     feed = read_table(spark, data_dir, CARD_FEED)
     return feed_quality.drift(feed, distinct_days(feed))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late each extract's new transactions are."""
+    """How many days late each extract's new transactions are.
+
+    One row per extract and lag. The cumulative shares show how much overlap extracts need.
+    """
     return feed_quality.arrival_lags(*read_tables(spark, data_dir, CARD_FEED, TRANSACTIONS))
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse rows that break one of the four foreign keys, which no load enforces."""
+    """The warehouse rows that break one of the four foreign keys, which no load enforces.
+
+    The ``problem`` is ``no_value``, ``dangling`` or ``deleted_parent``.
+    """
     return broken_links(EntityTables(*read_tables(spark, data_dir, *ENTITIES)))

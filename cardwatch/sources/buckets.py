@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.schemas import Table
 from cardwatch.session import shuffle_partitions
-from cardwatch.sources.files import input_bytes
+from cardwatch.sources.files import absolute, input_bytes
 
 # A negative value turns bucketing off, for a user who may not create catalog tables.
 MIN_BUCKET_BYTES_SETTING = "spark.cardwatch.minBucketBytes"
@@ -32,13 +32,14 @@ def bucket_count(rows: DataFrame) -> int:
 
 def write_bucketed(rows: DataFrame, path: str, table: Table, buckets: int) -> None:
     """Each task writes one file for each bucket it holds, so ``rows`` should be split by key."""
+    location = absolute(rows.sparkSession, path)
     with _catalog_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, *table.key).saveAsTable(name, "parquet", path=path)
+        rows.write.bucketBy(buckets, *table.key).saveAsTable(name, "parquet", path=location)
 
 
 def read_bucketed(spark: SparkSession, path: str, table: Table, buckets: int) -> DataFrame:
     key = ", ".join(f"`{column}`" for column in table.key)
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    location = absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(f"""
             CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet

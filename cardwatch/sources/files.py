@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, which means the same from any working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardwatch.schemas import Table
 from cardwatch.session import in_parallel, session_settings
+from cardwatch.sources.files import exists
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.warehouse.store import Batch, Store
 
@@ -51,6 +52,9 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream. The keywords are those of ``DataStreamWriter.trigger``."""
+        if _label(0) in self.store.labels and not exists(self.spark, self.checkpoint):
+            # Numbering would start again, and new rows would be taken for stored ones.
+            raise RuntimeError(f"{self.checkpoint} is lost; replay the inbox into a new root")
         writer = self.writer(*map(self.inbox.stream, self.inputs))
         if trigger:
             writer = writer.trigger(**trigger)
@@ -67,7 +71,7 @@ class StreamJob(ABC):
         """Spark repeats a micro-batch after a crash; one that is stored is not written again."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            label = f"micro-batch {number}"
+            label = _label(number)
             if label in self.store.labels:
                 # The rows are still computed, since that is what rebuilds the stream's state.
                 rows.write.format("noop").mode("append").save()
@@ -76,3 +80,7 @@ class StreamJob(ABC):
                 write(batch, rows)
 
         return stream.writeStream.foreachBatch(handle)
+
+
+def _label(micro_batch: int) -> str:
+    return f"micro-batch {micro_batch}"

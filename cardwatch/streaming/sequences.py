@@ -73,13 +73,15 @@ class SequenceAlerts(StreamJob):
     def _advance(self, batch: Batch, arrivals: DataFrame) -> None:
         old_horizon = _horizon(batch)
         still_needed = F.col("date") >= old_horizon - interval(self.limits.longest_pattern)
-        rows = batch.read(RECENT_OPERATIONS).where(still_needed).union(arrivals.where(~is_late()))
+        # An extract that comes out of turn can also have rows from a time that is settled.
+        too_late = is_late() | (F.col("date") < old_horizon)
+        rows = batch.read(RECENT_OPERATIONS).where(still_needed).union(arrivals.where(~too_late))
         operations = least_per_key(rows, _IDENTITY, self.precedence)
         (newest,), *_ = in_parallel(
             self.spark,
             [
                 arrivals.select(F.max("extract_date")).first,
-                partial(batch.add, LATE_OPERATIONS, arrivals.where(is_late())),
+                partial(batch.add, LATE_OPERATIONS, arrivals.where(too_late)),
                 partial(batch.replace, RECENT_OPERATIONS, operations),
             ],
         )

@@ -209,7 +209,7 @@ class Batch(Snapshot):
 
 
 class Store(Snapshot):
-    """The current tables under ``root``, an absolute path or URI that need not exist yet."""
+    """The current tables under a root folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, _read_log(spark, root))
@@ -222,7 +222,8 @@ class Store(Snapshot):
         """
         if not self.log:
             with self.batch(OPENING) as batch:
-                batch.entry.replaced.update(existing or {})
+                for name, path in (existing or {}).items():
+                    batch.entry.replaced[name] = files.absolute(self.spark, path)
                 absent = [table for table in tables if table.name not in batch.entry.replaced]
                 writes = [partial(batch.replace, table, self.read(table)) for table in absent]
                 in_parallel(self.spark, writes)

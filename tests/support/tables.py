@@ -42,7 +42,7 @@ def at(clock: str, on: int = 1) -> datetime:
 
 
 def operation(time: str | None = "12:00", on: int = 1, **changes: object) -> Record:
-    """A harmless row of the card feed, sent in the extract of its own day."""
+    """A harmless, made-up row of the card feed, sent in the extract of its own day."""
     row = {
         "extract_date": day(on),
         "trans_id": f"t{on}-{time}",

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from functools import partial
 
 import pytest
@@ -100,6 +101,17 @@ def test_a_hop_is_provisional_until_nothing_can_come_between(restart):
     assert column(job.store.read(job.alerts), "event_dt") == [at("10:10")]
     assert column(job.store.read(LATE_OPERATIONS), "city") == ["West"]
 
+    out_of_turn = operation("10:20", city="East")
+    job = send(restart(CityHopAlerts), out_of_turn)
+    assert column(job.store.read(LATE_OPERATIONS), "city") == ["East", "West"]
+
+
+def test_a_stream_does_not_go_on_without_its_checkpoint(restart, tmp_path):
+    job = send(restart(TransactionVersions), operation())
+    shutil.copytree(job.store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="is lost"):
+        TransactionVersions(job.inbox, str(tmp_path / "copy")).catch_up()
+
 
 def test_a_later_decline_joins_two_sessions_despite_a_row_from_the_future(restart):
     decline = partial(operation, oper_result=DECLINE)

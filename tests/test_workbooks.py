@@ -107,11 +107,32 @@ def test_a_feed_survives_every_way_of_storing_it(spark, tmp_path):
     assert ingest.workbook_rejects(spark, data_dir).isEmpty()
 
 
+def parts_of(content):
+    with zipfile.ZipFile(io.BytesIO(content)) as zipped:
+        return {name: zipped.read(name) for name in zipped.namelist()}
+
+
+def test_no_damage_to_one_file_stops_the_job(spark):
+    """The damage is made up: bytes are overwritten at random, in the archive or in its parts."""
+    random = Random(0)
+
+    def damaged(content):
+        place, source = random.randrange(len(content)), random.randrange(len(content))
+        return content[:place] + content[source : source + 1] + content[place + 1 :]
+
+    sound = sheet_workbook(BLACKLIST_SHEET, [{"passport": 7, "start_dt": at("09:00")}] * 3)
+    parts = parts_of(sound)
+    contents = [damaged(sound) for _ in range(4000)]
+    contents += [archive(parts | {name: damaged(parts[name])}) for name in list(parts) * 700]
+    files = frame(spark, LANDING_FILES, landing_rows({str(n): c for n, c in enumerate(contents)}))
+    sheets = Workbooks.unpack(files, BLACKLIST_SHEET).materialized()
+    assert sheets.raw.select("file_path").distinct().count() == len(contents)
+    assert sheets.rows().toArrow().num_rows > 0 and sheets.rejects().toArrow().num_rows > 0
+
+
 def cut_off_inside(content):
     """A sound archive whose sheet stops short, long after its first rows."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zipped:
-        parts = {name: zipped.read(name) for name in zipped.namelist()}
-    sheet = "xl/worksheets/sheet2.xml"
+    parts, sheet = parts_of(content), "xl/worksheets/sheet2.xml"
     return archive(parts | {sheet: parts[sheet][:-20]})
 
 
