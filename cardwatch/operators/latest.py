@@ -30,8 +30,11 @@ def latest_variants(feed: DataFrame, entity: Entity, per: Sequence[str] = PER_EX
     # Each task sends on only its own latest rows of a key, so a hot key costs nothing as long as
     # its rows do not pile up at one time.
     newest_first = Window.partitionBy(*key).orderBy(F.desc("latest_dt"))
-    ranked = rows.withColumn("_rank", F.rank().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank").distinct()
+    latest = rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
+    # The rows are sorted by now, so repeats are cheaper to drop by position than by hashing.
+    by_content = Window.partitionBy(*key).orderBy(*entity.attributes)
+    is_first_copy = F.rank().over(by_content) == F.row_number().over(by_content)
+    return latest.withColumn("_first", is_first_copy).where("_first").select(*rows.columns)
 
 
 def latest_per_key(feed: DataFrame, entity: Entity, per: Sequence[str] = PER_EXTRACT) -> DataFrame:

@@ -92,7 +92,8 @@ class Timeline:
         cut_by = [*order, *ties] if cuts_ties else order
         if cuts_ties:
             cuts = Cuts.find(source, keys, cut_by, min_piece_rows)
-        rows = rows.withColumn(_PIECE, key_hash(keys))
+        # A short hash tells a task's keys apart well enough, and adds little to the shuffle.
+        rows = rows.withColumn(_PIECE, F.shiftrightunsigned(key_hash(keys), 44))
         if cuts is not None:
             if copies_needed and cuts.has_pile:
                 copies = Window.partitionBy(_PIECE, *keys, *order).orderBy(*order)

@@ -12,7 +12,7 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.session import shuffle_partitions
+from cardwatch.session import core_count, shuffle_partitions
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -24,7 +24,7 @@ def input_bytes(rows: DataFrame) -> int:
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """Tasks for work that adaptive execution cannot size: one per core, more for a large input."""
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // bytes_per_task)
+    wanted = max(core_count(spark), input_bytes(rows) // bytes_per_task)
     return min(wanted, shuffle_partitions(spark))
 
 

@@ -22,7 +22,7 @@ from cardwatch.schemas import (
     WAREHOUSE_TABLES,
     Entity,
 )
-from cardwatch.session import in_parallel
+from cardwatch.session import core_count, in_parallel, session_settings
 from cardwatch.sources.tables import distinct_days, extract_of, materialize
 from cardwatch.warehouse.store import Batch, Snapshot, Store
 
@@ -139,8 +139,11 @@ def merge_backlog(
     store: Store, entity: Entity, feed: DataFrame, policy: MergePolicy = SNAPSHOT
 ) -> None:
     """Keep a single entity current, in a store of its own: one batch per pending extract."""
-    for day in pending_days(store, feed):
-        with store.batch(day.isoformat()) as batch:
+    days, spark = pending_days(store, feed), store.spark
+    # Spark splits files by their whole size. One day's part of them should still fill every core.
+    splits = {"spark.sql.files.minPartitionNum": str(len(days) * core_count(spark))}
+    for day in days:
+        with session_settings(spark, splits), store.batch(day.isoformat()) as batch:
             _write_merged(batch, entity, extract_of(feed, day), due_at(day), policy)
 
 

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,7 +165,7 @@ class Batch(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store a full new version of a table."""
-        self._replace(table, rows.select(*table.columns), buckets=0)
+        self._replace(table, rows, buckets=0)
 
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table with what ``change`` makes of it, by joins or grouping on its key alone.
@@ -174,29 +174,30 @@ class Batch(Snapshot):
         written by one task, and the table is not shuffled again.
         """
         stored = self.read(table)
-        buckets = bucket_count(stored) if table.key else 0
+        buckets = bucket_count(stored)
         if buckets:
             # Spark leaves this shuffle out if the table is in as many buckets already.
             stored = stored.repartition(buckets, *table.key)
-        self._replace(table, change(stored).select(*_stored_columns(table)), buckets)
+        self._replace(table, change(stored), buckets)
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Append rows, or upsert them if the table has a key. Earlier files are not touched."""
         if table.name in self.entry.replaced or table.name in self.entry.added:
             raise ValueError(f"Batch {self.entry.label} has already written {table.name}")
         folder = self._new_folder(table)
-        numbered = rows.select(*_stored_columns(table), F.lit(self.entry.number).alias("_batch"))
+        day = [day_of(table.dated_by).alias("_day")] if table.dated_by else []
+        numbered = rows.select(*table.columns, *day, F.lit(self.entry.number).alias("_batch"))
         numbered.write.parquet(self._path(folder))
         self.entry.added[table.name] = folder
         if table.key and len(self._folders(table.name).added) >= MAX_UPSERTS:
-            self.rewrite(table, _unchanged)
+            self.rewrite(table, lambda stored: stored)
 
     def added(self, table: Table) -> DataFrame:
         """Just the rows that this batch has added to a table."""
         return self._scan([self._path(self.entry.added[table.name])], table.schema)
 
     def _replace(self, table: Table, rows: DataFrame, buckets: int) -> None:
-        folder = self._new_folder(table)
+        folder, rows = self._new_folder(table), rows.select(*table.columns)
         if buckets:
             write_bucketed(rows, self._path(folder), table, buckets)
         else:
@@ -245,20 +246,6 @@ class Store(Snapshot):
         self.log = batch.log
         logger.info("Stored batch %s in %s", label, self.root)
 
-    def compact(self, table: Table) -> None:
-        """Fold a table's added rows into one full version, which is cheaper to read."""
-        with self.batch(f"compaction {len(self.log)}") as batch:
-            batch.rewrite(table, _unchanged)
-
-
-def _stored_columns(table: Table) -> list[Column | str]:
-    day = [day_of(table.dated_by).alias("_day")] if table.dated_by else []
-    return [*table.columns, *day]
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
 
 def _read_log(spark: SparkSession, root: str) -> list[LogEntry]:
     if not files.exists(spark, f"{root}/batch_log"):

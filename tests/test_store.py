@@ -71,7 +71,8 @@ def test_a_store_starts_from_existing_tables_and_is_created_only_once(spark, sto
     store.create([EVENTS, PRICES], {"prices": str(tmp_path / "old")})
     reopened = Store(spark, store.root).create([EVENTS, PRICES])
     assert (content(reopened, PRICES), content(reopened, EVENTS)) == ([("a", 1)], [])
-    reopened.compact(PRICES)
+    with reopened.batch("next") as batch:
+        batch.replace(PRICES, rows(spark, b=2))
     assert reopened.superseded_folders() == []
 
 
