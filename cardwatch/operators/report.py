@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.banking import full_name
-from cardwatch.functions.times import scheduled_run_time
+from cardwatch.functions.times import day_literal, scheduled_run_time
 from cardwatch.operators.latest import PER_EXTRACT
 from cardwatch.operators.merge import states_after_each_extract
 from cardwatch.operators.rules import rule_label
+from cardwatch.operators.skew import salted_join
 from cardwatch.operators.timeline import Sum, Timeline
 from cardwatch.schemas import CLIENTS, REPORT
+from cardwatch.sources.tables import materialize
 
 # The report knows an event by its time and passport, whichever rule found it.
 EVENT_KEY = ["event_dt", "passport"]
@@ -62,9 +64,8 @@ def backlog_candidates(
 
 def unreported(candidates: DataFrame, report: DataFrame) -> DataFrame:
     """The candidates whose event is not in the report yet. A null passport matches nothing."""
-    return candidates.join(report.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti").select(
-        *candidates.columns
-    )
+    reported = report.select(*EVENT_KEY).distinct()
+    return salted_join(candidates, reported, EVENT_KEY, "left_anti").select(*candidates.columns)
 
 
 def first_reported(candidates: DataFrame, report: DataFrame) -> DataFrame:
@@ -72,10 +73,13 @@ def first_reported(candidates: DataFrame, report: DataFrame) -> DataFrame:
 
     An event is kept in the first extract that has it, so no loop over the extracts is needed.
     """
-    fresh = unreported(candidates, report)
-    first = fresh.groupBy(*EVENT_KEY).agg(F.min("extract_date").alias("first_extract"))
-    is_first = F.coalesce(F.col("extract_date") == F.col("first_extract"), F.lit(True))
-    return fresh.join(first, EVENT_KEY, "left").where(is_first).select(*candidates.columns)
+    candidates = materialize(candidates, "candidates")
+    long_ago = report.select(*EVENT_KEY, day_literal(date.min))
+    sightings = candidates.select(*EVENT_KEY, "extract_date").union(long_ago)
+    first = sightings.groupBy(*EVENT_KEY).agg(F.min("extract_date").alias("first_seen"))
+    is_first = F.isnull("first_seen") | (F.col("extract_date") == F.col("first_seen"))
+    kept = salted_join(candidates, first, EVENT_KEY, "left").where(is_first)
+    return kept.select(*candidates.columns)
 
 
 def numbered(report: DataFrame) -> DataFrame:

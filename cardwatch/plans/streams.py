@@ -1,7 +1,8 @@
 """Jobs that play a data folder through a stream.
 
-Each stream first catches up on all days but the last and stops. It is then started again, from its
-checkpoint and its tables, for the last day. The result is what it has stored by then.
+Each stream first catches up on all days but the last, a week at a time, and stops. It is then
+started again, from its checkpoint and its tables, for the last day. The result is what it has
+stored by then.
 """
 
 from __future__ import annotations

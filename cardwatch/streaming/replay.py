@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import day_literal, day_of
 from cardwatch.session import session_settings
 from cardwatch.sources.files import task_count
+from cardwatch.sources.tables import distinct_days
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.job import StreamJob
 
@@ -39,9 +40,14 @@ def replay(
 
 
 def backlog_then_last_day(table: DataFrame, arrival: str = "extract_date") -> list[Column]:
-    """The deliveries of a job that goes live: all earlier days at once, and then the newest."""
-    (last_day,) = table.select(F.max(day_of(arrival))).first()
-    if last_day is None:
+    """The deliveries of a job that goes live: the earlier days, and then the newest on its own.
+
+    The backlog comes a week at a time, so that old state is let go of while it is worked off.
+    """
+    day = day_of(arrival)
+    days = distinct_days(table.select(day), arrival)
+    if not days:
         return [F.lit(True)]
-    is_earlier = day_of(arrival) < day_literal(last_day)
-    return [is_earlier, ~is_earlier]
+    *backlog, newest = days
+    weeks = [backlog[start : start + 7] for start in range(0, len(backlog), 7)]
+    return [day.between(day_literal(part[0]), day_literal(part[-1])) for part in [*weeks, [newest]]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.skew import MIN_PIECE_ROWS_SETTING
@@ -53,3 +53,14 @@ def is_shuffled(plan: str, scan: str) -> bool:
             return True
         depth = min(depth, indent)
     return False
+
+
+def lose_shuffle_output(spark: SparkSession) -> int:
+    """Make Spark forget all shuffle files, as when an executor dies; returns how many it had."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker = environment.mapOutputTracker()
+    shuffles, lost = tracker.shuffleStatuses().keysIterator(), 0
+    while shuffles.hasNext():
+        lost += tracker.getNumAvailableOutputs(shuffles.next())
+    tracker.removeOutputsOnExecutor(environment.executorId())
+    return lost

@@ -14,12 +14,13 @@ from cardwatch.analytics import patterns
 from cardwatch.functions.times import HOUR, MINUTE
 from cardwatch.operators import rules
 from cardwatch.operators.latest import latest_per_key
-from cardwatch.operators.report import numbered
+from cardwatch.operators.report import first_reported, numbered, unreported
 from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.operators.timeline import Sum, Timeline
-from cardwatch.schemas import REPORT, TERMINALS
-from tests.support.plans import largest_task_share
-from tests.support.tables import at, bag, column, feed_of, frame, operation, tuples
+from cardwatch.schemas import REPORT, TERMINALS, TRACED_REPORT
+from cardwatch.session import session_settings
+from tests.support.plans import NO_SHORTCUTS, largest_task_share, lose_shuffle_output
+from tests.support.tables import at, bag, column, day, feed_of, frame, operation, tuples
 
 COLUMNS = "key STRING, time TIMESTAMP_NTZ, id INT, value INT"
 # Without splitting, the task of the hot key would have more than 60% of the rows.
@@ -133,3 +134,26 @@ def test_the_report_is_numbered_by_many_tasks(spark, events):
     listing = numbered(frame(spark, REPORT, lines))
     assert column(listing, "line_no") == list(range(1, len(lines) + 1))
     assert largest_task_share(listing) < FAIR_SHARE
+
+
+@pytest.mark.parametrize("lookup", [unreported, first_reported])
+def test_findings_that_share_a_time_and_a_passport_are_divided(spark, lookup):
+    event = {"extract_date": day(1), "event_dt": at("00:00"), "passport": "placeholder"}
+    candidates = frame(spark, TRACED_REPORT, (event | {"client": str(n)} for n in range(3000)))
+    fresh = lookup(candidates, frame(spark, REPORT, [event | {"passport": "another"}]))
+    assert fresh.count() == 3000
+    assert largest_task_share(fresh) < FAIR_SHARE
+
+
+def test_lost_shuffle_output_is_recomputed_with_every_row_in_the_same_task(spark, events):
+    """Otherwise a retry after the loss of an executor could drop or double rows."""
+    rows = tuples(spark, COLUMNS, events).repartition("id")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
+    running = Timeline.of(rows, ["key"], ["time"]).with_running({"hour": Sum(F.lit(1), HOUR)})
+    with session_settings(spark, NO_SHORTCUTS):
+        for result in (joined, running.rows):
+            placed = result.withColumn("task", F.spark_partition_id())
+            before = bag(placed)
+            lose_shuffle_output(spark)
+            assert bag(placed) == before
+            assert lose_shuffle_output(spark) > 0

@@ -23,6 +23,7 @@ from cardwatch.streaming.declines import (
 from cardwatch.streaming.first_seen import ExpiryAlerts, TransactionVersions
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.landing_pairs import PairAnnouncements
+from cardwatch.streaming.replay import backlog_then_last_day
 from cardwatch.streaming.sequences import LATE_OPERATIONS, AmountProbingAlerts, CityHopAlerts
 from cardwatch.streaming.warehouse_load import RECEIPTS, WarehouseLoad
 from tests.support.awkward import EXTRACT_DATES
@@ -88,6 +89,11 @@ def test_a_split_extract_and_two_crashes_change_nothing(spark, awkward_data, res
     assert_matches_sql(restart(kind).result(), sql, awkward_data)
 
 
+def test_a_long_backlog_is_replayed_a_week_at_a_time(spark):
+    feed = feed_of(spark, *(operation(on=number) for number in range(1, 18)))
+    assert [feed.where(part).count() for part in backlog_then_last_day(feed)] == [7, 7, 2, 1]
+
+
 def test_a_hop_is_provisional_until_nothing_can_come_between(restart):
     north, south = operation("10:00"), operation("10:30", city="South")
     job = send(restart(CityHopAlerts), north, south)
