@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,11 @@ def replay(
 def backlog_then_last_day(table: DataFrame, arrival: str = "extract_date") -> list[Column]:
     """The deliveries of a job that goes live: the earlier days, and then the newest on its own.
 
-    The backlog comes a week at a time, so that old state is let go of while it is worked off.
+    The backlog comes a week at a time, so that old state is let go of while it is worked off. Every
+    date falls into one delivery, also a date that only another input of the job has.
     """
     day = day_of(arrival)
-    days = distinct_days(table.select(day), arrival)
-    if not days:
-        return [F.lit(True)]
-    *backlog, newest = days
-    weeks = [backlog[start : start + 7] for start in range(0, len(backlog), 7)]
-    return [day.between(day_literal(part[0]), day_literal(part[-1])) for part in [*weeks, [newest]]]
+    later_days = distinct_days(table.select(day), arrival)[1:]
+    borders = sorted({*later_days[6::7], *later_days[-1:]})
+    reached = [F.lit(True), *(day >= day_literal(border) for border in borders), F.lit(False)]
+    return [start & ~end for start, end in pairwise(reached)]

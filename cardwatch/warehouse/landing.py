@@ -99,7 +99,7 @@ def _feed(workbooks: Workbooks, sound: DataFrame) -> DataFrame:
     """The typed rows of the sound pairs, stored so that each batch reads only its own."""
     rows = describe_files(workbooks.rows()).join(sound, PAIR_KEY, "left_semi")
     feed = rows.select(F.col("batch_date").alias("extract_date"), *workbooks.sheet.columns)
-    return materialize(feed.hint("rebalance", "extract_date"), "feed", ["extract_date"])
+    return materialize(feed, "feed", ["extract_date"])
 
 
 def _load_pairs(

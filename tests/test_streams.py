@@ -89,9 +89,12 @@ def test_a_split_extract_and_two_crashes_change_nothing(spark, awkward_data, res
     assert_matches_sql(restart(kind).result(), sql, awkward_data)
 
 
-def test_a_long_backlog_is_replayed_a_week_at_a_time(spark):
-    feed = feed_of(spark, *(operation(on=number) for number in range(1, 18)))
-    assert [feed.where(part).count() for part in backlog_then_last_day(feed)] == [7, 7, 2, 1]
+def test_a_long_backlog_is_replayed_a_week_at_a_time_leaving_out_no_date(spark):
+    feed = feed_of(spark, *(operation(on=number) for number in range(2, 36, 2)))
+    every_day = feed_of(spark, *(operation(on=number) for number in range(1, 41)))
+    deliveries = backlog_then_last_day(feed)
+    assert [feed.where(part).count() for part in deliveries] == [7, 7, 2, 1]
+    assert [every_day.where(part).count() for part in deliveries] == [15, 14, 4, 7]
 
 
 def test_a_hop_is_provisional_until_nothing_can_come_between(restart):
