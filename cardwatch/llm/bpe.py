@@ -10,10 +10,9 @@ import json
 import re
 import sys
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,10 +26,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cardwatch.llm.batches import bounded_slices, bounds_of, lists, text_slices
 from cardwatch.llm.bpe_automaton import TokenAutomaton
 
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 300_000, 64
 _TOKENS_AT_ONCE = 2**19
-# The pattern by which byte-level tokenizers split a text into words.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+# The pattern by which byte-level tokenizers split a text: letters, numbers and spaces.
+_WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_BEYOND_BASIC_PLANE = re.compile(r"[^\x00-\uffff]")
 
 
 @dataclass(frozen=True)
@@ -41,13 +41,15 @@ class BytePairCodec:
         automaton: Spells a word as arc labels.
         ids: The vocabulary id of each arc label.
         added: The ids of the strings, such as an end-of-text mark, that are tokens as they stand.
-        recent: Letters and digits so new to Unicode that the library still takes them for symbols.
+        words: Splits a text into the words that are encoded one by one.
+        basic_plane_words: The same, but faster, for texts without characters beyond U+FFFF.
     """
 
     automaton: TokenAutomaton
     ids: dict[bytes, int]
     added: dict[str, int]
-    recent: str
+    words: re.Pattern[str]
+    basic_plane_words: re.Pattern[str]
 
     @classmethod
     def from_file(cls, path: str | Path) -> BytePairCodec:
@@ -64,7 +66,9 @@ class BytePairCodec:
         automaton = TokenAutomaton.compile([(label(left), label(right)) for left, right in pairs])
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         ids = {label(token): n for token, n in model["vocab"].items() if token not in added}
-        return cls(automaton, ids, added, _recent_characters())
+        if missing := set(automaton.labels) - {b"", *ids}:
+            raise ValueError(f"The vocabulary has no id for {min(missing)!r}")
+        return cls(automaton, ids, added, _word_pattern(sys.maxunicode + 1), _word_pattern(2**16))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. A null or empty text has none."""
@@ -94,25 +98,23 @@ class BytePairCodec:
         return F.arrow_udf(decode_batch, "string")(token_ids)
 
 
-class _Encoder:
-    """One task's encoder, which remembers the ids of the words that it has seen lately."""
+class _Encoder(dict[str, bytes]):
+    """One task's encoder, which remembers the packed ids of the words that it has seen lately."""
 
     def __init__(self, codec: BytePairCodec) -> None:
-        self._added = {content: array("i", [n]).tobytes() for content, n in codec.added.items()}
+        super().__init__()
+        self._codec = codec
+        self._packed = [_pack(codec.ids.get(label, -1)) for label in codec.automaton.labels]
         longest_first = sorted(codec.added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._words = regex.compile(_WORD_PATTERN.format(L=r"\p{L}", N=r"\p{N}"))
-        # Leaving the recent characters out makes the pattern slow, so most texts are spared it.
-        older = {kind: rf"[\p{{{kind}}}--[\x00{codec.recent}]]" for kind in "LN"}
-        self._older_words = regex.compile(_WORD_PATTERN.format(**older), regex.VERSION1)
-        in_basic_plane = re.sub(r"[^\x00-￿]-.", "", codec.recent)
-        self._may_be_recent = re.compile(rf"[{in_basic_plane}\U00010000-\U0010ffff]")
 
-        def word_ids(word: str) -> bytes:
-            labels = codec.automaton.path(word.encode())
-            return array("i", [codec.ids[label] for label in labels]).tobytes()
-
-        self._word_ids = lru_cache(_REMEMBERED_WORDS)(word_ids)
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        ids = b"".join([self._packed[token] for token in self._codec.automaton.path(word.encode())])
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         packed = [b"".join(self._parts(text)) for text in texts.to_pylist()]
@@ -120,9 +122,17 @@ class _Encoder:
         return lists(bounds_of(np.array([len(each) for each in packed])) // ids.itemsize, ids)
 
     def _parts(self, text: str) -> Iterator[bytes]:
-        pattern = self._older_words if self._may_be_recent.search(text) else self._words
+        codec = self._codec
+        words = codec.words if _BEYOND_BASIC_PLANE.search(text) else codec.basic_plane_words
         for part in self._around_added.split(text):
-            yield self._added.get(part) or b"".join(map(self._word_ids, pattern.findall(part)))
+            if part in codec.added:
+                yield _pack(codec.added[part])
+            else:
+                yield b"".join(map(self.__getitem__, words.findall(part)))
+
+
+def _pack(token_id: int) -> bytes:
+    return token_id.to_bytes(4, sys.byteorder, signed=True)
 
 
 def _spell(ids: pa.Array, lengths: np.ndarray, labels: pa.Array) -> pa.Array:
@@ -145,7 +155,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         *(token.get(option) for token in spec["added_tokens"] for option in token_options),
     ]
     if any(unsupported):
-        raise ValueError("Only byte-level BPE with the standard split and no normalizer is supported")
+        raise ValueError("Only byte-level BPE with the usual split and no normalizer is supported")
 
 
 def _stand_ins_for_bytes() -> dict[int, int]:
@@ -154,12 +164,21 @@ def _stand_ins_for_bytes() -> dict[int, int]:
     return dict(enumerate(hidden, 0x100))
 
 
-def _recent_characters() -> str:
-    """As ranges for a character class: where ``regex`` and ``tokenizers`` disagree on letters."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    newer = (c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn")
+@cache
+def _word_pattern(characters: int) -> re.Pattern[str]:
+    """The split pattern for texts that keep to the first so many characters of Unicode.
+
+    The newest letters and digits count as such only if the ``tokenizers`` library knows them too.
+    """
+    everything = "".join(map(chr, range(characters)))
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    codes = {ord(character) for character in newer if len(split(f"!{character}")) == 1}
-    firsts = sorted(code for code in codes if code - 1 not in codes)
-    lasts = sorted(code for code in codes if code + 1 not in codes)
-    return "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+
+    def character_class(members: str) -> str:
+        found = regex.findall(members, everything)
+        codes = {ord(c) for c in found if unicodedata.category(c) != "Cn" or split(f"!{c}")[1:]}
+        firsts = sorted(code for code in codes if code - 1 not in codes)
+        lasts = sorted(code for code in codes if code + 1 not in codes)
+        return "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+
+    classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
+    return re.compile(_WORD_PATTERN.format_map({k: character_class(v) for k, v in classes.items()}))

@@ -32,27 +32,29 @@ class TokenAutomaton:
     """The compiled tables.
 
     Attributes:
-        tokens: The number of each token that has any arcs, by its label.
-        targets: By token number, the state that its arcs lead to.
+        labels: By token, the bytes that its arcs spell; empty if it has no arcs.
+        targets: By token, the state that its arcs lead to.
         gaps: By state, the sorted starts and ends of the ranges of tokens without an arc from it.
-        longest: By its first two bytes, the length of the longest label.
+        longest: By each beginning of a label, the longest token that it starts with.
+        shorter: By token, the longest other token that its label starts with, if any.
     """
 
-    tokens: dict[bytes, int]
+    labels: list[bytes]
     targets: list[int]
     gaps: list[array]
     longest: dict[bytes, int]
+    shorter: list[int | None]
 
     @classmethod
     def compile(cls, merges: Merges) -> TokenAutomaton:
         """Each merge must make a new token, out of bytes or tokens that earlier merges made."""
         family = _family_sizes(merges)
-        tokens, heirs_end, numbered = {}, {}, 0
+        tokens, heirs_end, count = {}, {}, 0
         for label in ALPHABET:
-            tokens[label] = numbered
-            heirs_end[label] = numbered = numbered + family[label]
-        everything = array("H" if numbered < 2**16 else "I")
-        after = dict.fromkeys(ALPHABET, everything)
+            tokens[label] = count
+            heirs_end[label] = count = count + family[label]
+        no_gaps = array("H" if count < 2**16 else "I")
+        after = dict.fromkeys(ALPHABET, no_gaps)
 
         for left, right in merges:
             if left not in tokens or right not in tokens or _lacks(after[left], tokens[right]):
@@ -63,35 +65,39 @@ class TokenAutomaton:
             after[left] = _with_gap(after[left], tokens[right], heirs_end[right])
             heirs_end[left] = tokens[merged]
 
-        states, targets, longest = {everything.tobytes(): START}, [START] * numbered, {}
+        labels, targets, states = [b""] * count, [START] * count, {no_gaps.tobytes(): START}
+        longest = dict(tokens)
         for label, token in tokens.items():
+            labels[token] = label
             targets[token] = states.setdefault(after[label].tobytes(), len(states))
-            longest[label[:2]] = max(len(label), longest.get(label[:2], 0))
-        return cls(tokens, targets, [array(everything.typecode, row) for row in states], longest)
+            for size in range(2, len(label)):
+                longest.setdefault(label[:size], longest[label[: size - 1]])
+        gaps = [array(no_gaps.typecode, row) for row in states]
+        return cls(labels, targets, gaps, longest, [longest.get(label[:-1]) for label in labels])
 
-    def path(self, word: bytes) -> list[bytes]:
-        """The labels along the one path that spells a word.
+    def path(self, word: bytes) -> list[int]:
+        """The tokens along the one path that spells a word.
 
-        Longer labels are tried first. Every prefix has just one path too, so a position that has
-        been backed out of is never reached again, and the time is linear in the word's length.
+        Longer labels are tried first. Every beginning of a word has just one path too, so a
+        position that was backed out of is never reached again, and the time is linear.
         """
-        tokens, targets, gaps, longest = self.tokens, self.targets, self.gaps, self.longest
-        labels: list[bytes] = []
+        labels, targets, gaps = self.labels, self.targets, self.gaps
+        longest, shorter = self.longest, self.shorter
+        taken: list[int] = []
         state, at, size = START, 0, len(word)
-        end = min(size, longest.get(word[:2], 1))
         while at < size:
-            label = word[at:end]
-            token = tokens.get(label)
-            if token is not None and not _lacks(gaps[state], token):
-                labels.append(label)
-                state, at = targets[token], end
-                end = min(size, at + longest.get(word[at : at + 2], 1))
-            elif label:
-                end -= 1
-            else:
-                at, end = at - len(labels.pop()), at - 1
-                state = targets[tokens[labels[-1]]] if labels else START
-        return labels
+            end = at + 1
+            while end < size and word[at : end + 1] in longest:
+                end += 1
+            token = longest[word[at:end]]
+            while token is None or _lacks(gaps[state], token):
+                if token is None:
+                    token = taken.pop()
+                    state, at = targets[taken[-1]] if taken else START, at - len(labels[token])
+                token = shorter[token]
+            taken.append(token)
+            state, at = targets[token], at + len(labels[token])
+        return taken
 
 
 def _family_sizes(merges: Merges) -> dict[bytes, int]:

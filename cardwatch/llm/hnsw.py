@@ -1,6 +1,6 @@
 """The hierarchical navigable small-world graph of one shard (Malkov and Yashunin, 2018).
 
-Nodes are numbered so that each layer holds the first so many of them, and node 0 is the entry point.
+Nodes are numbered so that each layer holds the first so many of them; node 0 is the entry point.
 A layer is then just an array with a row of neighbours per node, padded with -1. Searches advance
 many queries in step, and nodes are inserted in batches that are small beside the graph so far.
 """
@@ -74,7 +74,7 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search, until each query has expanded the ``beam`` best nodes that it knows."""
+        """Best-first search, until each query has expanded the ``beam`` best nodes it knows."""
         found = np.full((len(queries), beam), NO_NODE, np.int32)
         found[:, : entries.shape[1]] = entries
         nearness = self._nearness(queries, found)

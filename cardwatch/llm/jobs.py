@@ -2,7 +2,7 @@
 
 A data folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 ``<table>.parquet``. Jobs that learn keep one fold of the ids out of it and mark those rows
-``held_out``, so that the result also shows how good the model is. Texts and token lists are reported
+``held_out``, so that the result also shows how good the model is. Texts and token lists are given
 by their SHA-256 digests; call the operators for the things themselves.
 """
 
@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's nearest language, and as ``lang_accepted`` the same unless it is too close."""
+    """Each document's nearest language, and as ``lang_accepted`` the same if it is clear."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(4, 2)
     guess = fit_language_model(docs.where(~held_out)).identify("text")
     return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
@@ -127,7 +127,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(docs: DataFrame, tokenizer: str | Path | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, with their count and the two digests to audit them."""
+    """Each row's ``doc_id`` and ``token_ids``, with their count and two digests for audits."""
     codec = BytePairCodec.from_file(tokenizer or tokenizer_file(BPE_FILE))
     return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
         "doc_id",

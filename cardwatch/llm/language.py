@@ -32,6 +32,7 @@ _QUICK_LEVEL, _THOROUGH_LEVEL = 3, 19
 # A text is compressed in parts, or else a long one would soon copy only from itself.
 _PART_BYTES = 4096
 _CLEAR_LEAD_BYTES = 24
+_ONLY_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,8 @@ class LanguageModel:
             quick, thorough = self._compressors(_QUICK_LEVEL), self._compressors(_THOROUGH_LEVEL)
             for texts in batches:
                 each = (text for _, part in text_slices(texts) for text in part.to_pylist())
-                yield pa.array([self._guess(text, quick, thorough, min_margin) for text in each], _GUESS)
+                guesses = [self._guess(text, quick, thorough, min_margin) for text in each]
+                yield pa.array(guesses, _GUESS)
 
         returns = "struct<lang string, nearest string, margin double, score double>"
         return F.arrow_udf(identify_batches, returns)(text)
@@ -114,9 +116,6 @@ def fit_language_model(
     return LanguageModel({lang: b"".join(parts) for lang, parts in contents.items() if parts})
 
 
-_ONLY_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") for b in range(256))
-
-
 def _normalised(text: str) -> bytes:
     """Case, digits and ASCII punctuation say little about a language, and only break matches."""
     return b" ".join([b"", *text.lower().encode().translate(_ONLY_LETTERS).split(), b""])

@@ -97,7 +97,7 @@ def _dealt(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, in
 
 
 def _one_task_each(rows: DataFrame, number: Column, count: int) -> GroupedData:
-    """Group by a number and the vectors' size. Groups are far more work than their bytes suggest."""
+    """Group by a number and the vectors' size. Groups are more work than their bytes suggest."""
     tasks = min(count, _MAX_TASKS)
     placed = rows.withColumns({"group": number, "task": (number % tasks).cast("int")})
     return placed.repartitionById(tasks, "task").groupBy("task", "group", "size")

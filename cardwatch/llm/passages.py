@@ -48,7 +48,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
 
 
 def _features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Square roots of shares: of byte class pairs, marks, word lengths, hashed words and repeats."""
+    """Square roots of shares: of byte class pairs, marks, word lengths, hashed words, repeats."""
     passages, passage = len(bounds) - 1, owners(bounds)
     previous = np.roll(data, 1)
     previous[bounds[:-1][np.diff(bounds) > 0]] = ord(" ")

@@ -28,6 +28,7 @@ STEM_LENGTHS = range(3, 9)
 
 _ONLY_LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 _OTHER_NON_LETTERS = r"[^\pL\pM\x00-\x7F]"
+_PROMINENT_SHARE = 0.005
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -73,9 +74,14 @@ class TermCounts(NamedTuple):
         cells, times = np.unique(np.repeat(texts, sizes[codes]) << 32 | terms, return_counts=True)
         return cls(cells >> 32, cells & 0xFFFFFFFF, times)
 
+    def prominence(self, words: Words) -> TermCounts:
+        """Counts as numbers up to 1, which takes more uses in a longer text, and never just one."""
+        needed = 1.5 + _PROMINENT_SHARE * np.diff(words.bounds)
+        return self._replace(times=np.minimum(self.times / needed[self.text], 1))
+
     def as_lists(self, texts: int) -> pa.Array:
         """One list of ``term`` and ``times`` per text."""
-        columns = [self.term.astype(np.int32), self.times.astype(np.int32)]
+        columns = [self.term.astype(np.int32), self.times.astype(np.float32)]
         cells = pa.StructArray.from_arrays(columns, ["term", "times"])
         return lists(bounds_of(np.bincount(self.text, minlength=texts)), cells)
 
@@ -86,15 +92,16 @@ class TermCounts(NamedTuple):
         return cls(texts, *(pc.struct_field(cells, name).to_numpy() for name in ("term", "times")))
 
 
-TERM_LISTS = "array<struct<term int, times int>>"
+TERM_LISTS = "array<struct<term int, times float>>"
 
 
-def term_counts(text: Column | str, vocabulary: Sequence[str]) -> Column:
-    """How often a text has each term of a vocabulary, for ``TermCounts.from_lists``."""
+def prominent_terms(text: Column | str, vocabulary: Sequence[str]) -> Column:
+    """How prominent each term of a vocabulary is in a text, for ``TermCounts.from_lists``."""
 
     def count(texts: pa.Array) -> pa.Array:
         words = letter_words(texts)
-        return TermCounts.of(words, find_terms(words, vocabulary)).as_lists(len(texts))
+        counts = TermCounts.of(words, find_terms(words, vocabulary))
+        return counts.prominence(words).as_lists(len(texts))
 
     return text_function(count, TERM_LISTS)(text)
 
@@ -102,11 +109,12 @@ def term_counts(text: Column | str, vocabulary: Sequence[str]) -> Column:
 def telling_terms(sample: DataFrame, limit: int, min_precision: float) -> list[str]:
     """The terms that go most clearly with a high ``label``, a number from 0 to 1, the best first.
 
-    Among the texts that have such a term, the mean label is ``min_precision`` or more.
+    A text counts as much as the term is prominent in it. Among the texts that have such a term, the
+    mean label is ``min_precision`` or more.
     """
     texts, labels = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     base_rate = (labels + 1) / (texts + 2)
-    tallies = sample.mapInArrow(_tally, "term string, texts long, labels double")
+    tallies = sample.mapInArrow(_tally, "term string, texts double, labels double")
     terms = tallies.groupBy("term").sum("texts", "labels").toDF(*tallies.columns)
     excess = (F.col("labels") - base_rate * F.col("texts")) / F.sqrt("texts")
     precise = (F.col("labels") > 1.5) & (F.col("labels") >= min_precision * F.col("texts"))
@@ -119,7 +127,7 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batch["text"]):
             words = letter_words(texts)
             terms = terms_of(words.distinct).dictionary_encode()
-            counts = TermCounts.of(words, _per_word(terms.indices))
-            labels = np.bincount(counts.term, batch["label"][rows].to_numpy()[counts.text])
-            columns = {"texts": np.bincount(counts.term), "labels": labels.astype(float)}
-            yield pa.record_batch({"term": terms.dictionary, **columns})
+            counts = TermCounts.of(words, _per_word(terms.indices)).prominence(words)
+            labelled = counts.times * batch["label"][rows].to_numpy()[counts.text]
+            sums = (np.bincount(counts.term, by).astype(float) for by in (counts.times, labelled))
+            yield pa.record_batch([terms.dictionary, *sums], ["term", "texts", "labels"])

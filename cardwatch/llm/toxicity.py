@@ -28,8 +28,8 @@ from cardwatch.llm.terms import (
     TermCounts,
     find_terms,
     letter_words,
+    prominent_terms,
     telling_terms,
-    term_counts,
 )
 from cardwatch.llm.voters import ABUSE_PATTERNS, Panel, matches, mine_terms
 
@@ -116,8 +116,7 @@ def fit_toxicity(
 
     label = F.coalesce("label", F.arrow_udf(posterior, "double")("ballot")).alias("label")
     sample = sample_texts(docs, ballots.select("doc_id", label), sample_docs)
-    vocabulary = dict.fromkeys([*panel.terms, *telling_terms(sample, _MAX_TERMS, min_precision=0.5)])
-    features = Features(list(vocabulary), len(panel.terms))
+    features = Features(_candidates(sample, panel), len(panel.terms))
     return ToxicityModel(features, _fit_classifier(sample, features), panel, label_model)
 
 
@@ -126,14 +125,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
+def _candidates(sample: DataFrame, panel: Panel) -> list[str]:
+    """The terms of the lexicons, followed by others that go with the sample's toxic texts."""
+    found = telling_terms(sample, _MAX_TERMS, min_precision=0.6)
+    return list(dict.fromkeys([*panel.terms, *found]))
+
+
 def _mine(sample: DataFrame, panel: Panel) -> dict[str, list[str]]:
     """Lexicons of the terms that mark the sample's toxic texts, dealt out in order of evidence."""
-    candidates = list(dict.fromkeys([*panel.terms, *telling_terms(sample, _MAX_TERMS, 0.6)]))
-    rows = sample.select("label", term_counts("text", candidates).alias("counts")).toArrow()
+    candidates = _candidates(sample, panel)
+    rows = sample.select("label", prominent_terms("text", candidates).alias("counts")).toArrow()
     known = np.arange(len(candidates)) < len(panel.terms)
     chosen = mine_terms(TermCounts.from_lists(rows["counts"]), rows["label"].to_numpy(), known)
     mined = [candidates[term] for term in chosen]
-    return {f"mined_{n}": mined[n::_MINED_LEXICONS] for n in range(min(len(mined), _MINED_LEXICONS))}
+    return {f"mined_{n}": mined[n::_MINED_LEXICONS] for n in range(_MINED_LEXICONS) if mined[n:]}
 
 
 def _fit_label_model(ballots: DataFrame, panel: Panel) -> LabelModel:
@@ -153,7 +158,8 @@ def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:
 def _fit_classifier(sample: DataFrame, features: Features) -> np.ndarray:
     """The weights of greatest posterior probability, under a normal prior on each."""
     count = text_function(lambda texts: features.count(texts).as_lists(len(texts)), TERM_LISTS)
-    rows = sample.select("doc_id", "label", count("text").alias("counts")).toArrow().sort_by("doc_id")
+    rows = sample.select("doc_id", "label", count("text").alias("counts")).toArrow()
+    rows = rows.sort_by("doc_id")
     counts, labels = TermCounts.from_lists(rows["counts"]), rows["label"].to_numpy()
     priors = [(0.0, _TERM_FREEDOM)] * len(features.vocabulary) + list(_SUMMARIES.values())
     start, freedom = np.array(priors).T

@@ -24,7 +24,7 @@ LEXICONS = {
 }
 # Abusive turns of phrase, and signs of anger that are much less certain.
 ABUSE_PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such )?an? (?:fool|liar|joke|disgrace|failure|pig)\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such )?an? (?:fool|liar|disgrace|failure|pig)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|drop dead|piss off|kill yourself|screw you)\b",
     "threat": r"(?i)\bi(?:'ll| will| am going to) (?:kill|hurt|destroy|strangle) you\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
@@ -102,25 +102,26 @@ def matches(texts: pa.Array, pattern: str) -> np.ndarray:
 
 
 def mine_terms(
-    counts: TermCounts, labels: np.ndarray, known: np.ndarray, min_evidence: float = 9.0
+    counts: TermCounts, labels: np.ndarray, known: np.ndarray, min_evidence: float = 4.0
 ) -> list[int]:
     """Choose terms, one by one, that explain the toxic texts which those before do not.
 
-    ``known`` marks the terms that are in a lexicon already. A term's evidence is the log likelihood
-    ratio of the labels of its texts, where a toxic text counts less with every hit that it has.
+    ``counts`` holds prominences, and ``known`` marks the terms that are in a lexicon already. A
+    term's evidence is the log likelihood ratio of the labels of its texts that are unexplained.
     """
     toxic = labels[counts.text] > 0
-    clean_texts = np.bincount(counts.term[~toxic], minlength=len(known))
+    clean_texts = np.bincount(counts.term, counts.times * ~toxic, len(known))
     text, term, times = (column[toxic] for column in counts)
     taken, chosen = known.copy(), []
     while not taken.all():
-        unexplained = labels * 0.5 ** np.bincount(text, times * taken[term], len(labels))
+        explained = np.bincount(text, times * taken[term], len(labels))
+        unexplained = np.maximum(labels - explained, 0)
         base_rate = (unexplained.sum() + 1) / (unexplained.sum() + (labels == 0).sum() + 2)
-        support = np.bincount(term, unexplained[text] * np.minimum(times, 2) ** 0.5, len(known))
+        support = np.bincount(term, unexplained[text] * times, len(known))
         precision = (support + base_rate) / (support + clean_texts + 1)
         evidence = support * np.log(precision / base_rate)
         evidence += clean_texts * np.log((1 - precision) / (1 - base_rate))
-        evidence[taken | (precision < base_rate)] = 0
+        evidence[taken | (precision < max(base_rate, 0.5)) | (support <= 1)] = 0
         if evidence.max() < min_evidence:
             break
         chosen.append(int(evidence.argmax()))
