@@ -15,23 +15,22 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor
 
 from cardwatch.llm.batches import text_slices
 from cardwatch.llm.sampling import draw
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
-EXCERPTS = 256
+MAX_LANGUAGES = 200
+EXCERPTS = 1024
 EXCERPT_CHARS = 256
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.05
 
 _GUESS = pa.struct(
     {"lang": pa.string(), "nearest": pa.string(), "margin": pa.float64(), "score": pa.float64()}
 )
-_QUICK_LEVEL, _THOROUGH_LEVEL = 3, 19
 # A text is compressed in parts, or else a long one would soon copy only from itself.
-_PART_BYTES = 4096
-_CLEAR_LEAD_BYTES = 24
+_PART_BYTES = 1024
 _ONLY_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") for b in range(256))
 
 
@@ -52,24 +51,16 @@ class LanguageModel:
         """
 
         def identify_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            quick, thorough = self._compressors(_QUICK_LEVEL), self._compressors(_THOROUGH_LEVEL)
+            compressors = [_compressor(content) for content in self.dictionaries.values()]
             for texts in batches:
                 each = (text for _, part in text_slices(texts) for text in part.to_pylist())
-                guesses = [self._guess(text, quick, thorough, min_margin) for text in each]
+                guesses = [self._guess(text, compressors, min_margin) for text in each]
                 yield pa.array(guesses, _GUESS)
 
         returns = "struct<lang string, nearest string, margin double, score double>"
         return F.arrow_udf(identify_batches, returns)(text)
 
-    def _compressors(self, level: int) -> list[zstandard.ZstdCompressor]:
-        compressors = []
-        for content in self.dictionaries.values():
-            raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(level=level)
-            compressors.append(zstandard.ZstdCompressor(level=level, dict_data=raw))
-        return compressors
-
-    def _guess(self, text: str, quick: list, thorough: list, min_margin: float) -> tuple:
+    def _guess(self, text: str, compressors: list[ZstdCompressor], min_margin: float) -> tuple:
         languages = list(self.dictionaries)
         if not languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, UNDETERMINED, 0.0, 0.0
@@ -77,11 +68,8 @@ class LanguageModel:
             return languages[0], languages[0], 1.0, 1.0
         content = _normalised(text)
         parts = [content[at : at + _PART_BYTES] for at in range(0, len(content), _PART_BYTES)]
-        for compressors in (quick, thorough):
-            sizes = np.array([sum(len(each.compress(p)) for p in parts) for each in compressors])
-            best, second = np.argsort(sizes, kind="stable")[:2]
-            if sizes[second] - sizes[best] >= _CLEAR_LEAD_BYTES:
-                break
+        sizes = np.array([sum(map(len, map(each.compress, parts))) for each in compressors])
+        best, second = np.argsort(sizes, kind="stable")[:2]
         margin = 1 - sizes[best] / sizes[second]
         score = 1 / np.exp2(sizes[best] - sizes).sum()
         accepted = languages[best] if margin >= min_margin else UNDETERMINED
@@ -116,6 +104,16 @@ def fit_language_model(
     return LanguageModel({lang: b"".join(parts) for lang, parts in contents.items() if parts})
 
 
+def _compressor(dictionary: bytes) -> ZstdCompressor:
+    """With these settings literals are stored as they are, so only matches make a text smaller."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=17, window_log=20
+    )
+    raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    raw.precompute_compress(compression_params=settings)
+    return ZstdCompressor(dict_data=raw, compression_params=settings)
+
+
 def _normalised(text: str) -> bytes:
     """Case, digits and ASCII punctuation say little about a language, and only break matches."""
     return b" ".join([b"", *text.lower().encode().translate(_ONLY_LETTERS).split(), b""])
