@@ -15,6 +15,8 @@ import numpy as np
 from cardwatch.llm.optimiser import sigmoid
 
 _SMOOTHING = 2.0
+# Weaker links are left out: they would explain away the agreement that reveals the label.
+_MIN_CORRELATION = 0.25
 _START_LOG_ODDS = -2.0
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
@@ -26,7 +28,7 @@ class LabelModel:
 
     Attributes:
         prior: The probability of each label.
-        parents: The voter that each one depends on; the root of the tree names itself.
+        parents: The voter that each one depends on, or itself if there is none.
         tables: The probability of a vote, by voter, label, the parent's vote and the vote.
         accuracies: How often each voter is right when it votes.
         correlations: The correlation of every two voters that the label does not explain.
@@ -79,13 +81,14 @@ class LabelModel:
         together = (pairs + _SMOOTHING * apart) / (sizes + _SMOOTHING)[:, None, None]
         prior = _normalised(sizes + 1)
 
-        parents = _spanning_tree((together * np.log(together / apart)).sum(axis=(3, 4)) @ prior)
-        tables = _normalised(together[parents, voters] + 1e-12)
-        tables[0] = rates[0][:, None, :]
-        covariances = (together - apart)[..., 1, 1] @ prior
-        deviations = np.sqrt(rates.prod(axis=-1) @ prior)
         accuracies = _normalised(rates[..., 1] * prior)[voters, (leanings > 0).astype(int)]
-        correlations = covariances / np.outer(deviations, deviations)
+        deviations = np.sqrt(rates.prod(axis=-1) @ prior)
+        correlations = (together - apart)[..., 1, 1] @ prior / np.outer(deviations, deviations)
+
+        parents = _spanning_tree((together * np.log(together / apart)).sum(axis=(3, 4)) @ prior)
+        parents = np.where(abs(correlations[parents, voters]) < _MIN_CORRELATION, voters, parents)
+        tables = _normalised(together[parents, voters])
+        tables[parents == voters] = rates[parents == voters][:, :, None, :]
         return cls(prior, parents, tables, accuracies, correlations)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
 from cardwatch.llm.batches import text_slices
-from cardwatch.llm.sampling import draw
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -81,18 +80,24 @@ def fit_language_model(
 ) -> LanguageModel:
     """Build dictionaries from the ``text`` of the documents that have a ``lang`` and a letter.
 
-    A dictionary is a bounded sample: one excerpt of ``excerpt_chars`` characters from each of at
-    most ``excerpts`` documents. Hashes of the texts choose both, so copies count once.
+    A dictionary is a bounded sample: at most ``excerpts`` runs of ``excerpt_chars`` characters, as
+    few as possible from any one document. Hashes of the texts choose them, so copies count once.
     """
-    known = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    start = (draw("text", "lang") * slack).cast("int") + 1
-    cut = known.select("lang", F.substring("text", start, excerpt_chars).alias("excerpt"))
     counts = docs.where(F.isnotnull("lang")).groupBy("lang").count()
     sizes = dict(counts.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
 
+    known = docs.where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    known = known.join(F.broadcast(counts), "lang")
+    available = F.ceil(F.length("text") / excerpt_chars)
+    taken = F.sequence(F.lit(1), F.least(available, F.ceil(2 * excerpts / F.col("count"))))
+
+    def excerpt_number(number: Column) -> Column:
+        start = F.pmod(number + F.hash("text"), available) * excerpt_chars + 1
+        return F.substring("text", start.cast("int"), excerpt_chars)
+
+    cut = known.select("lang", F.explode(F.transform(taken, excerpt_number)).alias("excerpt"))
     # Every task keeps the least excerpt per slot, so no language is ever gathered in one place.
     slots = cut.groupBy("lang", F.pmod(F.hash("excerpt"), F.lit(4 * excerpts)).alias("slot"))
     drawn = slots.agg(F.min_by("excerpt", F.xxhash64("excerpt")).alias("excerpt"))

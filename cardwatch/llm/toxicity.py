@@ -42,7 +42,9 @@ _MAX_TERMS = 2000
 _MINED_LEXICONS = 4
 _ANY_ABUSE = "|".join(f"(?:{pattern})" for pattern in ABUSE_PATTERNS.values())
 # The counts that follow a text's terms: each one's weight before any data, and how freely it moves.
-_SUMMARIES = {"text": (-6.0, 5.0), "words": (0.0, 1.0), "hits": (5.0, 5.0), "abuse": (7.0, 5.0)}
+_SUMMARIES = {"text": (-6.0, 5.0), "words": (0.0, 1.0), "hits": (5.0, 5.0), "abuse": (0.0, 5.0)}
+# An abusive phrase counts as so many lexicon hits, so that it tells even if training has seen none.
+_HITS_PER_PHRASE = 3
 _TERM_FREEDOM = 0.3
 
 
@@ -56,8 +58,10 @@ class Features:
     def count(self, texts: pa.Array) -> TermCounts:
         words = letter_words(texts)
         places = find_terms(words, self.vocabulary)
-        hits = words.totals(((places >= 0) & (places < self.lexicon_terms)).any(axis=1))
-        summaries = np.ones(len(texts)), np.diff(words.bounds), hits, matches(texts, _ANY_ABUSE)
+        abuse = matches(texts, _ANY_ABUSE)
+        is_listed = ((places >= 0) & (places < self.lexicon_terms)).any(axis=1)
+        hits = words.totals(is_listed) + _HITS_PER_PHRASE * abuse
+        summaries = np.ones(len(texts)), np.diff(words.bounds), hits, abuse
         parts = [TermCounts.of(words, places)]
         for term, times in enumerate(summaries, len(self.vocabulary)):
             parts.append(TermCounts(np.arange(len(texts)), np.full(len(texts), term), times))
