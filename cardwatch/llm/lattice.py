@@ -181,4 +181,4 @@ class Lattices:
 
 
 def _marked(words: pa.Array) -> pa.Array:
-    return pc.binary_replace_slice(words, 0, 0, " ")
+    return pc.binary_replace_slice(words.cast(pa.binary()), 0, 0, " ")
