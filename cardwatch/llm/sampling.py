@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.corpus import store_step
+from cardwatch.operators.latest import least_per_key
 
 _DRAWS = 2**53
 
@@ -31,11 +32,13 @@ def known_labels(labels: DataFrame) -> DataFrame:
 def sample_texts(docs: DataFrame, candidates: DataFrame, max_docs: int) -> DataFrame:
     """At most ``max_docs`` of the ``candidates``, one row per ``doc_id``, with their ``text``.
 
-    The choice is made on ids alone, so no text is shuffled but those of the sample.
+    The choice is made on ids alone, so no text is shuffled but those of the sample. Of copies
+    among those, only the one with the least id stays.
     """
     present = store_step(candidates.join(docs.select("doc_id"), "doc_id", "left_semi"), "ids")
     generous_share = 2 * (max_docs + 32) / max(present.count(), 1)
     drawn = present.where(draw("doc_id") < generous_share).orderBy(draw("doc_id"), "doc_id")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     chosen = texts.join(F.broadcast(drawn.limit(max_docs)), "doc_id")
-    return store_step(chosen.groupBy(*present.columns).agg(F.max("text").alias("text")), "sample")
+    one_per_id = chosen.groupBy(*present.columns).agg(F.max("text").alias("text"))
+    return store_step(least_per_key(one_per_id, ["text"], present.columns), "sample")

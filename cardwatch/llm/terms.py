@@ -110,7 +110,7 @@ def telling_terms(sample: DataFrame, limit: int, min_precision: float) -> list[s
     """The terms that go most clearly with a high ``label``, a number from 0 to 1, the best first.
 
     A text counts as much as the term is prominent in it. Among the texts that have such a term, the
-    mean label is ``min_precision`` or more.
+    mean label is ``min_precision`` or more. Of equally good terms, the narrowest comes first.
     """
     texts, labels = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     base_rate = (labels + 1) / (texts + 2)
@@ -118,8 +118,9 @@ def telling_terms(sample: DataFrame, limit: int, min_precision: float) -> list[s
     terms = tallies.groupBy("term").sum("texts", "labels").toDF(*tallies.columns)
     excess = (F.col("labels") - base_rate * F.col("texts")) / F.sqrt("texts")
     precise = (F.col("labels") > 1.5) & (F.col("labels") >= min_precision * F.col("texts"))
-    best = terms.where(precise).orderBy(F.round(excess, 6).desc(), "term").select("term")
-    return [term for (term,) in best.take(limit)]
+    breadth = F.when(F.col("term").endswith("*"), 1 / F.length("term")).otherwise(0)
+    best = terms.where(precise).orderBy(F.round(excess, 6).desc(), breadth, "term")
+    return [term for (term,) in best.select("term").take(limit)]
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
