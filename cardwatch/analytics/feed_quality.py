@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.banking import DECLINE, OVERLAP_DAYS, SUCCESS
 from cardwatch.functions.logic import any_of, names_that_hold, present
-from cardwatch.functions.times import day_of, next_extract, previous_extract
+from cardwatch.functions.times import day_array, day_of, next_extract, previous_extract
 from cardwatch.operators.latest import greatest_per_key, latest_variants, least_per_key
 from cardwatch.schemas import ENTITIES, TEXT, TRANSACTION_SHEET, Entity
 from cardwatch.sources.tables import union_all
 
 MAX_TEXT_LENGTH = 128
-# A value that an extract lacks is taken to have this share, so that its logarithm stays finite.
-LEAST_SHARE = 1e-4
+# A value that an extract lacks is taken to occur this often, so that its logarithm stays finite.
+ABSENT_COUNT = 0.5
 
 _KEY_COLUMNS = [entity.fed_from[entity.id_column] for entity in ENTITIES]
 _TEXT_COLUMNS = [name for name, kind in TRANSACTION_SHEET.types().items() if kind == TEXT]
@@ -145,14 +145,17 @@ def drift(feed: DataFrame, days: Sequence[date]) -> DataFrame:
     as_text = [value.cast("string").alias(name) for name, value in traits.items()]
     cell = ["extract_date", "trait", "value"]
     cells = feed.select("extract_date", *as_text).unpivot(cell[0], list(traits), *cell[1:])
-    sizes = feed.groupBy("extract_date").agg(F.count("*").alias("size"))
-    counts = cells.groupBy(*cell).count().join(sizes, "extract_date")
+    counts = cells.groupBy(*cell).count()
+    rows_sent = dict(feed.groupBy("extract_date").count().collect())
+    sizes = F.map_from_arrays(day_array(days), F.lit([float(rows_sent.get(d, 1)) for d in days]))
 
-    share = F.col("count") / F.col("size")
-    as_old = counts.withColumns({"extract_date": next_extract(days), "old": share})
-    new, old = (F.greatest(F.max(side), F.lit(LEAST_SHARE)) for side in ("new", "old"))
+    def share(side: str, day: Column) -> Column:
+        return F.coalesce(F.max(side), F.lit(ABSENT_COUNT)) / sizes[day]
+
+    as_old = counts.withColumns({"extract_date": next_extract(days), "old": F.col("count")})
+    new, old = share("new", F.col("extract_date")), share("old", previous_extract(days))
     return (
-        counts.withColumn("new", share)
+        counts.withColumn("new", F.col("count"))
         .unionByName(as_old, allowMissingColumns=True)
         .where(F.isnotnull(previous_extract(days)))
         .groupBy(*cell)

@@ -46,16 +46,19 @@ def retracted_hits(
     """The hits that the next extract no longer yields, although it covers the whole pattern.
 
     The source has corrected or withdrawn what raised them, but the report only ever grows.
-    ``extract_date`` is that of the extract that takes the hit back.
+    ``extract_date`` is that of the extract that takes the hit back. A hit stands while its rule
+    hits its transaction, whatever the time or client; those identify only a hit without an id.
     """
-    hit = F.struct("rule_id", "client", "event_dt", "trans_id").alias("hit")
-    hits = materialize(fraud_hits(feed, settings).select("extract_date", hit).distinct(), "hits")
-    earliest_start = F.col("hit.event_dt") - interval(settings.longest_pattern)
+    columns = ["extract_date", "rule_id", "client", "event_dt", "trans_id"]
+    stand_in = F.when(F.isnull("trans_id"), F.struct("client", "event_dt"))
+    hits = materialize(fraud_hits(feed, settings).select(*columns).distinct(), "hits")
+    hits = hits.withColumn("hit", F.struct("rule_id", "trans_id", stand_in))
+    earliest_start = F.col("event_dt") - interval(settings.longest_pattern)
     return (
         hits.withColumn("extract_date", next_extract(days))
         .where(earliest_start >= covered_from(F.col("extract_date")))
         .join(hits, ["hit", "extract_date"], "left_anti")
-        .select("extract_date", "hit.*")
+        .select(*columns)
     )
 
 

@@ -15,6 +15,7 @@ from cardwatch.functions.banking import full_name, is_decline, is_success, money
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import day_of, midnight
 from cardwatch.operators.skew import find_hot_keys, salted_join
+from cardwatch.schemas import FOREIGN_KEYS
 from cardwatch.sources.tables import union_all
 
 
@@ -31,11 +32,10 @@ class EntityTables:
 
 def broken_links(tables: EntityTables) -> DataFrame:
     """The rows whose foreign key is null, dangles, or ties a live row to a deleted one."""
+    rows = vars(tables)
     links = {
-        "transaction_card": (tables.transactions, "card_num", tables.cards),
-        "transaction_terminal": (tables.transactions, "terminal", tables.terminals),
-        "card_account": (tables.cards, "account_num", tables.accounts),
-        "account_client": (tables.accounts, "client", tables.clients),
+        f"{child.name[:-1]}_{parent.name[:-1]}": (rows[child.name], column, rows[parent.name])
+        for child, column, parent in FOREIGN_KEYS
     }
     problem = (
         F.when(F.isnull("parent_key"), "no_value")

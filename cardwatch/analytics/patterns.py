@@ -164,9 +164,10 @@ def after_phone_change(feed: DataFrame, within: timedelta = 24 * HOUR) -> DataFr
     """The successes soon after a client's phone number changed, which is how takeovers begin.
 
     The change is dated by the first operation that shows the new number, and that one counts too.
-    Operations that show no number neither make a change nor hide one.
+    Operations with a null or empty number neither make a change nor hide one.
     """
     transactions = current_transactions(feed, "client", "phone", "amount", "oper_result")
+    transactions = transactions.withColumn("phone", F.nullif("phone", F.lit("")))
 
     def old_phone(order: WindowSpec) -> dict[str, Column]:
         earlier = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.logic import present
-from cardwatch.operators.graph import bipartite_communities, personalized_page_rank
+from cardwatch.operators.graph import (
+    bipartite_communities,
+    personalized_page_rank,
+    without_loose_ends,
+)
 from cardwatch.operators.latest import current_transactions
 from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.sources.tables import materialize
@@ -32,11 +36,8 @@ def collusion_leads(
     ``density``, the fraction of their possible links that exist, is at least ``min_density``.
     """
     edges = materialize(_telling_visits(feed, report, min_lift), "visits")
-    within = materialize(bipartite_communities(edges, "client", "terminal"), "communities")
-    core = within
-    for side in ("client", "terminal"):
-        tied_in = within.groupBy(side).count().where(F.col("count") > 1)
-        core = salted_join(core, tied_in, [side], "left_semi", find_hot_keys(within, [side]))
+    sides = ("client", "terminal")
+    core = without_loose_ends(bipartite_communities(edges, *sides), *sides)
 
     ends = F.explode(F.array(_node("client"), _node("terminal"))).alias("node")
     links = core.select(F.col("community").alias("community_id"), ends)
@@ -55,13 +56,15 @@ def collusion_leads(
 
 
 def common_points_of_purchase(
-    feed: DataFrame, labels: DataFrame, min_cards: int = 2, min_lift: float = 1.0
+    feed: DataFrame, labels: DataFrame, min_cards: int = 2, max_chance: float = 0.05
 ) -> DataFrame:
     """The terminals where unusually many cards were used before their first confirmed fraud.
 
     That is the trace that a skimmer leaves. ``lift`` sets a terminal's share of such
     ``defrauded_cards`` against the share over all terminals, and ``surprise`` says by how many
-    standard deviations their number exceeds chance. ``labels`` is from ``fraud_labels``.
+    standard deviations their number exceeds the usual. ``chance`` is Chernoff's bound on the
+    binomial tail, times the number of terminals, so that luck alone names any terminal at all with
+    a probability of at most ``max_chance``. ``labels`` is from ``fraud_labels``.
     """
     used = current_transactions(feed, "card", "terminal").where(present("card", "terminal"))
     fraud_time = F.when(F.col("label") == 1, F.col("date"))
@@ -72,19 +75,22 @@ def common_points_of_purchase(
     victims = victims.agg(F.min("fraud_here").alias("first_fraud"))
 
     beforehand = F.count_if(F.col("first_use") < F.col("first_fraud"))
-    terminals = (
-        salted_join(visits.drop("fraud_here"), victims, ["card"], "left")
-        .groupBy("terminal")
-        .agg(F.count("*").alias("cards"), beforehand.alias("defrauded_cards"))
-    )
+    counts = [F.count("*").alias("cards"), beforehand.alias("defrauded_cards")]
+    exposed = salted_join(visits.drop("fraud_here"), victims, ["card"], "left")
+    terminals = materialize(exposed.groupBy("terminal").agg(*counts), "terminals")
     rate = terminals.select(F.sum("defrauded_cards") / F.sum("cards")).scalar()
     seen, expected = F.col("defrauded_cards"), F.col("cards") * F.col("rate")
     deviation = F.sqrt(expected * (1 - F.col("rate")))
+    spared = F.col("cards") - seen
+    of_spared = F.zeroifnull(spared * F.log(F.try_divide(spared, F.col("cards") - expected)))
+    divergence = seen * F.log(F.try_divide(seen, expected)) + of_spared
     return (
         terminals.withColumn("rate", rate)
-        .where((seen >= min_cards) & (seen > expected * min_lift))
+        .where((seen >= min_cards) & (seen > expected))
         .withColumn("lift", seen / expected)
         .withColumn("surprise", F.try_divide(seen - expected, deviation))
+        .withColumn("chance", terminals.select(F.count("*")).scalar() * F.exp(-divergence))
+        .where(F.col("chance") <= max_chance)
         .drop("rate")
     )
 

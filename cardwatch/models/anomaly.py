@@ -24,25 +24,21 @@ SIGNALS = (
 )
 
 _BINS_PER_UNIT = 10
-_BINS = 150
 
 
 def anomaly_scores(features: DataFrame) -> DataFrame:
     """Add a ``score`` of 0 or more to the result of ``transaction_features``. Reads it twice."""
-    bins = [
-        F.least(F.greatest(F.floor(F.col(name) * _BINS_PER_UNIT), F.lit(0)), F.lit(_BINS - 1))
-        for name in SIGNALS
-    ]
+    bins = [F.greatest(F.floor(F.col(name) * _BINS_PER_UNIT), F.lit(0)) for name in SIGNALS]
     cells = features.select(F.posexplode(F.array(*bins)).alias("signal", "bin"))
     signal = Window.partitionBy("signal")
     at_least_as_high = F.sum("count").over(signal.orderBy(F.desc("bin")))
     surprise = F.log(F.sum("count").over(signal) / at_least_as_high)
     histograms = cells.groupBy("signal", "bin").count().select("signal", "bin", surprise)
 
-    # The model has at most one number per signal and bin, whatever the size of the data.
-    model = [[0.0] * _BINS for _ in SIGNALS]
-    for place, index, value in histograms.collect():
-        model[place][index] = value
+    # Signals are shares or logarithms, so even the greatest amount needs only a few hundred bins.
+    model: list[list[float]] = [[] for _ in SIGNALS]
+    for place, index, value in sorted(histograms.collect()):
+        model[place] += [value] * (index + 1 - len(model[place]))
     tables = F.from_json(F.lit(str(model)), "array<array<double>>")
     surprises = (F.get(tables[place], index.cast("int")) for place, index in enumerate(bins))
     return features.withColumn("score", sum(surprises))

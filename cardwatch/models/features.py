@@ -29,8 +29,6 @@ FEATURES = (
     "log_count_24h",
 )
 
-# Beyond this an amount is more likely a typing slip than a purchase, and must not steer a model.
-_AMOUNT_CEILING = 200_000
 # Logarithms are summed as whole numbers, so that the sum does not depend on how rows are divided.
 _LOG_SCALE = 10_000
 _NIGHT_ENDS = 6
@@ -43,7 +41,7 @@ def transaction_features(feed: DataFrame) -> DataFrame:
         feed, "account", "amount", "oper_result", "terminal_type", "city"
     )
     size = F.abs(F.col("amount").cast("double"))
-    log_amount = F.log1p(F.least(F.zeroifnull(size), F.lit(_AMOUNT_CEILING)))
+    log_amount = F.log1p(F.zeroifnull(size))
 
     def previous(order: WindowSpec) -> dict[str, Column]:
         return {

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +19,9 @@ from cardwatch.operators.skew import (
     SAMPLES_PER_PIECE,
     has_key_hash,
     key_hash,
+    may_be_skewed,
     piece_sample,
+    remembered,
 )
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -43,24 +46,18 @@ class Cuts:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_piece_rows: int | None
     ) -> Cuts | None:
         """None if no key is hot."""
-        sample = piece_sample(rows.select(*keys, *order), min_piece_rows)
-        if sample is None:
+        rows = rows.select(*keys, *order)
+        if not may_be_skewed(rows, min_piece_rows):
             return None
-        position = F.row_number().over(Window.partitionBy(key_hash(keys)).orderBy(*order))
-        found = (
-            sample.withColumn("_position", position)
-            .where(F.col("_position") % SAMPLES_PER_PIECE == 0)
-            .orderBy(*keys, *order)
-            .select(key_hash(keys), F.to_json(F.struct(*keys, *order), _EXACT_TIMES))
-            .take(MAX_PIECES)
-        )
+        sample = partial(_sample_points, rows, keys, order, min_piece_rows)
+        found = remembered(rows, ("cuts", tuple(keys), tuple(order), min_piece_rows), sample)
         if not found:
             return None
         hashes, points = (list(dict.fromkeys(column)) for column in zip(*found))
 
         def level(stride: int) -> Column:
             document = f"[{','.join(points[stride - 1 :: 2 * stride])}]"
-            return F.from_json(F.lit(document), T.ArrayType(sample.schema), _EXACT_TIMES)
+            return F.from_json(F.lit(document), T.ArrayType(rows.schema), _EXACT_TIMES)
 
         levels = [level(2**power) for power in reversed(range(len(points).bit_length()))]
         return cls(levels, has_key_hash(keys, hashes), len(points) < len(found))
@@ -77,3 +74,20 @@ class Cuts:
             rows = rows.withColumn("_node", F.col("_node") * 2 + turn)
         # Exploding keeps Spark from copying the whole search into each later filter on the piece.
         return rows.withColumn(piece, F.explode(F.array(F.coalesce("_node", piece)))).drop(*start)
+
+
+def _sample_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_piece_rows: int | None
+) -> list[Row]:
+    """Where each piece of a hot key ends, in order: the key's hash, and the point as JSON."""
+    sample = piece_sample(rows, min_piece_rows)
+    if sample is None:
+        return []
+    position = F.row_number().over(Window.partitionBy(key_hash(keys)).orderBy(*order))
+    return (
+        sample.withColumn("_position", position)
+        .where(F.col("_position") % SAMPLES_PER_PIECE == 0)
+        .orderBy(*keys, *order)
+        .select(key_hash(keys), F.to_json(F.struct(*keys, *order), _EXACT_TIMES))
+        .take(MAX_PIECES)
+    )

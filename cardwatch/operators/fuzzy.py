@@ -68,11 +68,18 @@ def _matching_spellings(spellings: DataFrame) -> DataFrame:
     length = F.length("text")
     short = _deletions(spellings.where(length <= _SHORT_TEXT + MAX_EDITS))
     long = _parts(spellings.where(length > _SHORT_TEXT))
-    signed = short.union(long).repartition("signature", "block").distinct()
-    # Spark's size estimates do not see how many signatures a text has, and could broadcast them.
-    others = signed.withColumnRenamed("text", "other").hint("merge")
+    signed, group = materialize(short.union(long).distinct(), "signatures"), ["signature", "block"]
+    shared = signed.groupBy(*group).count().where(F.col("count") > 1)
+    signed = materialize(salted_join(signed, shared, group), "signatures")
+
+    # As with rows, the texts that share a signature are compared tile by tile.
+    tiles = F.ceil(F.col("count") / _ROWS_PER_TILE).cast("int")
+    texts = signed.select(*group, "text", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    others = signed.select(*group, "text", F.pmod(F.hash("text"), tiles).alias("tile"))
+    # A broadcast would leave all tiles of a text in the task that read it.
+    others = others.withColumnRenamed("text", "other").hint("merge")
     return (
-        signed.join(others, ["signature", "block"])
+        texts.join(others, [*group, "tile"])
         .where(F.col("text") < F.col("other"))
         .select("block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)

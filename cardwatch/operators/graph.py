@@ -82,26 +82,49 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     In each step every node learns from the targets of its arcs. Meanwhile an arc that ends inside
     a chain, at a node with exactly two neighbours, is joined to that node's onward arc. Arcs thus
     double in length until they meet a junction, and a chain is crossed in logarithmically many
-    steps, with no more arcs than there were at the start.
+    steps, with no more arcs than there were at the start. Branches that lead nowhere are then set
+    aside, which turns their junctions into parts of longer chains, and the rest is searched again.
     """
-    spark = edges.sparkSession
     start = F.struct(F.lit(0).cast("long").alias("hops"), "source")
-    known = sources.groupBy("node").agg(F.min(start).alias("best"))
-    steps = [partial(materialize, _chain_arcs(edges), "arcs"), partial(materialize, known, "hops")]
-    arcs, known = in_parallel(spark, steps)
-    improved = extended = True
-    while improved:
-        steps = [partial(_learn_from_targets, arcs, known)]
-        if extended:
+    known = materialize(sources.groupBy("node").agg(F.min(start).alias("best")), "hops")
+    return _spread(edges, known).select("node", "best.*")
+
+
+def _spread(edges: DataFrame, known: DataFrame) -> DataFrame:
+    arcs, extended, growing = materialize(_chain_arcs(edges), "arcs"), None, True
+    tellers, pruned = known, False
+    while True:
+        steps = [partial(_learn_from_targets, arcs, tellers, known)]
+        if growing:
             steps.append(partial(_extend_along_chains, arcs))
-        (known, improved), *longer = in_parallel(spark, steps)
-        if longer:
+        (known, improved), *longer = in_parallel(edges.sparkSession, steps)
+        if not improved:
+            return known
+        before = extended
+        if growing:
             ((arcs, extended),) = longer
-    return known.select("node", "best.*")
+            growing = extended > 0
+        tellers = known if growing else known.where("improved")
+        # As many arcs keep growing only if all of them lie on closed loops.
+        if not pruned and extended in (0, before):
+            trunk, dead_ends = _without_dead_ends(arcs)
+            if dead_ends:
+                tellers = known = _spread(trunk, known)
+            pruned = True
+
+
+def _without_dead_ends(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """The edges whose chain ends in no leaf, given arcs of full length, and how many do."""
+    leaves = arcs.groupBy(F.col("node").alias("target")).count().where(F.col("count") == 1)
+    marked = salted_join(arcs.select("node", "first", "target"), leaves, ["target"], "left")
+    ends = F.least("node", "first").alias("one"), F.greatest("node", "first").alias("other")
+    edges = marked.groupBy(*ends).agg(F.bool_or(F.isnotnull("count")).alias("dead"))
+    edges, dead_ends = materialize_counting(edges, "edges", F.col("dead"))
+    return edges.where(~F.col("dead")).drop("dead"), dead_ends
 
 
 def _chain_arcs(edges: DataFrame) -> DataFrame:
-    """Arcs of length 1. ``last`` precedes the target; in a chain, ``behind`` precedes the node."""
+    """Arcs of length 1, with their ``first`` and ``last`` stop; in a chain, what is ``behind``."""
     arcs = both_directions(edges).where(F.col("node") != F.col("target")).distinct()
     neighbours = arcs.groupBy("node").agg(
         F.count("*").alias("degree"), F.min("target").alias("low"), F.max("target").alias("high")
@@ -112,6 +135,7 @@ def _chain_arcs(edges: DataFrame) -> DataFrame:
     return salted_join(arcs, in_chain, ["node"], "left", hot).select(
         other.alias("behind"),
         "node",
+        F.col("target").alias("first"),
         F.col("node").alias("last"),
         "target",
         F.lit(1).cast("long").alias("length"),
@@ -127,6 +151,7 @@ def _extend_along_chains(arcs: DataFrame) -> tuple[DataFrame, int]:
     longer = arcs.join(onward, ["last", "target"], "left").select(
         "behind",
         "node",
+        "first",
         F.coalesce("onward.last", "last").alias("last"),
         F.coalesce("onward.target", "target").alias("target"),
         (F.col("length") + F.zeroifnull("onward.length")).alias("length"),
@@ -135,9 +160,11 @@ def _extend_along_chains(arcs: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counting(longer, "arcs", F.col("extended"))
 
 
-def _learn_from_targets(arcs: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+def _learn_from_targets(
+    arcs: DataFrame, tellers: DataFrame, known: DataFrame
+) -> tuple[DataFrame, int]:
     further = F.struct((F.col("best.hops") + F.col("length")).alias("hops"), "best.source")
-    at_targets = known.withColumnRenamed("node", "target")
+    at_targets = tellers.withColumnRenamed("node", "target")
     offers = salted_join(arcs.select("node", "target", "length"), at_targets, ["target"])
     offers = offers.select("node", further.alias("best"), F.lit(True).alias("improved"))
     held = known.select("node", "best", F.lit(False).alias("improved"))
@@ -173,13 +200,16 @@ def personalized_page_rank(
     return scores
 
 
-def bipartite_communities(edges: DataFrame, left: str, right: str, sweeps: int = 2) -> DataFrame:
+def bipartite_communities(
+    edges: DataFrame, left: str, right: str, max_sweeps: int = 1000
+) -> DataFrame:
     """The edges that lie within a ``community``, found by label propagation.
 
     ``edges`` joins ``left`` to ``right`` nodes with a ``weight``. The two sides take turns to adopt
     the label that carries most weight among their neighbours; moving both at once would only swap
     labels back and forth. Labels start on the right, and a tie goes to the label that started on
-    the heavier node, so the result is repeatable.
+    the heavier node, so the result is repeatable. Every change gains weight or a greater label, so
+    the labels come to rest. If that takes over ``max_sweeps``, an error is raised.
     """
     hot = {side: find_hot_keys(edges, [side]) for side in (left, right)}
 
@@ -190,11 +220,32 @@ def bipartite_communities(edges: DataFrame, left: str, right: str, sweeps: int =
 
     own_label = F.struct(F.sum("weight").alias("strength"), F.col(right).alias("origin"))
     right_labels = edges.groupBy(right).agg(own_label.alias("label"))
-    for _ in range(sweeps):
-        left_labels = materialize(vote(right_labels, right, left), "labels")
-        right_labels = vote(left_labels, left, right)
+    for _ in range(max_sweeps):
+        left_labels = vote(right_labels, right, left)
+        voted = vote(left_labels, left, right).join(right_labels.toDF(right, "old_label"), right)
+        voted, changes = materialize_counting(voted, "labels", F.expr("label <> old_label"))
+        right_labels = voted.drop("old_label")
+        if not changes:
+            break
+    else:
+        raise RuntimeError(f"The communities are still changing after {max_sweeps} sweeps")
     labelled = salted_join(edges, left_labels, [left], hot=hot[left])
     other_end = right_labels.withColumnRenamed("label", "other_label")
     both = salted_join(labelled, other_end, [right], hot=hot[right])
     within = both.where(F.col("label") == F.col("other_label"))
     return within.select(F.col("label.origin").alias("community"), *edges.columns)
+
+
+def without_loose_ends(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """The largest part of a bipartite graph in which every node has two or more edges."""
+    columns, edges = edges.columns, materialize(edges, "core")
+    hot = {side: find_hot_keys(edges, [side]) for side in (left, right)}
+    is_loose, loose = F.isnotnull(F.coalesce(f"_{left}", f"_{right}")), True
+    while loose:
+        marked = edges
+        for side in (left, right):
+            leaves = edges.groupBy(side).count().where(F.col("count") == 1).toDF(side, f"_{side}")
+            marked = salted_join(marked, leaves, [side], "left", hot[side])
+        marked, loose = materialize_counting(marked, "core", is_loose)
+        edges = marked.where(~is_loose).select(*columns)
+    return edges

@@ -3,13 +3,16 @@
 A *piece* is as many rows as one key may put into one task: a fraction of an average shuffle
 partition, but never fewer than ``spark.cardwatch.minPieceRows``. A key with more is *hot*. Hot
 keys are found in a sample whose size depends on the number of partitions, not on the data. The
-sample decides only how work is spread; results are the same whatever it finds.
+sample decides only how work is spread; results are the same whatever it finds. So it is taken once
+per table and key, and what it showed is remembered for later joins and windows on them.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import lru_cache, partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +32,39 @@ _SALTS_PER_PIECE = 4
 
 #: The hashes of a table's hot keys, by the number of salts that they need.
 HotKeys = Mapping[int, Sequence[int]]
+Answer = TypeVar("Answer")
+
+
+def remembered(rows: DataFrame, question: Hashable, find: Callable[[], Answer]) -> Answer:
+    """What ``find`` answers about rows, unless it was asked of the same plan and files lately."""
+    spark = rows.sparkSession
+    settings = shuffle_partitions(spark), spark.conf.get(MIN_PIECE_ROWS_SETTING, None)
+    answers = _answers(rows.semanticHash(), input_bytes(rows), settings, question)
+    if not answers:
+        answers.append(find())
+    return answers[0]
+
+
+@lru_cache(maxsize=256)
+def _answers(*asked: Hashable) -> list:
+    return []
+
+
+def may_be_skewed(rows: DataFrame, min_piece_rows: int | None = None) -> bool:
+    """Whether the files behind the rows are large enough for two pieces."""
+    return input_bytes(rows) >= 2 * _min_piece_rows(rows, min_piece_rows) * _BYTES_PER_ROW
+
+
+def _min_piece_rows(rows: DataFrame, given: int | None) -> int:
+    default = str(DEFAULT_MIN_PIECE_ROWS)
+    return given or int(rows.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, default))
 
 
 def piece_sample(rows: DataFrame, min_piece_rows: int | None = None) -> DataFrame | None:
     """About ``SAMPLES_PER_PIECE`` rows for each piece of the table; None if it fits one task."""
-    spark = rows.sparkSession
-    if min_piece_rows is None:
-        min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    if input_bytes(rows) < 2 * min_piece_rows * _BYTES_PER_ROW:
-        return None
     total = rows.count()
-    wanted = PIECES_PER_PARTITION * shuffle_partitions(spark)
-    pieces = min(wanted, total // min_piece_rows, MAX_PIECES)
+    wanted = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = min(wanted, total // _min_piece_rows(rows, min_piece_rows), MAX_PIECES)
     if pieces < 2:
         return None
     return rows.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / total), seed=0)
@@ -60,16 +84,25 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64(0{''.join(f', `{name}`' for name in keys)})"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_piece_rows: int | None = None
+) -> HotKeys:
     """The keys that fill more than a piece. There are fewer of them than ``MAX_PIECES``.
 
     Each is given several salts per piece, which evens out how salts fall on partitions. The numbers
     are powers of two, so that there are few different ones to look up.
     """
-    sample = piece_sample(rows.select(*keys))
+    rows = rows.select(*keys)
+    if not may_be_skewed(rows, min_piece_rows):
+        return {}
+    return remembered(rows, ("keys", min_piece_rows), partial(_sample_keys, rows, min_piece_rows))
+
+
+def _sample_keys(keys: DataFrame, min_piece_rows: int | None) -> HotKeys:
+    sample = piece_sample(keys, min_piece_rows)
     if sample is None:
         return {}
-    sizes = sample.groupBy(key_hash(keys)).count()
+    sizes = sample.groupBy(key_hash(keys.columns)).count()
     hot = defaultdict(list)
     for key, size in sorted(sizes.where(F.col("count") > SAMPLES_PER_PIECE).collect()):
         hot[_SALTS_PER_PIECE * 2 ** (size // SAMPLES_PER_PIECE).bit_length()].append(key)

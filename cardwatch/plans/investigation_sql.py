@@ -20,10 +20,15 @@ QUALIFY recency <= 5
 
 RETRACTED_HITS = f"""
 WITH all_hits AS ({ALL_HITS}), extracts AS ({EXTRACTS})
-SELECT later.extract_date, rule_id, client, event_dt, trans_id
-FROM all_hits JOIN extracts e USING (extract_date) JOIN extracts later ON later.step = e.step + 1
+SELECT DISTINCT later.extract_date, rule_id, client, event_dt, trans_id
+FROM all_hits h JOIN extracts e USING (extract_date) JOIN extracts later ON later.step = e.step + 1
 WHERE event_dt >= later.extract_date - 2 + INTERVAL 61 MINUTE
-EXCEPT SELECT * FROM all_hits
+  AND NOT EXISTS (
+    FROM all_hits n
+    WHERE n.extract_date = later.extract_date AND n.rule_id = h.rule_id
+      AND n.trans_id IS NOT DISTINCT FROM h.trans_id
+      AND (h.trans_id IS NOT NULL
+           OR (n.event_dt = h.event_dt AND n.client IS NOT DISTINCT FROM h.client)))
 """
 
 POINTS_OF_PURCHASE = f"""
@@ -35,11 +40,16 @@ victims AS (
 terminals AS (
     SELECT terminal, count(DISTINCT card) AS cards,
            count(DISTINCT card) FILTER (date < first_fraud) AS defrauded_cards
-    FROM used LEFT JOIN victims USING (card) GROUP BY terminal)
+    FROM used LEFT JOIN victims USING (card) GROUP BY terminal),
+above_usual AS MATERIALIZED (
+    SELECT *, defrauded_cards / cards AS share, count(*) OVER () AS tested,
+           sum(defrauded_cards) OVER () / sum(cards) OVER () AS rate
+    FROM terminals QUALIFY defrauded_cards >= 2 AND defrauded_cards > cards * rate)
 SELECT terminal, cards, defrauded_cards, defrauded_cards / (cards * rate) AS lift,
-       (defrauded_cards - cards * rate) / sqrt(cards * rate * (1 - rate)) AS surprise
-FROM (SELECT *, sum(defrauded_cards) OVER () / sum(cards) OVER () AS rate FROM terminals)
-WHERE defrauded_cards >= 2 AND defrauded_cards > cards * rate
+       (defrauded_cards - cards * rate) / sqrt(cards * rate * (1 - rate)) AS surprise,
+       tested * pow(pow(rate / share, share) * pow((1 - rate) / (1 - share), 1 - share), cards)
+           AS chance
+FROM above_usual WHERE chance <= 0.05
 """
 
 _RULE_EVENTS = ", ".join(

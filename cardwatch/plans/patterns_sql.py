@@ -101,7 +101,7 @@ WITH history AS (
 changes AS (
     SELECT client, n, date AS changed_at,
            lag(phone) OVER (PARTITION BY client ORDER BY n) AS old_phone, phone AS new_phone
-    FROM history WHERE phone IS NOT NULL QUALIFY old_phone <> new_phone)
+    FROM history WHERE phone <> '' QUALIFY old_phone <> new_phone)
 SELECT trans_id, t.client, date AS event_dt, amount, changed_at, old_phone, new_phone
 FROM history t ASOF JOIN changes c ON c.client = t.client AND t.n >= c.n
 WHERE oper_result = 'Успешно' AND date < changed_at + INTERVAL 24 HOUR

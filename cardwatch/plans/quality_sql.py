@@ -75,6 +75,8 @@ WHERE n.date::DATE <= e.extract_date
 
 EXTRACT_DRIFT = f"""
 WITH extracts AS ({entities_sql.EXTRACTS}),
+sizes AS (
+    SELECT step, count(*) AS size FROM card_feed JOIN extracts USING (extract_date) GROUP BY step),
 shares AS (
     SELECT step, trait, value, count(*) / sum(count(*)) OVER (PARTITION BY step, trait) AS share
     FROM (SELECT step,
@@ -87,7 +89,8 @@ shares AS (
 compared AS (
     SELECT coalesce(n.step, o.step + 1) AS step, coalesce(n.trait, o.trait) AS trait,
            coalesce(n.value, o.value) AS value,
-           greatest(n.share, 1e-4) AS p, greatest(o.share, 1e-4) AS q
+           coalesce(n.share, (SELECT 0.5 / size FROM sizes s WHERE s.step = o.step + 1)) AS p,
+           coalesce(o.share, (SELECT 0.5 / size FROM sizes s WHERE s.step = n.step - 1)) AS q
     FROM shares n FULL JOIN shares o
       ON n.step = o.step + 1 AND n.trait = o.trait AND n.value IS NOT DISTINCT FROM o.value)
 SELECT extract_date, trait, sum((p - q) * ln(p / q)) AS stability_index,

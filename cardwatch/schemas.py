@@ -156,6 +156,13 @@ CLIENTS = Entity.of(
     phone="phone",
 )
 ENTITIES = (TERMINALS, CARDS, TRANSACTIONS, ACCOUNTS, CLIENTS)
+# Each reference as the table that makes it, its column there, and the table that it points to.
+FOREIGN_KEYS = (
+    (TRANSACTIONS, "card_num", CARDS),
+    (TRANSACTIONS, "terminal", TERMINALS),
+    (CARDS, "account_num", ACCOUNTS),
+    (ACCOUNTS, "client", CLIENTS),
+)
 
 BLACKLIST = Table(
     "blacklist", schema_of(passport_num=TEXT, entry_dt=DAY, create_dt=TIME, update_dt=TIME)

@@ -35,12 +35,13 @@ def awkward_tables(seed: int) -> dict[Table, list[Record]]:
     feed = [row for day in EXTRACT_DATES for row in _extract(random, events, day)]
     feed += [next(row for row in feed if row["date"] and row["oper_result"] == SUCCESS)] * 300
     random.shuffle(feed)
+    skimmed, confirmed = _skimming(Random(seed))
     return {
-        schemas.CARD_FEED: feed,
+        schemas.CARD_FEED: feed + skimmed,
         schemas.BLACKLIST_FEED: [_blacklist_sheet_row(random) for _ in range(30)],
         schemas.BLACKLIST: [_blacklist_log_row(random) for _ in range(10)],
         schemas.REPORT: _report(random, events),
-        schemas.CASE_VERDICTS: _verdicts(random, events),
+        schemas.CASE_VERDICTS: _verdicts(random, events) + confirmed,
         schemas.LANDING_FILES: _landing_files(random),
         schemas.LOAD_LOG: [_load_attempt(random) for _ in range(16)],
         **{entity: _stored(random, events, entity) for entity in schemas.ENTITIES},
@@ -115,6 +116,18 @@ def _events(random: Random) -> list[Record]:
     return [event | {"trans_id": str(number)} for number, event in enumerate(events)]
 
 
+def _skimming(random: Random) -> tuple[list[Record], list[Record]]:
+    """Twenty cards that visit one terminal and are then defrauded, and the verdicts that say so."""
+    day, rows, verdicts = EXTRACT_DATES[0], [], []
+    for card in range(20):
+        for hour, terminal in enumerate(["skimmed", f"shop {card}"]):
+            own = {"trans_id": f"s{card}-{hour}", "card": f"s{card}", "terminal": terminal}
+            when = {"extract_date": day, "date": datetime.combine(day, time(hour))}
+            rows.append(_event(random) | own | when)
+        verdicts.append({"case_id": 10_000 + card, "trans_id": f"s{card}-1", "is_fraud": 1})
+    return rows, verdicts
+
+
 def _spoiled(random: Random, row: Record) -> Record:
     """The row with one value lost, or swapped for that of another event."""
     name = random.choice(list(row))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,30 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator[int]]:
+    """The same rows, and a count of how many of them any job has taken so far."""
+    taken = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            taken.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), taken
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action's jobs shuffle or write."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    numbers = {number for job in jobs if job for number in job.stageIds}
+    stages = (context.statusStore().lastStageAttempt(number) for number in numbers)
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 def is_shuffled(plan: str, scan: str) -> bool:
     """Whether there is an exchange anywhere above the first operator that mentions ``scan``."""
     lines = plan[: plan.index(scan)].splitlines()

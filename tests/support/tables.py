@@ -69,6 +69,11 @@ def operation(time: str | None = "12:00", on: int = 1, **changes: object) -> Rec
     return row | {"amount": None if row["amount"] is None else Decimal(str(row["amount"]))}
 
 
+def stored(deleted_flg: int = 0, **values: object) -> Record:
+    """A row of an entity table that was created on day 1."""
+    return {"create_dt": at("06:00"), "deleted_flg": deleted_flg} | values
+
+
 def arrow_table(schema: T.StructType, rows: Iterable[Record]) -> pa.Table:
     """Columns that a row does not name are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -76,6 +76,31 @@ def test_nearest_sources_match_a_search_from_each(spark, edges, steps):
     assert steps.count("hops") < CHAIN / 20
 
 
+def test_side_branches_do_not_make_a_chain_cost_a_step_per_hop(spark, steps):
+    branches = [pair for node in range(CHAIN) for pair in pairwise((node, -1 - node, 999 + node))]
+    edges = [*pairwise(range(CHAIN)), *branches]
+    source = tuples(spark, "node INT, source INT", [(999, 0)])
+    reached = graph.nearest_sources(tuples(spark, "one INT, other INT", edges), source)
+    assert bag(reached, "node", "hops") == dict.fromkeys(distances_from(999, edges).items(), 1)
+    assert steps.count("hops") < CHAIN / 15
+
+
+def test_labels_are_propagated_until_one_more_sweep_would_change_nothing(spark):
+    """Each node's heavier edge leads up the path, so one label must travel all the way down."""
+    path = [(place // 2, (place + 1) // 2, 1 + place) for place in range(10)]
+    edges = tuples(spark, "left INT, right INT, weight INT", path)
+    within = graph.bipartite_communities(edges, "left", "right")
+    assert bag(within, "community") == {(5,): 10}
+    with pytest.raises(RuntimeError, match="still changing"):
+        graph.bipartite_communities(edges, "left", "right", max_sweeps=2)
+
+
+def test_a_tail_is_pruned_all_the_way_to_the_loop_that_it_hangs_from(spark):
+    loop, tail = [(0, 0), (0, 1), (1, 0), (1, 1)], [(1, 2), (2, 2), (2, 3)]
+    core = graph.without_loose_ends(tuples(spark, "a INT, b INT", loop + tail), "a", "b")
+    assert sorted(bag(core)) == loop
+
+
 def test_page_rank_of_a_path_settles_where_it_should(spark):
     path = tuples(spark, "one STRING, other STRING", [("a", "b")])
     sources = tuples(spark, "node STRING", [("a",), ("a",), ("not in the graph",)])
@@ -108,6 +133,6 @@ def test_rings_of_reported_clients_are_told_from_each_other_and_from_the_crowd(s
 def test_leads_in_ordinary_data_are_dense_and_disjoint(spark, medium_data):
     members = investigation.collusion_communities(spark, medium_data).toPandas()
     assert len(members) > 0 and not members.duplicated(["node_type", "node_id"]).any()
-    assert members.density.between(0.3, 1).all()
+    assert members.density.between(0.3, 1).all() and members.links.min() >= 2
     sizes = members.groupby("community_id").node_id.transform("size")
     assert (sizes == members.clients + members.terminals).all()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import time_literal
+from cardwatch.models.anomaly import anomaly_scores
 from cardwatch.models.features import transaction_features
 from cardwatch.models.fraud_score import train_and_score
 from cardwatch.models.segments import ACCOUNT_FEATURES, Segmentation, segment_accounts
@@ -87,3 +88,11 @@ def test_account_features_are_exact(spark, awkward_data):
 def test_accounts_that_are_all_alike_form_one_segment(spark, tmp_path):
     feed = feed_of(spark, *(operation(trans_id=name, account=name) for name in "abc"))
     assert column(segment_accounts(feed, str(tmp_path / "model")), "segment") == [0, 0, 0]
+
+
+def test_no_amount_is_too_large_to_stand_out(spark):
+    amounts = [*range(199_901, 200_101, 2), 3_500_001, 2_000_000_001, "9999999999999999.99"]
+    rows = (operation(trans_id=str(a), account=str(a), amount=a) for a in amounts)
+    scored = anomaly_scores(transaction_features(feed_of(spark, *rows)))
+    scores = dict(scored.select("trans_id", "score").collect())
+    assert scores["200001"] < scores["3500001"] < scores["2000000001"] < scores[amounts[-1]]

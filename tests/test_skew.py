@@ -19,7 +19,7 @@ from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.operators.timeline import Sum, Timeline
 from cardwatch.schemas import REPORT, TERMINALS, TRACED_REPORT
 from cardwatch.session import session_settings
-from tests.support.plans import NO_SHORTCUTS, largest_task_share, lose_shuffle_output
+from tests.support.plans import NO_SHORTCUTS, counting, largest_task_share, lose_shuffle_output
 from tests.support.tables import at, bag, column, day, feed_of, frame, operation, tuples
 
 COLUMNS = "key STRING, time TIMESTAMP_NTZ, id INT, value INT"
@@ -157,3 +157,10 @@ def test_lost_shuffle_output_is_recomputed_with_every_row_in_the_same_task(spark
             lose_shuffle_output(spark)
             assert bag(placed) == before
             assert lose_shuffle_output(spark) > 0
+
+
+def test_a_table_is_sampled_once_per_key(spark, events):
+    rows, taken = counting(tuples(spark, COLUMNS, events))
+    for _ in range(3):
+        assert find_hot_keys(rows, ["key"])
+        assert taken.value == 2 * len(events)
