@@ -17,9 +17,16 @@ from cardwatch.operators.merge import MergePolicy
 from cardwatch.operators.report import LISTING_ORDER
 from cardwatch.operators.rules import STANDARD, RuleSettings
 from cardwatch.plans import all_jobs
-from cardwatch.schemas import BLACKLIST_SHEET, REPORT, TRANSACTION_SHEET, WAREHOUSE_TABLES
+from cardwatch.schemas import (
+    BLACKLIST_SHEET,
+    REPORT,
+    TRACED_REPORT,
+    TRANSACTION_SHEET,
+    WAREHOUSE_TABLES,
+)
 from cardwatch.session import build_session
-from cardwatch.sources.extracts import UnreadableExtract, read_extract
+from cardwatch.sources.csv_extracts import CRLF, LINE_FEED, UnreadableExtract
+from cardwatch.sources.extracts import read_extract
 from cardwatch.sources.files import exists
 from cardwatch.sources.landing import LOADED, READY, folder_gate, read_landing_folders
 from cardwatch.sources.tables import materialize, table_paths, write_table
@@ -32,12 +39,22 @@ from cardwatch.streaming.landing_pairs import PairAnnouncements
 from cardwatch.streaming.sequences import AmountProbingAlerts, CityHopAlerts
 from cardwatch.streaming.warehouse_load import WarehouseLoad
 from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
-from cardwatch.warehouse.daily import LoadOptions, load_day, open_warehouse
+from cardwatch.warehouse.archive import RETENTION_DAYS, archive_aged_rows
+from cardwatch.warehouse.control import CONTROL_TOTALS, UnbalancedLoad
+from cardwatch.warehouse.daily import (
+    LoadOptions,
+    holds_extract,
+    load_day,
+    next_run_time,
+    open_warehouse,
+    reload_day,
+)
+from cardwatch.warehouse.deliveries import DELIVERIES
 from cardwatch.warehouse.landing import PAIR_LOG, load_landing
 from cardwatch.warehouse.listing import publish_listing
 from cardwatch.warehouse.store import Snapshot, Store
 
-TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, PAIR_LOG)}
+TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, PAIR_LOG, DELIVERIES, CONTROL_TOTALS)}
 STREAMS = {
     "warehouse_load": WarehouseLoad,
     "landing_pairs": PairAnnouncements,
@@ -62,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (Refusal, ShrinkingWarehouse, UnreadableExtract) as reason:
+    except (Refusal, ShrinkingWarehouse, UnbalancedLoad, UnreadableExtract) as reason:
         print(f"cardwatch: {reason}", file=sys.stderr)
         return 1
     return 0
@@ -85,11 +102,20 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     day = args.date or _stamped_date(args.transactions, args.blacklist)
     _require(spark, args.transactions, args.blacklist)
     # A load scans its extract several times, so the extract is parsed once beforehand.
-    extract = materialize(read_extract(spark, args.transactions, TRANSACTION_SHEET), "extract")
-    blacklist = read_extract(spark, args.blacklist, BLACKLIST_SHEET)
-    warehouse = open_warehouse(spark, args.warehouse)
-    is_new = load_day(warehouse, day, extract, blacklist, _load_options(args))
-    print(f"Loaded {day}" if is_new else f"{day} is loaded already; nothing was changed")
+    extract = read_extract(spark, args.transactions, TRANSACTION_SHEET, args.row_end)
+    extract = materialize(extract, "extract")
+    blacklist = read_extract(spark, args.blacklist, BLACKLIST_SHEET, args.row_end)
+    warehouse, options = open_warehouse(spark, args.warehouse), _load_options(args)
+    if load_day(warehouse, day, extract, blacklist, options):
+        print(f"Loaded {day}")
+    elif holds_extract(warehouse, day, extract):
+        print(f"{day} is loaded already; nothing was changed")
+    elif args.reload:
+        run_time = next_run_time(warehouse, options.run_time(day))
+        reload_day(warehouse, day, extract, run_time, options)
+        print(f"Reloaded {day}")
+    else:
+        raise Refusal(f"{day} was loaded with other transactions; give --reload to apply these")
 
 
 def launch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +133,10 @@ def launch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the Parquet files that have arrived in <inbox>/<table>, once or continuously."""
-    streaming_job = STREAMS[args.name](Inbox(spark, args.inbox), args.root)
+    inbox = Inbox(spark, args.inbox, args.files_per_trigger)
+    streaming_job = STREAMS[args.name](inbox, args.root)
+    if args.compact:
+        streaming_job.compact()
     if args.every:
         streaming_job.start(processingTime=args.every).awaitTermination()
     else:
@@ -131,8 +160,20 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Account for what the last loads did to each table."""
-    counts = table_counts(_snapshot(spark, args), args.loads)
-    _print_or_write(counts.orderBy("batch_date", "table_name"), args)
+    order = ("run_ts", "batch_date", "table_name")
+    counts = table_counts(_snapshot(spark, args), args.loads, order)
+    _print_or_write(counts.orderBy(*order).drop("run_ts"), args)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold what loads have added into whole tables, in buckets if large. No row changes."""
+    _warehouse(spark, args).compact((TABLES | {REPORT.name: TRACED_REPORT}).values())
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move aged deleted transactions, and deleted rows that nothing refers to, to an archive."""
+    root = _warehouse(spark, args).root
+    archive_aged_rows(spark, root, args.archive, args.today, args.retention_days)
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,6 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("transactions", type=_location)
     own.add_argument("blacklist", type=_location)
     own.add_argument("--date", type=date.fromisoformat, help="if the names have no DDMMYYYY stamp")
+    own.add_argument("--reload", action="store_true", help="apply a correction to a loaded day")
+    crlf = {"dest": "row_end", "action": "store_const", "const": CRLF, "default": LINE_FEED}
+    own.add_argument("--crlf", **crlf, help="CSV rows end in CRLF, as on Windows")
     own = command(launch, loading)
     own.add_argument("landing", type=_location)
     own.add_argument("--one-pair", action="store_true", help="refuse a folder with a backlog")
@@ -181,9 +225,17 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("inbox", type=_location)
     own.add_argument("root", type=_location, help="where the checkpoint and the results are kept")
     own.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    own.add_argument("--files-per-trigger", type=int, metavar="N", help="bound each micro-batch")
+    own.add_argument("--compact", action="store_true", help="first fold earlier micro-batches")
     command(report, reading, output)
     command(show, reading, output).add_argument("table", choices=TABLES)
     command(status, reading, output).add_argument("--loads", type=int, default=1, metavar="N")
+    command(compact).add_argument("warehouse", type=_location)
+    own = command(archive)
+    own.add_argument("warehouse", type=_location)
+    own.add_argument("archive", type=_location, help="created if it does not exist")
+    own.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    own.add_argument("--retention-days", type=int, default=RETENTION_DAYS, metavar="N")
     command(superseded, reading)
     own = command(job, output)
     own.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
@@ -198,6 +250,7 @@ def _loading_arguments() -> argparse.ArgumentParser:
         "--incremental": "absence from an extract deletes nothing",
         "--null-safe": "a value that is only added or cleared counts as a change",
         "--screen-blacklist": "also report operations on blacklisted passports",
+        "--control-totals": "store each load's control totals, and refuse it unless they balance",
         "--wall-clock": "stamp rows with the current UTC time, not with the load's due time",
     }.items():
         loading.add_argument(flag, action="store_true", help=meaning)
@@ -240,15 +293,21 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
         merge_policy=MergePolicy(null_safe=args.null_safe, delete_missing=not args.incremental),
         rule_settings=RuleSettings(args.hop_minutes, args.probing_minutes, args.probing_declines),
         screen_blacklist=args.screen_blacklist,
+        control_totals=args.control_totals,
         run_time=now if args.wall_clock else due_at,
         audit=None if args.max_shrinkage is None else ShrinkageGuard(args.max_shrinkage),
     )
 
 
-def _snapshot(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Store:
     warehouse = Store(spark, args.warehouse)
     if not warehouse.log:
         raise Refusal(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+    warehouse = _warehouse(spark, args)
     if args.as_of and args.as_of not in warehouse.labels:
         raise Refusal(f"there is no batch {args.as_of}; the last is {warehouse.labels[-1]}")
     return warehouse.as_of(args.as_of) if args.as_of else warehouse

@@ -96,10 +96,9 @@ def unreported_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An event is known by its time and passport, so a resent one is not followed up twice.
     """
-    candidates = materialize(report_candidates(spark, data_dir), "candidates", ["extract_date"])
     store = Store(spark, run_folder(spark, "report"))
     store.create([REPORT], table_paths(data_dir, REPORT))
-    append_report_backlog(store, candidates)
+    append_report_backlog(store, report_candidates(spark, data_dir))
     return store.read(TRACED_REPORT).where(F.isnotnull("extract_date"))
 
 

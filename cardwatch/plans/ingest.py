@@ -41,7 +41,7 @@ def validate_batch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     The reasons are ``bad_stamp``, ``missing_file`` and ``extra_files``.
     """
     checked = landing.check_pairs(read_table(spark, data_dir, LANDING_FILES))
-    return checked.drop("transactions_path", "blacklist_path")
+    return checked.drop("transactions_path", "blacklist_path", "arrived_at")
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:

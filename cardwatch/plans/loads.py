@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardwatch.functions.times import day_of
 from cardwatch.schemas import (
     BLACKLIST,
     BLACKLIST_FEED,
@@ -14,7 +17,9 @@ from cardwatch.schemas import (
     LANDING_FILES,
     LOAD_LOG,
     REPORT,
+    TRANSACTIONS,
 )
+from cardwatch.sources.landing import launch_times
 from cardwatch.sources.tables import (
     distinct_days,
     extract_of,
@@ -22,21 +27,28 @@ from cardwatch.sources.tables import (
     read_tables,
     run_folder,
     table_paths,
+    union_all,
 )
 from cardwatch.warehouse.accounting import table_counts
+from cardwatch.warehouse.archive import archive_aged_rows, archive_table
+from cardwatch.warehouse.control import CONTROL_TOTALS, record_control_totals
 from cardwatch.warehouse.daily import (
     LoadOptions,
     append_blacklist_backlog,
     load_backlog,
     load_day,
+    merge_backlog,
     open_warehouse,
 )
 from cardwatch.warehouse.landing import load_landing
 from cardwatch.warehouse.listing import publish_listing
+from cardwatch.warehouse.staging import stage_by_day
 from cardwatch.warehouse.store import Batch, Store
 
 logger = logging.getLogger(__name__)
 
+_WHEREABOUTS = ("table_name", "key_value", "archived")
+
 
 class DrillStop(Exception):
     """The deliberate failure in a recovery drill."""
@@ -80,8 +92,9 @@ def backlog_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The failure strikes at the worst moment, when the batch is written but not yet logged.
     """
-    feeds = read_tables(spark, data_dir, CARD_FEED, BLACKLIST_FEED)
-    last_batch = [day.isoformat() for day in distinct_days(feeds[0])[-1:]]
+    feed, blacklist_feed = read_tables(spark, data_dir, CARD_FEED, BLACKLIST_FEED)
+    staged, days = stage_by_day(feed)
+    last_batch = [day.isoformat() for day in days[-1:]]
     root = run_folder(spark, "warehouse")
 
     def stop_in_last_batch(batch: Batch) -> None:
@@ -90,11 +103,13 @@ def backlog_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     try:
         doomed = open_warehouse(spark, root, opening_state(data_dir))
-        load_backlog(doomed, *feeds, LoadOptions(audit=stop_in_last_batch))
+        for day in days:
+            sheets = extract_of(staged, day), extract_of(blacklist_feed, day)
+            load_day(doomed, day, *sheets, LoadOptions(audit=stop_in_last_batch))
     except DrillStop as stop:
         logger.info("Stopped in batch %s as planned; restarting", stop)
     restarted = open_warehouse(spark, root)
-    load_backlog(restarted, *feeds)
+    load_backlog(restarted, feed, blacklist_feed)
     return table_counts(restarted)
 
 
@@ -109,6 +124,49 @@ def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REPORT)
 
 
+def late_office_supplement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch at 06:00 each day while the workbooks arrive, and account for every batch.
+
+    A pair that comes after its date was loaded is a supplement: it deletes no other office's rows,
+    and is stamped with the time of the launch that found it.
+    """
+    files, log = read_tables(spark, data_dir, LANDING_FILES, LOAD_LOG)
+    warehouse = open_warehouse(spark, run_folder(spark, "warehouse"))
+    for launch_time in launch_times(files, log):
+        load_landing(warehouse, files, log, launch_time=launch_time)
+    described_by = ("run_ts", "batch_date", "table_name", "supplement", "pairs")
+    return table_counts(warehouse, described_by=described_by)
+
+
+def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every extract's transactions, and tie the rows and money sent to those stored."""
+    store = Store(spark, run_folder(spark, "transactions"))
+    store.create([TRANSACTIONS], table_paths(data_dir, TRANSACTIONS))
+    feed = read_table(spark, data_dir, CARD_FEED)
+    merge_backlog(store, TRANSACTIONS, feed, audit=record_control_totals)
+    return store.read(CONTROL_TOTALS)
+
+
+def warehouse_archival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive what has aged out of the folder's warehouse, and list where every row now is.
+
+    Today is the day of the last load that created a transaction.
+    """
+    root, archive_root = run_folder(spark, "warehouse"), run_folder(spark, "archive")
+    transactions = open_warehouse(spark, root, opening_state(data_dir)).read(TRANSACTIONS)
+    (today,) = transactions.select(F.max(day_of("create_dt"))).first()
+    archive_aged_rows(spark, root, archive_root, today or date.max)
+    warehouse, archive = Store(spark, root), Store(spark, archive_root)
+    return union_all(
+        rows.select(F.lit(entity.name), entity.id_column, F.lit(archived)).toDF(*_WHEREABOUTS)
+        for entity in ENTITIES
+        for archived, rows in {
+            False: warehouse.read(entity),
+            True: archive.read(archive_table(entity)),
+        }.items()
+    )
+
+
 def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every day's blacklist sheet to the log, and return the log.
 
@@ -132,5 +190,5 @@ def _load_oldest_extract(spark: SparkSession, data_dir: str, options: LoadOption
     feed, blacklist_feed = read_tables(spark, data_dir, CARD_FEED, BLACKLIST_FEED)
     warehouse = open_warehouse(spark, run_folder(spark, "warehouse"), opening_state(data_dir))
     if day := min(distinct_days(feed), default=None):
-        load_day(warehouse, day, extract_of(feed, day), extract_of(blacklist_feed, day), options)
+        load_backlog(warehouse, extract_of(feed, day), extract_of(blacklist_feed, day), options)
     return warehouse.read(REPORT)

@@ -64,3 +64,61 @@ SELECT n.extract_date AS batch_date, n.table_name, n.row_count,
        n.row_count - o.row_count AS added_rows, n.updated_rows, n.deleted_rows
 FROM counts n JOIN counts o ON o.table_name = n.table_name AND o.step = n.step - 1
 """
+
+CONTROL_TOTALS = f"""
+WITH loads AS ({EXTRACTS}),
+sent AS (
+    SELECT extract_date, trans_id, date AS trans_date, card AS card_num, oper_type, amount AS amt,
+           oper_result, terminal
+    FROM card_feed),
+usable AS (SELECT * FROM sent WHERE trans_id IS NOT NULL AND trans_date IS NOT NULL),
+offered AS (
+    SELECT * FROM usable
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY extract_date, trans_id
+        ORDER BY trans_date DESC, card_num DESC, oper_type DESC, amt DESC, oper_result DESC,
+                 terminal DESC)),
+held AS (
+    SELECT extract_date, trans_id, trans_date, card_num, oper_type, amt, oper_result, terminal
+    FROM ({ENTITY_STATES["transactions"]}) JOIN loads USING (step) WHERE deleted_flg = 0),
+items AS (
+    SELECT 'sent' AS item, * FROM sent
+    UNION ALL SELECT 'unusable', * FROM (FROM sent EXCEPT ALL FROM usable)
+    UNION ALL SELECT 'superseded', * FROM (FROM usable EXCEPT ALL FROM offered)
+    UNION ALL SELECT 'ignored', * FROM (FROM offered EXCEPT FROM held)
+    UNION ALL SELECT 'carried', * FROM (FROM held EXCEPT FROM offered)
+    UNION ALL SELECT 'stored', * FROM held)
+SELECT extract_date, item, count(items.item) AS row_count, coalesce(sum(amt), 0) AS total_amount
+FROM (SELECT extract_date,
+             unnest(['sent', 'unusable', 'superseded', 'ignored', 'carried', 'stored']) AS item
+      FROM loads)
+LEFT JOIN items USING (extract_date, item)
+GROUP BY extract_date, item
+"""
+
+ARCHIVED_KEYS = """
+WITH transactions AS (
+    SELECT *, deleted_flg <> 0 AND (max(create_dt) OVER ())::DATE - trans_date::DATE > 7 AS archived
+    FROM dwh_transactions),
+terminals AS (
+    SELECT *, deleted_flg <> 0 AND NOT EXISTS (
+        FROM transactions t WHERE t.terminal = terminal_id AND NOT t.archived) AS archived
+    FROM dwh_terminals),
+cards AS (
+    SELECT *, deleted_flg <> 0 AND NOT EXISTS (
+        FROM transactions t WHERE t.card_num = c.card_num AND NOT t.archived) AS archived
+    FROM dwh_cards c),
+accounts AS (
+    SELECT *, deleted_flg <> 0 AND NOT EXISTS (
+        FROM cards c WHERE c.account_num = a.account_num AND NOT c.archived) AS archived
+    FROM dwh_accounts a),
+clients AS (
+    SELECT *, deleted_flg <> 0 AND NOT EXISTS (
+        FROM accounts a WHERE a.client = client_id AND NOT a.archived) AS archived
+    FROM dwh_clients)
+SELECT 'transactions' AS table_name, trans_id AS key_value, archived FROM transactions
+UNION ALL SELECT 'terminals', terminal_id, archived FROM terminals
+UNION ALL SELECT 'cards', card_num, archived FROM cards
+UNION ALL SELECT 'accounts', account_num, archived FROM accounts
+UNION ALL SELECT 'clients', client_id, archived FROM clients
+"""

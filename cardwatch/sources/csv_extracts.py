@@ -1,8 +1,8 @@
 """Extracts as CSV, for days with more rows than a spreadsheet holds.
 
 Files are UTF-8 with a header. Quotes are doubled, and quoted values may span lines. An unquoted
-empty field is null and ``""`` is empty text. Rows end in a bare line feed: Spark cannot read CRLF
-files without changing the line breaks inside values, so these are refused.
+empty field is null and ``""`` is empty text. Rows end in a bare line feed. Files whose rows end in
+CRLF are read only on request, since Spark then turns CRLF inside values into line feeds too.
 
 Such a file cannot be split, so a large extract should be a folder of files. Either is named
 ``transactions_DDMMYYYY``.
@@ -22,10 +22,12 @@ from cardwatch.schemas import TRANSACTION_SHEET, Table
 from cardwatch.session import in_parallel
 from cardwatch.sources.tables import distinct_days, extract_of
 
+LINE_FEED, CRLF = "\n", "\r\n"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
+    "lineSep": LINE_FEED,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -35,6 +37,10 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ROWS_PER_FILE = 250_000
 
 
+class UnreadableExtract(ValueError):
+    """An extract that must not be loaded: taken for empty, it would delete every stored key."""
+
+
 def write_extracts(feed: DataFrame, folder: str, sheet: Table = TRANSACTION_SHEET) -> list[date]:
     """Write each extract of a feed as a date-stamped folder of CSV files; return their dates."""
 
@@ -48,24 +54,40 @@ def write_extracts(feed: DataFrame, folder: str, sheet: Table = TRANSACTION_SHEE
     return days
 
 
-def read_sheet(spark: SparkSession, path: str, sheet: Table = TRANSACTION_SHEET) -> DataFrame:
-    """Read CSV files. Nothing is skipped or guessed: a wrong header or a bad row fails the job."""
+def read_sheet(
+    spark: SparkSession, path: str, sheet: Table = TRANSACTION_SHEET, row_end: str = LINE_FEED
+) -> DataFrame:
+    """Read CSV files. Nothing is skipped or guessed: a wrong header or a bad row fails the job.
+
+    A file with only a header is an empty extract. A file without one is refused at once.
+    """
+    _require_headers(spark, path)
     return (
         spark.read.schema(sheet.schema)
         .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         # With Spark's default null marker, quoted empty text would turn into null as well.
-        .csv(path, nullValue=uuid.uuid4().hex)
+        .csv(path, nullValue=uuid.uuid4().hex, lineSep=row_end)
     )
 
 
-def read_extracts(spark: SparkSession, folder: str, sheet: Table = TRANSACTION_SHEET) -> DataFrame:
+def read_extracts(
+    spark: SparkSession, folder: str, sheet: Table = TRANSACTION_SHEET, row_end: str = LINE_FEED
+) -> DataFrame:
     """Read all extracts in a folder as one feed, taking ``extract_date`` from their names.
 
     A folder without extracts is an error, and so is an impossible stamp.
     """
     prefix = PREFIXES[sheet.name]
-    rows = read_sheet(spark, f"{folder}/{prefix}{'?' * 8}{{,.csv}}", sheet)
+    rows = read_sheet(spark, f"{folder}/{prefix}{'?' * 8}{{,.csv}}", sheet, row_end)
     path = F.col("_metadata.file_path")
     stamp = F.substring_index(path, f"/{prefix}", -1).substr(1, 8)
     undated = F.raise_error(F.concat(F.lit("No date in the name of "), path))
     return rows.select(F.coalesce(stamp_date(stamp), undated).alias("extract_date"), *sheet.columns)
+
+
+def _require_headers(spark: SparkSession, path: str) -> None:
+    """Spark checks a file's first line against the schema, but passes a file that has none."""
+    lines = spark.read.text(path)
+    filled = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select("_metadata.file_path")
+    if filled.distinct().count() < max(len(lines.inputFiles()), 1):
+        raise UnreadableExtract(f"{path}: empty file")

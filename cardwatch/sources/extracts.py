@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.schemas import Table
-from cardwatch.sources.csv_extracts import read_sheet
+from cardwatch.sources.csv_extracts import LINE_FEED, UnreadableExtract, read_sheet
 from cardwatch.sources.workbooks import Workbooks
 
 
-class UnreadableExtract(ValueError):
-    """An extract that must not be loaded: taken for empty, it would delete every stored key."""
-
-
-def read_extract(spark: SparkSession, path: str, sheet: Table) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, sheet: Table, row_end: str = LINE_FEED
+) -> DataFrame:
     """The typed rows of ``.xlsx``, ``.parquet`` or else CSV files. ``path`` may be a pattern."""
     if path.endswith(".xlsx"):
         return _read_workbooks(spark, path, sheet)
     if path.endswith(".parquet"):
         return spark.read.parquet(path).select(*sheet.columns).to(sheet.schema)
-    return read_sheet(spark, path, sheet)
+    return read_sheet(spark, path, sheet, row_end)
 
 
 def _read_workbooks(spark: SparkSession, path: str, sheet: Table) -> DataFrame:

@@ -34,6 +34,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a pattern; 0 if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    names = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(file_system.listStatus(location, names)) if file_system.exists(location) else 0
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out, which means the same from any working folder."""
     file_system, location = _locate(spark, path)

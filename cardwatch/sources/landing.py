@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import posixpath
 import re
+from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.file_names import folder_of, kind_of, stamp_date, stamp_of
-from cardwatch.functions.times import from_instant
+from cardwatch.functions.times import LOAD_DELAY, MICROSECOND, due_at, from_instant, interval
+from cardwatch.schemas import LONG, TEXT, schema_of
+from cardwatch.sources.files import modified_millis
+from cardwatch.sources.tables import distinct_days, literal_table
 
 PAIR_KEY = ["folder", "batch_date"]
 
@@ -27,14 +32,14 @@ def read_landing_folders(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root``, an absolute path or URI, as a ``landing_files`` table.
 
     Each folder in ``root`` is one office, and files directly in it belong to the office ``.``.
-    Spark gives no row for a file of zero length, so such a file counts as not delivered. Filters on
-    ``file_path`` are applied to the listing, and the files that they rule out are never opened.
+    Filters on ``file_path`` are applied to the listing: files that they rule out are never opened.
     """
     root_path = posixpath.normpath(re.sub(_FILE_SYSTEM, "", root) or "/")
     if not posixpath.isabs(root_path):
         raise ValueError(f"The landing root must be absolute: {root}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    encoded = F.regexp_replace("_metadata.file_path", _FILE_SYSTEM, "")
+    files = _with_empty_files(files.select("_metadata.file_path", "modificationTime", "content"))
+    encoded = F.regexp_replace("file_path", _FILE_SYSTEM, "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     relative = F.substr(path, F.lit(len(root_path.rstrip("/")) + 2))
     in_office = F.when(relative.contains("/"), relative).otherwise(F.concat(F.lit("./"), relative))
@@ -45,6 +50,20 @@ def read_landing_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes, but gives no row for it."""
+    spark, listed = files.sparkSession, files.inputFiles()
+    if files.count() == len(listed):
+        return files
+    names = [(uri, re.sub(_FILE_SYSTEM, "", uri)) for uri in listed]
+    unread = literal_table(spark, schema_of(uri=TEXT, path=TEXT), names).join(
+        files, F.col("path") == F.regexp_replace("file_path", _FILE_SYSTEM, ""), "left_anti"
+    )
+    times = [(uri, modified_millis(spark, unquote(uri))) for uri, _ in unread.collect()]
+    empty = literal_table(spark, schema_of(uri=TEXT, millis=LONG), times)
+    return files.union(empty.select("uri", F.timestamp_millis("millis"), F.lit(b"")))
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Add ``folder``, ``kind``, ``stamp`` and ``batch_date``; ``kind`` is null for other files."""
     path = F.col("file_path")
@@ -71,7 +90,7 @@ def folder_gate(files: DataFrame) -> DataFrame:
 def check_pairs(files: DataFrame) -> DataFrame:
     """One ``status`` per folder and stamp, so that one bad day does not hold up a backlog.
 
-    The two path columns name the files of a ready pair.
+    The two path columns name the files of a ready pair, and ``arrived_at`` is when the last came.
     """
     paths = (
         F.min(F.when(F.col("kind") == kind, F.col("file_path"))).alias(f"{kind}_path")
@@ -80,7 +99,8 @@ def check_pairs(files: DataFrame) -> DataFrame:
     stamps = waiting_files(files).groupBy("folder", "stamp", "batch_date")
     bad_stamp = F.when(F.isnull("batch_date"), "bad_stamp")
     status = F.coalesce(bad_stamp, _count_problem(), F.lit(READY))
-    return stamps.agg(*_file_counts(), *paths).withColumn("status", status)
+    arrival = F.max("modified_at").alias("arrived_at")
+    return stamps.agg(*_file_counts(), *paths, arrival).withColumn("status", status)
 
 
 def unloaded_pairs(files: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -112,6 +132,14 @@ def pending_pairs(files: DataFrame, load_log: DataFrame) -> DataFrame:
     )
 
 
+def launch_times(files: DataFrame, load_log: DataFrame) -> list[datetime]:
+    """The daily launches, in order, that are the first to find some pending pair complete."""
+    ready = unloaded_pairs(files, load_log).where(F.col("status") == READY)
+    last_missed = (F.col("arrived_at") - interval(LOAD_DELAY + MICROSECOND)).cast("date")
+    due = ready.select(F.greatest("batch_date", F.date_add(last_missed, 1)).alias("day"))
+    return [due_at(day) for day in distinct_days(due, "day")]
+
+
 def _file_counts() -> list[Column]:
     return [
         F.count_if(F.col("kind") == "transactions").alias("transaction_files"),

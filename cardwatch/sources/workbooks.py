@@ -55,6 +55,18 @@ class Workbooks:
         typed = self._with_typed_cells(self.raw.where(_is_data_row()))
         return typed.select("file_path", "sheet_row", *self.sheet.columns)
 
+    def rows_or_failures(self) -> DataFrame:
+        """``rows`` with a null ``failure``, and for each faulty file one row that words it."""
+
+        def wording(column: Column) -> Column:
+            return F.trim(F.concat_ws(" ", F.lit(self.sheet.name), _problem(), column))
+
+        worded = F.transform(self._file_faults(), wording)
+        failure = F.when(~_is_data_row(), F.array_join(F.sort_array(worded), ", "))
+        telling = self.raw.where(_is_data_row() | (F.size(self._file_faults()) > 0))
+        typed = self._with_typed_cells(telling)
+        return typed.select("file_path", failure.alias("failure"), *self.sheet.columns)
+
     def file_problems(self) -> DataFrame:
         """Why files give no rows: they are ``unreadable``, or have a ``missing_column``."""
         return self._problems(self.raw.where(~_is_data_row()), self._file_faults())
@@ -73,18 +85,13 @@ class Workbooks:
         return F.when(F.col("sheet_row") == xlsx.HEADER_ROW, missing).otherwise(F.lit([""]))
 
     def _problems(self, rows: DataFrame, faulty_columns: Column) -> DataFrame:
-        problem = (
-            F.when(_is_data_row(), "bad_value")
-            .when(F.col("sheet_row") == xlsx.HEADER_ROW, "missing_column")
-            .otherwise("unreadable")
-        )
         by_name = F.map_from_arrays(F.lit(self.sheet.columns), "cells")
         faults = rows.withColumn("column_name", F.explode(faulty_columns))
         return faults.where(F.isnotnull("column_name")).select(
             "file_path",
             "sheet_row",
             "column_name",
-            problem.alias("problem"),
+            _problem().alias("problem"),
             F.try_element_at(by_name, "column_name").alias("cell_text"),
         )
 
@@ -106,5 +113,13 @@ def _cells_as(to: T.DataType, places: list[int]) -> Column:
     return F.transform(F.lit(places), typed)
 
 
+def _problem() -> Column:
+    return (
+        F.when(_is_data_row(), "bad_value")
+        .when(F.col("sheet_row") == xlsx.HEADER_ROW, "missing_column")
+        .otherwise("unreadable")
+    )
+
+
 def _is_data_row() -> Column:
     return F.col("sheet_row") > xlsx.HEADER_ROW

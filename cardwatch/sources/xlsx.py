@@ -10,7 +10,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from xml.etree import ElementTree
@@ -34,17 +33,6 @@ _BYTES_PER_READ = 2**14
 _KINDS = {"s": "t", "str": "t", "inlineStr": "t", "n": "n"}
 _NO_CELL = ("o", None)
 _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
 
 Cells = dict[int, tuple[str, str]]
 
@@ -60,7 +48,10 @@ def unpack(files: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             try:
                 unpacked = list(_batches(_raw_rows(path, content.as_py(), columns)))
-            except _DAMAGE:
+            except MemoryError:
+                raise
+            except Exception:
+                # Each codec of a zip file has errors of its own, so no list of them is complete.
                 unpacked = list(_batches(iter([(path, UNREADABLE_ROW, None, None, None)])))
             yield from unpacked
 

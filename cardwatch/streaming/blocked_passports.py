@@ -2,7 +2,8 @@
 
 A block can be announced any time after the operation, so a stream-to-stream join could never let
 go of a row, and would keep all rows of a busy passport in one task's state. Both sides are kept as
-tables instead, and each micro-batch joins only what is new on one side with the other.
+tables instead, and each micro-batch joins only what is new on one side with the other. The
+other side is scanned once, and only the rows of the passports in question go any further.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardwatch.functions.banking import is_success
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import day_of, midnight
+from cardwatch.operators.prefilter import narrowed_to
 from cardwatch.operators.skew import salted_join
 from cardwatch.schemas import BLACKLIST_FEED, CARD_FEED, TEXT, TIME, Table, schema_of
 from cardwatch.session import in_parallel
+from cardwatch.sources.tables import materialize
 from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.store import Batch
 
@@ -37,6 +40,7 @@ class BlockedPassportAlerts(StreamJob):
         CARD_FEED.only("trans_id", "date", "passport", "oper_result"),
         BLACKLIST_FEED.only("passport", "start_dt"),
     )
+    tables = (OPERATIONS, BLOCKED_PERIODS, ALERTS)
 
     def writer(self, feed: DataFrame, blacklist_feed: DataFrame) -> DataStreamWriter:
         successes = feed.where(is_success() & present("trans_id", "date", "passport"))
@@ -53,16 +57,20 @@ class BlockedPassportAlerts(StreamJob):
 def _match(batch: Batch, arrivals: DataFrame) -> None:
     operations = arrivals.where(F.isnull("start")).select(*OPERATIONS.columns)
     resent = batch.read_since(OPERATIONS, operations.select("event_dt"))
+    resent = resent.transform(narrowed_to(operations))
     unseen = operations.distinct().join(resent, OPERATIONS.columns, "left_anti")
-    periods = _newly_blocked(arrivals.where(F.isnotnull("start")), batch.read(BLOCKED_PERIODS))
+    mentioned = narrowed_to(arrivals.select("passport"))
+    known = batch.read(BLOCKED_PERIODS, mentioned)
+    periods = _newly_blocked(arrivals.where(F.isnotnull("start")), known)
     in_parallel(
         batch.spark,
         [partial(batch.add, OPERATIONS, unseen), partial(batch.add, BLOCKED_PERIODS, periods)],
     )
-    on_arrival = _within(batch.added(OPERATIONS), batch.read(BLOCKED_PERIODS))
+    on_arrival = _within(batch.added(OPERATIONS), batch.read(BLOCKED_PERIODS, mentioned))
     announced = batch.added(BLOCKED_PERIODS)
     affected = batch.before.read_since(OPERATIONS, announced.select("start"))
-    in_hindsight = _within(affected, announced)
+    affected = affected.transform(narrowed_to(announced.select("passport")))
+    in_hindsight = _within(materialize(affected, "operations"), announced)
     batch.add(ALERTS, on_arrival.union(in_hindsight))
 
 

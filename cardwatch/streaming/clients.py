@@ -24,6 +24,7 @@ class LiveClients(StreamJob):
     """
 
     inputs = (CARD_FEED.only("date", "extract_date", *CLIENTS.fed_from.values()),)
+    tables = (LIVE_CLIENTS,)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         rows = feed.toDF("last_seen", "extract_date", *CLIENTS.fed_from)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardwatch.functions.banking import covered_from, is_decline, is_late
 from cardwatch.functions.logic import present
-from cardwatch.functions.times import MINUTE, from_instant, interval, to_instant
+from cardwatch.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    elapsed,
+    from_instant,
+    interval,
+    to_instant,
+)
 from cardwatch.schemas import CARD_FEED, LONG, TEXT, TIME, Table, schema_of
+from cardwatch.session import in_parallel
+from cardwatch.streaming.horizon import advance_horizon, horizon
 from cardwatch.streaming.job import StreamJob
-from cardwatch.warehouse.store import Batch
+from cardwatch.warehouse.store import Batch, Snapshot
 
 MIN_DECLINES = 3
 PERIOD_MINUTES, SLIDE_MINUTES = 20, 5
@@ -28,7 +38,8 @@ DECLINE_PERIODS = Table(
 CLOSED_SESSIONS = Table(
     "closed_sessions", schema_of(card=TEXT, first_dt=TIME, last_dt=TIME, declines=LONG)
 )
-OPEN_SESSIONS = Table("open_sessions", CLOSED_SESSIONS.schema)
+RECENT_SESSIONS = Table("recent_sessions", CLOSED_SESSIONS.schema)
+RECENT_DECLINES = Table("recent_declines", CARD_FEED.only("card", "trans_id", "date").schema)
 
 _COLUMNS = ("extract_date", "trans_id", "date", "oper_result")
 _SETTINGS = {**StreamJob.settings, "spark.sql.streaming.multipleWatermarkPolicy": "max"}
@@ -56,6 +67,7 @@ class TerminalDeclinePeriods(StreamJob):
     """Upserts a period as soon as it has enough declines, and again whenever it gains more."""
 
     inputs = (CARD_FEED.only(*_COLUMNS, "terminal"),)
+    tables = (DECLINE_PERIODS,)
     settings = _SETTINGS
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -79,43 +91,68 @@ class TerminalDeclinePeriods(StreamJob):
 
 
 class CardDeclineSessions(StreamJob):
-    """Appends a session once no on-time decline can extend it.
+    """Appends a session once no on-time decline can extend it, and keeps the open ones current.
 
-    The sessions that are still open are copied from the stream's state to ``OPEN_SESSIONS`` at the
-    end of each catch-up, so the result is complete without ending the stream for good.
+    Both change in the same micro-batch, so the result is complete while the stream is running. For
+    that, the open sessions and the declines that may still be resent are tables, not stream state.
     """
 
     inputs = (CARD_FEED.only(*_COLUMNS, "card"),)
+    tables = (CLOSED_SESSIONS,)
     # Merging sessions before the shuffle keeps the rows of a busy card from meeting in one task.
     settings = {
-        **_SETTINGS,
+        **StreamJob.settings,
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        def append(batch: Batch, sessions: DataFrame) -> None:
-            batch.add(CLOSED_SESSIONS, _bursts(sessions))
-            # Sessions that were open may have closed now; none may be counted in both tables.
-            batch.entry.notes["open_sessions"] = "stale"
-
-        session = F.session_window("at", f"{SESSION_GAP_MINUTES} minutes")
-        sessions = distinct_declines(feed, "card").groupBy("card", session).count()
-        return self._once_per_batch(sessions, append)
-
-    def catch_up(self) -> None:
-        super().catch_up()
-        if self.store.note("open_sessions") == "stale":
-            state = self.spark.read.format("statestore").load(self.checkpoint)
-            with self.store.batch(f"open sessions {len(self.store.log)}") as batch:
-                batch.replace(OPEN_SESSIONS, _bursts(state.select("value.*")))
-                batch.entry.notes["open_sessions"] = "current"
+        return self._once_per_batch(feed, _advance_sessions)
 
     def result(self) -> DataFrame:
-        """The closed sessions and, between runs, the open ones."""
-        closed = self.store.read(CLOSED_SESSIONS)
-        if self.store.note("open_sessions") == "stale":
-            return closed
-        return closed.union(self.store.read(OPEN_SESSIONS))
+        """The closed and the open sessions that have enough declines."""
+        still_open = self.store.read(RECENT_SESSIONS).where(_is_open(self.store))
+        sessions = self.store.read(CLOSED_SESSIONS).union(still_open)
+        return sessions.where(F.col("declines") >= MIN_DECLINES)
+
+
+def _advance_sessions(batch: Batch, arrivals: DataFrame) -> None:
+    is_recent = F.col("date") >= horizon(batch)
+    on_time = arrivals.where(is_decline() & present("card", "trans_id") & ~is_late() & is_recent)
+    known = batch.read(RECENT_DECLINES).where(is_recent)
+    new = on_time.select(*RECENT_DECLINES.columns).subtract(known)
+    singles = new.selectExpr("card", "date AS first_dt", "date AS last_dt", "1L AS declines")
+    parts = singles.union(batch.read(RECENT_SESSIONS).where(_is_open(batch)))
+    (newest,), *_ = in_parallel(
+        batch.spark,
+        [
+            arrivals.select(F.max("extract_date")).first,
+            partial(batch.replace, RECENT_DECLINES, new.union(known)),
+            partial(batch.replace, RECENT_SESSIONS, _merged(parts)),
+        ],
+    )
+    advance_horizon(batch, newest)
+    closed = batch.read(RECENT_SESSIONS).where(~_is_open(batch))
+    batch.add(CLOSED_SESSIONS, closed.where(F.col("declines") >= MIN_DECLINES))
+
+
+def _merged(sessions: DataFrame) -> DataFrame:
+    """Unite a card's sessions that are no more than the gap apart."""
+    reach = F.concat(elapsed(F.col("first_dt"), _deadline(), MICROSECOND), F.lit(" microseconds"))
+    window = F.session_window(to_instant(F.col("first_dt")), reach)
+    return sessions.groupBy("card", window).agg(
+        F.min("first_dt").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
+        F.sum("declines").alias("declines"),
+    )
+
+
+def _deadline() -> Column:
+    """The last moment at which a decline continues a session."""
+    return F.col("last_dt") + interval(SESSION_GAP_MINUTES * MINUTE)
+
+
+def _is_open(tables: Snapshot) -> Column:
+    return _deadline() >= horizon(tables)
 
 
 def _with_fewer_copies(rows: DataFrame) -> DataFrame:
@@ -126,13 +163,3 @@ def _with_fewer_copies(rows: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
     return rows.mapInArrow(thin, rows.schema)
-
-
-def _bursts(sessions: DataFrame) -> DataFrame:
-    gap = interval(SESSION_GAP_MINUTES * MINUTE)
-    return sessions.where(F.col("count") >= MIN_DECLINES).select(
-        "card",
-        from_instant(F.col("session_window.start")).alias("first_dt"),
-        (from_instant(F.col("session_window.end")) - gap).alias("last_dt"),
-        F.col("count").alias("declines"),
-    )

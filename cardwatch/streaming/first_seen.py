@@ -1,7 +1,8 @@
 """Streams that pass each thing on once, however much later it is sent again.
 
 With no limit on lateness, nothing could ever be dropped from a state store. What has been passed
-on is therefore looked up in the output table itself, which costs no executor memory.
+on is therefore looked up in the output table itself, which costs no executor memory. Only the rows
+that may concern a micro-batch leave the scan.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardwatch.functions.logic import present
 from cardwatch.operators.latest import least_per_key
+from cardwatch.operators.prefilter import narrowed_to
 from cardwatch.operators.rules import expiry_hits
 from cardwatch.schemas import CARD_FEED, DAY, INT, TEXT, TIME, TRANSACTIONS, Table, schema_of
 from cardwatch.streaming.job import StreamJob
@@ -35,6 +37,7 @@ class TransactionVersions(StreamJob):
     """Appends each distinct version of a transaction, with the first extract that carried it."""
 
     inputs = (CARD_FEED.only(*TRANSACTIONS.fed_from.values(), "extract_date"),)
+    tables = (TRANSACTION_VERSIONS,)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         def append(batch: Batch, rows: DataFrame) -> None:
@@ -42,6 +45,7 @@ class TransactionVersions(StreamJob):
             version = F.struct(*_VERSION).alias("version")
             sent = rows.groupBy(version).agg(F.min("extract_date").alias("first_extract"))
             recent = batch.read_since(TRANSACTION_VERSIONS, rows.select("trans_date"))
+            recent = recent.transform(narrowed_to(rows.select("trans_id")))
             unseen = sent.join(recent.select(version), "version", "left_anti")
             batch.add(TRANSACTION_VERSIONS, unseen.select("version.*", "first_extract"))
 
@@ -70,11 +74,13 @@ class ExpiryAlerts(StreamJob):
             "account_valid_to",
         ),
     )
+    tables = (EXPIRY_ALERTS,)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         def append(batch: Batch, hits: DataFrame) -> None:
             key, order = list(EXPIRY_ALERTS.key), ["extract_date", "event_dt", "client"]
-            raised = batch.read(EXPIRY_ALERTS).select(*key, F.struct(*order).alias("raised"))
+            raised = batch.read(EXPIRY_ALERTS, narrowed_to(hits.select("trans_id")))
+            raised = raised.select(*key, F.struct(*order).alias("raised"))
             alerts = least_per_key(hits, key, order).join(raised, key, "left")
             is_news = F.isnull("raised") | (F.struct(*order) < F.col("raised"))
             batch.add(EXPIRY_ALERTS, alerts.where(is_news))

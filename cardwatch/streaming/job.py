@@ -16,6 +16,8 @@ from cardwatch.sources.files import exists
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.warehouse.store import Batch, Store
 
+_MICRO_BATCH = "micro-batch"
+
 
 class StreamJob(ABC):
     """A stream from an inbox to stored tables, with its checkpoint and tables under ``root``.
@@ -25,6 +27,8 @@ class StreamJob(ABC):
 
     #: The tables that the job reads, cut down to the columns it needs.
     inputs: ClassVar[Sequence[Table]]
+    #: The tables that its micro-batches add to.
+    tables: ClassVar[Sequence[Table]]
     #: Session settings that apply to this stream alone. Results never wait for the watermark, so
     #: there is no need for extra micro-batches that only move it.
     settings: ClassVar[Mapping[str, str]] = {
@@ -52,7 +56,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream. The keywords are those of ``DataStreamWriter.trigger``."""
-        if _label(0) in self.store.labels and not exists(self.spark, self.checkpoint):
+        if self.store.note(_MICRO_BATCH) and not exists(self.spark, self.checkpoint):
             # Numbering would start again, and new rows would be taken for stored ones.
             raise RuntimeError(f"{self.checkpoint} is lost; replay the inbox into a new root")
         writer = self.writer(*map(self.inbox.stream, self.inputs))
@@ -65,22 +69,22 @@ class StreamJob(ABC):
         """Process what has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def compact(self) -> None:
+        """While the job is stopped, fold what its micro-batches have added into whole tables."""
+        self.store.compact(self.tables)
+
     def _once_per_batch(
         self, stream: DataFrame, write: Callable[[Batch, DataFrame], None]
     ) -> DataStreamWriter:
         """Spark repeats a micro-batch after a crash; one that is stored is not written again."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            label = _label(number)
-            if label in self.store.labels:
+            if number <= int(self.store.note(_MICRO_BATCH) or -1):
                 # The rows are still computed, since that is what rebuilds the stream's state.
                 rows.write.format("noop").mode("append").save()
                 return
-            with self.store.batch(label) as batch:
+            with self.store.next_batch(_MICRO_BATCH) as batch:
                 write(batch, rows)
+                batch.entry.notes[_MICRO_BATCH] = str(number)
 
         return stream.writeStream.foreachBatch(handle)
-
-
-def _label(micro_batch: int) -> str:
-    return f"micro-batch {micro_batch}"

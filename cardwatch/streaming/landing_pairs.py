@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardwatch.functions.file_names import PREFIXES
 from cardwatch.functions.logic import present
 from cardwatch.functions.times import SECOND, elapsed
+from cardwatch.operators.prefilter import narrowed_to
 from cardwatch.schemas import DAY, LANDING_FILES, LONG, TEXT, TIME, Table, schema_of
 from cardwatch.sources.landing import PAIR_KEY, waiting_files
 from cardwatch.streaming.job import StreamJob
@@ -25,34 +27,43 @@ ANNOUNCEMENTS = Table(
     ),
     key=tuple(PAIR_KEY),
 )
+_ARRIVAL = schema_of(modified_at=TIME, file_path=TEXT)
+FIRST_ARRIVALS = Table(
+    "first_arrivals",
+    schema_of(folder=TEXT, batch_date=DAY, **dict.fromkeys(PREFIXES, _ARRIVAL)),
+    key=tuple(PAIR_KEY),
+)
 
 
 class PairAnnouncements(StreamJob):
     """Remembers the first file of each kind per folder and date. Later copies change nothing.
 
-    Of copies that arrive at the same instant the least path counts, in whichever micro-batch.
+    Of copies that arrive at the same instant the least path counts, in whichever micro-batch. A
+    pair may be completed or copied at any time, so this memory is a table and not a state store.
     """
 
     inputs = (LANDING_FILES.only("file_path", "modified_at"),)
+    tables = (FIRST_ARRIVALS, ANNOUNCEMENTS)
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        def append(batch: Batch, pairs: DataFrame) -> None:
-            announced = batch.read(ANNOUNCEMENTS)
-            batch.add(ANNOUNCEMENTS, pairs.join(announced, ANNOUNCEMENTS.columns, "left_anti"))
-
-        kinds = ("transactions", "blacklist")
-        arrival = F.struct("modified_at", "file_path")
-        firsts = (F.min(F.when(F.col("kind") == kind, arrival)).alias(kind) for kind in kinds)
-        times = [f"{kind}.modified_at" for kind in kinds]
-        dated = waiting_files(files).where(present("batch_date"))
-        complete = dated.groupBy(*PAIR_KEY).agg(*firsts).where(present(*kinds))
-        pairs = complete.select(
-            *PAIR_KEY,
-            *(F.col(f"{kind}.file_path").alias(f"{kind}_path") for kind in kinds),
-            F.greatest(*times).alias("ready_at"),
-            elapsed(F.least(*times), F.greatest(*times), SECOND).alias("wait_seconds"),
-        )
-        return self._once_per_batch(pairs, append).outputMode("update")
+        return self._once_per_batch(waiting_files(files).where(present("batch_date")), _announce)
 
     def result(self) -> DataFrame:
         return self.store.read(ANNOUNCEMENTS)
+
+
+def _announce(batch: Batch, files: DataFrame) -> None:
+    arrival = F.struct(*_ARRIVAL.names)
+    sent = files.select(*PAIR_KEY, *(F.when(F.col("kind") == kind, arrival) for kind in PREFIXES))
+    known = batch.read(FIRST_ARRIVALS, narrowed_to(files.select(*PAIR_KEY)))
+    firsts = known.union(sent).groupBy(*PAIR_KEY).agg(*(F.min(k).alias(k) for k in PREFIXES))
+    batch.add(FIRST_ARRIVALS, firsts.subtract(known))
+
+    times = [f"{kind}.modified_at" for kind in PREFIXES]
+    pairs = batch.added(FIRST_ARRIVALS).where(present(*PREFIXES)).select(
+        *PAIR_KEY,
+        *(F.col(f"{kind}.file_path").alias(f"{kind}_path") for kind in PREFIXES),
+        F.greatest(*times).alias("ready_at"),
+        elapsed(F.least(*times), F.greatest(*times), SECOND).alias("wait_seconds"),
+    )
+    batch.add(ANNOUNCEMENTS, pairs)

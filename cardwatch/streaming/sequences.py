@@ -10,7 +10,6 @@ in per-account state lets the batch operators run, which divide a pooled account
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import date
 from functools import partial
 from typing import ClassVar
 
@@ -18,16 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwatch.functions.banking import covered_from, is_late
+from cardwatch.functions.banking import is_late
 from cardwatch.functions.logic import present
-from cardwatch.functions.times import day_literal, interval
+from cardwatch.functions.times import interval
 from cardwatch.operators import rules
 from cardwatch.operators.latest import least_per_key
 from cardwatch.schemas import CARD_FEED, MONEY, TEXT, TIME, Table, schema_of
 from cardwatch.session import in_parallel
+from cardwatch.streaming.horizon import advance_horizon, horizon
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.job import StreamJob
-from cardwatch.warehouse.store import Batch, Snapshot
+from cardwatch.warehouse.store import Batch
 
 _OPERATIONS = CARD_FEED.only("extract_date", "account", *rules.SEQUENCE_ORDER)
 _IDENTITY = ("account", "date", "trans_id")
@@ -68,10 +68,10 @@ class SequenceAlerts(StreamJob):
         return self.store.read(self.alerts).union(self.provisional())
 
     def provisional(self) -> DataFrame:
-        return self.store.read(self.recent_hits).where(F.col("event_dt") >= _horizon(self.store))
+        return self.store.read(self.recent_hits).where(F.col("event_dt") >= horizon(self.store))
 
     def _advance(self, batch: Batch, arrivals: DataFrame) -> None:
-        old_horizon = _horizon(batch)
+        old_horizon = horizon(batch)
         still_needed = F.col("date") >= old_horizon - interval(self.limits.longest_pattern)
         # An extract that comes out of turn can also have rows from a time that is settled.
         too_late = is_late() | (F.col("date") < old_horizon)
@@ -85,16 +85,17 @@ class SequenceAlerts(StreamJob):
                 partial(batch.replace, RECENT_OPERATIONS, operations),
             ],
         )
-        batch.entry.notes["newest_extract"] = str(max(newest or date.min, _newest_extract(batch)))
+        advance_horizon(batch, newest)
 
         hits = self.hits(batch.read(RECENT_OPERATIONS))
         batch.replace(self.recent_hits, hits.where(F.col("event_dt") >= old_horizon))
-        settled = batch.read(self.recent_hits).where(F.col("event_dt") < _horizon(batch))
+        settled = batch.read(self.recent_hits).where(F.col("event_dt") < horizon(batch))
         batch.add(self.alerts, settled)
 
 
 class CityHopAlerts(SequenceAlerts):
     alerts = Table("city_hop_alerts", schema_of(**_ALERT_COLUMNS, from_city=TEXT, to_city=TEXT))
+    tables = (alerts, LATE_OPERATIONS)
     precedence = ("extract_date", "city", "client", "oper_result", "amount")
 
     def is_relevant(self) -> Column:
@@ -106,16 +107,8 @@ class CityHopAlerts(SequenceAlerts):
 
 class AmountProbingAlerts(SequenceAlerts):
     alerts = Table("probing_alerts", schema_of(**_ALERT_COLUMNS, first_dt=TIME, amount=MONEY))
+    tables = (alerts, LATE_OPERATIONS)
     precedence = ("extract_date", "oper_result", "amount", "client", "city")
 
     def hits(self, operations: DataFrame) -> DataFrame:
         return rules.amount_probing(operations, self.limits, per=())
-
-
-def _newest_extract(tables: Snapshot) -> date:
-    noted = tables.note("newest_extract")
-    return date.fromisoformat(noted) if noted else date.min
-
-
-def _horizon(tables: Snapshot) -> Column:
-    return covered_from(day_literal(_newest_extract(tables)))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwatch.schemas import (
+    BLACKLIST,
     BLACKLIST_FEED,
     CARD_FEED,
     DAY,
+    ENTITIES,
     LONG,
     REPORT,
+    TRACED_REPORT,
     WAREHOUSE_TABLES,
     Table,
     schema_of,
@@ -28,6 +31,7 @@ from cardwatch.sources.tables import extract_of
 from cardwatch.streaming.inbox import Inbox
 from cardwatch.streaming.job import StreamJob
 from cardwatch.warehouse.daily import DEFAULTS, LoadOptions, load_day
+from cardwatch.warehouse.deliveries import DELIVERIES
 
 
 def _by_day(feed: Table) -> Table:
@@ -51,6 +55,7 @@ class WarehouseLoad(StreamJob):
     """Runs the daily load for each whole day. ``root`` is the root of the warehouse."""
 
     inputs = (EXTRACTS, BLACKLIST_SHEETS, RECEIPTS)
+    tables = (*ENTITIES, BLACKLIST, TRACED_REPORT, DELIVERIES)
 
     def __init__(
         self,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from cardwatch.schemas import (
     DAY,
     ENTITIES,
     INT,
+    LONG,
     REPORT,
     TEXT,
     TIME,
@@ -50,27 +52,32 @@ class ShrinkageGuard:
                 raise ShrinkingWarehouse(f"{batch.entry.label} was not loaded: {change}")
 
 
-def table_counts(warehouse: Snapshot, last: int | None = None) -> DataFrame:
+def table_counts(
+    warehouse: Snapshot,
+    last: int | None = None,
+    described_by: Sequence[str] = ("batch_date", "table_name"),
+) -> DataFrame:
     """Each table's size, growth, updated and deleted rows after every load, or the ``last`` few.
 
-    A row counts as updated if it bears the load's run time.
+    A row counts as updated if it bears the load's run time. ``described_by`` chooses the leading
+    columns among ``batch_date``, ``table_name``, ``run_ts``, ``supplement`` and ``pairs``; the last
+    two are null unless a launch made the batch.
     """
     loads = [warehouse.log[0], *(entry for entry in warehouse.log if "day" in entry.notes)]
     if last is not None:
         loads = loads[-last - 1 :]
     versions = [(entry, table) for entry in loads for table in COUNTED_TABLES]
+    notes = ("day", "run_time", "supplement", "pairs")
+    noted = {"batch_date": DAY, "run_ts": TIME, "supplement": TEXT, "pairs": TEXT}
     grid = literal_table(
         warehouse.spark,
-        schema_of(step=INT, table_name=TEXT, batch_date=DAY, run_time=TIME),
-        [
-            (entry.number, table.name, entry.notes.get("day"), entry.notes.get("run_time"))
-            for entry, table in versions
-        ],
-    )
+        schema_of(step=INT, table_name=TEXT, **noted),
+        [(entry.number, table.name, *map(entry.notes.get, notes)) for entry, table in versions],
+    ).withColumns({"supplement": F.col("supplement") == "true", "pairs": F.col("pairs").cast(LONG)})
     rows = union_all(_audit_columns(warehouse.as_of(load.label), table) for load, table in versions)
     tallies = rows.groupBy("step", "table_name", "update_dt", "deleted_flg").count()
 
-    is_updated = F.col("update_dt") == F.col("run_time")
+    is_updated = F.col("update_dt") == F.col("run_ts")
     measures = {
         "row_count": F.col("count"),
         "updated_rows": F.when(is_updated, F.col("count")),
@@ -84,7 +91,7 @@ def table_counts(warehouse: Snapshot, last: int | None = None) -> DataFrame:
     before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("step"))
     growth = counts.withColumn("added_rows", F.col("row_count") - before)
     return growth.where(F.isnotnull("added_rows")).select(
-        "batch_date", "table_name", "row_count", "added_rows", "updated_rows", "deleted_rows"
+        *described_by, "row_count", "added_rows", "updated_rows", "deleted_rows"
     )
 
 

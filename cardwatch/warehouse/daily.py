@@ -8,24 +8,35 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwatch.functions.times import day_literal, due_at, time_literal
+from cardwatch.functions.times import SECOND, day_literal, due_at, time_literal
 from cardwatch.operators import blacklist, report, rules
 from cardwatch.operators.merge import SNAPSHOT, MergePolicy, merge, merge_delta
 from cardwatch.schemas import (
     BLACKLIST,
+    BLACKLIST_SHEET,
     CLIENTS,
     ENTITIES,
     REPORT,
     RULES,
     TRACED_REPORT,
+    TRANSACTION_SHEET,
+    TRANSACTIONS,
     WAREHOUSE_TABLES,
     Entity,
 )
-from cardwatch.session import core_count, in_parallel, session_settings
-from cardwatch.sources.tables import distinct_days, extract_of, materialize
+from cardwatch.session import in_parallel
+from cardwatch.sources.tables import extract_of, literal_table, materialize
+from cardwatch.warehouse.batch_log import LogEntry
+from cardwatch.warehouse.control import record_control_totals
+from cardwatch.warehouse.deliveries import DELIVERIES, SHEET_KEY, checksums
+from cardwatch.warehouse.staging import stage_by_day
 from cardwatch.warehouse.store import Batch, Snapshot, Store
 
+#: Writes into an open batch, given a day and its extract.
+DayWriter = Callable[[Batch, date, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -35,6 +46,7 @@ class LoadOptions:
         merge_policy: What counts as a change to an entity.
         rule_settings: The limits of the fraud rules.
         screen_blacklist: Rule 1 also reports operations on passports in the blacklist log.
+        control_totals: Each load stores its control totals, and fails if they do not balance.
         run_time: Gives, for an extract's date, the time for the audit columns and the report. By
             default that is not the clock, so that a rebuilt warehouse equals the original.
         audit: Called with each batch after its writes and before anyone can see them. If it
@@ -44,6 +56,7 @@ class LoadOptions:
     merge_policy: MergePolicy = SNAPSHOT
     rule_settings: rules.RuleSettings = rules.STANDARD
     screen_blacklist: bool = False
+    control_totals: bool = False
     run_time: Callable[[date], datetime] = due_at
     audit: Callable[[Batch], None] | None = None
 
@@ -65,32 +78,85 @@ def load_day(
     blacklist_sheet: DataFrame,
     options: LoadOptions = DEFAULTS,
 ) -> bool:
-    """Load one day's two extracts. Returns False, and changes nothing, if the day is loaded."""
-    if day.isoformat() in warehouse.labels:
+    """Load one day's two extracts. Returns False, and changes nothing, if the day is loaded.
+
+    The extract is scanned several times, so it should be stored on its own: see ``stage_by_day``.
+    """
+    if day in loaded_days(warehouse):
         return False
+    run_time = next_run_time(warehouse, options.run_time(day))
     with warehouse.batch(day.isoformat()) as batch:
-        write_day(batch, day, extract, blacklist_sheet, options)
+        write_day(batch, day, extract, blacklist_sheet, run_time, options)
     return True
 
 
+def reload_day(
+    warehouse: Store,
+    day: date,
+    corrected: DataFrame,
+    run_time: datetime,
+    options: LoadOptions = DEFAULTS,
+) -> bool:
+    """Apply a corrected extract of a loaded day, as a new batch on the present tables.
+
+    Entities are merged and findings reported as usual. No report row is taken back, and the day's
+    blacklist sheet is not logged again. Returns False, and changes nothing, if the day has been
+    reloaded with this ``run_time`` before.
+    """
+    if day not in loaded_days(warehouse):
+        raise ValueError(f"{day} has not been loaded, so there is nothing to correct")
+    label = f"{day} reload {run_time.isoformat()}"
+    if label in warehouse.labels:
+        return False
+    no_blocks = literal_table(warehouse.spark, BLACKLIST_SHEET.schema)
+    with warehouse.batch(label) as batch:
+        batch.entry.notes["reload"] = "true"
+        write_day(batch, day, corrected, no_blocks, next_run_time(warehouse, run_time), options)
+    return True
+
+
+def holds_extract(warehouse: Snapshot, day: date, extract: DataFrame) -> bool:
+    """Whether these very rows have been loaded for a day, and not been corrected since."""
+    batches = [entry for entry, loaded in day_batches(warehouse) if loaded == day]
+    since = max((entry.number for entry in batches if "reload" in entry.notes), default=0)
+    current = warehouse.read(DELIVERIES).where(F.col("batch") >= since)
+    offered = checksums(extract.withColumn("extract_date", day_literal(day)), TRANSACTION_SHEET)
+    if offered.isEmpty():
+        of_day = current.where(F.col("batch_date") == day_literal(day))
+        return bool(batches) and of_day.where(F.col("kind") == TRANSACTION_SHEET.name).isEmpty()
+    return offered.join(current, SHEET_KEY, "left_anti").isEmpty()
+
+
 def load_backlog(
     warehouse: Store, feed: DataFrame, blacklist_feed: DataFrame, options: LoadOptions = DEFAULTS
 ) -> list[date]:
-    """Load, oldest first, the extracts of a feed that are not loaded yet; return their dates."""
-    days = pending_days(warehouse, feed)
+    """Load, oldest first, the extracts of a feed that are not loaded yet; return their dates.
+
+    Each feed is scanned once, however many days wait.
+    """
+    loaded = loaded_days(warehouse)
+    staging = (partial(stage_by_day, rows, loaded) for rows in (feed, blacklist_feed))
+    (feed, days), (blacklist_feed, _) = in_parallel(warehouse.spark, staging)
     for day in days:
         load_day(warehouse, day, extract_of(feed, day), extract_of(blacklist_feed, day), options)
     return days
 
 
-def pending_days(store: Store, feed: DataFrame) -> list[date]:
-    return [day for day in distinct_days(feed) if day.isoformat() not in store.labels]
+def day_batches(store: Snapshot) -> list[tuple[LogEntry, date]]:
+    """The batches that loaded a day, each with that day, in the order of their writing."""
+    loads = (entry for entry in store.log if "day" in entry.notes)
+    return [(entry, date.fromisoformat(entry.notes["day"])) for entry in loads]
 
 
-def loaded_days(warehouse: Snapshot) -> dict[str, date]:
-    """The batches that loaded a day, by label and in the order in which they were written."""
-    loads = (entry for entry in warehouse.log if "day" in entry.notes)
-    return {entry.label: date.fromisoformat(entry.notes["day"]) for entry in loads}
+def loaded_days(store: Snapshot) -> list[date]:
+    return sorted({day for _, day in day_batches(store)})
+
+
+def next_run_time(warehouse: Snapshot, wanted: datetime) -> datetime:
+    """The time wanted or, if the clock would then stand still or go back, just after the last."""
+    last = warehouse.note("run_time")
+    wanted = wanted.replace(tzinfo=None)
+    return max(wanted, datetime.fromisoformat(last) + SECOND) if last else wanted
 
 
 def write_day(
@@ -98,18 +164,22 @@ def write_day(
     day: date,
     extract: DataFrame,
     blacklist_sheet: DataFrame,
+    run_time: datetime,
     options: LoadOptions = DEFAULTS,
 ) -> None:
-    """Write all eight tables for one day into an open batch."""
-    run_time = options.run_time(day)
+    """Write all eight tables for one day into an open batch, and record what was delivered."""
     extract = extract.withColumn("extract_date", day_literal(day))
+    blacklist_sheet = blacklist_sheet.withColumn("extract_date", day_literal(day))
     entries = blacklist.log_entries(blacklist_sheet, time_literal(run_time))
+    sent = checksums(extract, TRANSACTION_SHEET).union(checksums(blacklist_sheet, BLACKLIST_SHEET))
     blocks = None
     if options.screen_blacklist:
         blocks = blacklist.known_blocks(batch.read(BLACKLIST).unionByName(entries))
 
     def write_entity(entity: Entity) -> None:
         _write_merged(batch, entity, extract, run_time, options.merge_policy)
+        if entity is TRANSACTIONS and options.control_totals:
+            record_control_totals(batch, day, extract)
 
     def find_fraud() -> DataFrame:
         hits = rules.fraud_hits(extract, options.rule_settings, per=(), blocks=blocks)
@@ -127,6 +197,7 @@ def write_day(
             write_clients_and_report,
             *(partial(write_entity, entity) for entity in ENTITIES if entity is not CLIENTS),
             partial(batch.add, BLACKLIST, entries),
+            partial(batch.add, DELIVERIES, sent.withColumn("batch", F.lit(batch.entry.number))),
             partial(batch.replace, RULES, rules.rule_dictionary(batch.spark)),
         ],
     )
@@ -136,42 +207,58 @@ def write_day(
 
 
 def merge_backlog(
-    store: Store, entity: Entity, feed: DataFrame, policy: MergePolicy = SNAPSHOT
+    store: Store,
+    entity: Entity,
+    feed: DataFrame,
+    policy: MergePolicy = SNAPSHOT,
+    audit: DayWriter | None = None,
 ) -> None:
-    """Keep a single entity current, in a store of its own: one batch per pending extract."""
-    days, spark = pending_days(store, feed), store.spark
-    # Spark splits files by their whole size. One day's part of them should still fill every core.
-    splits = {"spark.sql.files.minPartitionNum": str(len(days) * core_count(spark))}
-    for day in days:
-        with session_settings(spark, splits), store.batch(day.isoformat()) as batch:
-            _write_merged(batch, entity, extract_of(feed, day), due_at(day), policy)
+    """Keep a single entity current, in a store of its own: one batch per pending extract.
+
+    ``audit`` is called after each merge and before the batch is logged.
+    """
+
+    def write(batch: Batch, day: date, extract: DataFrame) -> None:
+        _write_merged(batch, entity, extract, due_at(day), policy)
+        if audit:
+            audit(batch, day, extract)
+
+    needed = dict.fromkeys(["extract_date", entity.event_time, *entity.fed_from.values()])
+    _write_pending(store, feed.select(*needed), write)
 
 
 def append_blacklist_backlog(store: Store, blacklist_feed: DataFrame) -> None:
     """Keep just the blacklist log current, in a store of its own: one batch per pending sheet."""
-    for day in pending_days(store, blacklist_feed):
-        with store.batch(day.isoformat()) as batch:
-            sheet = extract_of(blacklist_feed, day)
-            batch.add(BLACKLIST, blacklist.log_entries(sheet, time_literal(due_at(day))))
+
+    def write(batch: Batch, day: date, sheet: DataFrame) -> None:
+        batch.add(BLACKLIST, blacklist.log_entries(sheet, time_literal(due_at(day))))
+
+    _write_pending(store, blacklist_feed, write)
 
 
 def append_report_backlog(store: Store, candidates: DataFrame) -> None:
     """Keep just the report current, in a store of its own: one batch per pending extract."""
-    for day in pending_days(store, candidates):
+
+    def write(batch: Batch, _: date, found: DataFrame) -> None:
+        reported = batch.read_since(REPORT, found.select("event_dt"))
+        batch.add(TRACED_REPORT, report.unreported(found, reported))
+
+    _write_pending(store, candidates, write)
+
+
+def _write_pending(store: Store, feed: DataFrame, write: DayWriter) -> None:
+    staged, days = stage_by_day(feed, loaded_days(store))
+    for day in days:
         with store.batch(day.isoformat()) as batch:
-            found = extract_of(candidates, day)
-            reported = batch.read_since(REPORT, found.select("event_dt"))
-            batch.add(TRACED_REPORT, report.unreported(found, reported))
+            write(batch, day, extract_of(staged, day))
+            batch.entry.notes["day"] = day.isoformat()
 
 
 def _write_merged(
     batch: Batch, entity: Entity, extract: DataFrame, run_time: datetime, policy: MergePolicy
 ) -> None:
-    """Deleting by absence stamps all absent rows anew. Without it, only the changes are written.
-
-    The exception is a large history without buckets, which is rewritten once to give it some.
-    """
-    if policy.delete_missing or batch.lacks_buckets(entity):
+    """Deleting by absence stamps all absent rows anew. Without it, only the changes are written."""
+    if policy.delete_missing:
         batch.rewrite(entity, lambda stored: merge(stored, extract, entity, run_time, policy))
     else:
         batch.add(entity, merge_delta(batch.read(entity), extract, entity, run_time, policy))

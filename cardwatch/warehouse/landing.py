@@ -7,13 +7,15 @@ which becomes visible together with the pair's data, so no pair can be loaded tw
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import datetime
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import day_array, day_literal, from_instant
+from cardwatch.functions.times import day_array, day_literal, from_instant, time_literal
+from cardwatch.operators.skew import has_key_hash, key_hash
 from cardwatch.schemas import BLACKLIST_SHEET, LOAD_LOG, TEXT, TRANSACTION_SHEET, Table, schema_of
 from cardwatch.session import in_parallel
 from cardwatch.sources.landing import (
@@ -25,12 +27,24 @@ from cardwatch.sources.landing import (
     describe_files,
     unloaded_pairs,
 )
-from cardwatch.sources.tables import distinct_days, extract_of, materialize
+from cardwatch.sources.tables import extract_of, materialize, union_all
 from cardwatch.sources.workbooks import Workbooks
-from cardwatch.warehouse.daily import DEFAULTS, LoadOptions, loaded_days, write_day
+from cardwatch.warehouse.daily import (
+    DEFAULTS,
+    LoadOptions,
+    day_batches,
+    loaded_days,
+    next_run_time,
+    write_day,
+)
+from cardwatch.warehouse.deliveries import DELIVERIES, SHEET_KEY, checksums
 from cardwatch.warehouse.store import Store
 
 PAIR_LOG = Table("pair_log", schema_of(**LOAD_LOG.types(), stamp=TEXT, reason=TEXT))
+LOADED_BY_HAND = "loaded by hand"
+
+_SHEETS = (TRANSACTION_SHEET, BLACKLIST_SHEET)
+_FILES_PER_SCAN = 50_000
 
 
 def load_landing(
@@ -38,53 +52,82 @@ def load_landing(
     files: DataFrame,
     earlier_log: DataFrame | None = None,
     options: LoadOptions = DEFAULTS,
+    launch_time: datetime | None = None,
 ) -> DataFrame:
     """Load every sound pair that is not loaded yet, and return this launch's ``PAIR_LOG`` rows.
 
-    The pairs of one date, over all offices, are one batch. A pair that is refused by name or fails
-    to decode is logged with the reason, stops no other pair and is tried again next time.
+    The pairs of one date, over all offices, are one batch. If that or a later date is loaded, the
+    batch is a *supplement* and deletes nothing. A pair that is refused by name or fails to decode
+    is logged with the reason, stops no other pair and is tried again next time. A pair whose rows
+    ``load_day`` has taken in is only marked as loaded.
 
     Args:
         files: A ``landing_files`` table, such as ``sources.landing.read_landing_folders`` gives.
         earlier_log: A ``load_log`` table of attempts that were made outside this warehouse.
+        launch_time: The run time of all batches, instead of one by ``options`` for each. Pairs that
+            arrive after it, or whose day is not over, wait for a later launch.
     """
-    spark = warehouse.spark
     log = warehouse.read(PAIR_LOG).select(*LOAD_LOG.columns)
     if earlier_log is not None:
         log = log.unionByName(earlier_log)
-    pairs = materialize(unloaded_pairs(files, log), "pairs")
-    ready = pairs.where(F.col("status") == READY)
-    # Loaded files stay where they are. Going by date first keeps them from being read again.
-    days = day_array(distinct_days(ready, "batch_date"))
-    recent = describe_files(files).where(F.array_contains(days, F.col("batch_date")))
-    sheets = (TRANSACTION_SHEET, BLACKLIST_SHEET)
-    workbooks = in_parallel(spark, (partial(_unpack, recent, ready, sheet) for sheet in sheets))
-    outcomes = materialize(_outcomes(pairs, *workbooks), "outcomes")
-
-    sound = outcomes.where(F.col("status") == LOADED)
-    feeds = in_parallel(spark, (partial(_feed, unpacked, sound) for unpacked in workbooks))
-    for day in distinct_days(sound, "batch_date"):
-        marks = sound.where(F.col("batch_date") == day_literal(day))
-        _load_pairs(warehouse, day, *(extract_of(feed, day) for feed in feeds), marks, options)
-
-    rejected = outcomes.where(F.col("status") != LOADED)
-    if not rejected.isEmpty():
-        with warehouse.batch(f"rejections {len(warehouse.log)}") as batch:
-            batch.add(PAIR_LOG, rejected)
+    pairs = unloaded_pairs(files, log)
+    if launch_time:
+        is_early = F.col("batch_date") >= day_literal(launch_time.date())
+        has_arrived = F.col("arrived_at") <= time_literal(launch_time)
+        pairs = pairs.where(has_arrived & ~is_early.eqNullSafe(True))
+        launch_time = next_run_time(warehouse, launch_time)
+    pairs = materialize(pairs, "pairs")
+    decoded = in_parallel(warehouse.spark, (partial(_decode, files, pairs, s) for s in _SHEETS))
+    outcomes = _mark_loaded_by_hand(_outcomes(pairs, decoded), decoded, warehouse)
+    outcomes = materialize(outcomes, "outcomes")
+
+    sound, others = outcomes.where(F.isnull("reason")), outcomes.where(F.isnotnull("reason"))
+    for day, count in sorted(sound.groupBy("batch_date").count().collect()):
+        of_day = F.col("batch_date") == day_literal(day)
+        left_out = others.where(of_day).select("folder")
+        sheets = [extract_of(rows, day).join(left_out, "folder", "left_anti") for rows in decoded]
+        run_time = launch_time or next_run_time(warehouse, options.run_time(day))
+        is_late = any(loaded >= day for loaded in loaded_days(warehouse))
+        start = partial(warehouse.next_batch, f"{day} supplement")
+        with start() if is_late else warehouse.batch(day.isoformat()) as batch:
+            batch.entry.notes.update(pairs=str(count), supplement=str(is_late).lower())
+            load = partial(write_day, batch, day, *sheets, run_time, _for_batch(options, is_late))
+            in_parallel(batch.spark, [load, partial(batch.add, PAIR_LOG, sound.where(of_day))])
+
+    if not others.isEmpty():
+        with warehouse.next_batch("rejections") as batch:
+            batch.add(PAIR_LOG, others)
     return outcomes
 
 
-def _unpack(files: DataFrame, pairs: DataFrame, sheet: Table) -> Workbooks:
-    paths = pairs.select(F.col(f"{sheet.name}_path").alias("file_path"))
-    return Workbooks.unpack(files.join(paths, "file_path", "left_semi"), sheet).materialized()
+def _decode(files: DataFrame, pairs: DataFrame, sheet: Table) -> DataFrame:
+    """The ready pairs' files of one kind as typed rows, stored once, in a folder per day.
+
+    A file that gives no rows has a ``failure`` instead, and no ``extract_date``. Files are picked
+    by a constant filter on their paths, so that no other file is opened or shuffled.
+    """
+    paths = pairs.where(F.col("status") == READY).select(key_hash([f"{sheet.name}_path"]))
+    wanted = (path for (path,) in paths.toLocalIterator())
+
+    def store(chosen: DataFrame) -> DataFrame:
+        rows = describe_files(Workbooks.unpack(chosen, sheet).rows_or_failures())
+        day = F.when(F.isnull("failure"), F.col("batch_date")).alias("extract_date")
+        stored = rows.select(*PAIR_KEY, "failure", *sheet.columns, day)
+        return materialize(stored, "feed", ["extract_date"])
+
+    scans = []
+    while hashes := list(islice(wanted, _FILES_PER_SCAN)):
+        scans.append(store(files.where(has_key_hash(["file_path"], hashes))))
+    return union_all(scans or [store(files.limit(0))])
 
 
-def _outcomes(pairs: DataFrame, transactions: Workbooks, blacklists: Workbooks) -> DataFrame:
-    problems = describe_files(transactions.file_problems().union(blacklists.file_problems()))
-    wording = F.trim(F.concat_ws(" ", "kind", "problem", "column_name"))
-    # A pair has two files, and a file has at most one problem per column.
-    all_wordings = F.array_join(F.sort_array(F.collect_list(wording)), ", ")
-    failures = problems.groupBy(*PAIR_KEY).agg(all_wordings.alias("failure"))
+def _outcomes(pairs: DataFrame, decoded: list[DataFrame]) -> DataFrame:
+    problems = union_all(
+        rows.where(F.isnull("extract_date")).select(*PAIR_KEY, "failure") for rows in decoded
+    )
+    # A pair has two files, so at most two failures.
+    both = F.array_join(F.sort_array(F.collect_list("failure")), ", ")
+    failures = problems.groupBy(*PAIR_KEY).agg(both.alias("failure"))
     refused, failed = F.col("status") != READY, F.isnotnull("failure")
     return pairs.join(failures, PAIR_KEY, "left").select(
         *PAIR_KEY,
@@ -95,26 +138,25 @@ def _outcomes(pairs: DataFrame, transactions: Workbooks, blacklists: Workbooks)
     )
 
 
-def _feed(workbooks: Workbooks, sound: DataFrame) -> DataFrame:
-    """The typed rows of the sound pairs, stored so that each batch reads only its own."""
-    rows = describe_files(workbooks.rows()).join(sound, PAIR_KEY, "left_semi")
-    feed = rows.select(F.col("batch_date").alias("extract_date"), *workbooks.sheet.columns)
-    return materialize(feed, "feed", ["extract_date"])
+def _mark_loaded_by_hand(
+    outcomes: DataFrame, decoded: list[DataFrame], warehouse: Store
+) -> DataFrame:
+    """Give a ``reason`` to the sound pairs that hold nothing but sheets from ``load_day``."""
+    days = sorted({day for entry, day in day_batches(warehouse) if "pairs" not in entry.notes})
+    if not days:
+        return outcomes
+    given = warehouse.read(DELIVERIES).where(F.isnull("folder")).select(*SHEET_KEY)
+    found = union_all(
+        checksums(rows.where(F.array_contains(day_array(days), F.col("extract_date"))), sheet)
+        for rows, sheet in zip(decoded, _SHEETS)
+    )
+    news = found.join(given, SHEET_KEY, "left_anti").groupBy(*PAIR_KEY).count()
+    is_known = F.array_contains(day_array(days), F.col("batch_date")) & F.isnull("count")
+    reason = F.coalesce("reason", F.when(is_known, LOADED_BY_HAND))
+    return outcomes.join(news, PAIR_KEY, "left").withColumn("reason", reason).drop("count")
 
 
-def _load_pairs(
-    warehouse: Store,
-    day: date,
-    extract: DataFrame,
-    blacklist_sheet: DataFrame,
-    marks: DataFrame,
-    options: LoadOptions,
-) -> None:
-    label = day.isoformat()
-    if any(loaded >= day for loaded in loaded_days(warehouse).values()):
-        # Stragglers are not the whole of a day, so what they do not mention is not gone.
-        label = f"{label} supplement {len(warehouse.log)}"
-        options = replace(options, merge_policy=replace(options.merge_policy, delete_missing=False))
-    with warehouse.batch(label) as batch:
-        batch.add(PAIR_LOG, marks)
-        write_day(batch, day, extract, blacklist_sheet, options)
+def _for_batch(options: LoadOptions, is_supplement: bool) -> LoadOptions:
+    """Stragglers are not the whole of a day, so what they do not mention is not gone."""
+    deletes = options.merge_policy.delete_missing and not is_supplement
+    return replace(options, merge_policy=replace(options.merge_policy, delete_missing=deletes))

@@ -1,16 +1,33 @@
-"""The staging feed: delivered text, parsed once into Parquet for the many scans of a load."""
+"""Staging: what was delivered is parsed and sorted by day once, for the many scans of a load."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from cardwatch.functions.times import day_sql
 from cardwatch.schemas import CARD_FEED
-from cardwatch.sources.csv_extracts import read_extracts
+from cardwatch.sources.csv_extracts import LINE_FEED, read_extracts
+from cardwatch.sources.tables import materialize
 from cardwatch.warehouse.store import Store
 
 
-def stage_csv_extracts(store: Store, folder: str) -> None:
+def stage_by_day(feed: DataFrame, skipped: Sequence[date] = ()) -> tuple[DataFrame, list[date]]:
+    """In one scan, copy a feed less some days into a folder per day. Returns it with its days."""
+    if skipped:
+        feed = feed.where(f"extract_date NOT IN ({', '.join(map(day_sql, skipped))})")
+    seen = Observation()
+    watched = feed.observe(seen, F.collect_set("extract_date").alias("days"))
+    return materialize(watched, "staging", ["extract_date"]), sorted(seen.get.get("days", ()))
+
+
+def stage_csv_extracts(store: Store, folder: str, row_end: str = LINE_FEED) -> None:
     """Replace a store's ``CARD_FEED`` with the CSV extracts in a folder.
 
     If a file is refused, the error reaches the caller and the feed staged before stays in place.
     """
-    with store.batch(f"staging {len(store.log)}") as batch:
-        batch.replace(CARD_FEED, read_extracts(store.spark, folder))
+    with store.next_batch("staging") as batch:
+        batch.replace(CARD_FEED, read_extracts(store.spark, folder, row_end=row_end))

@@ -1,71 +1,50 @@
 """Parquet tables that change together, one batch at a time.
 
 Parquet cannot be updated in place, so a batch writes new folders, ``<root>/<table>/<batch>``, and
-then a marker that names them, ``<root>/batch_log/<number>.json``. Readers follow the markers. A
-batch that stops halfway is therefore never seen, and its retry starts afresh in other folders.
-Nothing is ever overwritten or removed. There can be many readers, but only one writer at a time.
+then a marker that names them. Readers follow the markers. A batch that stops halfway is therefore
+never seen, and its retry starts afresh in other folders. Nothing is ever overwritten or removed,
+and additions are folded together only when ``Store.compact`` is called. There can be many readers,
+but only one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.functions.times import day_literal, day_of
+from cardwatch.functions.times import day_of
 from cardwatch.operators.latest import greatest_per_key
 from cardwatch.schemas import DAY, INT, Table, schema_of
 from cardwatch.session import in_parallel
 from cardwatch.sources import files
 from cardwatch.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from cardwatch.sources.tables import literal_table
+from cardwatch.warehouse.batch_log import BatchLog, LogEntry
 
 logger = logging.getLogger(__name__)
 
 OPENING = "opening"
 
-# After this many upserts a table is written whole again, so that reading it stays cheap.
-MAX_UPSERTS = 30
-
 _IN_ROOT = "<root>/"
+# Days are counted from 1970, and no time is this many away.
+_LAST_DAY = 2**27
 
-
-@dataclass(frozen=True)
-class LogEntry:
-    """A finished batch: the folders it wrote, by table name, and any notes for the next one."""
-
-    number: int
-    label: str
-    replaced: dict[str, str] = field(default_factory=dict)
-    buckets: dict[str, int] = field(default_factory=dict)
-    added: dict[str, str] = field(default_factory=dict)
-    notes: dict[str, str] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class _Folders:
-    """Where a table is: its last ``full`` version, if it has one, and what was added since."""
-
-    full: list[str]
-    buckets: int
-    added: list[str]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Snapshot:
     """The tables as a sequence of batches leaves them."""
 
-    def __init__(self, spark: SparkSession, root: str, log: list[LogEntry]) -> None:
-        self.spark = spark
-        self.root = root
+    def __init__(self, log: BatchLog) -> None:
+        self.spark = log.spark
+        self.root = log.root
         self.log = log
 
     @property
@@ -76,71 +55,60 @@ class Snapshot:
         """The tables as they were right after an earlier batch."""
         if label not in self.labels:
             raise ValueError(f"There is no batch {label} in {self.root}")
-        return Snapshot(self.spark, self.root, self.log[: self.labels.index(label) + 1])
+        return Snapshot(self.log.up_to(self.labels.index(label) + 1))
 
     def note(self, name: str) -> str | None:
         """The latest value that any batch noted under a name."""
-        return next((entry.notes[name] for entry in self.log[::-1] if name in entry.notes), None)
+        return self.log.notes().get(name)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, narrow: Transform = lambda rows: rows) -> DataFrame:
         """A table's last full version with the rows added since; empty if it was never written.
 
-        In a table with a key, an added row takes the place of earlier rows with that key.
+        In a table with a key, an added row takes the place of earlier rows with that key. That
+        takes a shuffle, so a reader who wants only some keys should ``narrow`` the rows to them.
         """
-        folders = self._folders(table.name)
+        folders = self.log.folders(table.name)
         if not table.key:
-            return self._scan(folders.full + folders.added, table.schema)
+            return narrow(self._scan([*folders.full, *folders.added], table.schema))
         if folders.buckets:
-            full = read_bucketed(self.spark, *folders.full, table, folders.buckets)
+            full = read_bucketed(self.spark, self._path(*folders.full), table, folders.buckets)
         else:
             full = self._scan(folders.full, table.schema)
         if not folders.added:
-            return full
+            return narrow(full)
         key = list(table.key)
         values = [name for name in table.columns if name not in key]
-        upserts = self._scan(folders.added, schema_of(_batch=INT, **table.types()))
+        upserts = narrow(self._scan(folders.added, schema_of(_batch=INT, **table.types())))
         newest = greatest_per_key(upserts, key, ["_batch", *values]).select(*table.columns)
-        return newest.unionByName(full.join(upserts, key, "left_anti"))
+        return newest.unionByName(narrow(full).join(upserts, key, "left_anti"))
 
     def read_since(self, table: Table, times: DataFrame) -> DataFrame:
         """An append-only table, less rows from before the first day in a column of ``times``.
 
-        Rows are stored with their day, since Spark uses Parquet statistics for dates but not for
-        zoneless times. Older files are thus skipped, and a long history costs a lookup no more.
+        Additions that end before that day are not even listed. Rows are also stored with their day,
+        since Spark skips files by the statistics of dates but not of zoneless times.
         """
-        earliest = F.coalesce(F.min(day_of(*times.columns)), day_literal(date.max))
-        first_day = times.select(earliest).scalar()
-        folders = self._folders(table.name)
-        rows = self._scan(folders.full + folders.added, schema_of(_day=DAY, **table.types()))
+        folders, first = self.log.folders(table.name), _LAST_DAY
+        if folders.full or folders.added:
+            (first,) = times.select(_day_number(F.min(day_of(*times.columns)), first)).first()
+        recent = (name for name, last in folders.added.items() if last is None or last >= first)
+        rows = self._scan([*folders.full, *recent], schema_of(_day=DAY, **table.types()))
+        is_recent = F.col("_day") >= F.date_from_unix_date(F.lit(first))
         # Rows that were taken over from elsewhere have no stored day, and are always read.
-        return rows.where(F.isnull("_day") | (F.col("_day") >= first_day)).drop("_day")
-
-    def lacks_buckets(self, table: Table) -> bool:
-        """Whether a table with a key is large enough for buckets and has none yet."""
-        return not self._folders(table.name).buckets and bucket_count(self.read(table)) > 0
+        return rows.where(F.isnull("_day") | is_recent).drop("_day")
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier snapshots need. They can go once nobody reads those."""
         written = [item for old in self.log for item in (*old.replaced.items(), *old.added.items())]
-        current = map(self._folders, {name for name, _ in written})
-        needed = {path for folders in current for path in folders.full + folders.added}
-        own = (self._path(folder) for _, folder in written if folder.startswith(_IN_ROOT))
-        return [path for path in own if path not in needed]
-
-    def _folders(self, name: str) -> _Folders:
-        added = []
-        for entry in reversed(self.log):
-            if name in entry.replaced:
-                full = self._path(entry.replaced[name])
-                return _Folders([full], entry.buckets.get(name, 0), added)
-            if name in entry.added:
-                added.append(self._path(entry.added[name]))
-        return _Folders([], 0, added)
-
-    def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:
-        if not paths:
-            return literal_table(self.spark, schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        current = map(self.log.folders, {name for name, _ in written})
+        needed = {folder for folders in current for folder in (*folders.full, *folders.added)}
+        own = (folder for _, folder in written if folder.startswith(_IN_ROOT))
+        return [self._path(folder) for folder in own if folder not in needed]
+
+    def _scan(self, folders: Iterable[str], schema: T.StructType) -> DataFrame:
+        if paths := [self._path(folder) for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return literal_table(self.spark, schema).limit(0)
 
     def _path(self, folder: str) -> str:
         """Markers name folders relative to the root, so that a store can be moved."""
@@ -161,13 +129,13 @@ class Batch(Snapshot):
     @property
     def before(self) -> Snapshot:
         """The tables without this batch's writes."""
-        return Snapshot(self.spark, self.root, self.log[:-1])
+        return Snapshot(self.log.up_to(self.entry.number))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store a full new version of a table."""
         self._replace(table, rows, buckets=0)
 
-    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, table: Table, change: Transform) -> None:
         """Replace a table with what ``change`` makes of it, by joins or grouping on its key alone.
 
         A large table is stored in buckets by key. From then on each bucket is read, changed and
@@ -185,19 +153,22 @@ class Batch(Snapshot):
         if table.name in self.entry.replaced or table.name in self.entry.added:
             raise ValueError(f"Batch {self.entry.label} has already written {table.name}")
         folder = self._new_folder(table)
-        day = [day_of(table.dated_by).alias("_day")] if table.dated_by else []
-        numbered = rows.select(*table.columns, *day, F.lit(self.entry.number).alias("_batch"))
+        numbered = _with_day(rows, table).withColumn("_batch", F.lit(self.entry.number))
+        if table.dated_by:
+            seen = Observation()
+            numbered = numbered.observe(seen, _day_number(F.max("_day"), -_LAST_DAY).alias("last"))
         numbered.write.parquet(self._path(folder))
+        if table.dated_by:
+            self.entry.last_days[table.name] = seen.get["last"]
         self.entry.added[table.name] = folder
-        if table.key and len(self._folders(table.name).added) >= MAX_UPSERTS:
-            self.rewrite(table, lambda stored: stored)
 
     def added(self, table: Table) -> DataFrame:
         """Just the rows that this batch has added to a table."""
-        return self._scan([self._path(self.entry.added[table.name])], table.schema)
+        return self._scan([self.entry.added[table.name]], table.schema)
 
     def _replace(self, table: Table, rows: DataFrame, buckets: int) -> None:
-        folder, rows = self._new_folder(table), rows.select(*table.columns)
+        folder = self._new_folder(table)
+        rows = rows.select(*table.columns, *({"_day"} & set(rows.columns)))
         if buckets:
             write_bucketed(rows, self._path(folder), table, buckets)
         else:
@@ -213,7 +184,7 @@ class Store(Snapshot):
     """The current tables under a root folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, _read_log(spark, root))
+        super().__init__(BatchLog.open(spark, root))
 
     def create(self, tables: Iterable[Table], existing: Mapping[str, str] | None = None) -> Store:
         """Create the tables unless the store has been used before.
@@ -230,8 +201,7 @@ class Store(Snapshot):
                 in_parallel(self.spark, writes)
         return self
 
-    @contextmanager
-    def batch(self, label: str) -> Iterator[Batch]:
+    def batch(self, label: str) -> AbstractContextManager[Batch]:
         """Write in a ``with`` block. The batch is logged only if the block ends without error.
 
         A label can be used once. Callers check ``labels`` to skip work that is already done. If
@@ -239,19 +209,41 @@ class Store(Snapshot):
         """
         if label in self.labels:
             raise ValueError(f"Batch {label} is already in {self.root}")
-        batch = Batch(self.spark, self.root, [*self.log, LogEntry(len(self.log), label)])
+        return self._batch(label)
+
+    def next_batch(self, purpose: str) -> AbstractContextManager[Batch]:
+        """A ``batch`` that is labelled with its number, so that no history has to be read."""
+        return self._batch(f"{purpose} {len(self.log)}")
+
+    def compact(self, tables: Iterable[Table]) -> None:
+        """Write tables whole again, with the same rows, so that reading them is cheap once more.
+
+        A table with a key is put in buckets if it is large, and a dated one in order of time.
+        """
+        with self.next_batch("compaction") as batch:
+            for table in tables:
+                if table.key:
+                    batch.rewrite(table, lambda stored: stored)
+                elif table.dated_by:
+                    order = table.dated_by, F.hash(*table.columns)
+                    in_order = _with_day(self.read(table), table).repartitionByRange(*order)
+                    batch.replace(table, in_order.sortWithinPartitions(table.dated_by))
+                else:
+                    batch.replace(table, self.read(table))
+
+    @contextmanager
+    def _batch(self, label: str) -> Iterator[Batch]:
+        batch = Batch(self.log.with_draft(label))
         yield batch
-        marker = f"{self.root}/batch_log/{batch.entry.number:06}.json"
-        files.publish(self.spark, marker, json.dumps(asdict(batch.entry)))
+        batch.log.publish_draft()
         self.log = batch.log
         logger.info("Stored batch %s in %s", label, self.root)
 
 
-def _read_log(spark: SparkSession, root: str) -> list[LogEntry]:
-    if not files.exists(spark, f"{root}/batch_log"):
-        return []
-    markers = spark.read.text(f"{root}/batch_log").collect()
-    log = sorted((LogEntry(**json.loads(text)) for (text,) in markers), key=lambda e: e.number)
-    if [entry.number for entry in log] != list(range(len(log))):
-        raise RuntimeError(f"The batch log in {root} has a gap")
-    return log
+def _day_number(day: Column, if_null: int) -> Column:
+    return F.coalesce(F.unix_date(day), F.lit(if_null))
+
+
+def _with_day(rows: DataFrame, table: Table) -> DataFrame:
+    day = [day_of(table.dated_by).alias("_day")] if table.dated_by else []
+    return rows.select(*table.columns, *day)

@@ -4,7 +4,14 @@ import pytest
 
 from cardwatch.cli import main
 from cardwatch.operators.rules import CITY_HOP, RULE_LABELS
-from cardwatch.schemas import BLACKLIST_SHEET, CLIENTS, TRANSACTIONS
+from cardwatch.schemas import (
+    BLACKLIST,
+    BLACKLIST_SHEET,
+    CLIENTS,
+    TRACED_REPORT,
+    TRANSACTION_SHEET,
+    TRANSACTIONS,
+)
 from cardwatch.sources.csv_extracts import write_extracts
 from cardwatch.sources.tables import read_table
 from cardwatch.warehouse.store import Store
@@ -110,3 +117,61 @@ def test_a_stream_catches_up_on_files_that_others_have_dropped(spark, cardwatch,
         feed_of(spark, row).write.mode("append").parquet(str(tmp_path / "inbox" / "card_feed"))
         status, printed = cardwatch("stream", "city_hop", tmp_path / "inbox", tmp_path / "job")
         assert (status, printed.count("South")) == (0, number)
+
+
+def test_a_bounded_micro_batch_loses_no_rows_and_nor_does_compaction(spark, cardwatch, tmp_path):
+    for row in HOP:
+        writer = feed_of(spark, row).coalesce(1).write.mode("append")
+        writer.parquet(str(tmp_path / "inbox" / "card_feed"))
+    command = ["stream", "transaction_dedup", tmp_path / "inbox", tmp_path / "job"]
+    assert cardwatch(*command, "--files-per-trigger", 1)[1].count("card-1") == 2
+    assert cardwatch(*command, "--compact")[1].count("card-1") == 2
+    labels = Store(spark, str(tmp_path / "job")).labels
+    assert labels == ["micro-batch 0", "micro-batch 1", "compaction 2"]
+
+
+def test_an_empty_csv_file_changes_nothing_and_the_real_one_loads(spark, cardwatch, tmp_path):
+    root, header = tmp_path / "warehouse", ",".join(TRANSACTION_SHEET.columns)
+    blacklist = {"passports_blacklist_01062021.csv": b"passport,start_dt\r\n"}
+    files = deliver(tmp_path, {"transactions_01062021.csv": b""} | blacklist)
+    status, printed = cardwatch("load", root, *files, "--crlf")
+    assert status == 1 and "empty file" in printed and not root.exists()
+    files[0].write_text(f"{header}\r\n1,2021-06-01 10:00:00{',' * 18}\r\n")
+    assert cardwatch("load", root, *files, "--crlf", "--control-totals")[0] == 0
+    assert column(Store(spark, str(root)).read(TRANSACTIONS), "trans_id") == ["1"]
+    assert "superseded" in cardwatch("show", root, "control_totals")[1]
+
+
+def test_files_are_loaded_once_whichever_command_comes_first(spark, cardwatch, tmp_path):
+    root, landing = tmp_path / "warehouse", tmp_path / "landing"
+    no_passport = [row | {"passport": None} for row in HOP]
+    by_hand = deliver(landing, pair("a", day(1), no_passport, [{"passport": "a"}]))
+    by_launch = deliver(landing, pair("b", day(1), [operation(client="b")], [{"passport": "b"}]))
+    assert cardwatch("load", root, *by_hand)[0] == 0
+    status, printed = cardwatch("launch", root, landing)
+    assert status == 0 and "loaded by hand" in printed
+    assert "loaded already" in cardwatch("load", root, *by_launch)[1]
+
+    assert cardwatch("compact", root)[0] == 0
+    warehouse = Store(spark, str(root))
+    assert column(warehouse.read(BLACKLIST), "passport_num") == ["a", "b"]
+    assert bag(warehouse.read(TRACED_REPORT), "rule_id") == {(CITY_HOP,): 1}
+
+
+def test_a_corrected_file_is_applied_only_on_request_and_only_once(spark, cardwatch, tmp_path):
+    root, blocked = tmp_path / "warehouse", [{"passport": "a"}]
+    first = deliver(tmp_path, pair("first", day(1), HOP, blocked))
+    corrected = deliver(tmp_path, pair("corrected", day(1), HOP[:1], blocked))
+    cardwatch("load", root, *first)
+    status, printed = cardwatch("load", root, *corrected)
+    assert status == 1 and "--reload" in printed
+    assert cardwatch("load", root, *corrected, "--reload") == (0, "Reloaded 2021-06-01\n")
+    assert "loaded already" in cardwatch("load", root, *corrected, "--reload")[1]
+    assert cardwatch("load", root, *first)[0] == 1
+
+    warehouse = Store(spark, str(root))
+    assert column(warehouse.read(TRANSACTIONS), "deleted_flg") == [0, 1]
+    assert (warehouse.read(BLACKLIST).count(), warehouse.read(TRACED_REPORT).count()) == (1, 1)
+
+    assert cardwatch("archive", root, tmp_path / "archive", "--today", day(9))[0] == 0
+    assert column(Store(spark, str(root)).read(TRANSACTIONS), "deleted_flg") == [0]

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cardwatch.schemas import CARD_FEED, TRANSACTION_SHEET
-from cardwatch.sources.csv_extracts import read_extracts, write_extracts
+from cardwatch.sources.csv_extracts import CRLF, UnreadableExtract, read_extracts, write_extracts
 from cardwatch.warehouse.staging import stage_csv_extracts
 from cardwatch.warehouse.store import Store
 from tests.support.tables import bag, column, day, feed_of, operation
@@ -43,6 +43,19 @@ def test_a_single_file_is_an_extract_too(spark, tmp_path):
     }
 
 
+def test_a_header_alone_is_an_empty_extract_but_no_file_may_lack_it(spark, tmp_path):
+    (tmp_path / "transactions_01062021.csv").write_text(HEADER)
+    assert read_extracts(spark, str(tmp_path)).collect() == []
+    (tmp_path / "transactions_02062021.csv").touch()
+    with pytest.raises(UnreadableExtract):
+        read_extracts(spark, str(tmp_path))
+
+
+def test_rows_may_end_as_on_windows_if_that_is_announced(spark, tmp_path):
+    (tmp_path / "transactions_01062021.csv").write_text(f"{HEADER}\r\n1{',' * 19}Main Street\r\n")
+    assert column(read_extracts(spark, str(tmp_path), row_end=CRLF), "address") == ["Main Street"]
+
+
 @pytest.mark.parametrize(
     ("name", "text"),
     [
@@ -52,14 +65,16 @@ def test_a_single_file_is_an_extract_too(spark, tmp_path):
         ("transactions_31062021.csv", f"{HEADER}\n1{',' * 19}"),
         ("transactions_02062021.csv", f"{HEADER}\r\n1{',' * 19}\r\n"),
         ("notes.csv", HEADER),
+        ("transactions_02062021.csv", ""),
+        ("transactions_02062021.csv", "\N{BYTE ORDER MARK}\n\n"),
     ],
-    ids=["wrong header", "short row", "bad time", "impossible date", "CRLF", "no extract"],
+    ids=["header", "short row", "bad time", "bad date", "CRLF", "no extract", "no bytes", "blank"],
 )
 def test_a_faulty_delivery_leaves_the_staged_feed_alone(spark, tmp_path, name, text):
     staging = Store(spark, str(tmp_path / "staging"))
     with staging.batch("before") as batch:
         batch.replace(CARD_FEED, feed_of(spark, operation(trans_id="staged")))
     (tmp_path / name).write_text(text)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises((PySparkException, Py4JJavaError, UnreadableExtract)):
         stage_csv_extracts(staging, str(tmp_path))
     assert column(Store(spark, staging.root).read(CARD_FEED), "trans_id") == ["staged"]

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from cardwatch.functions.times import due_at
+from cardwatch.functions.times import SECOND, due_at
 from cardwatch.operators.merge import INCREMENTAL
 from cardwatch.operators.rules import RULE_LABELS
 from cardwatch.plans import entities_sql
@@ -22,9 +22,17 @@ from cardwatch.schemas import (
 )
 from cardwatch.sources.tables import read_tables
 from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
-from cardwatch.warehouse.daily import LoadOptions, load_backlog, load_day, open_warehouse
+from cardwatch.warehouse.daily import (
+    LoadOptions,
+    load_backlog,
+    load_day,
+    merge_backlog,
+    open_warehouse,
+    reload_day,
+)
 from cardwatch.warehouse.listing import publish_listing
 from tests.support.awkward import EXTRACT_DATES
+from tests.support.plans import counting
 from tests.support.sql import assert_matches_sql
 from tests.support.tables import at, bag, column, day, feed_of, frame, operation
 
@@ -131,7 +139,8 @@ def test_options_change_what_is_deleted_reported_and_stamped(spark, feeds, tmp_p
     options = LoadOptions(INCREMENTAL, screen_blacklist=True, run_time=lambda _: now)
     warehouse = open_warehouse(spark, str(tmp_path))
     load_backlog(warehouse, feed_of(spark, operation(on=1), operation(on=3)), feeds[1], options)
-    assert bag(warehouse.read(TRANSACTIONS), "create_dt", "deleted_flg") == {(now, 0): 2}
+    stamps = bag(warehouse.read(TRANSACTIONS), "create_dt", "deleted_flg")
+    assert stamps == {(now, 0): 1, (now + SECOND, 0): 1}
     assert column(warehouse.read(REPORT), "event_dt") == [at("12:00", on=1), at("12:00", on=3)]
 
 
@@ -161,3 +170,27 @@ def test_a_failed_load_changes_nothing_and_its_retry_is_whole(spark, awkward_dat
     for entity in ENTITIES:
         merged = getattr(entities_sql, f"MERGED_{entity.name.upper()}")
         assert_matches_sql(restarted.read(entity), merged, awkward_data)
+
+
+def test_a_backlog_is_scanned_once_however_many_days_wait(spark, feeds, tmp_path):
+    feed, taken = counting(feeds[0])
+    load_backlog(open_warehouse(spark, str(tmp_path / "all")), feed, feeds[1])
+    assert taken.value == feeds[0].count()
+    merge_backlog(open_warehouse(spark, str(tmp_path / "one")), TRANSACTIONS, feed)
+    assert taken.value == 2 * feeds[0].count()
+
+
+def test_a_reload_merges_and_reports_anew_but_logs_no_blacklist(spark, tmp_path):
+    warehouse, sheet = open_warehouse(spark, str(tmp_path)), frame(spark, BLACKLIST_FEED, [{}])
+    both = [offence("resent", 1), offence("no passport", 1, passport=None)]
+    corrected, evening = feed_of(spark, *both, offence("added", 1)), at("18:00", on=2)
+    with pytest.raises(ValueError, match="not been loaded"):
+        reload_day(warehouse, day(1), corrected, evening)
+    load_day(warehouse, day(1), feed_of(spark, *both, offence("withdrawn", 1)), sheet)
+    assert [reload_day(warehouse, day(1), corrected, evening) for _ in "ab"] == [True, False]
+
+    passports = column(warehouse.read(REPORT), "passport")
+    assert passports == [None, None, "added", "resent", "withdrawn"]
+    deleted = warehouse.read(TRANSACTIONS).where("deleted_flg = 1")
+    assert bag(deleted, "trans_id", "update_dt") == {("withdrawn", evening): 1}
+    assert warehouse.read(BLACKLIST).count() == 1

@@ -38,6 +38,8 @@ STATEMENTS = {
     loads.screened_daily_load: loads_sql.REPORT_AFTER_SCREENED_LOAD,
     loads.replay_from_empty: loads_sql.REPORT_FROM_EMPTY,
     loads.backlog_load_with_restart: loads_sql.TABLE_COUNTS,
+    loads.load_control_totals: loads_sql.CONTROL_TOTALS,
+    loads.warehouse_archival: loads_sql.ARCHIVED_KEYS,
     streams.stream_warehouse_load: loads_sql.REPORT_AFTER_ALL_LOADS,
     ingest.csv_extract_ingest: ingest_sql.STAGED_FEED,
     loads.blacklist_append: loads_sql.BLACKLIST_LOG,

@@ -1,7 +1,19 @@
 from __future__ import annotations
 
+import io
+import zipfile
+
 from cardwatch.plans import loads, loads_sql
-from cardwatch.schemas import BLACKLIST, CARD_FEED, LANDING_FILES, LOAD_LOG, TRANSACTIONS
+from cardwatch.schemas import (
+    BLACKLIST,
+    CARD_FEED,
+    CLIENTS,
+    LANDING_FILES,
+    LOAD_LOG,
+    REPORT,
+    TRANSACTIONS,
+)
+from cardwatch.session import session_settings
 from cardwatch.sources.landing import read_landing_folders
 from cardwatch.warehouse.daily import open_warehouse
 from cardwatch.warehouse.landing import PAIR_LOG, load_landing
@@ -93,3 +105,72 @@ def test_files_that_a_filter_rules_out_are_not_opened(spark, tmp_path):
     files = read_landing_folders(spark, str(tmp_path))
     assert files.rdd.getNumPartitions() == 3
     assert files.where("file_path = './b'").rdd.getNumPartitions() == 1
+
+
+def damaged_lzma_zip():
+    """A made-up zip file whose members fail to decompress."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook([["passport"]]))) as sound:
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as copy:
+            for name in sound.namelist():
+                copy.writestr(name, sound.read(name))
+    content = bytearray(packed.getvalue())
+    for member in copy.infolist():
+        start = member.header_offset + 30 + len(member.filename) + 9
+        content[start : start + 8] = b"\xff" * 8
+    return bytes(content)
+
+
+def test_empty_and_damaged_files_are_logged_and_only_they_are_opened_again(spark, tmp_path):
+    files = sent_by("sound") | sent_by("empty +1") | sent_by("damaged")
+    files["empty +1/transactions_01062021.xlsx"] = b""
+    files["damaged/passports_blacklist_01062021.xlsx"] = damaged_lzma_zip()
+    for path, content in files.items():
+        (tmp_path / "landing" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / path).write_bytes(content)
+    warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
+    landing = read_landing_folders(spark, str(tmp_path / "landing"))
+    assert set(bag(load_landing(warehouse, landing), "folder", "reason")) == {
+        ("sound", None),
+        ("empty +1", "transactions unreadable"),
+        ("damaged", "blacklist unreadable"),
+    }
+
+    # Its content would be an error, were it read.
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100000"}):
+        (tmp_path / "landing/sound/transactions_01062021.xlsx").write_bytes(bytes(200_000))
+        again = load_landing(warehouse, read_landing_folders(spark, str(tmp_path / "landing")))
+    assert bag(again, "status") == {("failed",): 2}
+
+
+def test_a_late_pair_does_not_turn_the_clock_back(spark, tmp_path):
+    def offence(on):
+        return pair("a", day(on), [operation(on=on, phone=str(on), passport_valid_to=day(0))])
+
+    warehouse = open_warehouse(spark, str(tmp_path))
+    for files in (offence(5), offence(5) | offence(1)):
+        load_landing(warehouse, files_table(spark, files))
+    first, second = at("06:00", on=6), at("06:00:01", on=6)
+    assert bag(warehouse.read(CLIENTS), "create_dt", "update_dt") == {(first, second): 1}
+    reported = bag(warehouse.read(REPORT), "event_dt", "report_dt")
+    assert set(reported) == {(at("12:00", on=5), first), (at("12:00"), second)}
+
+
+def test_each_launch_takes_the_pairs_that_have_arrived_and_whose_day_is_over(spark, tmp_path):
+    arrivals = {
+        ("early", 1): at("01:00"),
+        ("on the dot", 1): at("06:00", on=2),
+        ("late", 1): at("06:00:00.000001", on=2),
+        ("next", 2): at("05:00", on=2),
+    }
+    files = [
+        row | {"modified_at": time}
+        for (office, on), time in arrivals.items()
+        for row in landing_rows(sent_by(office, on))
+    ]
+    counts = loads.late_office_supplement(spark, write_folder(tmp_path, {LANDING_FILES: files}))
+    assert sorted(bag(counts.where("table_name = 'transactions'").drop("table_name"))) == [
+        (at("06:00", on=2), day(1), False, 2, 2, 2, 0, 0),
+        (at("06:00", on=3), day(1), True, 1, 3, 1, 0, 0),
+        (at("06:00", on=3), day(2), False, 1, 4, 1, 3, 3),
+    ]

@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from cardwatch.functions.times import due_at
+from cardwatch.functions.times import day_literal, due_at
 from cardwatch.operators.merge import INCREMENTAL, merge, merge_delta
 from cardwatch.schemas import INT, REPORT, TEXT, TRANSACTIONS, Table, schema_of
 from cardwatch.session import session_settings
 from cardwatch.sources.buckets import MIN_BUCKET_BYTES_SETTING
 from cardwatch.sources.tables import run_folder, write_table
-from cardwatch.warehouse import store as store_module
+from cardwatch.warehouse.batch_log import SUMMARY_INTERVAL
 from cardwatch.warehouse.daily import merge_backlog
 from cardwatch.warehouse.store import Store
 from tests.support.plans import NO_SHORTCUTS, is_shuffled, plan_of, rows_scanned
@@ -76,17 +76,31 @@ def test_a_store_starts_from_existing_tables_and_is_created_only_once(spark, sto
     assert reopened.superseded_folders() == []
 
 
-def test_a_copy_without_the_superseded_folders_reads_the_same(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 3)
+def test_a_copy_without_the_superseded_folders_reads_the_same(spark, store, tmp_path):
     for number, name in enumerate("abac"):
         with store.batch(str(number)) as batch:
             batch.add(PRICES, rows(spark, **{name: number}))
+        if number == 2:
+            store.compact([PRICES])
     spare = [Path(folder).name for folder in store.superseded_folders()]
     assert len(spare) == 3
     shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns(*spare))
     assert content(Store(spark, str(tmp_path / "copy")), PRICES) == [("a", 2), ("b", 1), ("c", 3)]
 
 
+def test_many_upserts_rewrite_nothing_and_only_the_last_markers_are_read(spark, store):
+    for number in range(35):
+        with store.next_batch("upsert") as batch:
+            batch.add(PRICES, rows(spark, **{str(number % 33): number}).coalesce(1))
+            batch.entry.notes[f"note {number}"] = "kept"
+    reopened = Store(spark, store.root)
+    assert content(reopened, PRICES) == sorted((str(n % 33), n) for n in range(2, 35))
+    assert reopened.note("note 0") == "kept"
+    assert len(reopened.log.known) <= SUMMARY_INTERVAL
+    assert not any(entry.replaced for entry in reopened.log)
+    assert len(content(reopened.as_of("upsert 20"), PRICES)) == 21
+
+
 def test_a_log_with_a_gap_is_refused(spark, store, tmp_path):
     for label in "ab":
         with store.batch(label):
@@ -104,6 +118,10 @@ def test_a_lookup_does_not_read_older_files(spark, store):
     assert column(store.read_since(REPORT, times), "event_dt") == [at("09:00", 3), at("09:00", 4)]
     assert rows_scanned(store.read_since(REPORT, times)) == 2
     assert rows_scanned(store.read_since(REPORT, times.limit(0))) == 0
+    assert len({Path(file).parent for file in store.read_since(REPORT, times).inputFiles()}) == 2
+    with session_settings(spark, NO_SHORTCUTS):
+        store.compact([REPORT])
+    assert (store.read(REPORT).count(), rows_scanned(store.read_since(REPORT, times))) == (4, 2)
 
 
 def transactions(spark, *days):
@@ -125,8 +143,14 @@ def test_a_large_table_is_merged_without_being_shuffled(spark, store, as_if_larg
 def test_increments_neither_rewrite_nor_shuffle_a_large_history(spark, store, as_if_large):
     store.create([TRANSACTIONS])
     merge_backlog(store, TRANSACTIONS, transactions(spark, 1, 2), INCREMENTAL)
-    _, first, second = store.log
-    assert (first.buckets, second.replaced) == ({"transactions": 8}, {})
+    store.compact([TRANSACTIONS])
+    resent = transactions(spark, 2, 3).withColumn("extract_date", day_literal(day(3)))
+    merge_backlog(store, TRANSACTIONS, resent, INCREMENTAL)
+    _, first, second, compaction, third = store.log
+    assert compaction.buckets == {"transactions": 8}
+    for entry in (first, second, third):
+        written = spark.read.parquet(f"{store.root}/transactions/{entry.number:06}-*")
+        assert (entry.replaced, written.count()) == ({}, 100)
     stored = store.read(TRANSACTIONS)
     with session_settings(spark, NO_SHORTCUTS):
         plan = plan_of(merge_delta(stored, transactions(spark, 3), TRANSACTIONS, due_at(day(3))))

@@ -27,6 +27,7 @@ from cardwatch.streaming.replay import backlog_then_last_day
 from cardwatch.streaming.sequences import LATE_OPERATIONS, AmountProbingAlerts, CityHopAlerts
 from cardwatch.streaming.warehouse_load import RECEIPTS, WarehouseLoad
 from tests.support.awkward import EXTRACT_DATES
+from tests.support.plans import NO_SHORTCUTS, rows_moved
 from tests.support.sql import assert_matches_sql
 from tests.support.tables import at, bag, column, day, feed_of, frame, operation
 
@@ -169,7 +170,36 @@ def test_a_load_that_is_started_on_an_empty_inbox_keeps_running(spark, restart):
 def test_state_can_be_kept_in_rocksdb(spark, restart):
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
-        for times in (["10:00", "10:40"], ["10:20"]):
+        for times in (["10:00", "10:19"], ["10:10"]):
             declines = (operation(time, oper_result=DECLINE) for time in times)
-            job = send(restart(CardDeclineSessions), *declines)
+            job = send(restart(TerminalDeclinePeriods), *declines)
     assert column(job.result(), "declines") == [3]
+
+
+def test_an_open_session_shows_while_the_stream_is_running(spark, restart):
+    job = restart(CardDeclineSessions)
+    declines = (operation(f"10:0{minute}", oper_result=DECLINE) for minute in range(3))
+    job.deliver(feed_of(spark, *declines))
+    query = job.start(processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+        assert column(job.result(), "declines") == [3]
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("kind", [ExpiryAlerts, BlockedPassportAlerts, TransactionVersions])
+def test_a_small_micro_batch_neither_shuffles_nor_rewrites_the_history(spark, restart, kind):
+    def delivered(numbers):
+        own = ({"trans_id": str(number), "passport": str(number)} for number in numbers)
+        feed = feed_of(spark, *(operation(passport_valid_to=day(0), **ids) for ids in own))
+        blocks = feed.withColumn("start_dt", F.expr("date - INTERVAL 1000 DAYS"))
+        job = restart(kind)
+        job.deliver(*[feed, blocks][: len(job.inputs)])
+        return job
+
+    delivered(range(3000)).catch_up()
+    job = delivered([0, 3000])
+    with session_settings(spark, NO_SHORTCUTS):
+        assert 0 < rows_moved(spark, job.catch_up) < 200
+    assert job.result().count() == 3001
