@@ -18,6 +18,8 @@ _SMOOTHING = 2.0
 # Weaker links are left out: they would explain away the agreement that reveals the label.
 _MIN_CORRELATION = 0.25
 _START_LOG_ODDS = -2.0
+# The first guesses count as much as so many documents.
+_GUESS_WEIGHT = 50
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
 
@@ -52,10 +54,12 @@ class LabelModel:
         known = ~np.isnan(labels)
         emphasis = max(1, counts[~known].sum() / max(counts[known].sum(), 1))
         weights = counts * np.where(known, emphasis, 1)
-        beliefs = np.where(known, labels, sigmoid(_START_LOG_ODDS + votes @ leanings))
+        beliefs = guesses = np.where(known, labels, sigmoid(_START_LOG_ODDS + votes @ leanings))
+        # Without this anchor, ballots that tell nothing would drift to even odds.
+        trust = np.where(known, 1, _GUESS_WEIGHT / (_GUESS_WEIGHT + counts.sum()))
         for _ in range(_MAX_STEPS):
             model = cls._estimate(votes, weights * np.stack([1 - beliefs, beliefs]), leanings)
-            earlier, beliefs = beliefs, np.where(known, labels, model.posterior(votes))
+            earlier, beliefs = beliefs, trust * guesses + (1 - trust) * model.posterior(votes)
             if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
                 break
         return model

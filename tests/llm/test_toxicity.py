@@ -90,3 +90,10 @@ def test_the_label_model_finds_accuracies_and_does_not_count_a_copycat_twice():
     assert model.correlations[3, 4] > 0.9 and abs(model.correlations[0, 1]) < 0.05
     alone, copied = model.posterior(np.array([[1, 0, 0, 1, 0], [1, 0, 0, 1, 1]]))
     assert copied == pytest.approx(alone, abs=0.1)
+
+
+@pytest.mark.parametrize("size", [5, 1000, 10**9])
+def test_an_unlabelled_corpus_without_any_abuse_is_taken_for_clean(size):
+    all_clear = np.array([[0, 0, 1]])
+    model = LabelModel.fit(all_clear, np.array([size]), np.array([np.nan]), np.array([2, 2, -2]))
+    assert model.posterior(all_clear) < 0.2
