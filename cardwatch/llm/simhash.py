@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import text_function
 from cardwatch.llm.byte_index import BYTES, spanning_links
-from cardwatch.llm.corpus import (
-    ROW_KEY,
-    id_of,
-    join_lookup,
-    keyed_rows,
-    row_key,
-    store_step,
-    with_group_first,
-)
+from cardwatch.llm.corpus import ROW_KEY, id_of, join_lookup, keyed_rows, row_key, store_step
 from cardwatch.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -115,8 +107,11 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     distinct = store_step(signed.select("fingerprint").distinct(), "fingerprints")
     components = connected_components(close_fingerprints(distinct, max_bits))
     linked = join_lookup(signed, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
-    grouped = linked.withColumn("group", F.coalesce("group", "fingerprint"))
-    return with_group_first(store_step(grouped, "groups"), "group", ROW_KEY)
+    grouped = store_step(linked.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
+    own = F.struct(*ROW_KEY)
+    firsts = grouped.groupBy("group").agg(F.min(own).alias("first"), F.count("*").alias("rows"))
+    led = join_lookup(grouped, firsts.where(F.col("rows") > 1).drop("rows"), ["group"], "left")
+    return led.withColumn("first", F.coalesce("first", own))
 
 
 def _bucket_masks(min_shared: int) -> list[int]:
