@@ -17,6 +17,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _LAST_RANK = 2**63 - 1
 _BYTES_PER_FIELD = 16
+_MIN_HOT_ROWS = 1000
 _FRUGAL_STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -69,7 +70,7 @@ def with_group_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     """
     totals = {"first": F.min(F.struct(*order)), "group_rows": F.count("*")}
     in_window = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    hot = list(chain.from_iterable(find_hot_keys(rows, [key]).values()))
+    hot = list(chain.from_iterable(find_hot_keys(rows, [key], _MIN_HOT_ROWS).values()))
     if not hot:
         return rows.withColumns(in_window)
     is_hot = has_key_hash([key], hot)

@@ -95,8 +95,8 @@ def _repeats(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     )
     # The numbers rise through each document. Once stored, they cannot change in a retry.
     blocks = store_step(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    pairs = store_step(_block_pairs(blocks), "block-pairs")
-    extensions = _with_excerpts(pairs, blocks).mapInArrow(
+    pairs = store_step(_block_pairs(blocks, min_words), "block-pairs")
+    extensions = _with_excerpts(pairs, blocks, min_words).mapInArrow(
         partial(seeds.extend_seeds, **lengths), from_arrow_schema(seeds.EXTENSIONS)
     )
     extensions = store_step(extensions, "extensions")
@@ -104,26 +104,47 @@ def _repeats(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     return _chain(matches.unionByName(_settle(extensions.where(F.isnotnull("window")))))
 
 
-def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """Per ``block`` and ``source_block``, where their seeds are (``at``) and by what ``shift``.
+def _block_pairs(blocks: DataFrame, min_words: int) -> DataFrame:
+    """Per ``block`` and ``source_block``, where their seeds are: ``at`` and ``source_at``.
 
     A seed is ``contested`` if its anchor also occurs in a third place.
     """
-    place = ["doc_rank", "block", "at"]
+    # There is a row for every fourth word of the corpus, so block and word share one number.
+    stride = seeds.BLOCK_WORDS + min_words
     occurrences = blocks.select("doc_rank", "block", F.inline(F.arrays_zip("anchor", "at")))
-    later = with_group_first(occurrences, "anchor", place).where(F.struct(*place) != F.col("first"))
-    shift = (F.col("first.at") - F.col("at")).alias("shift")
-    pairs = later.groupBy("block", F.col("first.block").alias("source_block")).agg(
-        F.collect_list(F.struct("at", shift)).alias("seeds"),
+    occurrences = occurrences.selectExpr("anchor", "doc_rank", f"block * {stride} + at AS place")
+    ranked = with_group_first(occurrences, "anchor", ["doc_rank", "place"])
+    later = ranked.where(F.col("place") != F.col("first.place")).selectExpr(
+        f"place div {stride} AS block",
+        f"int(place % {stride}) AS at",
+        f"first.place div {stride} AS source_block",
+        f"int(first.place % {stride}) AS source_at",
+        "group_rows",
+    )
+    # A block's seeds come from all over, so there would be nothing to combine before a shuffle.
+    pairs = later.repartition("block").groupBy("block", "source_block").agg(
+        F.collect_list(F.struct("at", "source_at")).alias("seeds"),
         F.collect_list(F.when(F.col("group_rows") > 2, F.col("at"))).alias("contested"),
     )
-    return pairs.select("block", "source_block", "seeds.at", "seeds.shift", "contested")
-
-
-def _with_excerpts(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    sources = blocks.select("block", "doc_rank", "first_word", "excerpt")
-    sources = sources.toDF("source_block", "source_rank", "source_first_word", "source_excerpt")
-    return salted_join(pairs, sources, ["source_block"]).join(blocks.drop("anchor", "at"), "block")
+    return pairs.select("block", "source_block", "seeds.at", "seeds.source_at", "contested")
+
+
+def _with_excerpts(pairs: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+    """Give each pair its block's words, and as many of its source's as the seeds can reach."""
+    # Both joins take the very same table, so that Spark shuffles it only once.
+    texts = blocks.drop("anchor", "at")
+    by_source = pairs.withColumnsRenamed({"block": "target", "source_block": "block"})
+    renames = {name: f"source_{name}" for name in texts.columns} | {"target": "block"}
+    sourced = salted_join(by_source, texts, ["block"]).withColumnsRenamed(renames)
+    skipped = F.greatest(F.array_min("source_at") - min_words, F.lit(0))
+    length = F.array_max("source_at") + min_words - skipped
+    reachable = F.slice(F.split("source_excerpt", " "), skipped + 1, length)
+    trimmed = {
+        "shift": F.zip_with("source_at", "at", lambda there, here: there - skipped - here),
+        "source_first_word": F.col("source_first_word") + skipped,
+        "source_excerpt": F.array_join(reachable, " "),
+    }
+    return sourced.withColumns(trimmed).join(texts, "block")
 
 
 def _settle(windows: DataFrame) -> DataFrame:

@@ -118,9 +118,9 @@ def _extend(pair: dict, min_words: int, seed_words: int) -> Iterator[tuple]:
             end += 1
         reached[shift] = end
         matched_windows.update(range(start, end - min_words + 1))
-        if end - start >= min_words and pair["source_rank"] < pair["doc_rank"]:
+        if end - start >= min_words and pair["source_doc_rank"] < pair["doc_rank"]:
             source_start = pair["source_first_word"] + start + shift
-            yield *doc, base + start, base + end, pair["source_rank"], source_start, None
+            yield *doc, base + start, base + end, pair["source_doc_rank"], source_start, None
 
     open_windows: set[int] = set()
     for at in pair["contested"]:
