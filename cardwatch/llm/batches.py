@@ -69,11 +69,13 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[sl
         yield rows, texts[rows].fill_null("")
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, budget: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A Spark function of a text column that hands ``compute`` one bounded slice at a time."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for _, part in text_slices(texts)])
+        return pa.concat_arrays([compute(part) for _, part in text_slices(texts, budget)])
 
     return F.arrow_udf(over_slices, returns)
 

@@ -7,30 +7,21 @@ travels with the tasks. Nothing is shuffled.
 from __future__ import annotations
 
 import json
-import re
-import sys
-import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
-from cardwatch.llm.batches import bounded_slices, bounds_of, lists, text_slices
+from cardwatch.llm.batches import bounded_slices, bounds_of, lists, text_function, text_slices
 from cardwatch.llm.bpe_automaton import TokenAutomaton
+from cardwatch.llm.bpe_words import WordSplitter
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 300_000, 64
+_BYTES_AT_ONCE = 2**24
 _TOKENS_AT_ONCE = 2**19
-# The pattern by which byte-level tokenizers split a text: letters, numbers and spaces.
-_WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_BEYOND_BASIC_PLANE = re.compile(r"[^\x00-\uffff]")
 
 
 @dataclass(frozen=True)
@@ -38,18 +29,18 @@ class BytePairCodec:
     """A byte-level BPE tokenizer that gives the same ids and texts as the ``tokenizers`` library.
 
     Attributes:
-        automaton: Spells a word as arc labels.
-        ids: The vocabulary id of each arc label.
+        splitter: Cuts a text into words and added tokens.
+        automaton: Spells a word as arcs.
+        ids: The vocabulary id of each of the automaton's tokens.
         added: The ids of the strings, such as an end-of-text mark, that are tokens as they stand.
-        words: Splits a text into the words that are encoded one by one.
-        basic_plane_words: The same, but faster, for texts without characters beyond U+FFFF.
+        labels: The bytes of each id, followed by an empty label for unknown ids.
     """
 
+    splitter: WordSplitter
     automaton: TokenAutomaton
-    ids: dict[bytes, int]
+    ids: np.ndarray
     added: dict[str, int]
-    words: re.Pattern[str]
-    basic_plane_words: re.Pattern[str]
+    labels: pa.Array
 
     @classmethod
     def from_file(cls, path: str | Path) -> BytePairCodec:
@@ -68,17 +59,14 @@ class BytePairCodec:
         ids = {label(token): n for token, n in model["vocab"].items() if token not in added}
         if missing := set(automaton.labels) - {b"", *ids}:
             raise ValueError(f"The vocabulary has no id for {min(missing)!r}")
-        return cls(automaton, ids, added, _word_pattern(sys.maxunicode + 1), _word_pattern(2**16))
+        by_token = np.array([ids.get(each, -1) for each in automaton.labels], np.int32)
+        by_id = {n: each for each, n in ids.items()} | {n: t.encode() for t, n in added.items()}
+        labels = pa.array([by_id.get(n, b"") for n in range(max(by_id) + 2)], pa.binary())
+        return cls(WordSplitter.around(added), automaton, by_token, added, labels)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. A null or empty text has none."""
-
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(self)
-            for texts in batches:
-                yield pa.concat_arrays([encoder.encode(part) for _, part in text_slices(texts)])
-
-        return F.arrow_udf(encode_batches, "array<int>")(text)
+        return text_function(self._encode, "array<int>", _BYTES_AT_ONCE)(text)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text that the tokens' labels spell, added tokens included.
@@ -86,9 +74,7 @@ class BytePairCodec:
         Null and unknown ids spell nothing, as does a null list. Bytes that are not UTF-8 become
         the replacement character.
         """
-        by_id = {n: label for label, n in self.ids.items()}
-        by_id |= {n: content.encode() for content, n in self.added.items()}
-        labels = pa.array([by_id.get(n, b"") for n in range(max(by_id) + 2)], pa.binary())
+        labels = self.labels
 
         def decode_batch(ids: pa.Array) -> pa.Array:
             lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
@@ -97,42 +83,18 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_batch, "string")(token_ids)
 
-
-class _Encoder(dict[str, bytes]):
-    """One task's encoder, which remembers the packed ids of the words that it has seen lately."""
-
-    def __init__(self, codec: BytePairCodec) -> None:
-        super().__init__()
-        self._codec = codec
-        self._packed = [_pack(codec.ids.get(label, -1)) for label in codec.automaton.labels]
-        longest_first = sorted(codec.added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = b"".join([self._packed[token] for token in self._codec.automaton.path(word.encode())])
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(self._parts(text)) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return lists(bounds_of(np.array([len(each) for each in packed])) // ids.itemsize, ids)
-
-    def _parts(self, text: str) -> Iterator[bytes]:
-        codec = self._codec
-        words = codec.words if _BEYOND_BASIC_PLANE.search(text) else codec.basic_plane_words
-        for part in self._around_added.split(text):
-            if part in codec.added:
-                yield _pack(codec.added[part])
-            else:
-                yield b"".join(map(self.__getitem__, words.findall(part)))
-
-
-def _pack(token_id: int) -> bytes:
-    return token_id.to_bytes(4, sys.byteorder, signed=True)
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """Each distinct word of the texts goes through the automaton once."""
+        parts, counts = zip(*(self.splitter.split(part) for _, part in text_slices(texts)))
+        words = pa.concat_arrays(parts).dictionary_encode()
+        tokens, bounds = self.automaton.paths(words.dictionary)
+        marks = np.array(list(self.added.values()), np.int32)
+        spellings = lists(np.arange(len(marks) + 1), marks), lists(bounds, self.ids[tokens])
+        contents = pa.array([content.encode() for content in self.added], pa.large_binary())
+        ordinary = len(marks) + np.arange(len(words.dictionary), dtype=np.int32)
+        spelling = pc.coalesce(pc.index_in(words.dictionary, contents), ordinary)
+        ids = pa.concat_arrays(spellings).take(spelling.take(words.indices))
+        return lists(ids.offsets.to_numpy()[bounds_of(np.concatenate(counts))], ids.values)
 
 
 def _spell(ids: pa.Array, lengths: np.ndarray, labels: pa.Array) -> pa.Array:
@@ -162,23 +124,3 @@ def _stand_ins_for_bytes() -> dict[int, int]:
     """Tokenizer files write the bytes that do not print as the characters from U+0100 on."""
     hidden = (value for value in range(256) if value == ord(" ") or not chr(value).isprintable())
     return dict(enumerate(hidden, 0x100))
-
-
-@cache
-def _word_pattern(characters: int) -> re.Pattern[str]:
-    """The split pattern for texts that keep to the first so many characters of Unicode.
-
-    The newest letters and digits count as such only if the ``tokenizers`` library knows them too.
-    """
-    everything = "".join(map(chr, range(characters)))
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-    def character_class(members: str) -> str:
-        found = regex.findall(members, everything)
-        codes = {ord(c) for c in found if unicodedata.category(c) != "Cn" or split(f"!{c}")[1:]}
-        firsts = sorted(code for code in codes if code - 1 not in codes)
-        lasts = sorted(code for code in codes if code + 1 not in codes)
-        return "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
-
-    classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
-    return re.compile(_WORD_PATTERN.format_map({k: character_class(v) for k, v in classes.items()}))

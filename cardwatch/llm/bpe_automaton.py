@@ -16,15 +16,24 @@ that each is followed by those that will later inherit its arcs, and a gadget ad
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+
+from cardwatch.llm.batches import bounded_slices, raw_bytes
+from cardwatch.llm.trie import Trie
+
 Merges = Sequence[tuple[bytes, bytes]]
 
-START = 0
+START, NO_TOKEN = 0, -1
 ALPHABET = [bytes([value]) for value in range(256)]
+#: Longer words are not worth advancing together with others.
+LONG_WORD_BYTES = 128
+
+_BYTES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -33,71 +42,109 @@ class TokenAutomaton:
 
     Attributes:
         labels: By token, the bytes that its arcs spell; empty if it has no arcs.
+        sizes: By token, the length of its label.
         targets: By token, the state that its arcs lead to.
-        gaps: By state, the sorted starts and ends of the ranges of tokens without an arc from it.
-        longest: By each beginning of a label, the longest token that it starts with.
-        shorter: By token, the longest other token that its label starts with, if any.
+        gaps: The starts and ends of the runs of empty cells in the table of states by tokens.
+        trie: Finds the labels in a word.
+        shorter: By token, the longest other token that its label starts with, or ``NO_TOKEN``.
     """
 
     labels: list[bytes]
-    targets: list[int]
-    gaps: list[array]
-    longest: dict[bytes, int]
-    shorter: list[int | None]
+    sizes: np.ndarray
+    targets: np.ndarray
+    gaps: np.ndarray
+    trie: Trie
+    shorter: np.ndarray
 
     @classmethod
     def compile(cls, merges: Merges) -> TokenAutomaton:
         """Each merge must make a new token, out of bytes or tokens that earlier merges made."""
-        family = _family_sizes(merges)
-        tokens, heirs_end, count = {}, {}, 0
-        for label in ALPHABET:
-            tokens[label] = count
-            heirs_end[label] = count = count + family[label]
-        no_gaps = array("H" if count < 2**16 else "I")
-        after = dict.fromkeys(ALPHABET, no_gaps)
-
-        for left, right in merges:
-            if left not in tokens or right not in tokens or _lacks(after[left], tokens[right]):
-                continue
-            merged = left + right
-            tokens[merged], heirs_end[merged] = heirs_end[left] - family[merged], heirs_end[left]
-            after[merged] = after[right]
-            after[left] = _with_gap(after[left], tokens[right], heirs_end[right])
-            heirs_end[left] = tokens[merged]
-
-        labels, targets, states = [b""] * count, [START] * count, {no_gaps.tobytes(): START}
-        longest = dict(tokens)
+        tokens, gaps_after = _apply_gadgets(merges)
+        count = len(ALPHABET) + len(merges)
+        labels, states = [b""] * count, {(): START}
+        targets, shorter = np.full(count, START), np.full(count, NO_TOKEN)
         for label, token in tokens.items():
             labels[token] = label
-            targets[token] = states.setdefault(after[label].tobytes(), len(states))
-            for size in range(2, len(label)):
-                longest.setdefault(label[:size], longest[label[: size - 1]])
-        gaps = [array(no_gaps.typecode, row) for row in states]
-        return cls(labels, targets, gaps, longest, [longest.get(label[:-1]) for label in labels])
+            targets[token] = states.setdefault(gaps_after[label], len(states))
+            beginnings = (label[:size] for size in reversed(range(len(label))))
+            shorter[token] = next((tokens[each] for each in beginnings if each in tokens), NO_TOKEN)
+        gaps = np.concatenate([state * count + np.array(row, int) for row, state in states.items()])
+        sizes = np.array([len(label) for label in labels])
+        return cls(labels, sizes, targets, gaps, Trie.of(labels), shorter)
 
-    def path(self, word: bytes) -> list[int]:
-        """The tokens along the one path that spells a word.
+    def has_arc(self, state: np.ndarray | int, token: np.ndarray | int) -> np.ndarray:
+        return self.gaps.searchsorted(state * len(self.labels) + token, "right") % 2 == 0
+
+    def paths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens along the one path of each word, and the bounds of the words among them.
 
         Longer labels are tried first. Every beginning of a word has just one path too, so a
         position that was backed out of is never reached again, and the time is linear.
         """
-        labels, targets, gaps = self.labels, self.targets, self.gaps
-        longest, shorter = self.longest, self.shorter
-        taken: list[int] = []
-        state, at, size = START, 0, len(word)
-        while at < size:
-            end = at + 1
-            while end < size and word[at : end + 1] in longest:
-                end += 1
-            token = longest[word[at:end]]
-            while token is None or _lacks(gaps[state], token):
-                if token is None:
-                    token = taken.pop()
-                    state, at = targets[taken[-1]] if taken else START, at - len(labels[token])
-                token = shorter[token]
-            taken.append(token)
-            state, at = targets[token], at + len(labels[token])
-        return taken
+        data, bounds = raw_bytes(words)
+        longest, taken = np.full((2, len(data) + 1), NO_TOKEN, np.int32)
+        for rows in bounded_slices(np.diff(bounds), _BYTES_AT_ONCE):
+            own = bounds[rows.start : rows.stop + 1]
+            for _, places, tokens in self.trie.matches(data[own[0] : own[-1]], own - own[0]):
+                longest[own[0] + places] = tokens
+            starts, ends, long = own[:-1], own[1:], np.diff(own) > LONG_WORD_BYTES
+            self._walk_together(starts[~long], ends[~long], longest, taken)
+            for start, end in zip(starts[long], ends[long]):
+                self._walk(start, end, longest, taken)
+        last_bytes = np.flatnonzero(taken != NO_TOKEN)
+        return taken[last_bytes], np.searchsorted(last_bytes, bounds)
+
+    def _walk(self, start: int, end: int, longest: np.ndarray, taken: np.ndarray) -> None:
+        """Note each token of one word's path in ``taken``, at the token's last byte."""
+        at, token = start, longest[start]
+        while at < end:
+            previous = taken[at - 1]
+            if token == NO_TOKEN:
+                taken[at - 1] = NO_TOKEN
+                at, token = at - self.sizes[previous], self.shorter[previous]
+            elif self.has_arc(START if at == start else self.targets[previous], token):
+                at += self.sizes[token]
+                taken[at - 1], token = token, longest[at]
+            else:
+                token = self.shorter[token]
+
+    def _walk_together(
+        self, start: np.ndarray, end: np.ndarray, longest: np.ndarray, taken: np.ndarray
+    ) -> None:
+        """The steps of ``_walk``, taken by many words at once."""
+        at, token = start.copy(), longest[start].astype(int)
+        while len(active := np.flatnonzero(at < end)):
+            start, end, at, token = start[active], end[active], at[active], token[active]
+            previous = taken[at - 1]
+            state = np.where(at == start, START, self.targets.take(previous))
+            stuck = np.flatnonzero(token == NO_TOKEN)
+            moving = np.flatnonzero((token != NO_TOKEN) & self.has_arc(state, token))
+
+            taken[at[stuck] - 1], token[stuck] = NO_TOKEN, previous[stuck]
+            at[stuck] -= self.sizes[token[stuck]]
+            at[moving] += self.sizes[token[moving]]
+            taken[at[moving] - 1] = token[moving]
+            token = self.shorter[token]
+            token[moving] = longest[at[moving]]
+
+
+def _apply_gadgets(merges: Merges) -> tuple[dict[bytes, int], dict[bytes, tuple[int, ...]]]:
+    """By label, each token that has arcs: its number, and the gaps of the state it leads to."""
+    family = _family_sizes(merges)
+    tokens, heirs_end, count = {}, {}, 0
+    for label in ALPHABET:
+        tokens[label] = count
+        heirs_end[label] = count = count + family[label]
+    gaps_after = dict.fromkeys(ALPHABET, ())
+    for left, right in merges:
+        if left not in tokens or right not in tokens or _lacks(gaps_after[left], tokens[right]):
+            continue
+        merged = left + right
+        tokens[merged], heirs_end[merged] = heirs_end[left] - family[merged], heirs_end[left]
+        gaps_after[merged] = gaps_after[right]
+        gaps_after[left] = _with_gap(gaps_after[left], tokens[right], heirs_end[right])
+        heirs_end[left] = tokens[merged]
+    return tokens, gaps_after
 
 
 def _family_sizes(merges: Merges) -> dict[bytes, int]:
@@ -112,11 +159,11 @@ def _family_sizes(merges: Merges) -> dict[bytes, int]:
     return sizes
 
 
-def _lacks(gaps: array, token: int) -> int:
-    return bisect_right(gaps, token) % 2
+def _lacks(gaps: tuple[int, ...], token: int) -> bool:
+    return bisect_right(gaps, token) % 2 == 1
 
 
-def _with_gap(gaps: array, start: int, end: int) -> array:
+def _with_gap(gaps: tuple[int, ...], start: int, end: int) -> tuple[int, ...]:
     low, high = bisect_left(gaps, start), bisect_right(gaps, end)
-    edges = [edge for edge, place in ((start, low), (end, high)) if place % 2 == 0]
-    return gaps[:low] + array(gaps.typecode, edges) + gaps[high:]
+    edges = tuple(edge for edge, place in ((start, low), (end, high)) if place % 2 == 0)
+    return gaps[:low] + edges + gaps[high:]
