@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor
+from zstandard import ZstdCompressionParameters, ZstdCompressor
 
 from cardwatch.llm.batches import text_slices
 
@@ -30,6 +30,13 @@ _GUESS = pa.struct(
 )
 # A text is compressed in parts, or else a long one would soon copy only from itself.
 _PART_BYTES = 1024
+# The quick settings store literals as they are, so only matches make a text smaller. They can miss
+# a match by chance, so without a clear lead a text is compressed again with a thorough search.
+_EFFORTS = (
+    {"strategy": zstandard.STRATEGY_FAST, "target_length": 1},
+    {"strategy": zstandard.STRATEGY_LAZY2, "search_log": 6, "chain_log": 18},
+)
+_CLEAR_LEAD_BYTES = 24
 _ONLY_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") for b in range(256))
 
 
@@ -50,16 +57,17 @@ class LanguageModel:
         """
 
         def identify_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compressors = [_compressor(content) for content in self.dictionaries.values()]
+            contents = self.dictionaries.values()
+            efforts = [[_compressor(each, effort) for each in contents] for effort in _EFFORTS]
             for texts in batches:
                 each = (text for _, part in text_slices(texts) for text in part.to_pylist())
-                guesses = [self._guess(text, compressors, min_margin) for text in each]
+                guesses = [self._guess(text, efforts, min_margin) for text in each]
                 yield pa.array(guesses, _GUESS)
 
         returns = "struct<lang string, nearest string, margin double, score double>"
         return F.arrow_udf(identify_batches, returns)(text)
 
-    def _guess(self, text: str, compressors: list[ZstdCompressor], min_margin: float) -> tuple:
+    def _guess(self, text: str, efforts: list[list[ZstdCompressor]], min_margin: float) -> tuple:
         languages = list(self.dictionaries)
         if not languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, UNDETERMINED, 0.0, 0.0
@@ -67,8 +75,11 @@ class LanguageModel:
             return languages[0], languages[0], 1.0, 1.0
         content = _normalised(text)
         parts = [content[at : at + _PART_BYTES] for at in range(0, len(content), _PART_BYTES)]
-        sizes = np.array([sum(map(len, map(each.compress, parts))) for each in compressors])
-        best, second = np.argsort(sizes, kind="stable")[:2]
+        for compressors in efforts:
+            sizes = np.array([sum(map(len, map(each.compress, parts))) for each in compressors])
+            best, second = np.argsort(sizes, kind="stable")[:2]
+            if sizes[second] - sizes[best] >= _CLEAR_LEAD_BYTES:
+                break
         margin = 1 - sizes[best] / sizes[second]
         score = 1 / np.exp2(sizes[best] - sizes).sum()
         accepted = languages[best] if margin >= min_margin else UNDETERMINED
@@ -90,11 +101,12 @@ def fit_language_model(
 
     known = docs.where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
     known = known.join(F.broadcast(counts), "lang")
-    available = F.ceil(F.length("text") / excerpt_chars)
-    taken = F.sequence(F.lit(1), F.least(available, F.ceil(2 * excerpts / F.col("count"))))
+    known = known.withColumn("available", F.ceil(F.length("text") / excerpt_chars))
+    first, wanted = F.hash("text").cast("long"), F.ceil(2 * excerpts / F.col("count"))
+    taken = F.sequence(first, first + F.least("available", wanted) - 1)
 
     def excerpt_number(number: Column) -> Column:
-        start = F.pmod(number + F.hash("text"), available) * excerpt_chars + 1
+        start = F.pmod(number, "available") * excerpt_chars + 1
         return F.substring("text", start.cast("int"), excerpt_chars)
 
     cut = known.select("lang", F.explode(F.transform(taken, excerpt_number)).alias("excerpt"))
@@ -109,11 +121,8 @@ def fit_language_model(
     return LanguageModel({lang: b"".join(parts) for lang, parts in contents.items() if parts})
 
 
-def _compressor(dictionary: bytes) -> ZstdCompressor:
-    """With these settings literals are stored as they are, so only matches make a text smaller."""
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=17, window_log=20
-    )
+def _compressor(dictionary: bytes, effort: dict[str, int]) -> ZstdCompressor:
+    settings = ZstdCompressionParameters(min_match=4, hash_log=17, window_log=20, **effort)
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     raw.precompute_compress(compression_params=settings)
     return ZstdCompressor(dict_data=raw, compression_params=settings)
