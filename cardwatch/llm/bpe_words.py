@@ -12,7 +12,6 @@ import sys
 import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,6 @@ class WordSplitter:
         return starts
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """The newest letters and digits count as such only if the ``tokenizers`` library knows them."""
     everything = "".join(map(chr, range(sys.maxunicode + 1)))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import subprocess
 import sys
 from itertools import pairwise, product
 
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from cardwatch.llm.bpe import BytePairCodec
@@ -93,6 +95,11 @@ def test_broken_id_lists_decode_as_far_as_they_can(spark, codec, library):
     assert [text for (text,) in decoded.collect()] == expected
 
 
+def test_a_codec_travels_to_a_process_that_lacks_this_package(codec, tmp_path):
+    command = [sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(command, input=cloudpickle.dumps(codec), cwd=tmp_path, check=True)
+
+
 def test_what_cannot_be_compiled_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec.from_file(tokenizer_file("word_bpe_49k.json"))
