@@ -20,7 +20,7 @@ from cardwatch.llm.batches import bounded_slices, bounds_of, lists, text_functio
 from cardwatch.llm.bpe_automaton import TokenAutomaton
 from cardwatch.llm.bpe_words import WordSplitter
 
-_BYTES_AT_ONCE = 2**24
+_BYTES_AT_ONCE = 2**23
 _TOKENS_AT_ONCE = 2**19
 
 
@@ -77,12 +77,24 @@ class BytePairCodec:
         labels = self.labels
 
         def decode_batch(ids: pa.Array) -> pa.Array:
-            lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-            parts = bounded_slices(lengths, _TOKENS_AT_ONCE)
-            return pa.concat_arrays([_spell(ids[rows], lengths[rows], labels) for rows in parts])
+            return _decode(ids, labels)
 
         return F.arrow_udf(decode_batch, "string")(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and of the text that is ``decoded`` from them.
+
+        Asked for both through ``encode`` and ``decode``, Spark would encode every text twice.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            both = {"token_ids": ids, "decoded": _decode(ids, self.labels)}
+            return pa.record_batch(both).to_struct_array()
+
+        returns = "struct<token_ids array<int>, decoded string>"
+        return text_function(there_and_back, returns, _BYTES_AT_ONCE)(text)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         """Each distinct word of the texts goes through the automaton once."""
         parts, counts = zip(*(self.splitter.split(part) for _, part in text_slices(texts)))
@@ -97,6 +109,12 @@ class BytePairCodec:
         return lists(ids.offsets.to_numpy()[bounds_of(np.concatenate(counts))], ids.values)
 
 
+def _decode(ids: pa.Array, labels: pa.Array) -> pa.Array:
+    lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+    parts = bounded_slices(lengths, _TOKENS_AT_ONCE)
+    return pa.concat_arrays([_spell(ids[rows], lengths[rows], labels) for rows in parts])
+
+
 def _spell(ids: pa.Array, lengths: np.ndarray, labels: pa.Array) -> pa.Array:
     nothing = len(labels) - 1
     flat = ids.flatten().fill_null(nothing).to_numpy()

@@ -129,11 +129,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(docs: DataFrame, tokenizer: str | Path | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, with their count and two digests for audits."""
     codec = BytePairCodec.from_file(tokenizer or tokenizer_file(BPE_FILE))
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
+    coded = docs.select("doc_id", codec.round_trip("text").alias("both"))
+    return coded.select("doc_id", "both.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
