@@ -62,6 +62,20 @@ def join_lookup(
     return salted_join(rows, stored, keys, how)
 
 
+def join_around_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join of skewed ``rows`` to a large ``table`` that has one row per key.
+
+    Rows of hot keys stay where they are and look their few partners up. The table is shuffled as it
+    is, without a salt, so that another join can use the same shuffle.
+    """
+    if (is_hot := _has_hot_key(rows, key)) is None:
+        return rows.join(table, key)
+    crowded = join_lookup(rows.where(is_hot), table.where(is_hot), [key])
+    # Unless these rows are stored, Spark copies their filter to the table and so changes its plan.
+    ordinary = store_step(rows.where(~is_hot), "ordinary")
+    return ordinary.join(table, key).unionByName(crowded)
+
+
 def with_group_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``first``, the least struct of ``order`` among a key's rows, and their ``group_rows``.
 
@@ -70,11 +84,15 @@ def with_group_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     """
     totals = {"first": F.min(F.struct(*order)), "group_rows": F.count("*")}
     in_window = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    hot = list(chain.from_iterable(find_hot_keys(rows, [key], _MIN_HOT_ROWS).values()))
-    if not hot:
+    if (is_hot := _has_hot_key(rows, key)) is None:
         return rows.withColumns(in_window)
-    is_hot = has_key_hash([key], hot)
     crowded = rows.where(is_hot)
     answers = crowded.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     ordinary = rows.where(~is_hot).withColumns(in_window)
     return ordinary.unionByName(crowded.join(F.broadcast(answers), key))
+
+
+def _has_hot_key(rows: DataFrame, key: str) -> Column | None:
+    """The condition that a row's key is too large for one task; None if no key is."""
+    hot = list(chain.from_iterable(find_hot_keys(rows, [key], _MIN_HOT_ROWS).values()))
+    return has_key_hash([key], hot) if hot else None

@@ -22,8 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from cardwatch.llm import seeds
-from cardwatch.llm.corpus import ROW_KEY, id_of, keyed_rows, row_key, store_step, with_group_first
-from cardwatch.operators.skew import salted_join
+from cardwatch.llm.corpus import (
+    ROW_KEY,
+    id_of,
+    join_around_hot_keys,
+    keyed_rows,
+    row_key,
+    store_step,
+    with_group_first,
+)
 
 MIN_WORDS = 13
 SEED_WORDS = 7
@@ -135,9 +142,11 @@ def _with_excerpts(pairs: DataFrame, blocks: DataFrame, min_words: int) -> DataF
     texts = blocks.drop("anchor", "at")
     by_source = pairs.withColumnsRenamed({"block": "target", "source_block": "block"})
     renames = {name: f"source_{name}" for name in texts.columns} | {"target": "block"}
-    sourced = salted_join(by_source, texts, ["block"]).withColumnsRenamed(renames)
+    sourced = join_around_hot_keys(by_source, texts, "block").withColumnsRenamed(renames)
     skipped = F.greatest(F.array_min("source_at") - min_words, F.lit(0))
-    length = F.array_max("source_at") + min_words - skipped
+    # In a run of one word all seeds share one source place, and the first should cross the run.
+    across = F.array_min("source_at") + F.array_max("at") - F.array_min("at")
+    length = F.greatest(F.array_max("source_at"), across) + min_words - skipped
     reachable = F.slice(F.split("source_excerpt", " "), skipped + 1, length)
     trimmed = {
         "shift": F.zip_with("source_at", "at", lambda there, here: there - skipped - here),

@@ -97,18 +97,29 @@ def extend_seeds(
     """Turn pairs of a block and a source block, with the seeds they share, into ``EXTENSIONS``."""
     for batch in batches:
         for start in range(0, len(batch), _PAIRS_AT_ONCE):
-            pairs = batch.slice(start, _PAIRS_AT_ONCE).to_pylist()
+            columns = map(_python_values, batch.slice(start, _PAIRS_AT_ONCE).columns)
+            pairs = (dict(zip(batch.schema.names, values)) for values in zip(*columns))
             if rows := [row for pair in pairs for row in _extend(pair, min_words, seed_words)]:
                 yield pa.record_batch(list(map(list, zip(*rows))), schema=EXTENSIONS)
 
 
+def _python_values(column: pa.Array) -> list:
+    """``to_pylist`` for a column without nulls, many times faster for lists of numbers."""
+    values = column.to_numpy(zero_copy_only=False).tolist()
+    return [each.tolist() for each in values] if pa.types.is_list(column.type) else values
+
+
 def _extend(pair: dict, min_words: int, seed_words: int) -> Iterator[tuple]:
     words, source = pair["excerpt"].split(" "), pair["source_excerpt"].split(" ")
     doc, base = (pair["doc_rank"], pair["text_hash"]), pair["first_word"]
     reached: dict[int, int] = {}
     matched_windows: set[int] = set()
+
+    def windows_around(at: int) -> range:
+        return range(max(0, at + seed_words - min_words), min(at, len(words) - min_words) + 1)
+
     for at, shift in sorted(zip(pair["at"], pair["shift"])):
-        if at < reached.get(shift, 0):
+        if at < reached.get(shift, 0) or matched_windows.issuperset(windows_around(at)):
             continue
         start = end = at
         low, high = max(0, -shift), min(len(words), len(source) - shift)
@@ -122,11 +133,9 @@ def _extend(pair: dict, min_words: int, seed_words: int) -> Iterator[tuple]:
             source_start = pair["source_first_word"] + start + shift
             yield *doc, base + start, base + end, pair["source_doc_rank"], source_start, None
 
-    open_windows: set[int] = set()
-    for at in pair["contested"]:
-        first, last = max(0, at + seed_words - min_words), min(at, len(words) - min_words)
-        open_windows.update(range(first, last + 1))
-    for start in sorted(open_windows - matched_windows):
+    if len(matched_windows) > len(words) - min_words:
+        return
+    for start in sorted(set().union(*map(windows_around, pair["contested"])) - matched_windows):
         window = " ".join(words[start : start + min_words])
         yield *doc, base + start, base + start + min_words, None, None, window
 

@@ -13,6 +13,7 @@ from tests.support.plans import AS_IF_LARGE, NO_SHORTCUTS
 def at_scale(spark, monkeypatch) -> Iterator[None]:
     """Small tables take the paths of large ones: no broadcasts, hot keys and many batches."""
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(corpus, "_MIN_HOT_ROWS", 1)
     batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with session_settings(spark, AS_IF_LARGE | NO_SHORTCUTS | batches):
         yield

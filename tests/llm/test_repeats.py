@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm import repeats
+from cardwatch.llm import corpus, repeats
 from cardwatch.llm.repeats import cut_repeats, find_repeats, remove_repeats
 from cardwatch.session import session_settings
 from tests.llm.support import documents, odd_rows, prose
@@ -72,7 +72,8 @@ def test_a_repeat_is_extended_to_its_whole_length_and_traced_to_its_source(spark
     assert bag(find_repeats(documents(spark, rows))) == {(2, 1, 501, 1, 3): 1}
 
 
-def test_the_blocks_are_shuffled_once_for_both_sides_of_their_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_the_blocks_are_shuffled_once_for_both_sides_of_their_pairs(spark, monkeypatch, copies):
     plans, store_step = {}, repeats.store_step
 
     def recording(rows, purpose):
@@ -80,9 +81,12 @@ def test_the_blocks_are_shuffled_once_for_both_sides_of_their_pairs(spark, monke
         return store_step(rows, purpose)
 
     monkeypatch.setattr(repeats, "store_step", recording)
+    monkeypatch.setattr(corpus, "_MIN_HOT_ROWS", 1)
     with session_settings(spark, NO_SHORTCUTS | {"spark.sql.adaptive.enabled": "false"}):
-        find_repeats(documents(spark, [(1, prose(0, 20))]))
+        found = find_repeats(documents(spark, enumerate([prose(0, 20)] * copies)))
+    assert found.where("source_id = 0 AND end - start = 20").count() == copies - 1
     assert "ReusedExchange" in plans["extensions"]
+    assert ("BroadcastHashJoin" in plans["extensions"]) == (copies > 1)
 
 
 def test_removal_keeps_other_columns_and_untouched_texts_and_drops_emptied_ones(spark):
