@@ -45,6 +45,7 @@ LOADED_BY_HAND = "loaded by hand"
 
 _SHEETS = (TRANSACTION_SHEET, BLACKLIST_SHEET)
 _FILES_PER_SCAN = 50_000
+_PAIRS_PER_FILTER = 1000
 
 
 def load_landing(
@@ -82,10 +83,10 @@ def load_landing(
     outcomes = materialize(outcomes, "outcomes")
 
     sound, others = outcomes.where(F.isnull("reason")), outcomes.where(F.isnotnull("reason"))
+    feeds = _without_pairs(decoded, others.where(F.col("status") != REFUSED))
     for day, count in sorted(sound.groupBy("batch_date").count().collect()):
         of_day = F.col("batch_date") == day_literal(day)
-        left_out = others.where(of_day).select("folder")
-        sheets = [extract_of(rows, day).join(left_out, "folder", "left_anti") for rows in decoded]
+        sheets = [extract_of(feed, day) for feed in feeds]
         run_time = launch_time or next_run_time(warehouse, options.run_time(day))
         is_late = any(loaded >= day for loaded in loaded_days(warehouse))
         start = partial(warehouse.next_batch, f"{day} supplement")
@@ -156,6 +157,15 @@ def _mark_loaded_by_hand(
     return outcomes.join(news, PAIR_KEY, "left").withColumn("reason", reason).drop("count")
 
 
+def _without_pairs(decoded: list[DataFrame], pairs: DataFrame) -> list[DataFrame]:
+    """The rows of all other pairs. A load scans them often, so a filter beats a join if it fits."""
+    name = F.concat_ws("/", *PAIR_KEY)
+    names = [pair for (pair,) in pairs.select(name).take(_PAIRS_PER_FILTER + 1)]
+    if len(names) > _PAIRS_PER_FILTER:
+        return [rows.join(pairs, PAIR_KEY, "left_anti") for rows in decoded]
+    return [rows.where(~name.isin(names)) for rows in decoded]
+
+
 def _for_batch(options: LoadOptions, is_supplement: bool) -> LoadOptions:
     """Stragglers are not the whole of a day, so what they do not mention is not gone."""
     deletes = options.merge_policy.delete_missing and not is_supplement

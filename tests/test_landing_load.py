@@ -46,7 +46,8 @@ def test_workbooks_from_many_offices_give_the_report_of_their_feed(spark, tmp_pa
     assert assert_matches_sql(report, loads_sql.REPORT_FROM_EMPTY, data_dir) > 50
 
 
-def test_a_bad_pair_is_logged_stops_no_other_and_loads_once_it_is_mended(spark, tmp_path):
+def test_a_bad_pair_is_logged_stops_no_other_and_loads_once_mended(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardwatch.warehouse.landing._PAIRS_PER_FILTER", 1)
     offices = ("sound", "half", "doubled", "garbled", "narrow")
     whole = {path: content for office in offices for path, content in sent_by(office).items()}
     # The damage is made up for the test.
