@@ -67,6 +67,9 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[sl
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for rows in bounded_slices(sizes, budget):
         yield rows, texts[rows].fill_null("")
+    # A worker outlives its task, and would keep the most memory that any operator has needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(
@@ -74,8 +77,10 @@ def text_function(
 ) -> Callable[..., Column]:
     """A Spark function of a text column that hands ``compute`` one bounded slice at a time."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for _, part in text_slices(texts, budget)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for _, part in text_slices(texts, budget):
+                yield compute(part)
 
     return F.arrow_udf(over_slices, returns)
 

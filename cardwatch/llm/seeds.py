@@ -140,13 +140,12 @@ def _extend(pair: dict, min_words: int, seed_words: int) -> Iterator[tuple]:
         yield *doc, base + start, base + start + min_words, None, None, window
 
 
-def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Remove spans of words, which may overlap, from texts. Gives a ``CUT_TEXT`` for each."""
-    parts = []
-    for rows, _ in text_slices(texts):
-        columns = (texts[rows].cast(pa.binary()), starts[rows], ends[rows])
-        parts.append(pa.array(map(_cut, *(column.to_pylist() for column in columns)), CUT_TEXT))
-    return pa.concat_arrays(parts)
+def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """A ``CUT_TEXT`` for each text, given the starts and ends of spans, which may overlap."""
+    for texts, starts, ends in batches:
+        for rows, _ in text_slices(texts):
+            columns = (texts[rows].cast(pa.binary()), starts[rows], ends[rows])
+            yield pa.array(map(_cut, *(column.to_pylist() for column in columns)), CUT_TEXT)
 
 
 def _cut(text: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
