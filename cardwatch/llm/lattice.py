@@ -19,12 +19,13 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from cardwatch.llm.batches import bounded_slices, owners, raw_bytes, run_bounds
+from cardwatch.llm.trie import Trie
 
 #: Longer words are not worth advancing together with others. They are read as a stream instead.
 LONG_WORD_BYTES = 512
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-_BYTES_AT_ONCE = 2**18
+_BYTES_AT_ONCE, _STREAMED_BYTES = 2**18, 2**14
 _ZIPF_OFFSET = 10
 
 
@@ -91,13 +92,8 @@ class Lattices:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._scores = vocabulary.scores
-        # Every prefix of a piece is a node of the trie; those that are no piece map to -1.
-        self._nodes = {p[:size]: -1 for p in vocabulary.pieces for size in range(1, len(p))}
-        self._nodes |= {piece: number for number, piece in enumerate(vocabulary.pieces[:-1])}
-        prefixes = sorted(self._nodes, key=lambda prefix: (len(prefix), prefix))
-        numbers = {prefix: number for number, prefix in enumerate([b"", *prefixes])}
-        self._edges = np.array([numbers[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
-        self._piece_by_edge = np.array([self._nodes[prefix] for prefix in prefixes])
+        self._trie = Trie.of(vocabulary.pieces)
+        self._longest = max(map(len, vocabulary.pieces))
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
@@ -135,22 +131,9 @@ class Lattices:
             yield rows, self._arcs(data[own[0] : own[-1]], own - own[0])
 
     def _arcs(self, data: np.ndarray, bounds: np.ndarray) -> _Arcs:
-        """Walk down the trie from every position at once."""
-        word = owners(bounds)
-        start, node, found, size = np.arange(len(data)), np.zeros(len(data), np.int64), [], 0
-        room = bounds[word + 1] - start
-        while len(start):
-            wanted = node * 256 + data[start + size]
-            edge = np.minimum(np.searchsorted(self._edges, wanted), len(self._edges) - 1)
-            exists = self._edges[edge] == wanted
-            start, edge, size = start[exists], edge[exists], size + 1
-            piece = self._piece_by_edge[edge]
-            found.append(np.stack([start, start + size, piece])[:, piece >= 0])
-            goes_on = room[start] > size
-            start, node = start[goes_on], edge[goes_on] + 1
-        start, end, piece = np.hstack(found)
+        start, end, piece = self._occurrences(data, bounds)
         # A word has one node more than it has bytes.
-        word, shift = word[start], np.arange(len(bounds) - 1)
+        word, shift = owners(bounds)[start], np.arange(len(bounds) - 1)
         return _Arcs(word, start + word, end + word, piece, bounds[:-1] + shift, bounds[1:] + shift)
 
     def _forward(self, arcs: _Arcs) -> np.ndarray:
@@ -167,18 +150,25 @@ class Lattices:
 
     def _forward_stream(self, word: bytes) -> float:
         """The same recursion for one word, holding only the nodes that a piece can still reach."""
-        scores, totals = self._scores.tolist(), {0: 0.0}
-        for start in range(len(word)):
-            here = totals.pop(start)
-            for end in range(start + 1, len(word) + 1):
-                piece = self._nodes.get(word[start:end])
-                if piece is None:
-                    break
-                if piece >= 0:
-                    low, high = sorted((totals.get(end, -math.inf), here + scores[piece]))
-                    totals[end] = high + math.log1p(math.exp(low - high))
+        totals, node = {0: 0.0}, 0
+        for offset in range(0, len(word), _STREAMED_BYTES):
+            part = np.frombuffer(word[offset : offset + _STREAMED_BYTES + self._longest], np.uint8)
+            arcs = self._occurrences(part, np.array([0, len(part)]))
+            start, end, piece = arcs[:, arcs[0] < _STREAMED_BYTES]
+            columns = start + offset, end + offset, self._scores[piece]
+            for source, target, score in sorted(zip(*(column.tolist() for column in columns))):
+                if source > node:
+                    del totals[node]
+                    node = source
+                low, high = sorted((totals.get(target, -math.inf), totals[source] + score))
+                totals[target] = high + math.log1p(math.exp(low - high))
         return totals[len(word)]
 
+    def _occurrences(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Three rows: where each occurrence of a piece starts, where it ends, and the piece."""
+        matches = self._trie.matches(data, bounds)
+        return np.hstack([[start, start + size, piece] for size, start, piece in matches])
+
 
 def _marked(words: pa.Array) -> pa.Array:
     return pc.binary_replace_slice(words.cast(pa.binary()), 0, 0, " ")
