@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from cardwatch.operators.latest import greatest_per_key, least_per_key
 from cardwatch.operators.skew import find_hot_keys, salted_join
 from cardwatch.session import in_parallel
+from cardwatch.sources.files import task_count
 from cardwatch.sources.tables import materialize, materialize_counting
 
 # Arcs on a closed loop would double for ever. They stop here, long before a number overflows.
 _LONGEST_ARC = 2**40
 _STEPS_PER_PLAN = 4
+_LINK_BYTES_PER_TASK = 8 * 2**20
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -44,6 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     idle_steps = 0
     for relink in cycle((_link_to_grandparent, _link_parents_together)):
         moved = relink(links).groupBy("child", "parent").agg(F.bool_or("moved").alias("moved"))
+        # There are many steps, and few links are not worth a file per shuffle partition in each.
+        moved = moved.coalesce(task_count(links, _LINK_BYTES_PER_TASK))
         links, changes = materialize_counting(moved, "components", F.col("moved"))
         idle_steps = 0 if changes else idle_steps + 1
         if idle_steps == 2:
