@@ -87,17 +87,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, excerpts: int = EXCERPTS, excerpt_chars: int = EXCERPT_CHARS
+    docs: DataFrame,
+    excerpts: int = EXCERPTS,
+    excerpt_chars: int = EXCERPT_CHARS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Build dictionaries from the ``text`` of the documents that have a ``lang`` and a letter.
 
     A dictionary is a bounded sample: at most ``excerpts`` runs of ``excerpt_chars`` characters, as
     few as possible from any one document. Hashes of the texts choose them, so copies count once.
+    All dictionaries travel with the tasks, so more than ``max_languages`` are refused.
     """
     counts = docs.where(F.isnotnull("lang")).groupBy("lang").count()
-    sizes = dict(counts.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
+    sizes = dict(counts.orderBy(F.desc("count"), "lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages; raise max_languages")
 
     known = docs.where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
     known = known.join(F.broadcast(counts), "lang")
