@@ -9,6 +9,7 @@ per table and key, and what it showed is remembered for later joins and windows
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import lru_cache, partial
@@ -130,6 +131,14 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     by_size = (F.when(has_key_hash(keys, hashes), count) for count, hashes in hot.items())
     salts = F.coalesce(*by_size, F.lit(1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """Spark refuses to hash maps and variants, at any depth, so those columns are taken as text."""
+    return [
+        F.col(name).cast("string") if re.search(r"\b(map<|variant\b)", kind) else F.col(name)
+        for name, kind in rows.dtypes
+    ]

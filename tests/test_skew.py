@@ -52,6 +52,14 @@ def test_only_oversized_keys_are_salted_and_each_by_its_size(spark, events):
     assert not find_hot_keys(rows, ["id"])
 
 
+def test_rows_with_maps_and_variants_can_be_salted(spark, events):
+    tags = F.struct(F.create_map(F.lit("id"), "id"))
+    nested = {"tags": tags, "payload": F.parse_json(F.col("id").cast("string"))}
+    rows = tuples(spark, COLUMNS, events).withColumns(nested)
+    joined = salted_join(rows, tuples(spark, "key STRING", [("hot",)]), ["key"])
+    assert bag(joined.select("id")) == bag(rows.where("key = 'hot'").select("id"))
+
+
 def test_neighbours_are_seen_across_the_borders_of_pieces(spark, events):
     is_rare = F.col("id") % 400 == 0
 
