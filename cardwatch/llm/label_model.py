@@ -8,12 +8,17 @@ are estimated together by expectation maximisation, from the counts of the disti
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from cardwatch.llm.optimiser import sigmoid
 
+#: Turns the votes, counts and labels of some ballots into a flat array that adds up over ballots.
+Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 _SMOOTHING = 2.0
 # Weaker links are left out: they would explain away the agreement that reveals the label.
 _MIN_CORRELATION = 0.25
@@ -51,16 +56,34 @@ class LabelModel:
         ``labels`` is NaN where unknown. Known ones are kept, and together weigh at least as much as
         the rest. ``leanings`` gives each voter's side, and the first guess at the other labels.
         """
-        known = ~np.isnan(labels)
-        emphasis = max(1, counts[~known].sum() / max(counts[known].sum(), 1))
-        weights = counts * np.where(known, emphasis, 1)
-        beliefs = guesses = np.where(known, labels, sigmoid(_START_LOG_ODDS + votes @ leanings))
+        return cls.fit_to_sums(lambda summary: summary(votes, counts, labels), leanings)
+
+    @classmethod
+    def fit_to_sums(
+        cls, add_up: Callable[[Summary], np.ndarray], leanings: np.ndarray
+    ) -> LabelModel:
+        """As ``fit``, for ballots that lie elsewhere. ``add_up`` sums a summary over them all."""
+        labelled, unlabelled = add_up(_labelled_and_not)
+        emphasis = max(1, unlabelled / max(labelled, 1))
         # Without this anchor, ballots that tell nothing would drift to even odds.
-        trust = np.where(known, 1, _GUESS_WEIGHT / (_GUESS_WEIGHT + counts.sum()))
+        trust = _GUESS_WEIGHT / (_GUESS_WEIGHT + labelled + unlabelled)
+
+        def expected_pairs(
+            model: LabelModel | None, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray
+        ) -> np.ndarray:
+            known, beliefs = ~np.isnan(labels), sigmoid(_START_LOG_ODDS + votes @ leanings)
+            if model is not None:
+                beliefs = trust * beliefs + (1 - trust) * model.posterior(votes)
+            beliefs = np.where(known, labels, beliefs)
+            weights = counts * np.where(known, emphasis, 1) * np.stack([1 - beliefs, beliefs])
+            cast = np.stack([1 - votes, votes], axis=-1).astype(float)
+            return np.einsum("yn,nia,njb->ijyab", weights, cast, cast, optimize=True).ravel()
+
+        model, pairs = None, np.inf
         for _ in range(_MAX_STEPS):
-            model = cls._estimate(votes, weights * np.stack([1 - beliefs, beliefs]), leanings)
-            earlier, beliefs = beliefs, trust * guesses + (1 - trust) * model.posterior(votes)
-            if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
+            earlier, pairs = pairs, add_up(partial(expected_pairs, model))
+            model = cls._estimate(pairs.reshape(len(leanings), len(leanings), 2, 2, 2), leanings)
+            if np.allclose(earlier, pairs, _TOLERANCE, _TOLERANCE):
                 break
         return model
 
@@ -71,12 +94,11 @@ class LabelModel:
         return sigmoid(np.log(self.prior[1] / self.prior[0]) + cast.sum(axis=1))
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, leanings: np.ndarray) -> LabelModel:
-        """``weights`` has a row per label. Axes below are voter, other voter, label, vote, vote."""
+    def _estimate(cls, pairs: np.ndarray, leanings: np.ndarray) -> LabelModel:
+        """``pairs`` counts documents by voter, other voter, label and those two voters' votes."""
         voters = np.arange(len(leanings))
-        cast = np.stack([1 - votes, votes], axis=-1).astype(float)
-        pairs = np.einsum("yn,nia,njb->ijyab", weights, cast, cast, optimize=True)
-        singles, sizes = pairs[voters, voters].sum(axis=-1), weights.sum(axis=1)
+        singles = pairs[voters, voters].sum(axis=-1)
+        sizes = singles[0].sum(axis=-1)
 
         # Thin counts lean on a simpler estimate, so a voter that never votes says nothing.
         overall = (singles.sum(axis=1, keepdims=True) + 0.5) / (sizes.sum() + 1)
@@ -96,6 +118,10 @@ class LabelModel:
         return cls(prior, parents, tables, accuracies, correlations)
 
 
+def _labelled_and_not(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.bincount(np.isnan(labels), counts, 2)
+
+
 def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 

@@ -10,8 +10,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import text_function
 from cardwatch.llm.corpus import store_step
-from cardwatch.llm.label_model import LabelModel
+from cardwatch.llm.label_model import LabelModel, Summary
 from cardwatch.llm.optimiser import Weights, adam, sigmoid
 from cardwatch.llm.sampling import known_labels, sample_texts
 from cardwatch.llm.terms import (
@@ -36,7 +37,7 @@ from cardwatch.llm.voters import ABUSE_PATTERNS, Panel, matches, mine_terms
 THRESHOLD = 0.3
 SAMPLE_DOCS = 10_000
 MAX_VOTERS = 63
-MAX_BALLOTS = 100_000
+LOCAL_BALLOTS = 100_000
 
 _MAX_TERMS = 2000
 _MINED_LEXICONS = 4
@@ -113,7 +114,7 @@ def fit_toxicity(
     ballots = docs.where(F.isnotnull("doc_id")).select("doc_id", ballot)
     ballots = ballots.groupBy("doc_id").agg(F.min("ballot").alias("ballot"))
     ballots = store_step(ballots.join(labels, "doc_id", "left"), "ballots")
-    label_model = _fit_label_model(ballots, panel)
+    label_model = fit_label_model(ballots, list(panel.leanings.values()))
 
     def posterior(ballots: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(_votes(ballots.to_numpy(), len(label_model.parents))))
@@ -129,6 +130,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
+def fit_label_model(
+    ballots: DataFrame, leanings: Sequence[float], local_ballots: int = LOCAL_BALLOTS
+) -> LabelModel:
+    """Fit to all rows of a ``ballot``, with a bit per voter, and a ``label`` that may be null.
+
+    Up to ``local_ballots`` different ballots are fetched and fitted in memory. If there are more,
+    Spark sums over them in every step, which gives the same model.
+    """
+    tally, voters = ballots.groupBy("ballot", "label").count(), len(leanings)
+    fetched = tally.orderBy("ballot", "label").limit(local_ballots + 1).toArrow()
+    if len(fetched) <= local_ballots:
+        return LabelModel.fit(*_unpacked(fetched, voters), np.array(leanings))
+    add_up = partial(_add_up, store_step(tally, "tally"), voters)
+    return LabelModel.fit_to_sums(add_up, np.array(leanings))
+
+
 def _candidates(sample: DataFrame, panel: Panel) -> list[str]:
     """The terms of the lexicons, followed by others that go with the sample's toxic texts."""
     found = telling_terms(sample, _MAX_TERMS, min_precision=0.6)
@@ -145,14 +162,19 @@ def _mine(sample: DataFrame, panel: Panel) -> dict[str, list[str]]:
     return {f"mined_{n}": mined[n::_MINED_LEXICONS] for n in range(_MINED_LEXICONS) if mined[n:]}
 
 
-def _fit_label_model(ballots: DataFrame, panel: Panel) -> LabelModel:
-    tally = ballots.groupBy("ballot", "label").count().orderBy("ballot", "label")
-    tally = tally.limit(MAX_BALLOTS + 1).toArrow()
-    if len(tally) > MAX_BALLOTS:
-        raise ValueError(f"There are over {MAX_BALLOTS} different ballots; merge some lexicons")
-    cast, labels, counts = (column.to_numpy() for column in tally.columns)
-    leanings = np.array(list(panel.leanings.values()))
-    return LabelModel.fit(_votes(cast, len(leanings)), counts, labels, leanings)
+def _add_up(tally: DataFrame, voters: int, summary: Summary) -> np.ndarray:
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = summary(*_unpacked(batch, voters))
+            yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
+
+    cells = tally.mapInArrow(summarise, "cell long, value double").groupBy("cell")
+    return cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
+
+
+def _unpacked(tally: pa.Table | pa.RecordBatch, voters: int) -> tuple[np.ndarray, ...]:
+    cast, labels, counts = (column.to_numpy(zero_copy_only=False) for column in tally.columns)
+    return _votes(cast, voters), counts, labels
 
 
 def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:

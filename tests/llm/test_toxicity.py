@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cardwatch.llm.label_model import LabelModel
-from cardwatch.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity
+from cardwatch.llm.toxicity import THRESHOLD, drop_toxic, fit_label_model, fit_toxicity
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.tables import bag, tuples
 
@@ -92,6 +92,17 @@ def test_the_label_model_finds_accuracies_and_does_not_count_a_copycat_twice():
     assert copied == pytest.approx(alone, abs=0.1)
 
 
+def test_ballots_too_many_to_fetch_give_the_same_label_model(spark, at_scale):
+    random = np.random.default_rng(0)
+    truth = random.random(2000) < 0.3
+    ballots = (random.random((2000, 8)) < np.where(truth, 0.85, 0.1)[:, None]) @ 2 ** np.arange(8)
+    labels = [float(label) if row % 3 == 0 else None for row, label in enumerate(truth)]
+    table = tuples(spark, "ballot LONG, label DOUBLE", zip(ballots.tolist(), labels))
+    fetched, summed = (fit_label_model(table, [1.0] * 8, bound) for bound in (10_000, 10))
+    assert summed.tables == pytest.approx(fetched.tables)
+    assert summed.prior[1] == pytest.approx(truth.mean(), abs=0.02)
+
+
 @pytest.mark.parametrize("size", [5, 1000, 10**9])
 def test_an_unlabelled_corpus_without_any_abuse_is_taken_for_clean(size):
     all_clear = np.array([[0, 0, 1]])
