@@ -15,7 +15,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import text_function
@@ -67,13 +67,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: the one with the least id.
 
-    If several rows have that id, repeats included, a hash of their content chooses one.
+    If several rows have that id, repeats included, a hash of their content chooses one. Repeats are
+    thinned where they lie, and no other text is shuffled while the keys to drop fit a broadcast.
     """
-    firsts = _groups(docs, shingle_words, max_bits).where(F.struct(*ROW_KEY) == F.col("first"))
-    kept = keyed_rows(docs).join(store_step(firsts.select(*ROW_KEY), "kept"), ROW_KEY, "left_semi")
-    by_content = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
-    numbered = kept.withColumn("copy", F.row_number().over(by_content))
-    return numbered.where(F.col("copy") == 1).select("row.*")
+    leads = (F.struct(*ROW_KEY) == F.col("first")).alias("leads")
+    keys = _groups(docs, shingle_words, max_bits).groupBy(*ROW_KEY, leads).count()
+    affected = store_step(keys.where(~F.col("leads") | (F.col("count") > 1)), "duplicates")
+    rows = keyed_rows(docs)
+    untouched = join_lookup(rows, affected.select(*ROW_KEY), ROW_KEY, "left_anti")
+    repeated = join_lookup(rows, affected.where("leads").select(*ROW_KEY), ROW_KEY, "left_semi")
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return untouched.unionByName(repeated.groupBy(*ROW_KEY).agg(chosen)).select("row.*")
 
 
 def close_fingerprints(

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cardwatch.llm import byte_index
 from cardwatch.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
@@ -91,9 +92,18 @@ def test_the_count_filter_passes_just_the_pairs_with_enough_equal_bytes(monkeypa
     assert [pair for part in parts for pair in zip(*part)] == expected
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays(spark, either_scale):
     text = prose(0, 2000)
     rows = [(2, text), (1, f"{text} more"), (None, text), (1, f"{text} more"), *odd_rows()]
     blank = {(901, ""), (None, None), odd_rows()[2]}
     expected = documents(spark, {(1, f"{text} more"), *odd_rows()} - blank)
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(expected)
+
+
+def test_a_pile_of_one_row_is_thinned_whatever_its_other_columns(spark, either_scale):
+    def tagged(rows):
+        return documents(spark, rows).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+
+    rows = [(number, prose(number, 50)) for number in range(200)]
+    kept = drop_near_duplicates(tagged(rows + rows[:1] * 400))
+    assert sorted(kept.collect()) == sorted(tagged(rows).collect())
