@@ -25,6 +25,7 @@ _MIN_CORRELATION = 0.25
 _START_LOG_ODDS = -2.0
 # The first guesses count as much as so many documents.
 _GUESS_WEIGHT = 50
+_AFFINITY_DIGITS = 10
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
 
@@ -128,6 +129,8 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
 
 def _spanning_tree(affinity: np.ndarray) -> np.ndarray:
     """Each node's parent in the tree of greatest total affinity, rooted at node 0."""
+    # Voters that mirror each other tie. If rounding errors chose, the tree would never settle.
+    affinity = affinity.round(_AFFINITY_DIGITS)
     parents, outside = np.zeros(len(affinity), int), list(range(1, len(affinity)))
     while outside:
         joined = outside.pop(int(affinity[parents[outside], outside].argmax()))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardwatch.llm.label_model import LabelModel
 from cardwatch.llm.toxicity import THRESHOLD, drop_toxic, fit_label_model, fit_toxicity
+from cardwatch.llm.voters import Panel
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.tables import bag, tuples
 
@@ -92,6 +94,17 @@ def test_the_label_model_finds_accuracies_and_does_not_count_a_copycat_twice():
     assert copied == pytest.approx(alone, abs=0.1)
 
 
+def test_the_label_model_does_not_depend_on_the_order_of_the_ballots():
+    panel, rows = Panel.standard(), corpus(range(600), [*KNOWN_INSULTS, "blorg", "blorg"])
+    ballots, counts = np.unique(panel.votes(pa.array([row[1] for row in rows])), return_counts=True)
+    leanings = np.array(list(panel.leanings.values()))
+    votes, unknown = ballots[:, None] >> np.arange(len(leanings)) & 1, np.full(len(counts), np.nan)
+    orders = (np.random.default_rng(seed).permutation(len(counts)) for seed in range(5))
+    first, *others = (LabelModel.fit(votes[at], counts[at], unknown, leanings) for at in orders)
+    for other in others:
+        assert other.posterior(votes) == pytest.approx(first.posterior(votes))
+
+
 def test_ballots_too_many_to_fetch_give_the_same_label_model(spark, at_scale):
     random = np.random.default_rng(0)
     truth = random.random(2000) < 0.3
