@@ -67,3 +67,8 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_order(spark, training, mo
 @pytest.mark.parametrize(("rows", "answer"), [([], "und"), ([("a", "aa")], "aa")])
 def test_fewer_than_two_languages_leave_no_choice(spark, rows, answer):
     assert guesses(spark, fit_language_model(labelled(spark, rows)), ["text"])[0].lang == answer
+
+
+def test_more_languages_than_allowed_are_refused_and_not_left_out(spark, training):
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(labelled(spark, training), max_languages=2)
