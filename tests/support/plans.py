@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +59,28 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator[int]]:
     return rows.mapInArrow(count, rows.schema), taken
 
 
-def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows an action's jobs shuffle or write."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[JavaObject]:
+    """The figures of every stage that an action runs."""
+    context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     action()
     context.listenerBus().waitUntilEmpty()
+    tracker, store, stages = spark.sparkContext.statusTracker(), context.statusStore(), {}
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    numbers = {number for job in jobs if job for number in job.stageIds}
-    stages = (context.statusStore().lastStageAttempt(number) for number in numbers)
+    for job in filter(None, jobs):
+        numbers = set(job.stageIds)
+        for number in numbers:
+            # In a long session Spark forgets skipped stages at once. None that ran may be missing.
+            with suppress(Py4JJavaError):
+                stages[number] = store.lastStageAttempt(number)
+        ran = [n for n in numbers & stages.keys() if stages[n].status().name() == "COMPLETE"]
+        assert len(ran) >= store.job(job.jobId).numCompletedStages()
+    return list(stages.values())
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action's jobs shuffle or write."""
+    stages = stages_of(spark, action)
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 
