@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_sql, due_at, time_sql
@@ -137,19 +137,35 @@ def states_after_each_extract(
     return states.select("extract_date", entity.id_column, "held.*")
 
 
-def _side_by_side(
-    stored: DataFrame, feed: DataFrame, entity: Entity, how: str, **extracts: str
-) -> DataFrame:
-    """Each key's stored row, its attributes packed as ``held``, with its mention in each extract.
+def _mention(entity: Entity) -> str:
+    """A row as (``time``, ``offer``). A key's greatest is its mention, and an offer if dated."""
+    _, *attributes = (f"`{source}` AS `{name}`" for name, source in entity.fed_from.items())
+    return f"struct(`{entity.event_time}` AS `time`, struct({', '.join(attributes)}) AS offer)"
+
 
-    ``extracts`` are conditions on the feed, by column name. A mention is the key's greatest
-    (``time``, ``offer``), and counts as an offer only if it has a time.
+def _mentions(extract: DataFrame, entity: Entity) -> DataFrame:
+    """Each key of one extract with its ``mention``.
+
+    Ranking plain columns is cheaper than taking the maximum of structs, which builds and copies
+    one for every row. Either way, each task sends on only its own best row of a key.
     """
-    key, *attributes = (f"`{source}` AS `{name}`" for name, source in entity.fed_from.items())
-    row = f"struct(`{entity.event_time}` AS `time`, struct({', '.join(attributes)}) AS offer)"
+    key, *attributes = entity.fed_from.values()
+    order = (F.desc(f"`{name}`") for name in dict.fromkeys([entity.event_time, *attributes]))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    best = extract.where(F.isnotnull(key)).withColumn("_place", place).where("_place = 1")
+    return best.selectExpr(f"`{key}` AS `{entity.id_column}`", f"{_mention(entity)} AS mention")
+
+
+def _side_by_side(feed: DataFrame, entity: Entity, **extracts: str) -> DataFrame:
+    """Each key with its mention in several extracts: conditions on the feed, by column name."""
+    key, row = entity.fed_from[entity.id_column], _mention(entity)
     greatest = (F.expr(f"max(if({rows}, {row}, NULL)) {name}") for name, rows in extracts.items())
-    keyed = feed.where(F.isnotnull(entity.fed_from[entity.id_column]))
-    both = keyed.groupBy(F.expr(key)).agg(*greatest).join(stored, entity.id_column, how)
+    return feed.where(F.isnotnull(key)).groupBy(F.col(key).alias(entity.id_column)).agg(*greatest)
+
+
+def _with_stored(mentions: DataFrame, stored: DataFrame, entity: Entity, how: str) -> DataFrame:
+    """Add each key's stored row, with its attributes packed as ``held``."""
+    both = mentions.join(stored, entity.id_column, how)
     return both.withColumn("held", F.struct(*entity.attributes))
 
 
@@ -167,7 +183,7 @@ def _change_type(entity: Entity, policy: MergePolicy) -> Column:
 def _compare(
     stored: DataFrame, extract: DataFrame, entity: Entity, policy: MergePolicy, how: str = "full"
 ) -> DataFrame:
-    both = _side_by_side(stored, extract, entity, how, mention="true")
+    both = _with_stored(_mentions(extract, entity), stored, entity, how)
     return both.withColumn("change_type", _change_type(entity, policy))
 
 
@@ -213,7 +229,7 @@ def _replay(
         columns = {f"_day{n}": day for n, day in enumerate(days[start : start + DAYS_PER_PASS])}
         extracts = {name: f"extract_date = {day_sql(day)}" for name, day in columns.items()}
         sent = feed.where(" OR ".join(extracts.values()))
-        rows = _side_by_side(stored, sent, entity, "full", **extracts)
+        rows = _with_stored(_side_by_side(sent, entity, **extracts), stored, entity, "full")
         # Each day's column holds its mention until its turn, and its outcome afterwards.
         for name, day in columns.items():
             outcome = f"struct({day_sql(day)} AS extract_date, `{entity.id_column}`, {details})"

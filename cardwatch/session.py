@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Results never depend on these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -20,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    OPEN_FILES_SETTING: "8",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -62,6 +63,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to a few folders or buckets at once, unless the session sets its own limit.
+
+    By default it first sorts all its rows, on disk if they are many, even if they go to one file.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    # A planned write reads the limit twice, and fails if another thread lowers it in between.
+    with (
+        session_settings(spark, {"spark.sql.optimizer.plannedWrite.enabled": "false"}),
+        session_settings(spark, {OPEN_FILES_SETTING: RECOMMENDED_SETTINGS[OPEN_FILES_SETTING]}),
+    ):
+        yield
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs together, so one's last tasks don't leave the cluster idle.
 

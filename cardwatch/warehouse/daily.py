@@ -26,7 +26,7 @@ from cardwatch.schemas import (
     WAREHOUSE_TABLES,
     Entity,
 )
-from cardwatch.session import in_parallel
+from cardwatch.session import in_parallel, unsorted_writes
 from cardwatch.sources.tables import extract_of, literal_table, materialize
 from cardwatch.warehouse.batch_log import LogEntry
 from cardwatch.warehouse.control import record_control_totals
@@ -136,7 +136,8 @@ def load_backlog(
     """
     loaded = loaded_days(warehouse)
     staging = (partial(stage_by_day, rows, loaded) for rows in (feed, blacklist_feed))
-    (feed, days), (blacklist_feed, _) = in_parallel(warehouse.spark, staging)
+    with unsorted_writes(feed.sparkSession):
+        (feed, days), (blacklist_feed, _) = in_parallel(warehouse.spark, staging)
     for day in days:
         load_day(warehouse, day, extract_of(feed, day), extract_of(blacklist_feed, day), options)
     return days
@@ -191,16 +192,15 @@ def write_day(
         fresh = report.unreported(found, batch.read_since(REPORT, findings.select("event_dt")))
         batch.add(TRACED_REPORT, fresh.withColumn("extract_date", day_literal(day)))
 
-    in_parallel(
-        batch.spark,
-        [
-            write_clients_and_report,
-            *(partial(write_entity, entity) for entity in ENTITIES if entity is not CLIENTS),
-            partial(batch.add, BLACKLIST, entries),
-            partial(batch.add, DELIVERIES, sent.withColumn("batch", F.lit(batch.entry.number))),
-            partial(batch.replace, RULES, rules.rule_dictionary(batch.spark)),
-        ],
-    )
+    writes = [
+        write_clients_and_report,
+        *(partial(write_entity, entity) for entity in ENTITIES if entity is not CLIENTS),
+        partial(batch.add, BLACKLIST, entries),
+        partial(batch.add, DELIVERIES, sent.withColumn("batch", F.lit(batch.entry.number))),
+        partial(batch.replace, RULES, rules.rule_dictionary(batch.spark)),
+    ]
+    with unsorted_writes(extract.sparkSession):
+        in_parallel(batch.spark, writes)
     batch.entry.notes.update(day=day.isoformat(), run_time=run_time.isoformat())
     if options.audit:
         options.audit(batch)

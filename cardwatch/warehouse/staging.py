@@ -10,18 +10,26 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_sql
 from cardwatch.schemas import CARD_FEED
+from cardwatch.session import unsorted_writes
 from cardwatch.sources.csv_extracts import LINE_FEED, read_extracts
 from cardwatch.sources.tables import materialize
 from cardwatch.warehouse.store import Store
 
 
-def stage_by_day(feed: DataFrame, skipped: Sequence[date] = ()) -> tuple[DataFrame, list[date]]:
-    """In one scan, copy a feed less some days into a folder per day. Returns it with its days."""
+def stage_by_day(
+    feed: DataFrame, skipped: Sequence[date] = (), split_by: Sequence[str] = ()
+) -> tuple[DataFrame, list[date]]:
+    """In one scan, copy a feed less some days into a folder per day. Returns it with its days.
+
+    A day has a subfolder for each value of the ``split_by`` columns, which can be read alone.
+    """
     if skipped:
         feed = feed.where(f"extract_date NOT IN ({', '.join(map(day_sql, skipped))})")
     seen = Observation()
     watched = feed.observe(seen, F.collect_set("extract_date").alias("days"))
-    return materialize(watched, "staging", ["extract_date"]), sorted(seen.get.get("days", ()))
+    with unsorted_writes(feed.sparkSession):
+        staged = materialize(watched, "staging", ["extract_date", *split_by])
+    return staged, sorted(seen.get.get("days", ()))
 
 
 def stage_csv_extracts(store: Store, folder: str, row_end: str = LINE_FEED) -> None:

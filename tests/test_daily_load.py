@@ -20,6 +20,7 @@ from cardwatch.schemas import (
     TRANSACTIONS,
     WAREHOUSE_TABLES,
 )
+from cardwatch.session import session_settings
 from cardwatch.sources.tables import read_tables
 from cardwatch.warehouse.accounting import ShrinkageGuard, ShrinkingWarehouse, table_counts
 from cardwatch.warehouse.daily import (
@@ -31,8 +32,9 @@ from cardwatch.warehouse.daily import (
     reload_day,
 )
 from cardwatch.warehouse.listing import publish_listing
+from cardwatch.warehouse.staging import stage_by_day
 from tests.support.awkward import EXTRACT_DATES
-from tests.support.plans import counting
+from tests.support.plans import counting, stages_of
 from tests.support.sql import assert_matches_sql
 from tests.support.tables import at, bag, column, day, feed_of, frame, operation
 
@@ -180,6 +182,17 @@ def test_a_backlog_is_scanned_once_however_many_days_wait(spark, feeds, tmp_path
     assert taken.value == 2 * feeds[0].count()
 
 
+def test_a_feed_is_staged_without_sorting_in_a_session_with_default_settings(spark, feeds):
+    open_files, staged = "spark.sql.maxConcurrentOutputFileWriters", []
+    with session_settings(spark, {open_files: "0"}):
+        spark.conf.unset(open_files)
+        settings = spark.conf.getAll
+        stages = stages_of(spark, lambda: staged.extend(stage_by_day(feeds[0])))
+        assert spark.conf.getAll == settings
+    assert [stage.peakExecutionMemory() for stage in stages] == [0]
+    assert (bag(staged[0]), staged[1]) == (bag(feeds[0]), [day(1), day(2), day(3)])
+
+
 def test_a_reload_merges_and_reports_anew_but_logs_no_blacklist(spark, tmp_path):
     warehouse, sheet = open_warehouse(spark, str(tmp_path)), frame(spark, BLACKLIST_FEED, [{}])
     both = [offence("resent", 1), offence("no passport", 1, passport=None)]

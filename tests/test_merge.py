@@ -20,6 +20,7 @@ from cardwatch.operators.merge import (
     merge_delta,
 )
 from cardwatch.schemas import CLIENTS, TERMINALS, TEXT, TIME, Entity, Table, schema_of
+from tests.support.plans import plan_of, rows_moved
 from tests.support.tables import at, bag, column, day, feed_of, frame, operation
 
 CREATED, NOW = datetime(2021, 1, 1, 6), datetime(2021, 6, 2, 6)
@@ -122,6 +123,14 @@ def test_simultaneous_rows_all_count_as_latest_and_the_greatest_is_merged(spark)
     assert column(merge(frame(spark, TERMINALS), extract, TERMINALS, NOW), "terminal_city") == ["a"]
 
 
+def test_a_busy_key_is_thinned_before_the_shuffle_without_a_struct_per_row(spark):
+    extract = feed_of(spark, *(operation(city=f"{number:03}") for number in range(500)))
+    merged = merge(frame(spark, TERMINALS), extract.coalesce(2), TERMINALS, NOW)
+    assert "SortAggregate" not in plan_of(merged)
+    assert rows_moved(spark, merged.collect) <= 2
+    assert column(merged, "terminal_city") == ["499"]
+
+
 def test_a_client_whose_every_attribute_changes_is_overwritten(spark):
     before = merge(frame(spark, CLIENTS), feed_of(spark, operation()), CLIENTS, CREATED)
     texts = dict.fromkeys(("last_name", "first_name", "patronymic", "passport", "phone"), "other")
