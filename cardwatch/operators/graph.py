@@ -218,7 +218,7 @@ def bipartite_communities(
     hot = {side: find_hot_keys(edges, [side]) for side in (left, right)}
 
     def vote(labels: DataFrame, voters: str, side: str) -> DataFrame:
-        ballots = salted_join(edges, labels, [voters], hot=hot[voters])
+        ballots = salted_join(edges, _never_broadcast(labels), [voters], hot=hot[voters])
         votes = ballots.groupBy(side, "label").agg(F.sum("weight").alias("votes"))
         return greatest_per_key(votes, [side], ["votes", "label"]).drop("votes")
 
@@ -226,16 +226,17 @@ def bipartite_communities(
     right_labels = edges.groupBy(right).agg(own_label.alias("label"))
     for _ in range(max_sweeps):
         left_labels = vote(right_labels, right, left)
-        voted = vote(left_labels, left, right).join(right_labels.toDF(right, "old_label"), right)
+        old_labels = _never_broadcast(right_labels.toDF(right, "old_label"))
+        voted = vote(left_labels, left, right).join(old_labels, right)
         voted, changes = materialize_counting(voted, "labels", F.expr("label <> old_label"))
         right_labels = voted.drop("old_label")
         if not changes:
             break
     else:
         raise RuntimeError(f"The communities are still changing after {max_sweeps} sweeps")
-    labelled = salted_join(edges, left_labels, [left], hot=hot[left])
+    labelled = salted_join(edges, _never_broadcast(left_labels), [left], hot=hot[left])
     other_end = right_labels.withColumnRenamed("label", "other_label")
-    both = salted_join(labelled, other_end, [right], hot=hot[right])
+    both = salted_join(labelled, _never_broadcast(other_end), [right], hot=hot[right])
     within = both.where(F.col("label") == F.col("other_label"))
     return within.select(F.col("label.origin").alias("community"), *edges.columns)
 
@@ -249,7 +250,15 @@ def without_loose_ends(edges: DataFrame, left: str, right: str) -> DataFrame:
         marked = edges
         for side in (left, right):
             leaves = edges.groupBy(side).count().where(F.col("count") == 1).toDF(side, f"_{side}")
-            marked = salted_join(marked, leaves, [side], "left", hot[side])
+            marked = salted_join(marked, _never_broadcast(leaves), [side], "left", hot[side])
         marked, loose = materialize_counting(marked, "core", is_loose)
         edges = marked.where(~is_loose).select(*columns)
     return edges
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have both sides of a join with these rows shuffled, however small their files look.
+
+    A broadcast first gathers a whole table in one process, and a loop would do so in every step.
+    """
+    return rows.hint("merge")

@@ -10,6 +10,9 @@ from cardwatch.analytics.terminal_network import collusion_leads
 from cardwatch.operators import graph
 from cardwatch.plans import investigation
 from cardwatch.schemas import REPORT
+from cardwatch.session import session_settings
+from cardwatch.sources.tables import materialize
+from tests.support.plans import stages_of
 from tests.support.tables import bag, feed_of, frame, operation, tuples
 
 CHAIN = 300
@@ -101,6 +104,18 @@ def test_a_tail_is_pruned_all_the_way_to_the_loop_that_it_hangs_from(spark):
     assert sorted(bag(core)) == loop
 
 
+@pytest.mark.parametrize("search", [graph.bipartite_communities, graph.without_loose_ends])
+def test_what_is_collected_from_tasks_does_not_grow_with_the_graph(spark, search):
+    def collected_bytes(size):
+        ends = "sha2(string(id), 256) AS a", "sha2(string(id DIV 2), 256) AS b"
+        edges = materialize(spark.range(size).selectExpr(*ends, "1 AS weight"), "edges")
+        stages = stages_of(spark, lambda: search(edges, "a", "b").count())
+        return sum(stage.resultSize() for stage in stages)
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert collected_bytes(20_000) < 1.25 * collected_bytes(200)
+
+
 def test_page_rank_of_a_path_settles_where_it_should(spark):
     path = tuples(spark, "one STRING, other STRING", [("a", "b")])
     sources = tuples(spark, "node STRING", [("a",), ("a",), ("not in the graph",)])
